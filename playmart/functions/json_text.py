@@ -14,17 +14,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# The grammar of RFC 8259. Quantifiers are possessive, so matching takes linear time and no stack.
+# The grammar of RFC 8259. Nothing backtracks, so matching takes linear time and no stack.
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_UNESCAPED = r'(?>[^"\\\x00-\x1f]*)'
+_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
 _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 _NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _MEMBER = rf"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null){_SPACE}"
 _FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?\}}{_SPACE}\z"
 
 # Looser patterns, for text that is known to be valid.
-_ANY_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_ANY_STRING})*+)([0-9-][0-9.eE+-]*+)'
+_ANY_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
+_UP_TO_NUMBER = rf'\G((?:{_ANY_STRING}|[^"0-9-])*+)([0-9-][0-9.eE+-]*+)'
 _NO_BRACKET = rf'[^"\[\]{{}}]++|{_ANY_STRING}'
 _INNERMOST = rf"[\[{{](?:{_NO_BRACKET})*+[\]}}]"
 _SHALLOW = rf"[\[{{](?:{_NO_BRACKET}|[\[{{](?:{_NO_BRACKET}|{_INNERMOST})*+[\]}}])*+[\]}}]"

@@ -33,9 +33,8 @@ def where_not_in(rows: DataFrame, key: str, members: DataFrame, profile: DataFra
 
     As in SQL, a row with a null key passes only while there are no members.
     """
-    values = members.select(key)
-    unknown = skew_join(rows, values.distinct(), [key], "left_anti", profile)
-    return unknown.where(F.isnotnull(key) | ~values.exists()).select(*rows.columns)
+    unknown = skew_join(rows, members, [key], "left_anti", profile)
+    return unknown.where(F.isnotnull(key) | ~members.exists()).select(*rows.columns)
 
 
 def where_absent(rows: DataFrame, stored: DataFrame, keys: Sequence[str], time_key: str) -> DataFrame:
@@ -52,4 +51,4 @@ def where_absent(rows: DataFrame, stored: DataFrame, keys: Sequence[str], time_k
 
 
 def _anti_join(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return skew_join(rows, stored.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
+    return skew_join(rows, stored, keys, "left_anti").select(*rows.columns)

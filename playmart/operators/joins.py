@@ -31,8 +31,13 @@ def skew_join(
     are salted. Finding them takes a pass over `rows`, or over `profile` if given: a frame with the same
     keys that is cheaper to compute, typically the table that `rows` derives from.
     """
+    only_filters = how in ("left_semi", "left_anti")
+    if only_filters:
+        lookup = lookup.select(*keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if only_filters:
+        lookup = lookup.distinct()
     return salted_join(rows, lookup, keys, how, hot_keys(rows if profile is None else profile, keys))
 
 

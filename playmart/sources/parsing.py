@@ -82,7 +82,7 @@ def parse_records(records: DataFrame, form: JsonFormat) -> DataFrame:
         .when(F.col("column_name").isin(form.table.text_columns), "width")
         .otherwise("type")
     )
-    judged = compute_once(parsed, "column_name", F.coalesce(*faults))
+    judged = parsed.withColumn("column_name", F.coalesce(*faults))
     return judged.select(*records.columns, verdict.alias("verdict"), "column_name", *values)
 
 
