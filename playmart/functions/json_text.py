@@ -1,38 +1,29 @@
 """Strict JSON reading that keeps values as they were written.
 
-`from_json` alone is not enough for a loader: it accepts anything that follows the first value, and it
-rewrites what it reads into a string field (1574623038893.0 becomes 1.574623038893E12). So a record is
-first checked against the JSON grammar and its numbers and nested values are wrapped in quotes; what
-`from_json` then sees is a flat object of strings.
+`from_json` does the parsing, but two of its habits do not suit a loader. It ignores whatever follows the first value,
+so a record is parsed with a marker behind it that must be reached next. And it rewrites what it reads into a string
+field (1574623038893.0 becomes 1.574623038893E12), so such numbers are put in quotes beforehand, and nested values
+are cut out of the record's own text. That source text of a value is called its token.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-# The grammar of RFC 8259. Nothing backtracks, so matching takes linear time and no stack.
+_WHITE_SPACE = " \t\r\n"
 _SPACE = r"[ \t\r\n]*+"
-_UNESCAPED = r'(?>[^"\\\x00-\x1f]*)'
-_STRING = rf'"{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+"'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
-_NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_MEMBER = rf"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null){_SPACE}"
-_FLAT_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?\}}{_SPACE}\z"
-
-# Looser patterns, for text that is known to be valid.
-_ANY_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
-_UP_TO_NUMBER = rf'\G((?:{_ANY_STRING}|[^"0-9-])*+)([0-9-][0-9.eE+-]*+)'
-_NO_BRACKET = rf'[^"\[\]{{}}]++|{_ANY_STRING}'
-_INNERMOST = rf"[\[{{](?:{_NO_BRACKET})*+[\]}}]"
-_SHALLOW = rf"[\[{{](?:{_NO_BRACKET}|[\[{{](?:{_NO_BRACKET}|{_INNERMOST})*+[\]}}])*+[\]}}]"
-_PIECE = rf"(?s)(?!\A){_SHALLOW}|(?:{_NO_BRACKET})++|."
+_NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_FRAGILE_NUMBER = rf"(?=-0|-?[0-9]++[.eE]|-?[0-9]{{20}}){_NUMBER}"
 
-_WHITE_SPACE = " \t\r\n"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "\0"}
+_MARKER = "\0end of record"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
 def is_blank(text: Column) -> Column:
@@ -40,42 +31,52 @@ def is_blank(text: Column) -> Column:
     return text.rlike(rf"\A{_SPACE}\z")
 
 
-def flat_object(text: Column, keep_nested: bool = True) -> Column:
-    """The record without nesting, or null unless the text is exactly one valid JSON object.
+def field_names(text: Column) -> Column:
+    """An array of the distinct top-level field names. It is null unless the text is exactly one valid object."""
+    return F.array_distinct(F.map_keys(_parse_object(text, MapType(StringType(), StringType()))))
 
-    Each nested value becomes a string that holds its text, or null without `keep_nested`.
-    """
-    corrupt = _STRICT["columnNameOfCorruptRecord"]
-    starts_with_object = F.from_json(text, _strings([corrupt]), _STRICT).cast("struct<text: string>").text.isNull()
-    flattened = _bind(_flatten(text, keep_nested), lambda flat: F.when(flat.rlike(_FLAT_OBJECT), flat))
-    return F.when(text.rlike(_FLAT_OBJECT), text).when(starts_with_object, flattened)
 
+def field_texts(text: Column, fields: Sequence[str]) -> Column:
+    """An array with the value of each of the top-level `fields`: strings decoded, other values as written.
 
-def member_texts(text: Column, fields: Sequence[str]) -> Column:
-    """A struct (_0, _1, ...) of top-level fields: strings decoded, other values as written.
-
-    Names are case-sensitive, the last of a repeated field counts, and a missing field is null. The struct
-    itself is null unless the text is one valid JSON object.
+    Names are case-sensitive, the last of a repeated field counts, and a missing field is null. The array itself
+    is null unless the text is exactly one valid object.
     """
-    return _members(_quote_numbers(flat_object(text)), fields)
+    positions = [f"_{position}" for position in range(len(fields))]
+
+    def values(quoted: Column) -> Column:
+        # Fields are renamed by position because Spark resolves names without regard to case.
+        record = _parse_object(quoted, _strings([*fields, _MARKER])).cast(_strings([*positions, "marker"]))
+        return _bind(record, lambda members: F.array(*(members[position] for position in positions)))
 
+    def with_nested_values(parsed: Column) -> Column:
+        may_be_nested = F.exists(parsed, lambda value: F.ascii(value).isin(ord("{"), ord("[")))
+        names = F.from_json(F.lit(json.dumps(list(fields))), "array<string>")
+        exact = _bind(_members(text), lambda members: F.transform(names, lambda name: _to_text(_last(members, name))))
+        return F.when(may_be_nested, exact).otherwise(parsed)
 
-def member_strings(text: Column, fields: Sequence[str]) -> Column:
-    """Like `member_texts`, but numbers and nested values give null."""
-    return _members(_drop_numbers(flat_object(text, keep_nested=False)), fields)
+    # The quick pattern does not look out for strings. A match inside one breaks the record, which then gets a
+    # second try with the pattern that steps over them.
+    quick = F.regexp_replace(text, rf":{_SPACE}({_FRAGILE_NUMBER})(?={_SPACE}[,}}])", ':"$1"')
+    careful = F.regexp_replace(text, rf'\G((?:{_STRING}|[^":]|:(?!{_SPACE}{_NUMBER}))*+:{_SPACE})({_NUMBER})', '$1"$2"')
+    return _bind(F.coalesce(values(quick), values(careful)), with_nested_values)
 
 
 def text_at(text: Column, steps: Sequence[str | int]) -> Column:
-    """The value that field names and array positions lead to in valid JSON, read like `member_texts`."""
+    """The value that field names and array positions lead to in a valid record, read like `field_texts`."""
+    if not steps:
+        return _to_text(text)
+    step, *rest = steps
+    if isinstance(step, int):
+        child = F.when(text.startswith("["), _trim(F.get(_parts(text), step)))
+    else:
+        child = F.when(_trim(text).startswith("{"), _last(_members(text), F.lit(step)))
+    return _bind(child, lambda token: text_at(token, rest))
 
-    def container(parent: Column, step: str | int) -> Column:
-        is_nested = _child(_flatten(parent, keep_nested=False), step).isNull()
-        return F.when(is_nested, _child(_flatten(parent, keep_nested=True), step))
 
-    first, *rest = steps
-    if not rest:
-        return _child(_quote_numbers(_flatten(text, keep_nested=True)), first)
-    return _bind(container(text, first), lambda inner: text_at(inner, rest))
+def holds_string(text: Column, field: Column) -> Column:
+    """Whether a top-level field of a valid record is a JSON string."""
+    return _last(_members(text), field).startswith('"')
 
 
 def to_number(text: Column, kind: str) -> Column:
@@ -86,47 +87,63 @@ def to_number(text: Column, kind: str) -> Column:
     return F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast(kind))
 
 
-def _flatten(text: Column, keep_nested: bool) -> Column:
-    """Replace the values nested in an object or array. Shallow ones are a single piece, deep ones many."""
+def _parse_object(text: Column, shape: DataType) -> Column:
+    """The text as a struct or map that has room for the marker, or null unless it is exactly one valid object."""
+    enclosed = F.concat(F.lit('{"values":['), text, F.lit("," + json.dumps({_MARKER: ""}) + "]}"))
+    envelope = StructType([StructField("values", ArrayType(shape)), StructField("corrupt", StringType())])
+
+    def sole_value(parsed: Column) -> Column:
+        values = parsed["values"]
+        return F.when(parsed["corrupt"].isNull() & F.get(values, 1)[_MARKER].isNotNull(), values[0])
+
+    return _bind(F.from_json(enclosed, envelope, _STRICT), sole_value)
+
+
+def _parts(container: Column) -> Column:
+    """The texts between the top-level commas of a valid object or array.
+
+    Brackets are counted piece by piece. To keep the pieces few, values of up to three levels are taken whole.
+    """
+    shallow = "(?!)"
+    for _ in range(3):
+        shallow = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{shallow})*+[\]}}]'
+    inside = F.regexp_extract(_trim(container), r"(?s)\A.(.*).\z", 1)
+    pieces = F.regexp_extract_all(inside, F.lit(rf'(?:{_STRING}|[^"\[\]{{}},]++|{shallow})++|.'), 0)
 
     def add_piece(state: Column, piece: Column) -> Column:
-        depth = state.depth + F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
-        opens = (state.depth == 1) & F.substring(piece, 1, 1).isin("{", "[")
-        closes = (depth == 1) & F.substring(piece, -1, 1).isin("}", "]")
-        if keep_nested:
-            escaped = F.regexp_replace(F.to_json(F.array(piece)), r'\A\["|"\]\z', "")
-            nested = F.concat_ws("", F.when(opens, '"'), escaped, F.when(closes, '"'))
-        else:
-            nested = F.when(opens, "null").otherwise("")
-        addition = F.when(opens | (state.depth > 1), nested).otherwise(piece)
-        return F.struct(depth.alias("depth"), F.concat(state.text, addition).alias("text"))
+        depth = state["depth"] + F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)
+        # Valid JSON holds no raw control character, so one can stand for the commas to split at.
+        marked = F.when((piece == ",") & (state["depth"] == 0), "\1").otherwise(piece)
+        return F.struct(depth.alias("depth"), F.concat(state["text"], marked).alias("text"))
 
-    pieces = F.regexp_extract_all(F.ltrim(text, F.lit(_WHITE_SPACE)), F.lit(_PIECE), 0)
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    return F.aggregate(pieces, start, add_piece, lambda state: state.text)
+    start = F.expr("struct(0 AS depth, '' AS text)")
+    return F.aggregate(pieces, start, add_piece, lambda state: F.split(state["text"], "\1"))
 
 
-def _quote_numbers(flat: Column) -> Column:
-    return F.regexp_replace(flat, _UP_TO_NUMBER, '$1"$2"')
+def _members(valid_object: Column) -> Column:
+    """An array of the decoded `name` and the `token` of each member."""
 
+    def member(part: Column) -> Column:
+        name, token = (F.regexp_extract(_trim(part), rf"(?s)({_STRING}){_SPACE}:{_SPACE}(.*)", i) for i in (1, 2))
+        return F.struct(F.get_json_object(name, "$").alias("name"), token.alias("token"))
 
-def _drop_numbers(flat: Column) -> Column:
-    return F.regexp_replace(flat, _UP_TO_NUMBER, "$1null")
+    return F.transform(_parts(valid_object), member)
 
 
-def _strings(fields: Sequence[str]) -> StructType:
-    return StructType([StructField(field, StringType()) for field in fields])
+def _last(members: Column, name: Column) -> Column:
+    return F.try_element_at(F.filter(members, lambda member: member["name"] == name), F.lit(-1))["token"]
 
 
-def _members(flat: Column, fields: Sequence[str]) -> Column:
-    """Fields are renamed by position because Spark resolves names without regard to case."""
-    return F.from_json(flat, _strings(fields), _STRICT).cast(_strings([f"_{i}" for i in range(len(fields))]))
+def _to_text(token: Column) -> Column:
+    return F.when(token.startswith('"'), F.get_json_object(token, "$")).when(~token.isin("", "null"), token)
 
 
-def _child(flat: Column, step: str | int) -> Column:
-    if isinstance(step, int):
-        return F.get(F.from_json(flat, "array<string>", _STRICT), step)
-    return _members(flat, [step])["_0"]
+def _trim(text: Column) -> Column:
+    return F.btrim(text, F.lit(_WHITE_SPACE))
+
+
+def _strings(fields: Sequence[str]) -> StructType:
+    return StructType([StructField(field, StringType()) for field in fields])
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import both_ways
 from playmart.operators.graph import hop_counts, page_rank
-from playmart.operators.sequences import with_neighbors
-from playmart.reports.sessions import SESSION, play_sequence
+from playmart.reports.sessions import play_sequence
 from playmart.storage.scratch import ScratchTable, materialize
 
 
 def song_moves(songplays: DataFrame) -> DataFrame:
     """How often (`weight`) song `dst` directly follows `src`. A null `dst` is the end of a session."""
-    followed = with_neighbors(play_sequence(songplays), SESSION, ["start_time"], dst=("song_id", 1))
+    followed = play_sequence(songplays, "dst")
     return followed.groupBy(F.col("song_id").alias("src"), "dst").agg(F.count("*").alias("weight"))
 
 
@@ -24,8 +23,8 @@ def nearby_plays(songplays: DataFrame, reach: int = 4) -> DataFrame:
     Looking `reach` plays ahead stands in for "heard in the same session" and, unlike it, stays linear in the
     length of a session.
     """
-    ahead = {f"ahead_{distance}": ("song_id", distance) for distance in range(1, reach + 1)}
-    followed = with_neighbors(play_sequence(songplays), SESSION, ["start_time"], **ahead)
+    ahead = [f"ahead_{distance}" for distance in range(1, reach + 1)]
+    followed = play_sequence(songplays, *ahead)
     forward = followed.select("user_id", F.col("song_id").alias("src"), F.explode(F.array(*ahead)).alias("dst"))
     return both_ways(forward.where("src <> dst"), "src", "dst")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.nulls import all_present
-from playmart.operators.sequences import with_neighbors, with_positions
+from playmart.operators.sequences import steps_with_neighbors, with_positions
 from playmart.schemas import declare
 from playmart.storage.scratch import ScratchTable
 from playmart.storage.warehouse import Warehouse
@@ -21,15 +21,18 @@ LEVEL_HISTORY = declare(
 
 def level_changes(events: DataFrame) -> DataFrame:
     """The instants at which a user is seen with another level than before. Of two at once the greater counts."""
-    sightings = events.where(all_present("user_id", "ts", "level"))
-    levels = sightings.groupBy("user_id", F.col("ts").alias("valid_from")).agg(F.max("level").alias("level"))
-    compared = with_neighbors(levels, ["user_id"], ["valid_from"], level_before=("level", -1))
-    return compared.where(~F.col("level").eqNullSafe(F.col("level_before"))).drop("level_before")
+    sightings = events.where(all_present("user_id", "ts", "level")).withColumnRenamed("ts", "valid_from")
+    compared = _user_timeline(sightings, level_before=("level", -1))
+    return compared.where("level IS DISTINCT FROM level_before").drop("level_before")
 
 
 def write_level_history(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Store one row per unbroken run of a level. `valid_to` is exclusive, and null for the current run."""
     with ScratchTable(level_changes(events)) as changes:
-        numbered = with_positions(changes.rows, ["user_id"], ["valid_from"], "version")
-        intervals = with_neighbors(numbered, ["user_id"], ["valid_from"], valid_to=("valid_from", 1))
-        return warehouse.ensure(LEVEL_HISTORY).replace(intervals).rows
+        intervals = _user_timeline(changes.rows, valid_to=("valid_from", 1))
+        numbered = with_positions(intervals, ["user_id"], "valid_from", "version")
+        return warehouse.ensure(LEVEL_HISTORY).replace(numbered).rows
+
+
+def _user_timeline(levels: DataFrame, **neighbors: tuple[str, int]) -> DataFrame:
+    return steps_with_neighbors(levels, ["user_id"], ["valid_from"], F.max("level").alias("level"), **neighbors)

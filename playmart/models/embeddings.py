@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from playmart.graphs.flow import nearby_plays
 from playmart.operators.ids import with_dense_ids
-from playmart.operators.joins import shuffle_partitions, skew_join
+from playmart.operators.joins import skew_join
+from playmart.operators.sizes import shuffle_partitions
 from playmart.storage.scratch import ScratchTable, materialize
 
 _LINKS_PER_BLOCK = 50_000

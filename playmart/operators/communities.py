@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.chance import uniform
 from playmart.operators.frames import union_all
-from playmart.operators.joins import hot_keys, salted_join, skew_join
+from playmart.operators.joins import salted_join, skew_join
+from playmart.operators.skew import hot_keys
 from playmart.storage.scratch import ScratchTable
 
 # If all nodes moved at once, neighbors would swap labels forever.

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import both_ways, union_all
-from playmart.operators.joins import hot_keys, salted_join, skew_join
+from playmart.operators.joins import salted_join, skew_join
+from playmart.operators.skew import hot_keys
 from playmart.storage.scratch import ScratchTable, materialize
 
 _STEPS_PER_PASS = 8

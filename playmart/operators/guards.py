@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import fits_broadcast, skew_join
+from playmart.operators.joins import skew_join
 from playmart.operators.periods import Days
+from playmart.operators.sizes import fits_broadcast
 
 
 def with_not_in(rows: DataFrame, key: str, members: DataFrame, result: str) -> DataFrame:

@@ -11,15 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PROFILE_FRACTION = 0.02
-_FEWEST_SIGHTINGS = 20
-_MOST_HOT_KEYS = 1000
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's `autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+from playmart.operators.sizes import fits_broadcast, shuffle_partitions
+from playmart.operators.skew import hot_keys
 
 
 def skew_join(
@@ -41,21 +34,6 @@ def skew_join(
     return salted_join(rows, lookup, keys, how, hot_keys(rows if profile is None else profile, keys))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill over half a shuffle partition, judged from a sample.
-
-    They only steer where rows are sent, so a missed or a mistaken key never changes a result.
-    """
-    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
-    if fits_broadcast(hashes):
-        return []
-    counts = hashes.sample(_PROFILE_FRACTION, seed=0).rollup("hash").count()
-    leaders = dict(counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
-    sampled = leaders.pop(None, 0)
-    threshold = max(sampled / (2 * shuffle_partitions(rows)), _FEWEST_SIGHTINGS)
-    return [key for key, count in leaders.items() if count > threshold]
-
-
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
     """Join with the rows of `hot` keys spread over all partitions, and their lookup rows copied to each.
 
@@ -72,8 +50,5 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def _hash_like(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Both sides must hash a key alike, even where one holds it in a wider type."""
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

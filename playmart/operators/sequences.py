@@ -1,52 +1,93 @@
 """Lead, lag and row numbers over groups of any size.
 
 A plain window sends a whole group to one task, and a shared account or a stuck session can be a large part
-of a table. Here each group is cut into clock hours, which are processed apart and then stitched together.
-Callers first reduce their rows to one or a few per instant, so an hour of a group is bounded by its
-3.6 million milliseconds.
+of a table. Such a group is first reduced to its distinct steps, then cut into clock hours, which are processed
+apart and stitched together. An hour has 3.6 million instants, however many rows the group has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR, floor_div
+from playmart.operators.joins import skew_join
+from playmart.operators.skew import by_group_size
 
+Neighbors = Mapping[str, tuple[str, int]]
 
-def with_neighbors(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], **neighbors: tuple[str, int]
+
+def steps_with_neighbors(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], *values: Column, **neighbors: tuple[str, int]
 ) -> DataFrame:
-    """Add values of nearby rows: `next_page=("page", 1)` looks one row ahead, an offset of -1 one back.
+    """One step per distinct `group` and `order`, with the aggregates `values` and with values of nearby steps.
 
-    `order` starts with a column of epoch milliseconds and must tell a group's rows apart. Only the first
-    and last rows of each hour meet in the window over the whole group.
+    `next_page=("page", 1)` looks one step ahead, an offset of -1 one back. `order` starts with a column of epoch
+    milliseconds, which is not null.
     """
+
+    def steps(groups: DataFrame) -> DataFrame:
+        return groups.groupBy(*group, *order).agg(*values) if values else groups.select(*group, *order).distinct()
+
+    def in_one_window(groups: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*order)
+        return steps(groups).withColumns({name: F.lead(*where).over(window) for name, where in neighbors.items()})
+
+    def hour_by_hour(groups: DataFrame) -> DataFrame:
+        return _stitched(steps(groups), group, order, neighbors)
+
+    return by_group_size(rows, group, in_one_window, hour_by_hour)
+
+
+def distinct_with_next_instant(rows: DataFrame, group: Sequence[str], time: str, name: str) -> DataFrame:
+    """The distinct rows, each with the least `time` of its group that is strictly later. No column is null."""
+
+    def in_one_window(groups: DataFrame) -> DataFrame:
+        later = Window.partitionBy(*group).orderBy(F.desc(time)).rangeBetween(Window.unboundedPreceding, -1)
+        return groups.distinct().withColumn(name, F.min(time).over(later))
+
+    def hour_by_hour(groups: DataFrame) -> DataFrame:
+        instants = _stitched(groups.select(*group, time).distinct(), group, [time], {name: (time, 1)})
+        return skew_join(groups.distinct(), instants, [*group, time], profile=groups)
+
+    return by_group_size(rows, group, in_one_window, hour_by_hour)
+
+
+def with_positions(rows: DataFrame, group: Sequence[str], time: str, name: str) -> DataFrame:
+    """Number each group's rows from 1 by `time`, which tells them apart. Group and time are not null."""
+
+    def in_one_window(groups: DataFrame) -> DataFrame:
+        return groups.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(time)).cast("bigint"))
+
+    def hour_by_hour(groups: DataFrame) -> DataFrame:
+        hourly = groups.withColumn("_hour", floor_div(time, HOUR))
+        so_far = Window.partitionBy(*group).orderBy("_hour")
+        earlier = (
+            hourly.groupBy(*group, "_hour")
+            .agg(F.count("*").alias("_size"))
+            .select(*group, "_hour", (F.sum("_size").over(so_far) - F.col("_size")).alias("_earlier"))
+        )
+        position = F.col("_earlier") + F.row_number().over(Window.partitionBy(*group, "_hour").orderBy(time))
+        return hourly.join(earlier, [*group, "_hour"]).select(*rows.columns, position.alias(name))
+
+    return by_group_size(rows, group, in_one_window, hour_by_hour)
+
+
+def _stitched(steps: DataFrame, group: Sequence[str], order: Sequence[str], neighbors: Neighbors) -> DataFrame:
+    """Look for neighbors within each hour. Only its first and last steps meet in a window over the whole group."""
     reach = max(abs(offset) for _, offset in neighbors.values())
     in_hour = Window.partitionBy(*group, "_hour").orderBy(*order)
     in_group = Window.partitionBy(*group).orderBy(*order)
 
-    # Values are boxed so that a null value differs from there being no such row.
-    boxed = {name: F.lead(F.struct(F.col(source).alias("value")), offset) for name, (source, offset) in neighbors.items()}
+    # Values are boxed so that a null value differs from there being no such step.
+    boxes = {name: F.lead(F.struct(source), offset) for name, (source, offset) in neighbors.items()}
     is_edge = F.lag(F.lit(1), reach).over(in_hour).isNull() | F.lead(F.lit(1), reach).over(in_hour).isNull()
-    local = rows.withColumn("_hour", floor_div(order[0], HOUR)).withColumns(
-        {"_edge": is_edge} | {name: box.over(in_hour) for name, box in boxed.items()}
-    )
-    edges = local.where("_edge").withColumns({name: F.coalesce(name, box.over(in_group)) for name, box in boxed.items()})
-    stitched = local.where("NOT _edge").unionByName(edges)
-    return stitched.select(*rows.columns, *(F.col(name)["value"].alias(name) for name in neighbors))
-
-
-def with_positions(rows: DataFrame, group: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
-    """Number each group's rows from 1. `order` is as in `with_neighbors`; group and time are not null."""
-    hourly = rows.withColumn("_hour", floor_div(order[0], HOUR))
-    so_far = Window.partitionBy(*group).orderBy("_hour")
-    earlier = (
-        hourly.groupBy(*group, "_hour")
-        .agg(F.count("*").alias("_size"))
-        .select(*group, "_hour", (F.sum("_size").over(so_far) - F.col("_size")).alias("_earlier"))
+    local = steps.withColumn("_hour", floor_div(order[0], HOUR)).withColumns(
+        {"_edge": is_edge} | {name: box.over(in_hour) for name, box in boxes.items()}
     )
-    position = F.col("_earlier") + F.row_number().over(Window.partitionBy(*group, "_hour").orderBy(*order))
-    return hourly.join(earlier, [*group, "_hour"]).select(*rows.columns, position.alias(column))
+    across_hours = {name: F.coalesce(name, box.over(in_group)) for name, box in boxes.items()}
+    stitched = local.where("NOT _edge").unionByName(local.where("_edge").withColumns(across_hours))
+    unboxed = (F.col(name)[source].alias(name) for name, (source, _) in neighbors.items())
+    return stitched.select(*steps.columns, *unboxed)

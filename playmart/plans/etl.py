@@ -9,16 +9,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from playmart.operators.concurrency import side_by_side
 from playmart.operators.ids import with_unused_ids
 from playmart.plans.staging import stage
 from playmart.plans.star import offered_rows
-from playmart.schemas import SONGPLAYS, STAGING, STAGING_EVENTS, STAR, TableSpec
-from playmart.sources.parsing import SONG_FORMAT, log_format
-from playmart.storage.tables import Mark, MissingValueError, Written
+from playmart.schemas import SONGPLAYS, STAGING, STAR, TableSpec
+from playmart.sources.parsing import Source
+from playmart.storage.tables import Mark, MissingValueError, Table, Write
 from playmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -26,68 +28,79 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """How the step for one table ended. The `error` of a failed step names the columns at fault."""
+    """How the step for one table ended, and what it was offered. A step that was done before is offered nothing."""
 
     table: TableSpec
     status: Literal["ok", "failed", "skipped"] = "ok"
-    error: MissingValueError | None = None
+    offered_rows: int = 0
+    null_rows: int = 0
+    null_columns: Sequence[str] = ()
 
 
 def run_etl(
-    warehouse: Warehouse,
-    logs: DataFrame,
-    songs: DataFrame,
-    log_paths: Sequence[str],
-    *,
-    reset: bool = False,
-    resume: bool = False,
-    strict: bool = False,
+    warehouse: Warehouse, sources: Sequence[Source], *, reset: bool = False, resume: bool = False, strict: bool = False
 ) -> list[Outcome]:
-    """Load raw log and song records (see `playmart.sources.records`) all the way into the star.
+    """Load raw logs and songs all the way into the star.
 
     Without `reset`, staging grows by the new records and the star by what it lacks. `resume` continues the
     warehouse's latest run instead of starting one. `strict` makes a refused delivery end the run.
     """
-    sources = [(logs, log_format(log_paths)), (songs, SONG_FORMAT)]
     run = warehouse.open_run(resume)
-    if reset and not warehouse.table(STAGING_EVENTS).has(run):
+    unstaged = [source for source in sources if not warehouse.table(source.form.table).has(run)]
+    if reset and len(unstaged) == len(sources):
         warehouse.reset()
-    for records, form in sources:
-        if not warehouse.table(form.table).has(run):
-            stage(warehouse, records, form, run, strict)
-            logger.info("%s: staged", form.table.name)
-    return [Outcome(spec) for spec in STAGING] + fill_star(warehouse, run)
+    counts = {load.staged.spec.name: load.staged.count for load in stage(warehouse, unstaged, run, strict)}
+    staged = [Outcome(spec, offered_rows=counts.get(spec.name, 0)) for spec in STAGING]
+    return staged + fill_star(warehouse, run)
 
 
 def fill_star(warehouse: Warehouse, run: Mark | None = None) -> list[Outcome]:
-    """Run the five inserts from staging, fact first. A refused one ends the run; earlier ones stay."""
-    run = run or warehouse.open_run()
-    outcomes = []
-    for spec in STAR:
-        try:
-            if not warehouse.table(spec).has(run):
-                insert_new(warehouse, spec, run)
-        except MissingValueError as error:
-            logger.error("insert refused: %s", error)
-            outcomes.append(Outcome(spec, "failed", error))
-            break
-        outcomes.append(Outcome(spec))
-    return outcomes + [Outcome(spec, "skipped") for spec in STAR[len(outcomes) :]]
-
-
-def pending_rows(warehouse: Warehouse, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
+    """Run the five inserts from staging, fact first. A refused one ends the run; earlier ones stay.
+
+    An insert reads only staging and its own table. So all five are computed side by side, and it is their
+    commits that keep the order.
+    """
+    for spec in STAGING:
+        warehouse.ensure(spec)
+    tables = [table for table in map(warehouse.ensure, STAR) if not table.has(run)]
+    writes = side_by_side(warehouse.spark, [partial(_prepare_insert, warehouse, table) for table in tables])
+
+    outcomes = {spec.name: Outcome(spec) for spec in STAR}
+    status = "ok"
+    for table, write in zip(tables, writes, strict=True):
+        if status == "ok":
+            status = _try_commit(table, write, run)
+        else:
+            status = "skipped"
+            write.discard()
+        outcomes[table.spec.name] = Outcome(table.spec, status, write.count, write.null_rows, write.null_columns)
+    return list(outcomes.values())
+
+
+def insert_new(warehouse: Warehouse, spec: TableSpec) -> Write:
+    """Append the pending rows to one star table. Raises `MissingValueError` if any lacks a required value."""
+    table = warehouse.ensure(spec)
+    return table.commit(_prepare_insert(warehouse, table))
+
+
+def pending_rows(warehouse: Warehouse, table: Table) -> DataFrame:
     """The rows that staging offers to a star table and that the table does not hold yet."""
     events, catalog = (warehouse.table(staging).read() for staging in STAGING)
-    return offered_rows(spec, events, catalog, warehouse.table(spec).read() if stored is None else stored)
+    return offered_rows(table.spec, events, catalog, table.read() if table.paths else None)
 
 
-def insert_new(warehouse: Warehouse, spec: TableSpec, mark: Mark | None = None) -> Written:
-    """Append the pending rows to one star table. Raises `MissingValueError` if any lacks a required value."""
-    table = warehouse.ensure(spec)
-    stored = table.read()
-    rows = pending_rows(warehouse, spec, stored)
-    if spec == SONGPLAYS:
-        rows = with_unused_ids(rows, "songplay_id", stored)
-    written = table.append(rows, mark)
-    logger.info("%s: %d rows added", spec.name, written.count)
-    return written
+def _prepare_insert(warehouse: Warehouse, table: Table) -> Write:
+    rows = pending_rows(warehouse, table)
+    if table.spec == SONGPLAYS:
+        rows = with_unused_ids(rows, "songplay_id", table.read())
+    return table.prepare(rows)
+
+
+def _try_commit(table: Table, write: Write, run: Mark | None) -> Literal["ok", "failed"]:
+    try:
+        table.commit(write, run)
+    except MissingValueError as error:
+        logger.error("insert refused: %s", error)
+        return "failed"
+    logger.info("%s: %d rows added", table.spec.name, write.count)
+    return "ok"

@@ -12,16 +12,14 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.nulls import all_present
 from playmart.operators.frames import union_all
 from playmart.plans import refresh
-from playmart.plans.etl import Outcome, fill_star, insert_new, pending_rows, run_etl
+from playmart.plans.etl import fill_star, insert_new, pending_rows, run_etl
 from playmart.plans.inventory import describe, measure, row_counts
 from playmart.plans.staging import stage
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING, STAR, TIME, USERS, WAREHOUSE, TableSpec
 from playmart.sources.datasets import Dataset
-from playmart.sources.parsing import SONG_FORMAT, log_format
-from playmart.storage.tables import MissingValueError, Written
+from playmart.storage.tables import MissingValueError, Write
 from playmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -39,13 +37,14 @@ def reset_warehouse(spark: SparkSession, data_dir: str, location: str | None = N
 
 def load_staging_events(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stage the activity logs by their path list, refusing every delivery that has a bad line."""
-    data = Dataset(spark, data_dir)
-    return stage(Warehouse(spark, location), data.log_records, log_format(data.log_paths)).rows
+    (load,) = stage(Warehouse(spark, location), [Dataset(spark, data_dir).raw_logs])
+    return load.staged.rows.drop("load_date")
 
 
 def load_staging_songs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Stage the song files by field name, cutting long text and skipping bad files within the error budget."""
-    return stage(Warehouse(spark, location), Dataset(spark, data_dir).song_records, SONG_FORMAT).rows
+    (load,) = stage(Warehouse(spark, location), [Dataset(spark, data_dir).raw_songs])
+    return load.staged.rows.drop("load_date")
 
 
 def load_staging_both(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -53,10 +52,9 @@ def load_staging_both(spark: SparkSession, data_dir: str, location: str | None =
     data = Dataset(spark, data_dir)
     warehouse = data.warehouse(location, *STAGING)
     accounts = []
-    for records, form in [(data.log_records, log_format(data.log_paths)), (data.song_records, SONG_FORMAT)]:
-        deliveries = stage(warehouse, records, form).deliveries
-        size = warehouse.table(form.table).read().agg(F.count("*"))
-        accounts.append(deliveries.drop("checked_at").withColumn("table_rows", size.scalar()))
+    for load in stage(warehouse, data.sources):
+        size = warehouse.table(load.staged.spec).read().agg(F.count("*"))
+        accounts.append(load.deliveries.rows.drop("checked_at").withColumn("table_rows", size.scalar()))
     return union_all(accounts)
 
 
@@ -68,7 +66,7 @@ def insert_songplays(spark: SparkSession, data_dir: str, location: str | None =
     except MissingValueError as error:
         logger.error("insert refused: %s", error)
         no_id = F.lit(None).cast("bigint").alias("songplay_id")
-        return pending_rows(warehouse, SONGPLAYS).select(no_id, "*", F.lit(False).alias("stored"))
+        return pending_rows(warehouse, warehouse.table(SONGPLAYS)).select(no_id, "*", F.lit(False).alias("stored"))
 
 
 def insert_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -93,8 +91,8 @@ def insert_time(spark: SparkSession, data_dir: str, location: str | None = None)
 
 def etl_full_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Reset, stage the raw JSON and fill the star. Reports each table's status, rows and distinct keys."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
-    outcomes = run_etl(warehouse, data.log_records, data.song_records, data.log_paths, reset=True)
+    warehouse = Warehouse(spark, location)
+    outcomes = run_etl(warehouse, Dataset(spark, data_dir).sources, reset=True)
     return union_all(
         measure(
             warehouse,
@@ -121,11 +119,10 @@ def etl_incremental_run(spark: SparkSession, data_dir: str, location: str | None
 
 def etl_second_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the same input twice and count after each run: staging doubles while the star stands still."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
-    inputs = (data.log_records, data.song_records, data.log_paths)
-    run_etl(warehouse, *inputs, reset=True)
+    warehouse, sources = Warehouse(spark, location), Dataset(spark, data_dir).sources
+    run_etl(warehouse, sources, reset=True)
     first = row_counts(warehouse, "rows_first")
-    run_etl(warehouse, *inputs)
+    run_etl(warehouse, sources)
     return first.join(row_counts(warehouse, "rows_second"), "table_name")
 
 
@@ -135,24 +132,31 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str, location: str | N
     A full run is stopped after the files of the fact table are written but before they are committed. It is
     resumed, stopped in the same way at the song dimension, and resumed to the end.
     """
-    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
-    inputs = (data.log_records, data.song_records, data.log_paths)
+    warehouse, sources = Warehouse(spark, location), Dataset(spark, data_dir).sources
     with suppress(_Stopped):
-        run_etl(_stopping_before(warehouse, SONGPLAYS), *inputs, reset=True)
+        run_etl(_stopping_before(warehouse, SONGPLAYS), sources, reset=True)
     first = row_counts(warehouse, "rows_first_stop")
     with suppress(_Stopped):
-        run_etl(_stopping_before(warehouse, SONGS), *inputs, reset=True, resume=True)
+        run_etl(_stopping_before(warehouse, SONGS), sources, reset=True, resume=True)
     second = row_counts(warehouse, "rows_second_stop")
-    run_etl(warehouse, *inputs, reset=True, resume=True)
+    run_etl(warehouse, sources, reset=True, resume=True)
     return first.join(second, "table_name").join(row_counts(warehouse, "rows_final"), "table_name")
 
 
 def etl_stop_on_null_key(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Fill an empty star from unchecked staging, and report the nulls that stop or would stop each insert."""
     warehouse = Dataset(spark, data_dir).warehouse(location, *STAGING)
-    for spec in STAR:
-        warehouse.ensure(spec)
-    return union_all(_null_report(warehouse, outcome) for outcome in fill_star(warehouse))
+    return union_all(
+        measure(
+            warehouse,
+            outcome.table,
+            status=F.lit(outcome.status),
+            offered_rows=F.lit(outcome.offered_rows).cast("bigint"),
+            null_rows=F.lit(outcome.null_rows).cast("bigint"),
+            stored_rows=F.count("*"),
+        )
+        for outcome in fill_star(warehouse)
+    )
 
 
 def rebuild_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -196,33 +200,13 @@ def _insert_dimension(data: Dataset, spec: TableSpec, location: str | None) -> D
         return warehouse.table(spec).read().limit(0)
 
 
-def _null_report(warehouse: Warehouse, outcome: Outcome) -> DataFrame:
-    """An insert that ran has counted its rows already; only a skipped one has to be computed."""
-    if outcome.status == "ok":
-        offered, nulls = F.count("*"), F.lit(0)
-    elif outcome.status == "failed":
-        offered, nulls = F.lit(outcome.error.offered_rows), F.lit(outcome.error.null_rows)
-    else:
-        counts = F.array(F.count("*"), F.count_if(~all_present(*outcome.table.required)))
-        pending = pending_rows(warehouse, outcome.table).agg(counts).scalar()
-        offered, nulls = pending[0], pending[1]
-    return measure(
-        warehouse,
-        outcome.table,
-        status=F.lit(outcome.status),
-        offered_rows=offered.cast("bigint"),
-        null_rows=nulls.cast("bigint"),
-        stored_rows=F.count("*"),
-    )
-
-
 class _Stopped(Exception):
     """The stop that the recovery drill causes."""
 
 
 def _stopping_before(warehouse: Warehouse, stop_at: TableSpec) -> Warehouse:
-    def stop(spec: TableSpec, _: Written) -> None:
-        if spec == stop_at:
-            raise _Stopped(spec.name)
+    def stop(write: Write) -> None:
+        if write.spec == stop_at:
+            raise _Stopped(stop_at.name)
 
-    return Warehouse(warehouse.spark, warehouse.location, before_commit=stop)
+    return Warehouse(warehouse.spark, warehouse.location, audit=stop)

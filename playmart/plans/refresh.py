@@ -5,13 +5,18 @@ Unlike an insert, a refresh is not stopped by a missing value. The rows concerne
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.nulls import all_present
 from playmart.functions.pages import is_play
+from playmart.operators.concurrency import side_by_side
 from playmart.operators.ids import with_dense_ids
 from playmart.operators.joins import skew_join
+from playmart.operators.skew import with_group_value
 from playmart.plans import star
 from playmart.schemas import (
     ARTISTS,
@@ -39,37 +44,35 @@ BACKFILL_SET_ASIDE = TableSpec("backfill_set_aside", dated(STAGING_EVENTS).colum
 
 def refresh_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ids count from 0 in the order of the rows' values, so the same staging always gives the same ids."""
-    pairs = star.songplays(events, catalog)
-    keyed = _set_aside_incomplete(warehouse, SONGPLAYS_SET_ASIDE, pairs, "user_id", "session_id")
     order = [*star.PLAY_KEY, "song_id", "artist_id", "level", "location", "user_agent"]
-    return warehouse.ensure(SONGPLAYS).replace(with_dense_ids(keyed, "songplay_id", order)).rows
+    number = partial(with_dense_ids, column="songplay_id", order=order)
+    pairs = star.songplays(events, catalog)
+    return _refresh(warehouse, SONGPLAYS, SONGPLAYS_SET_ASIDE, pairs, ["user_id", "session_id"], number)
 
 
 def refresh_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    keyed = _set_aside_incomplete(warehouse, USERS_SET_ASIDE, events.where(is_play()), "user_id")
-    return warehouse.ensure(USERS).replace(star.users(keyed)).rows
+    return _refresh(warehouse, USERS, USERS_SET_ASIDE, events.where(is_play()), ["user_id"], star.users)
 
 
 def refresh_songs(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
-    keyed = _set_aside_incomplete(warehouse, SONGS_SET_ASIDE, catalog, "song_id")
-    return warehouse.ensure(SONGS).replace(star.songs(keyed)).rows
+    return _refresh(warehouse, SONGS, SONGS_SET_ASIDE, catalog, ["song_id"], star.songs)
 
 
 def refresh_artists(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
-    keyed = _set_aside_incomplete(warehouse, ARTISTS_SET_ASIDE, catalog, "artist_id")
-    return warehouse.ensure(ARTISTS).replace(star.artists(keyed)).rows
+    return _refresh(warehouse, ARTISTS, ARTISTS_SET_ASIDE, catalog, ["artist_id"], star.artists)
 
 
 def refresh_time(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    keyed = _set_aside_incomplete(warehouse, TIME_SET_ASIDE, events, "ts")
-    return warehouse.ensure(TIME).replace(star.time(keyed)).rows
+    return _refresh(warehouse, TIME, TIME_SET_ASIDE, events, ["ts"], star.time)
 
 
 def backfill_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Replace the fact table with what one guarded insert per load date would have built."""
-    keyed = _set_aside_incomplete(warehouse, BACKFILL_SET_ASIDE, events, "ts", "user_id", "session_id")
-    rows = daily_inserts(keyed, catalog).withColumn("songplay_id", F.monotonically_increasing_id())
-    return warehouse.ensure(BACKFILLED_SONGPLAYS).replace(rows).rows
+
+    def build(keyed: DataFrame) -> DataFrame:
+        return daily_inserts(keyed, catalog).withColumn("songplay_id", F.monotonically_increasing_id())
+
+    return _refresh(warehouse, BACKFILLED_SONGPLAYS, BACKFILL_SET_ASIDE, events, ["ts", "user_id", "session_id"], build)
 
 
 def daily_inserts(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -81,15 +84,26 @@ def daily_inserts(events: DataFrame, catalog: DataFrame) -> DataFrame:
     plays = star.plays(events)
     songs = star.by_song_key(catalog, "song_id", "artist_id", "load_date AS song_date")
     pairs = skew_join(plays, songs, star.SONG_KEY).withColumn("loaded_on", F.greatest("load_date", "song_date"))
-    first_seen = pairs.groupBy(*star.PLAY_KEY).agg(F.min("loaded_on").alias("first_seen"))
     return (
-        skew_join(pairs, first_seen, star.PLAY_KEY, profile=plays)
-        .where(F.col("loaded_on") <= F.col("first_seen"))
+        with_group_value(pairs, star.PLAY_KEY, "first_seen", F.min("loaded_on"), profile=plays)
+        .where(F.col("loaded_on") == F.col("first_seen"))
         .select(*PLAY_COLUMNS, "loaded_on")
     )
 
 
-def _set_aside_incomplete(warehouse: Warehouse, side_output: TableSpec, rows: DataFrame, *needed: str) -> DataFrame:
-    """Store the rows that lack a needed value and return the others."""
-    warehouse.ensure(side_output).replace(rows.where(~all_present(*needed)))
-    return rows.where(all_present(*needed))
+def _refresh(
+    warehouse: Warehouse,
+    target: TableSpec,
+    side_output: TableSpec,
+    rows: DataFrame,
+    needed: Sequence[str],
+    build: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Replace `target` with what `build` makes of the rows that have all `needed` values, and keep the others."""
+    complete = all_present(*needed)
+    writes = [
+        lambda: warehouse.ensure(target).replace(build(rows.where(complete))),
+        lambda: warehouse.ensure(side_output).replace(rows.where(~complete)),
+    ]
+    refreshed, _ = side_by_side(warehouse.spark, writes)
+    return refreshed.rows

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.concurrency import side_by_side
 from playmart.operators.joins import skew_join
-from playmart.schemas import dated, declare
-from playmart.sources.parsing import JsonFormat, is_bad, is_good, parse_records
+from playmart.schemas import TableSpec, dated, declare
+from playmart.sources.parsing import Source, is_bad, is_good, parse_records
 from playmart.storage.scratch import ScratchTable
-from playmart.storage.tables import Mark
+from playmart.storage.tables import Mark, Write
 from playmart.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 LOAD_DELIVERIES = declare(
     "load_deliveries",
     """checked_at timestamp, table_name string, delivery_id bigint, files bigint, records bigint,
@@ -31,42 +37,45 @@ LOAD_ERRORS = declare(
 
 
 class RefusedDeliveryError(ValueError):
-    """A strict load met a delivery with too many bad records. Nothing was staged."""
+    """A strict load met a delivery with too many bad records. Nothing of that source was staged."""
 
 
 @dataclass(frozen=True)
 class Load:
-    """What a load added to the staging table, to `LOAD_DELIVERIES` and to `LOAD_ERRORS`."""
+    """What the load of one source adds to its staging table, to `LOAD_DELIVERIES` and to `LOAD_ERRORS`."""
+
+    staged: Write
+    deliveries: Write
+    errors: Write
+    refused_deliveries: int
 
-    rows: DataFrame
-    deliveries: DataFrame
-    errors: DataFrame
+    def discard(self) -> None:
+        for write in (self.staged, self.deliveries, self.errors):
+            write.discard()
 
 
-def stage(
-    warehouse: Warehouse, records: DataFrame, form: JsonFormat, mark: Mark | None = None, strict: bool = False
-) -> Load:
-    """Append the good records of all accepted deliveries to the format's table, in one commit.
+def stage(warehouse: Warehouse, sources: Sequence[Source], mark: Mark | None = None, strict: bool = False) -> list[Load]:
+    """Append the good records of all accepted deliveries to the staging tables.
 
-    A refused delivery leaves no rows and does not hold up the others, unless the load is `strict`.
-    The JSON is parsed once, into a scratch table; judging and storing then read only the columns they need.
+    The sources are read side by side and then committed one by one, in the order given. A refused delivery
+    leaves no rows and does not hold up the others, unless the load is `strict`.
     """
-    now = datetime.now(UTC)
-    warehouse.ensure(form.table)
-    table = warehouse.table(dated(form.table))
-    labels = {"checked_at": F.lit(now), "table_name": F.lit(form.table.name)}
-    parsed = parse_records(records, form).withColumn("text", F.when(is_bad(), F.col("text")))
-
-    with ScratchTable(parsed) as scratch:
-        errors = warehouse.ensure(LOAD_ERRORS).append(bad_records(scratch.rows).withColumns(labels))
-        verdicts = judge_deliveries(scratch.rows, form.error_limit)
-        deliveries = warehouse.ensure(LOAD_DELIVERIES).append(verdicts.withColumns(labels))
-        refused = deliveries.rows.where("NOT accepted").select("delivery_id")
-        if strict and not refused.isEmpty():
-            raise RefusedDeliveryError(f"{form.table.name}: {errors.count} bad records, see {LOAD_ERRORS.name}")
-        accepted = skew_join(scratch.rows.where(is_good()), refused, ["delivery_id"], "left_anti")
-        staged = table.append(accepted.withColumn("load_date", F.lit(now.date())), mark)
-    return Load(staged.rows.drop("load_date"), deliveries.rows, errors.rows)
+    loads = side_by_side(warehouse.spark, [partial(_prepare, warehouse, source) for source in sources])
+    for position, (source, load) in enumerate(zip(sources, loads, strict=True)):
+        table = source.form.table
+        warehouse.ensure(LOAD_ERRORS).commit(load.errors)
+        warehouse.ensure(LOAD_DELIVERIES).commit(load.deliveries)
+        faults = f"{table.name}: {load.errors.count} bad records, {load.refused_deliveries} deliveries refused"
+        if strict and load.refused_deliveries:
+            load.staged.discard()
+            for unreached in loads[position + 1 :]:
+                unreached.discard()
+            raise RefusedDeliveryError(f"{faults}; see the table {LOAD_ERRORS.name}")
+        if load.errors.count:
+            logger.warning(faults)
+        warehouse.ensure(table).commit(load.staged, mark)
+        logger.info("%s: %d rows staged", table.name, load.staged.count)
+    return loads
 
 
 def judge_deliveries(parsed: DataFrame, error_limit: int) -> DataFrame:
@@ -89,3 +98,25 @@ def bad_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_bad()).select(
         "record_id", "delivery_id", "file_path", F.col("verdict").alias("reason"), "column_name", "text"
     )
+
+
+def _prepare(warehouse: Warehouse, source: Source) -> Load:
+    """Parse the JSON once, into a scratch table; judging and storing then read only the columns they need."""
+    records, form = source
+    now = datetime.now(UTC)
+
+    def prepare_log(spec: TableSpec, entries: DataFrame) -> Write:
+        labels = {"checked_at": F.lit(now), "table_name": F.lit(form.table.name)}
+        return warehouse.table(spec).prepare(entries.withColumns(labels))
+
+    with ScratchTable(parse_records(records, form)) as parsed:
+        deliveries = prepare_log(LOAD_DELIVERIES, judge_deliveries(parsed.rows, form.error_limit))
+        refused = deliveries.rows.where("NOT accepted")
+        accepted = skew_join(parsed.rows.where(is_good()), refused, ["delivery_id"], "left_anti")
+        actions = [
+            lambda: warehouse.table(dated(form.table)).prepare(accepted.withColumn("load_date", F.lit(now.date()))),
+            lambda: prepare_log(LOAD_ERRORS, bad_records(parsed.rows)),
+            refused.count,
+        ]
+        staged, errors, refused_deliveries = side_by_side(warehouse.spark, actions)
+    return Load(staged, deliveries, errors, refused_deliveries)

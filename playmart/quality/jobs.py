@@ -11,7 +11,7 @@ from playmart.plans.staging import bad_records
 from playmart.quality import keys, matching, profiles, raw
 from playmart.schemas import DIMENSIONS, LOG_LINES, SONG_FILES, SONGPLAYS, STAGING, STAGING_SONGS, declare
 from playmart.sources.datasets import Dataset
-from playmart.sources.parsing import SONG_FORMAT, JsonFormat, log_format, parse_records
+from playmart.sources.parsing import Source, parse_records
 from playmart.storage.warehouse import Warehouse
 
 QUARANTINE = declare(
@@ -25,24 +25,21 @@ QUARANTINE = declare(
 def load_error_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """A dry run of both loads: quarantine every record that they would reject, and say why."""
     errors = union_all(
-        labeled(bad_records(parse_records(records, form)), source=source)
-        for source, records, form in _raw_sources(Dataset(spark, data_dir))
+        labeled(bad_records(parse_records(*source)), source=name)
+        for name, source in _raw_sources(Dataset(spark, data_dir)).items()
     )
     return Warehouse(spark, location).ensure(QUARANTINE).replace(errors).rows.drop("text")
 
 
 def truncated_song_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the song texts that the load cuts to the column width."""
-    records = Dataset(spark, data_dir).song_records
+    records = Dataset(spark, data_dir).raw_songs.records
     return raw.truncated_values(records, STAGING_SONGS).withColumnRenamed("record_id", "file_id")
 
 
 def raw_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find schema drift: every field of the raw JSON, how common it is, and whether a load reads it."""
-    return union_all(
-        labeled(raw.field_census(records, form), source=source)
-        for source, records, form in _raw_sources(Dataset(spark, data_dir))
-    )
+    return raw.field_census(_raw_sources(Dataset(spark, data_dir)))
 
 
 def song_ids_not_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +102,5 @@ def reconcile_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.reconcile_days(data.events, data.catalog, data.songplays)
 
 
-def _raw_sources(data: Dataset) -> list[tuple[str, DataFrame, JsonFormat]]:
-    return [
-        (LOG_LINES.name, data.log_records, log_format(data.log_paths)),
-        (SONG_FILES.name, data.song_records, SONG_FORMAT),
-    ]
+def _raw_sources(data: Dataset) -> dict[str, Source]:
+    return {LOG_LINES.name: data.raw_logs, SONG_FILES.name: data.raw_songs}

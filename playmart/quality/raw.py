@@ -2,44 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import json_text
 from playmart.functions.text import truncate_bytes
-from playmart.operators.frames import compute_once
+from playmart.operators.frames import labeled, union_all
 from playmart.schemas import TEXT_WIDTH, TableSpec
-from playmart.sources.parsing import JsonFormat
-from playmart.storage.scratch import materialize
+from playmart.sources.parsing import Source
+from playmart.storage.scratch import ScratchTable
 
 
 def truncated_values(records: DataFrame, table: TableSpec) -> DataFrame:
     """The strings that a load by field name cuts, with what is left of them."""
-    columns = table.text_columns
-    long_enough = records.where(F.octet_length("text") > TEXT_WIDTH)
-    parsed = compute_once(long_enough, "strings", json_text.member_strings(F.col("text"), columns))
+    text, columns = F.col("text"), table.text_columns
+    is_cut = F.when(F.octet_length("value") > TEXT_WIDTH, json_text.holds_string(text, F.col("column_name")))
     return (
-        parsed.select("record_id", "strings.*")
-        .toDF("record_id", *columns)
-        .unpivot("record_id", columns, "column_name", "value")
-        .where(F.octet_length("value") > TEXT_WIDTH)
+        records.where(F.octet_length(text) > TEXT_WIDTH)
+        .select("record_id", text, F.posexplode(json_text.field_texts(text, columns)).alias("position", "value"))
+        .withColumn("column_name", F.lit(columns)[F.col("position")])
+        .where(is_cut)
         .withColumn("kept_text", truncate_bytes(F.col("value"), TEXT_WIDTH))
         .withColumns({"bytes_before": F.octet_length("value"), "bytes_after": F.octet_length("kept_text")})
-        .drop("value")
+        .drop("text", "position", "value")
     )
 
 
-def field_census(records: DataFrame, form: JsonFormat) -> DataFrame:
-    """How many valid records and deliveries hold each top-level field, and whether the load reads it."""
-    objects = compute_once(records, "fields", F.json_object_keys(json_text.flat_object(F.col("text"))))
+def field_census(sources: Mapping[str, Source]) -> DataFrame:
+    """How many valid records and deliveries of each source hold each top-level field, and whether it is loaded."""
+    records = union_all(labeled(source.records, source=name) for name, source in sources.items())
+    # Records are counted by their list of fields first, since nearly all of a delivery have the same.
+    shapes = records.groupBy("source", "delivery_id", json_text.field_names(F.col("text")).alias("fields")).count()
     # Every object also counts under a null name, which yields their total from the same pass.
-    names = F.array_append(F.array_distinct("fields"), F.lit(None).cast("string"))
-    counts = materialize(
-        objects.select("delivery_id", F.explode(names).alias("field_name"))
-        .groupBy("field_name")
-        .agg(F.count("*").alias("records"), F.count_distinct("delivery_id").alias("deliveries"))
+    names = F.array_append("fields", F.lit(None).cast("string"))
+    counts = ScratchTable(
+        shapes.withColumn("field_name", F.explode(names))
+        .groupBy("source", "field_name")
+        .agg(F.sum("count").alias("records"), F.count_distinct("delivery_id").alias("deliveries")),
+        **{name: F.max(F.when(F.col("source") == name, F.col("records"))) for name in sources},
     )
-    valid_objects = counts.where(F.isnull("field_name")).select("records").scalar()
-    return counts.where(F.isnotnull("field_name")).withColumns(
-        {"share": F.col("records") / valid_objects, "mapped": F.col("field_name").isin(form.fields)}
+    return union_all(
+        counts.rows.where((F.col("source") == name) & F.isnotnull("field_name"))
+        .withColumn("share", F.col("records") / counts.metrics[name])
+        .withColumn("mapped", F.col("field_name").isin(source.form.fields))
+        for name, source in sources.items()
     )

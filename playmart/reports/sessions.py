@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import SECOND
 from playmart.functions.nulls import all_present
 from playmart.functions.pages import is_play
-from playmart.operators.joins import skew_join
-from playmart.operators.sequences import with_neighbors
+from playmart.operators.sequences import distinct_with_next_instant, steps_with_neighbors
 from playmart.schemas import STAGING_EVENTS
 
 SESSION = ["user_id", "session_id"]
@@ -36,9 +35,9 @@ def session_summaries(events: DataFrame) -> DataFrame:
 
 def page_transitions(events: DataFrame) -> DataFrame:
     """How often each page follows another. A null `to_page` is the end of the session."""
-    steps = events.where(all_present(*SESSION, "ts", "page")).select(*SESSION, *_EVENT_ORDER).distinct()
+    views = events.where(all_present(*SESSION, "ts", "page"))
     return (
-        with_neighbors(steps, SESSION, _EVENT_ORDER, to_page=("page", 1))
+        steps_with_neighbors(views, SESSION, _EVENT_ORDER, to_page=("page", 1))
         .groupBy(F.col("page").alias("from_page"), "to_page")
         .agg(F.count("*").alias("moves"))
         .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))
@@ -47,37 +46,42 @@ def page_transitions(events: DataFrame) -> DataFrame:
 
 def skip_rates(events: DataFrame) -> DataFrame:
     """A play is skipped if the session's next one starts before half the song. The last play is not judged."""
-    instant = [*SESSION, "ts"]
-    columns = [*instant, "artist", "song", "length"]
+    columns = [*SESSION, "ts", "artist", "song", "length"]
     plays = events.where(is_play() & all_present(*columns)).select(*columns)
-    starts = with_neighbors(plays.select(*instant).distinct(), SESSION, ["ts"], next_ts=("ts", 1))
     is_skipped = F.col("next_ts") - F.col("ts") < F.col("length") * (SECOND / 2)
     return (
-        skew_join(plays.distinct(), starts.where(F.isnotnull("next_ts")), instant, profile=plays)
+        distinct_with_next_instant(plays, SESSION, "ts", "next_ts")
+        .where(F.isnotnull("next_ts"))
         .groupBy("artist", "song")
         .agg(F.count("*").alias("judged"), F.count_if(is_skipped).alias("skipped"))
         .withColumn("skip_rate", F.col("skipped") / F.col("judged"))
     )
 
 
-def play_sequence(songplays: DataFrame) -> DataFrame:
-    """One song per session and instant. A play that matched several catalog rows keeps the least song id."""
+def play_sequence(songplays: DataFrame, *following: str) -> DataFrame:
+    """One `song_id` per session and instant, and the session's next songs under the names in `following`.
+
+    A play that matched several catalog rows keeps the least song id.
+    """
     timed = songplays.where(all_present("start_time", "song_id"))
-    return timed.groupBy(*SESSION, "start_time").agg(F.min("song_id").alias("song_id"))
+    ahead = {name: ("song_id", distance) for distance, name in enumerate(following, start=1)}
+    return steps_with_neighbors(timed, SESSION, ["start_time"], F.min("song_id").alias("song_id"), **ahead)
 
 
 def frequent_runs(songplays: DataFrame, min_listeners: int = 2) -> DataFrame:
     """Three different songs that several listeners played in a row."""
-    firsts = play_sequence(songplays).withColumnRenamed("song_id", "song_1")
     run = ["song_1", "song_2", "song_3"]
     return (
-        with_neighbors(firsts, SESSION, ["start_time"], song_2=("song_1", 1), song_3=("song_1", 2))
+        play_sequence(songplays, "song_2", "song_3")
+        .withColumnRenamed("song_id", "song_1")
         .where("song_1 <> song_2 AND song_2 <> song_3 AND song_1 <> song_3")
+        .groupBy(*run, *SESSION)
+        .count()
         .groupBy(*run)
         .agg(
             F.count_distinct("user_id").alias("listeners"),
-            F.count_distinct(*SESSION).alias("sessions"),
-            F.count("*").alias("occurrences"),
+            F.count("*").alias("sessions"),
+            F.sum("count").alias("occurrences"),
         )
         .where(F.col("listeners") >= min_listeners)
     )

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
+from playmart.operators.sizes import spread
 from playmart.schemas import TableSpec
 from playmart.sources import records
 from playmart.sources.json_paths import paths_from_table
+from playmart.sources.parsing import SONG_FORMAT, Source, log_format
 from playmart.storage.tables import read_parquet
 from playmart.storage.warehouse import Warehouse
 
@@ -42,16 +44,25 @@ class Dataset:
         return warehouse
 
     @property
-    def log_records(self) -> DataFrame:
-        return records.from_log_lines(self.read(schemas.LOG_LINES))
+    def log_lines(self) -> DataFrame:
+        return spread(self.read(schemas.LOG_LINES), "line_id")
 
     @property
     def log_paths(self) -> list[str]:
         return paths_from_table(self.read(schemas.LOG_PATHS))
 
     @property
-    def song_records(self) -> DataFrame:
-        return records.from_song_files(self.read(schemas.SONG_FILES))
+    def raw_logs(self) -> Source:
+        return Source(records.from_log_lines(self.log_lines), log_format(self.log_paths))
+
+    @property
+    def raw_songs(self) -> Source:
+        return Source(records.from_song_files(spread(self.read(schemas.SONG_FILES), "file_id")), SONG_FORMAT)
+
+    @property
+    def sources(self) -> list[Source]:
+        """Both raw inputs, in the order in which they are loaded."""
+        return [self.raw_logs, self.raw_songs]
 
     @property
     def events(self) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,34 +57,37 @@ SONG_FORMAT = JsonFormat(STAGING_SONGS, truncate=True, error_limit=SONG_ERROR_LI
 """Song metadata: mapped by field name, with long text cut and some bad files tolerated."""
 
 
+class Source(NamedTuple):
+    """Raw records (see `playmart.sources.records`) and the format that they are to be read in."""
+
+    records: DataFrame
+    form: JsonFormat
+
+
 def parse_records(records: DataFrame, form: JsonFormat) -> DataFrame:
     """Add the table's typed columns and a verdict to raw records, in a batch or a stream.
 
     `verdict` is 'good', 'blank', or the reason why the record is bad: 'json' if it is not one valid
     object, 'width' for text that is too long, 'type' for a value that does not fit a number column.
-    For the last two, `column_name` is the first column at fault.
+    For the last two, `column_name` is the first column at fault. Only bad records keep their `text`.
     """
-    text, members = F.col("text"), F.col("_members")
-    parsed = compute_once(records, "_members", json_text.member_texts(text, form.fields))
-    values, faults = [], []
-    for (name, kind), steps in zip(form.table.columns.items(), form.steps, strict=True):
-        if len(steps) == 1 and steps[0] in form.fields:
-            raw = members[f"_{form.fields.index(steps[0])}"]
-        else:
-            parsed = compute_once(parsed, f"_{name}", F.when(members.isNotNull(), json_text.text_at(text, steps)))
-            raw = F.col(f"_{name}")
-        value, faulty = _convert(raw, kind, form.truncate)
-        values.append(value.alias(name))
-        faults.append(F.when(faulty, name))
-
+    columns = form.table.columns
+    values = {name: _typed(F.col(f"_{name}"), kind, form) for name, kind in columns.items()}
+    faults = " ".join(f"WHEN {_is_unfit(name, kind, form)} THEN '{name}'" for name, kind in columns.items())
     verdict = (
-        F.when(members.isNull(), F.when(json_text.is_blank(text), "blank").otherwise("json"))
+        F.when(F.isnull("_fields"), F.when(json_text.is_blank(F.col("text")), "blank").otherwise("json"))
         .when(F.isnull("column_name"), "good")
         .when(F.col("column_name").isin(form.table.text_columns), "width")
         .otherwise("type")
     )
-    judged = parsed.withColumn("column_name", F.coalesce(*faults))
-    return judged.select(*records.columns, verdict.alias("verdict"), "column_name", *values)
+    return (
+        _with_raw_values(records, form)
+        .withColumns(values)
+        .withColumn("column_name", F.expr(f"CASE {faults} END"))
+        .withColumn("verdict", verdict)
+        .withColumn("text", F.when(is_bad(), F.col("text")))
+        .select(*records.columns, "verdict", "column_name", *columns)
+    )
 
 
 def is_good() -> Column:
@@ -94,11 +98,27 @@ def is_bad() -> Column:
     return F.col("verdict").isin("json", "width", "type")
 
 
-def _convert(raw: Column, kind: str, truncate: bool) -> tuple[Column, Column]:
-    """A column's value and whether the raw text is unfit for it. An empty string is a null number."""
+def _with_raw_values(records: DataFrame, form: JsonFormat) -> DataFrame:
+    """Add `_<column>` with the text for each column, and `_fields`, which is null for an invalid record."""
+    text, fields = F.col("text"), form.fields
+    parsed = compute_once(records, "_fields", json_text.field_texts(text, fields))
+    top_level = []
+    for name, steps in zip(form.table.names, form.steps, strict=True):
+        if len(steps) == 1 and steps[0] in fields:
+            top_level.append(f"get(_fields, {fields.index(steps[0])}) AS `_{name}`")
+        else:
+            parsed = compute_once(parsed, f"_{name}", F.when(F.isnotnull("_fields"), json_text.text_at(text, steps)))
+    return parsed.selectExpr("*", *top_level)
+
+
+def _typed(raw: Column, kind: str, form: JsonFormat) -> Column:
+    if kind != "string":
+        return json_text.to_number(raw, kind)
+    return truncate_bytes(raw, TEXT_WIDTH) if form.truncate else raw
+
+
+def _is_unfit(name: str, kind: str, form: JsonFormat) -> str:
+    """SQL for whether a column's raw text is a fault. An empty string is a null number, not a bad one."""
     if kind != "string":
-        number = json_text.to_number(raw, kind)
-        return number, (raw != "") & number.isNull()
-    if truncate:
-        return truncate_bytes(raw, TEXT_WIDTH), F.lit(False)
-    return raw, F.octet_length(raw) > TEXT_WIDTH
+        return f"`{name}` IS NULL AND `_{name}` <> ''"
+    return "false" if form.truncate else f"octet_length(`_{name}`) > {TEXT_WIDTH}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from functools import cache
 
 from pyspark import SparkContext
@@ -52,6 +53,33 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+class Journal:
+    """A folder of small entries that are numbered from 1 without gaps, and never changed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        # A stream adds an entry per batch, so the last one is searched for rather than listed.
+        beyond = 1
+        while self._has(beyond):
+            beyond *= 2
+        self.length = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda entry: not self._has(entry)) - 1
+
+    def last_entry(self) -> str | None:
+        return read_text(self._spark, self._path(self.length)) if self.length else None
+
+    def add(self, text: str) -> None:
+        """Raises `FileExistsError` if someone else has added an entry since this journal was opened."""
+        publish_text(self._spark, self._path(self.length + 1), text)
+        self.length += 1
+
+    def _has(self, number: int) -> bool:
+        return exists(self._spark, self._path(number))
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
+
+
 class OwnFolder:
     """A folder under a fresh random name. It is the only kind of folder that this library removes."""
 

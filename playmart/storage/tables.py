@@ -1,9 +1,10 @@
-"""Parquet tables whose writes are all or nothing.
+"""Parquet tables that are changed by write, audit, publish.
 
-Spark's own append shows files one by one, and its overwrite deletes before it writes. Here every write
-goes to a new folder, and becomes part of the table only when a small numbered manifest names it:
+Spark's own append shows files one by one, its overwrite deletes before it writes, and neither enforces required
+columns. So every write goes to a new folder and is checked there. It becomes part of the table only when a small
+numbered manifest names it:
 
-    <table>/data/write=v7-<id>/part-*.parquet
+    <table>/data/write=<id>/part-*.parquet
     <table>/versions/0000000007.json
 
 Committed files are never changed or deleted, so a DataFrame keeps showing the version it was read from.
@@ -27,6 +28,8 @@ from playmart.storage.scratch import write_parquet
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Partitions = Collection[date | None]
+
 
 class Mark(NamedTuple):
     """Names one step of a writer, such as a load or a streaming batch, so that a retry can skip it."""
@@ -36,22 +39,35 @@ class Mark(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Written:
-    """What one write added, read back from the table's files."""
+class Write:
+    """Rows that were written for a table, and what was counted on the way. Readers see them once committed."""
 
-    rows: DataFrame
+    spark: SparkSession
+    spec: TableSpec
+    folder: files.OwnFolder
     count: int
+    null_rows: int
+    null_columns: list[str]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows as read back from their files."""
+        return read_parquet(self.spark, self.spec, [self.folder.path] if self.count else [], self.folder.path)
+
+    def discard(self) -> None:
+        """Remove the files of a write that will not be committed."""
+        self.folder.remove()
 
 
 class MissingValueError(ValueError):
     """A write was refused because required columns hold nulls. The table is unchanged."""
 
-    def __init__(self, table: str, columns: list[str], offered_rows: int, null_rows: int):
-        super().__init__(f"{table}: {null_rows} of {offered_rows} rows have a null in {', '.join(columns)}")
-        self.table = table
-        self.columns = columns
-        self.offered_rows = offered_rows
-        self.null_rows = null_rows
+    def __init__(self, write: Write):
+        self.table = write.spec.name
+        self.columns = write.null_columns
+        super().__init__(
+            f"{self.table}: {write.null_rows} of {write.count} rows have a null in {', '.join(self.columns)}"
+        )
 
 
 class MissingTableError(LookupError):
@@ -66,19 +82,15 @@ class Table:
     """One table, at the version that was current when it was opened or that it last committed."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        spec: TableSpec,
-        before_commit: Callable[[TableSpec, Written], None] | None = None,
+        self, spark: SparkSession, location: str, spec: TableSpec, audit: Callable[[Write], None] | None = None
     ):
         self.spark = spark
         self.location = location
         self.spec = spec
-        self._before_commit = before_commit
-        versions = files.list_names(spark, f"{location}/versions")
-        self._version = int(versions[-1].removesuffix(".json")) if versions else 0
-        self._manifest = json.loads(files.read_text(spark, self._manifest_path(self._version))) if versions else None
+        self._audit = audit
+        self._data = f"{location}/data"
+        self._versions = files.Journal(spark, f"{location}/versions")
+        self._manifest = json.loads(self._versions.last_entry() or "null")
 
     @property
     def exists(self) -> bool:
@@ -102,52 +114,64 @@ class Table:
         """
         if not self.exists:
             folders = [files.qualified(self.spark, path) for path in start_from]
-            self._commit({"spec": asdict(self.spec), "folders": folders, "marks": {}})
+            self._publish({"spec": asdict(self.spec), "folders": folders, "marks": {}})
         return self
 
     def drop(self) -> None:
         """Drop the table if it exists. Its files stay where they are; see `unused_folders`."""
         if self.exists:
-            self._commit(None)
+            self._publish(None)
 
-    def has(self, mark: Mark) -> bool:
+    def has(self, mark: Mark | None) -> bool:
         """Whether this step of the writer, or a later one, is committed."""
-        return self.exists and self._current["marks"].get(mark.writer, -1) >= mark.step
+        return mark is not None and self.exists and self._current["marks"].get(mark.writer, -1) >= mark.step
 
-    def read(self, partitions: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions. Other partitions are not even listed."""
-        return self._read(self._folders(partitions))
+        return read_parquet(self.spark, self.spec, self._absolute(self._folders(partitions)), self._data)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> Written:
+    def append(self, rows: DataFrame, mark: Mark | None = None) -> Write:
         """Add rows. Columns are matched by name."""
-        return self._write(rows, self._folders(), mark)
+        return self.commit(self.prepare(rows), mark)
 
-    def replace(
-        self, rows: DataFrame, mark: Mark | None = None, partitions: Collection[date | None] | None = None
-    ) -> Written:
+    def replace(self, rows: DataFrame, mark: Mark | None = None, partitions: Partitions | None = None) -> Write:
         """Swap the whole table, or some of its partitions, for rows that may be computed from it."""
-        outdated = set(self._folders(partitions))
-        return self._write(rows, [folder for folder in self._folders() if folder not in outdated], mark)
+        return self._commit(self.prepare(rows), mark, outdated=set(self._folders(partitions)))
+
+    def prepare(self, rows: DataFrame) -> Write:
+        """The costly first half of an append: write rows where no reader looks, and count their missing values."""
+        spec = self.spec
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
+        if spec.partition_by:
+            # Gives few files per partition, and splits a partition that is too large for one task.
+            rows = rows.hint("rebalance", spec.partition_by)
+        metrics = {"rows": F.count("*"), "faulty": F.count_if(~all_present(*spec.required))}
+        metrics |= {f"null_{column}": F.count_if(F.isnull(column)) for column in spec.required}
+        folder = files.OwnFolder(self.spark, self._data, "write=")
+        try:
+            counts = write_parquet(rows, folder.path, metrics, spec.partition_by)
+        except Exception:
+            folder.remove()
+            raise
+        null_columns = [column for column in spec.required if counts[f"null_{column}"]]
+        return Write(self.spark, spec, folder, counts["rows"], counts["faulty"], null_columns)
+
+    def commit(self, write: Write, mark: Mark | None = None) -> Write:
+        """The second half of an append. Raises `MissingValueError` if a row lacks a required value."""
+        return self._commit(write, mark, outdated=set())
 
     def unused_folders(self) -> list[str]:
         """Folders of dropped, replaced or unfinished writes, for the owner of the storage to expire."""
         live = {folder.partition("/")[0] for folder in self._folders()} if self.exists else set()
         return [f"{self._data}/{name}" for name in files.list_names(self.spark, self._data) if name not in live]
 
-    @property
-    def _data(self) -> str:
-        return f"{self.location}/data"
-
     @property
     def _current(self) -> dict:
         if self._manifest is None:
             raise MissingTableError(f"there is no table at {self.location}")
         return self._manifest
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.location}/versions/{version:010d}.json"
-
-    def _folders(self, partitions: Collection[date | None] | None = None) -> list[str]:
+    def _folders(self, partitions: Partitions | None = None) -> list[str]:
         folders = self._current["folders"]
         if partitions is None:
             return folders
@@ -158,40 +182,26 @@ class Table:
         """The table's own folders are recorded by relative name, so that a warehouse can be moved."""
         return [f"{self._data}/{folder}" if folder.startswith("write=") else folder for folder in folders]
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        return read_parquet(self.spark, self.spec, self._absolute(folders), self._data)
-
-    def _write(self, rows: DataFrame, kept: list[str], mark: Mark | None) -> Written:
-        spec = self.spec
-        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
-        if spec.partition_by:
-            # Gives few files per partition, and splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", spec.partition_by)
-        folder = files.OwnFolder(self.spark, self._data, f"write=v{self._version + 1}-")
-        try:
-            count = _write_checked(rows, folder.path, spec)
-        except Exception:
-            folder.remove()
-            raise
-        added = [folder.name]
-        if spec.partition_by:
-            added = [f"{folder.name}/{partition}" for partition in files.list_names(self.spark, folder.path)]
-        if not count:
-            added = []
-            folder.remove()
-        written = Written(self._read(added), count)
-        if self._before_commit:
-            self._before_commit(spec, written)
+    def _commit(self, write: Write, mark: Mark | None, outdated: set[str]) -> Write:
+        if write.null_rows or not write.count:
+            write.discard()
+        if write.null_rows:
+            raise MissingValueError(write)
+        if self._audit:
+            self._audit(write)
+        added = [write.folder.name] if write.count else []
+        if self.spec.partition_by:
+            added = [f"{write.folder.name}/{name}" for name in files.list_names(self.spark, write.folder.path)]
+        kept = [folder for folder in self._folders() if folder not in outdated]
         marks = self._current["marks"] | ({mark.writer: mark.step} if mark else {})
-        self._commit(self._current | {"folders": kept + added, "marks": marks})
-        return written
+        self._publish(self._current | {"folders": kept + added, "marks": marks})
+        return write
 
-    def _commit(self, manifest: dict | None) -> None:
+    def _publish(self, manifest: dict | None) -> None:
         try:
-            files.publish_text(self.spark, self._manifest_path(self._version + 1), json.dumps(manifest))
+            self._versions.add(json.dumps(manifest))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.spec.name} was changed by another writer") from taken
-        self._version += 1
         self._manifest = manifest
 
 
@@ -204,14 +214,3 @@ def read_parquet(spark: SparkSession, spec: TableSpec, paths: Sequence[str], bas
     if spec.partition_by:
         return reader.option("basePath", base).parquet(*paths).select(*spec.names)
     return reader.parquet(*paths)
-
-
-def _write_checked(rows: DataFrame, path: str, spec: TableSpec) -> int:
-    """Write rows and count them; Parquet itself does not enforce required columns."""
-    metrics = {"rows": F.count("*"), "faulty": F.count_if(~all_present(*spec.required))}
-    metrics |= {f"null_{column}": F.count_if(F.isnull(column)) for column in spec.required}
-    counts = write_parquet(rows, path, metrics, spec.partition_by)
-    if counts["faulty"]:
-        at_fault = [column for column in spec.required if counts[f"null_{column}"]]
-        raise MissingValueError(spec.name, at_fault, counts["rows"], counts["faulty"])
-    return counts["rows"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 
@@ -10,29 +11,24 @@ from pyspark.sql import SparkSession
 from playmart.schemas import WAREHOUSE, TableSpec
 from playmart.storage import files
 from playmart.storage.scratch import new_folder
-from playmart.storage.tables import Mark, Table, Written
+from playmart.storage.tables import Mark, Table, Write
 
 
 class Warehouse:
     """The tables under `location`, or under a new folder in shared scratch storage without one.
 
-    `before_commit` sees every write after its files are complete and before readers do. If it raises,
-    the table stays as it was, which makes it the place for a team's own audits.
+    `audit` sees every write after its files are complete and before readers do. If it raises, the table stays
+    as it was and the files remain for inspection, which makes it the place for a team's own checks.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str | None = None,
-        before_commit: Callable[[TableSpec, Written], None] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, location: str | None = None, audit: Callable[[Write], None] | None = None):
         self.spark = spark
         self.location = location.rstrip("/") if location else new_folder(spark, "warehouse").path
-        self._before_commit = before_commit
+        self._audit = audit
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table at its latest version."""
-        return Table(self.spark, f"{self.location}/{spec.name}", spec, self._before_commit)
+        return Table(self.spark, f"{self.location}/{spec.name}", spec, self._audit)
 
     def ensure(self, spec: TableSpec) -> Table:
         """Open a table, creating it empty if it is missing."""
@@ -48,12 +44,10 @@ class Warehouse:
 
     def open_run(self, resume: bool = False) -> Mark:
         """Number a new load, or with `resume` find the latest one again."""
-        journal = f"{self.location}/_runs"
-        latest = max(map(int, files.list_names(self.spark, journal)), default=0)
-        if not (resume and latest):
-            latest += 1
-            files.publish_text(self.spark, f"{journal}/{latest:010d}", datetime.now(UTC).isoformat())
-        return Mark("load", latest)
+        runs = files.Journal(self.spark, f"{self.location}/_runs")
+        if not (resume and runs.length):
+            runs.add(json.dumps({"started": datetime.now(UTC).isoformat()}))
+        return Mark("load", runs.length)
 
     def register_views(self, specs: Iterable[TableSpec] = WAREHOUSE) -> None:
         """Make the current versions of tables available to `spark.sql` under their names."""
