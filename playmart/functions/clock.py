@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = date(1970, 1, 1)
+
 SECOND = 1000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
@@ -19,7 +21,7 @@ WEEK = 7 * DAY
 
 def midnight(day: date) -> int:
     """The instant at which a UTC day begins."""
-    return (day - date(1970, 1, 1)).days * DAY
+    return (day - EPOCH).days * DAY
 
 
 def floor_to(column: Column | str, step: int) -> Column:

@@ -47,7 +47,7 @@ def field_texts(text: Column, fields: Sequence[str]) -> Column:
     def values(quoted: Column) -> Column:
         # Fields are renamed by position because Spark resolves names without regard to case.
         record = _parse_object(quoted, _strings([*fields, _MARKER])).cast(_strings([*positions, "marker"]))
-        return _bind(record, lambda members: F.array(*(members[position] for position in positions)))
+        return _bind(record, lambda found: F.when(found.isNotNull(), F.array(*(found[name] for name in positions))))
 
     def with_nested_values(parsed: Column) -> Column:
         may_be_nested = F.exists(parsed, lambda value: F.ascii(value).isin(ord("{"), ord("[")))
@@ -94,7 +94,8 @@ def _parse_object(text: Column, shape: DataType) -> Column:
 
     def sole_value(parsed: Column) -> Column:
         values = parsed["values"]
-        return F.when(parsed["corrupt"].isNull() & F.get(values, 1)[_MARKER].isNotNull(), values[0])
+        ends_there = (F.size(values) == 2) & F.get(values, 1)[_MARKER].isNotNull()
+        return F.when(parsed["corrupt"].isNull() & ends_there, values[0])
 
     return _bind(F.from_json(enclosed, envelope, _STRICT), sole_value)
 

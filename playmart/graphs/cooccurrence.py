@@ -28,9 +28,8 @@ def similar_songs(songplays: DataFrame, size: int = 10, giant_songs: int = 256)
     plays = songplays.where(F.isnotnull("song_id"))
     heard = plays.select(*SESSION, "song_id").distinct()
     sessions = materialize(heard.groupBy(*SESSION).agg(F.count("*").alias("session_songs")))
-    members = materialize(
-        skew_join(heard, sessions, SESSION, profile=plays).join(F.broadcast(_giants(sessions, giant_songs)), SESSION, "left")
-    )
+    giants = F.broadcast(_giants(sessions, giant_songs))
+    members = materialize(skew_join(heard, sessions, SESSION, profile=plays).join(giants, SESSION, "left"))
     songs = ScratchTable(
         members.groupBy("song_id")
         .agg(F.count("*").alias("sessions"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("giants"))

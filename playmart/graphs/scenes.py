@@ -5,23 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.graphs.flow import nearby_plays
-from playmart.operators.communities import communities
+from playmart.operators.diffusion import cluster_items
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import most_frequent
+from playmart.reports.sessions import SESSION
 from playmart.storage.scratch import materialize
 
 
-def song_scenes(songplays: DataFrame) -> DataFrame:
-    """One row per played song: its plays, its scene's most played song as `community_id`, and that scene's size.
+def song_scenes(songplays: DataFrame, scenes: int = 16) -> DataFrame:
+    """One row per played song: its scene's most played song as `community_id`, that scene's size, and its plays.
 
-    A song that was never heard near another is a scene of its own.
+    Songs that share a session with another are split into at most `scenes` scenes. Each other song is its own.
     """
-    edges = nearby_plays(songplays).groupBy("src", "dst").agg(F.count("*").alias("weight"))
-    songs = songplays.where(F.isnotnull("song_id")).groupBy("song_id").agg(F.count("*").alias("plays"))
-    members = materialize(songs.join(communities(edges).withColumnRenamed("id", "song_id"), "song_id", "left"))
-    scenes = members.groupBy("community").agg(most_frequent("song_id", "plays").alias("leader"), F.count("*").alias("size"))
-    return skew_join(members, scenes, ["community"], "left").select(
+    plays = songplays.where(F.isnotnull("song_id"))
+    heard = plays.select(F.col("song_id").alias("item"), F.xxhash64(*SESSION).alias("group")).distinct()
+    clusters = cluster_items(heard, scenes).withColumnRenamed("item", "song_id")
+    members = materialize(plays.groupBy("song_id").agg(F.count("*").alias("plays")).join(clusters, "song_id", "left"))
+    profiles = members.groupBy("cluster").agg(
+        most_frequent("song_id", "plays").alias("leader"), F.count("*").alias("size")
+    )
+    # There is one profile per scene, so they are safe to broadcast.
+    return members.join(F.broadcast(profiles), "cluster", "left").select(
         "song_id",
         F.coalesce("leader", "song_id").alias("community_id"),
         F.coalesce("size", F.lit(1)).alias("community_size"),

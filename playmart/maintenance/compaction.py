@@ -1,20 +1,29 @@
-"""Removing the repeats that appending loads leave in staging."""
+"""Removing the repeats that appending loads leave in staging, and that follow from them in the fact table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.schemas import TableSpec, dated
+from playmart.schemas import PLAY_COLUMNS, SONGPLAYS, TableSpec, dated
 from playmart.storage.warehouse import Warehouse
 
 
 def compact_staging(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    """Rewrite a staging table with each row once, under its earliest load date.
+    """Rewrite a staging table with each row once, under its earliest load date."""
+    return _keep_first_copies(warehouse, dated(spec), spec.names, "load_date")
 
-    The number of `copies` that a row replaced is stored beside it, like the load date. Readers see the old
-    table until the new one is complete.
+
+def compact_fact(warehouse: Warehouse) -> DataFrame:
+    """Rewrite the fact table so that rows which differ only in their id are one, under the least of those ids.
+
+    An insert keeps what was staged twice before it ran, and every report then counts that play twice.
     """
-    table = warehouse.table(dated(spec).plus(copies="bigint"))
-    compacted = table.read().groupBy(*spec.names).agg(F.min("load_date").alias("load_date"), F.count("*").alias("copies"))
+    return _keep_first_copies(warehouse, SONGPLAYS, list(PLAY_COLUMNS), "songplay_id")
+
+
+def _keep_first_copies(warehouse: Warehouse, spec: TableSpec, content: list[str], stamp: str) -> DataFrame:
+    """The number of `copies` that a row replaced is stored beside it. Readers see the old table until the end."""
+    table = warehouse.table(spec.plus(copies="bigint"))
+    compacted = table.read().groupBy(*content).agg(F.min(stamp).alias(stamp), F.count("*").alias("copies"))
     return table.replace(compacted).rows

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.maintenance import merges
-from playmart.maintenance.compaction import compact_staging
+from playmart.maintenance.compaction import compact_fact, compact_staging
 from playmart.maintenance.exports import PLAYS_WIDE, wide_plays
+from playmart.maintenance.gaps import fill_gaps
 from playmart.maintenance.history import write_level_history
-from playmart.schemas import ARTISTS, SONGS, STAGING_EVENTS, USERS
+from playmart.operators.frames import union_all
+from playmart.plans.inventory import measure
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAR, USERS
 from playmart.sources.datasets import Dataset
 from playmart.storage.warehouse import Warehouse
 
@@ -42,6 +46,20 @@ def compact_staging_events(spark: SparkSession, data_dir: str, location: str | N
     return compact_staging(Dataset(spark, data_dir).warehouse(location, STAGING_EVENTS), STAGING_EVENTS)
 
 
+def compact_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Rewrite the fact table without the plays that repeated staging rows stored more than once."""
+    return compact_fact(Dataset(spark, data_dir).warehouse(location, SONGPLAYS))
+
+
+def fill_dimension_gaps(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Give every fact key a dimension row, so that inner joins keep all plays, and count what was added."""
+    warehouse = Dataset(spark, data_dir).warehouse(location, *STAR)
+    return union_all(
+        measure(warehouse, write.spec, rows_added=F.lit(write.count).cast("bigint"), rows_after=F.count("*"))
+        for write in fill_gaps(warehouse)
+    )
+
+
 def export_plays_wide(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export every play with its user, song and artist attributes, in one folder per day."""
     data = Dataset(spark, data_dir)

@@ -29,7 +29,8 @@ def song_vectors(songplays: DataFrame, dimensions: int = 16, sweeps: int = 6, se
         numbered = with_dense_ids(songs, "id", ["song_id"])
         cells = links.rows
         for end, axis in [("src", "user"), ("dst", "item")]:
-            cells = skew_join(cells, numbered.selectExpr(f"song_id AS {end}", f"id AS {axis}"), [end], profile=links.rows)
+            numbers = numbered.selectExpr(f"song_id AS {end}", f"id AS {axis}")
+            cells = skew_join(cells, numbers, [end], profile=links.rows)
 
         blocks = min(shuffle_partitions(cells), 1 + links.metrics["size"] // _LINKS_PER_BLOCK)
         als = ALS(rank=dimensions, maxIter=sweeps, regParam=0.1, implicitPrefs=True, alpha=10.0, seed=seed)

@@ -46,9 +46,14 @@ def forecast_week(events: DataFrame, start: int) -> DataFrame:
         F.sum(plays * F.col("recency")).alias("recent_plays"), F.sum("evidence").alias("all_evidence")
     )
     own_rhythm = history.groupBy("location", "hour").agg(F.sum("evidence").alias("evidence"))
-    shared_rhythm = history.groupBy("hour").agg(F.sum("evidence").alias("evidence"))
-    shared_rhythm = shared_rhythm.select("hour", F.try_divide("evidence", history.agg(F.sum("evidence")).scalar()).alias("shared"))
-    share = (F.col("evidence") + _SHARED_RHYTHM_PLAYS * F.col("shared")) / (F.col("all_evidence") + _SHARED_RHYTHM_PLAYS)
+    # One row per hour of the week, so it is safe to broadcast.
+    shared_rhythm = (
+        history.groupBy("hour")
+        .agg(F.sum("evidence").alias("evidence"))
+        .select("hour", F.try_divide("evidence", history.agg(F.sum("evidence")).scalar()).alias("shared"))
+    )
+    blended = F.col("evidence") + _SHARED_RHYTHM_PLAYS * F.col("shared")
+    share = blended / (F.col("all_evidence") + _SHARED_RHYTHM_PLAYS)
     return (
         places.withColumn("hour", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(_SLOTS - 1))))
         .join(F.broadcast(shared_rhythm), "hour", "left")

@@ -31,7 +31,8 @@ def lapse_risk(events: DataFrame, cutoff: int) -> DataFrame:
             return current.select("user_id", F.lit((lapses + 1) / (users + 2)).alias("risk"), "lapsed")
         training = examples.rows.withColumn("features", array_to_vector(F.col("features")))
         model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
-    log_odds = model.intercept + sum(F.col("features")[i] * float(w) for i, w in enumerate(model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + sum(F.col("features")[position] * weight for position, weight in enumerate(weights))
     return current.select("user_id", (1 / (1 + F.exp(-log_odds))).alias("risk"), "lapsed")
 
 

@@ -1,0 +1,49 @@
+"""Clustering items by the groups that they share (power iteration with path folding: Lin and Cohen, ECAI 2010).
+
+Every item starts at a random point. In each step a group moves to the mean of its items, and an item to the mean
+of its groups. Items that keep company draw together long before the whole graph does, and k-means then tells the
+clumps apart. This walks the graph that links all items of a group with each other, however large the group is,
+at the cost of one row per membership rather than one per pair.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.functions.chance import uniform
+from playmart.operators.joins import salted_join, skew_join
+from playmart.operators.skew import hot_keys
+from playmart.storage.scratch import ScratchTable, materialize
+
+_AXES = [f"x{number}" for number in range(24)]
+
+
+def cluster_items(memberships: DataFrame, clusters: int, steps: int = 6) -> DataFrame:
+    """From distinct (`item`, `group`) rows, the `cluster` of each item that shares a group with another."""
+    shared = memberships.groupBy("group").count().where(F.col("count") > 1)
+    links = skew_join(memberships, shared, ["group"], "left_semi")
+    start = {axis: uniform(seed, "item") for seed, axis in enumerate(_AXES)}
+    # No step moves the mean over all memberships, so that is the center from which directions are taken.
+    center = {axis: F.avg(position) for axis, position in start.items()}
+
+    with ScratchTable(links, size=F.count("*"), **center) as graph:
+        if not graph.metrics["size"]:
+            return links.select("item", F.lit(0).alias("cluster")).limit(0)
+        hot = {side: hot_keys(graph.rows, [side]) for side in ("item", "group")}
+        means = [F.expr(f"avg({axis}) AS {axis}") for axis in _AXES]
+
+        def hand_on(points: DataFrame, side: str) -> DataFrame:
+            return salted_join(graph.rows, points.groupBy(side).agg(*means), [side], "inner", hot[side])
+
+        points = hand_on(graph.rows.withColumns({axis: start[axis] - graph.metrics[axis] for axis in _AXES}), "group")
+        for _ in range(steps - 1):
+            points = hand_on(hand_on(points, "item"), "group")
+        items = materialize(points.groupBy("item").agg(*means))
+
+    offsets = VectorAssembler(inputCols=_AXES, outputCol="offset").transform(items)
+    directions = Normalizer(inputCol="offset", outputCol="features").transform(offsets)
+    model = KMeans(k=clusters, predictionCol="cluster", maxIter=10, seed=0).fit(directions)
+    return model.transform(directions).select("item", "cluster")

@@ -34,7 +34,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             if not graph.metrics["size"]:
                 break
             own, neighbor = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("src", "dst"))
-            targets = graph.rows.groupBy(F.col("src").alias("_from")).agg(F.min(F.least(own, neighbor))["id"].alias("_to"))
+            least_nearby = F.min(F.least(own, neighbor))["id"]
+            targets = graph.rows.groupBy(F.col("src").alias("_from")).agg(least_nearby.alias("_to"))
             merges.append(targets)
             edges = _relabel(_relabel(graph.rows, "src", targets, graph.rows), "dst", targets, graph.rows)
 
@@ -103,15 +104,14 @@ def _chances(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     The loop also says how likely a walker `leaves` its node by an edge.
     """
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    chance = (damping * F.col("weight") / F.col("total")).alias("chance")
-    loops = nodes.selectExpr("id AS src").join(outgoing, "src", "left")
-    leaves = F.when(F.isnotnull("total"), damping).otherwise(0.0).alias("leaves")
-    return union_all(
-        [
-            skew_join(edges, outgoing, ["src"]).select("src", "dst", chance, F.lit(False).alias("is_loop")),
-            loops.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("chance"), F.lit(True).alias("is_loop"), leaves),
-        ]
+    chance = damping * F.col("weight") / F.col("total")
+    moves = skew_join(edges, outgoing, ["src"]).withColumns({"chance": chance, "is_loop": F.lit(False)})
+    loops = (
+        nodes.selectExpr("id AS src", "id AS dst", "0D AS chance", "true AS is_loop")
+        .join(outgoing, "src", "left")
+        .withColumn("leaves", F.when(F.isnotnull("total"), damping).otherwise(0.0))
     )
+    return union_all([moves, loops]).select("src", "dst", "chance", "is_loop", "leaves")
 
 
 def _relabel(rows: DataFrame, column: str, targets: DataFrame, profile: DataFrame | None = None) -> DataFrame:

@@ -30,12 +30,13 @@ def with_not_in(rows: DataFrame, key: str, members: DataFrame, result: str) -> D
 
 
 def where_not_in(rows: DataFrame, key: str, members: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-    """The rows for which `key NOT IN members` is true, where `members` is a required column.
+    """The rows for which `key NOT IN members` is true, where `members` is a required column."""
+    return skew_join(drop_undecided(rows, key, members), members, [key], "left_anti", profile).select(*rows.columns)
 
-    As in SQL, a row with a null key passes only while there are no members.
-    """
-    unknown = skew_join(rows, members, [key], "left_anti", profile)
-    return unknown.where(F.isnotnull(key) | ~members.exists()).select(*rows.columns)
+
+def drop_undecided(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
+    """SQL's rule for a null on the left of NOT IN: the row passes only while there are no members."""
+    return rows if members.isEmpty() else rows.where(F.isnotnull(key))
 
 
 def where_absent(rows: DataFrame, stored: DataFrame, keys: Sequence[str], time_key: str) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
+from datetime import date, timedelta
 from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import DAY, floor_div
+from playmart.functions.clock import DAY, EPOCH, floor_div
 
 _MOST_SPANS = 16
 
@@ -19,7 +20,7 @@ class Days:
     """A few spans of time that cover a set of UTC days. If those are scattered, only the widest gaps stay out."""
 
     def __init__(self, day_numbers: Iterable[int]):
-        days = sorted(set(day_numbers))
+        days = self._days = sorted(set(day_numbers))
         gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
         widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_SPANS - 1]
         edges = sorted(days[:1] + days[-1:] + [day for gap in widest for day in gap])
@@ -31,6 +32,12 @@ class Days:
         days = (frame.where(F.isnotnull(column)).select(floor_div(column, DAY)).distinct() for frame in frames)
         return cls(day for (day,) in reduce(DataFrame.intersect, days).collect())
 
+    @property
+    def weeks(self) -> set[date]:
+        """The Mondays of the weeks that the days are in."""
+        days = (EPOCH + timedelta(number) for number in self._days)
+        return {day - timedelta(day.weekday()) for day in days}
+
     def hold(self, column: str, margin: int = 0) -> Column:
         """Whether an instant lies in the spans, or at most `margin` milliseconds outside."""
         return self.overlap(column, column, margin)

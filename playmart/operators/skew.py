@@ -52,6 +52,14 @@ def by_group_size(
     return ordinary(rows.where(~is_hot).repartition(*keys)).unionByName(giant(rows.where(is_hot)))
 
 
+def in_one_shuffle(rows: DataFrame, keys: Sequence[str], groupings: Transform) -> DataFrame:
+    """Apply a chain of groupings that all include `keys`, shuffling wide rows once instead of once per grouping.
+
+    Hot groups keep Spark's own plan, which combines their rows before each shuffle.
+    """
+    return by_group_size(rows, keys, groupings, groupings)
+
+
 def with_group_value(
     rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column, profile: DataFrame | None = None
 ) -> DataFrame:

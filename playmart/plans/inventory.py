@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
+from playmart.plans.etl import Outcome
 from playmart.schemas import WAREHOUSE, TableSpec
 from playmart.storage.warehouse import Warehouse
 
 _COLUMN_LIST = "array<struct<column_name string, ordinal int, data_type string, required boolean, primary_key boolean>>"
 
+# Staging has no primary keys; these columns are the nearest thing.
+_STAGING_KEYS = {"staging_events": ("ts",), "staging_songs": ("song_id",)}
+
 
 def measure(warehouse: Warehouse, spec: TableSpec, **aggregates: Column) -> DataFrame:
     """One row with a table's name and aggregates. It describes this version, whenever it is evaluated."""
@@ -26,6 +30,20 @@ def row_counts(warehouse: Warehouse, column: str, specs: Iterable[TableSpec] = W
     return union_all(measure(warehouse, spec, **{column: F.count("*")}) for spec in specs)
 
 
+def run_summary(warehouse: Warehouse, outcomes: Iterable[Outcome]) -> DataFrame:
+    """How each step of a run ended, and the rows and distinct keys that its table now holds."""
+    return union_all(
+        measure(
+            warehouse,
+            outcome.table,
+            status=F.lit(outcome.status),
+            row_count=F.count("*"),
+            distinct_keys=F.count_distinct(*_STAGING_KEYS.get(outcome.table.name, outcome.table.primary_key)),
+        )
+        for outcome in outcomes
+    )
+
+
 def describe(warehouse: Warehouse, specs: Iterable[TableSpec] = WAREHOUSE) -> DataFrame:
     """One row per column: its position, type and constraints as recorded, and the size of its table."""
 

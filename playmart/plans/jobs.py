@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playmart.operators.frames import union_all
 from playmart.plans import refresh
 from playmart.plans.etl import fill_star, insert_new, pending_rows, run_etl
-from playmart.plans.inventory import describe, measure, row_counts
+from playmart.plans.inventory import describe, measure, row_counts, run_summary
 from playmart.plans.staging import stage
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING, STAR, TIME, USERS, WAREHOUSE, TableSpec
 from playmart.sources.datasets import Dataset
@@ -24,9 +24,6 @@ from playmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Staging has no primary keys; these columns are the nearest thing.
-_STAGING_KEYS = {"staging_events": ("ts",), "staging_songs": ("song_id",)}
-
 
 def reset_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Drop and recreate the seven tables of a filled warehouse, and describe their columns."""
@@ -92,17 +89,7 @@ def insert_time(spark: SparkSession, data_dir: str, location: str | None = None)
 def etl_full_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Reset, stage the raw JSON and fill the star. Reports each table's status, rows and distinct keys."""
     warehouse = Warehouse(spark, location)
-    outcomes = run_etl(warehouse, Dataset(spark, data_dir).sources, reset=True)
-    return union_all(
-        measure(
-            warehouse,
-            outcome.table,
-            status=F.lit(outcome.status),
-            row_count=F.count("*"),
-            distinct_keys=F.count_distinct(*_STAGING_KEYS.get(outcome.table.name, outcome.table.primary_key)),
-        )
-        for outcome in outcomes
-    )
+    return run_summary(warehouse, run_etl(warehouse, Dataset(spark, data_dir).sources, reset=True))
 
 
 def etl_incremental_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -54,7 +54,9 @@ class Load:
             write.discard()
 
 
-def stage(warehouse: Warehouse, sources: Sequence[Source], mark: Mark | None = None, strict: bool = False) -> list[Load]:
+def stage(
+    warehouse: Warehouse, sources: Sequence[Source], mark: Mark | None = None, strict: bool = False
+) -> list[Load]:
     """Append the good records of all accepted deliveries to the staging tables.
 
     The sources are read side by side and then committed one by one, in the order given. A refused delivery

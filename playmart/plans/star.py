@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import calendar_units
 from playmart.functions.pages import is_play
-from playmart.operators.guards import where_absent, where_not_in
+from playmart.operators.guards import drop_undecided, where_absent, where_not_in
 from playmart.operators.joins import skew_join
 from playmart.schemas import ARTISTS, PLAY_COLUMNS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 
@@ -65,9 +65,15 @@ def artists(catalog: DataFrame, stored: DataFrame | None = None) -> DataFrame:
 
 
 def time(events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The instants of all events, not only of plays, split into calendar units."""
-    instants = _new_rows(events.select(F.col("ts").alias("start_time")), "start_time", stored)
-    return instants.withColumns(calendar_units("start_time"))
+    """The instants of all events, not only of plays, split into calendar units.
+
+    This dimension grows as fast as the fact table, so it has the fact's guard, which shuffles only the staged days.
+    """
+    key = "start_time"
+    instants = events.select(F.col("ts").alias(key))
+    if stored is not None:
+        instants = where_absent(drop_undecided(instants, key, stored), stored, [key], key)
+    return instants.distinct().withColumns(calendar_units(key))
 
 
 def offered_rows(spec: TableSpec, events: DataFrame, catalog: DataFrame, stored: DataFrame | None = None) -> DataFrame:

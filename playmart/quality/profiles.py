@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import utc_day
 from playmart.operators.frames import union_all
+from playmart.operators.skew import in_one_shuffle
 from playmart.schemas import STAGING_EVENTS
 
 
@@ -50,15 +51,19 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def late_arrivals(events: DataFrame) -> DataFrame:
     """Per load date: rows that repeat an earlier load, new rows from past days, and how far back those reach."""
-    first_arrivals = (
-        events.groupBy(*STAGING_EVENTS.names, "load_date")
-        .count()
-        .groupBy(*STAGING_EVENTS.names)
-        .agg(F.min("load_date").alias("load_date"), F.min_by("count", "load_date").alias("copies"))
-    )
+
+    def first_arrivals(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*STAGING_EVENTS.names, "load_date")
+            .count()
+            .groupBy(*STAGING_EVENTS.names)
+            .agg(F.min("load_date").alias("load_date"), F.min_by("count", "load_date").alias("copies"))
+        )
+
     delay = F.datediff("load_date", utc_day("ts"))
     delays = (
-        first_arrivals.groupBy("load_date", F.when(delay > 0, delay).alias("delay"))
+        in_one_shuffle(events, ["user_id", "ts"], first_arrivals)
+        .groupBy("load_date", F.when(delay > 0, delay).alias("delay"))
         .agg(F.sum("copies").alias("copies"))
         .groupBy("load_date")
         .agg(

@@ -24,7 +24,7 @@ PLAYS_CUBE = declare(
 
 def by_weekday_hour(songplays: DataFrame, time: DataFrame) -> DataFrame:
     """Plays without a row in the time dimension form one group with null weekday and hour."""
-    slots = time.select("start_time", "weekday", "hour").distinct()
+    slots = least_per_key(time, "start_time", "weekday", "hour")
     return (
         skew_join(songplays, slots, ["start_time"], "left")
         .groupBy("weekday", "hour")

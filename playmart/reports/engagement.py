@@ -40,7 +40,8 @@ def rolling_active_users(songplays: DataFrame) -> DataFrame:
 
 def weekly_retention(songplays: DataFrame) -> DataFrame:
     """A user's cohort is the week of their first play."""
-    active = songplays.where(F.isnotnull("start_time")).select("user_id", utc_week("start_time").alias("week")).distinct()
+    timed = songplays.where(F.isnotnull("start_time"))
+    active = timed.select("user_id", utc_week("start_time").alias("week")).distinct()
     return (
         active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))

@@ -9,6 +9,7 @@ from playmart.functions.clock import SECOND
 from playmart.functions.nulls import all_present
 from playmart.functions.pages import is_play
 from playmart.operators.sequences import distinct_with_next_instant, steps_with_neighbors
+from playmart.operators.skew import in_one_shuffle
 from playmart.schemas import STAGING_EVENTS
 
 SESSION = ["user_id", "session_id"]
@@ -17,12 +18,10 @@ _EVENT_ORDER = ["ts", "item_in_session", "page"]
 
 def session_summaries(events: DataFrame) -> DataFrame:
     """Span, size, and first and last page of each session. An event that was staged twice counts once."""
-    return (
-        events.where(all_present(*SESSION, "ts"))
-        .select(*STAGING_EVENTS.names)
-        .distinct()
-        .groupBy(*SESSION)
-        .agg(
+
+    def summarize(rows: DataFrame) -> DataFrame:
+        sessions = rows.distinct().groupBy(*SESSION)
+        return sessions.agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
             F.count("*").alias("event_count"),
@@ -30,7 +29,8 @@ def session_summaries(events: DataFrame) -> DataFrame:
             F.min(F.struct(*_EVENT_ORDER))["page"].alias("entry_page"),
             F.max(F.struct(*_EVENT_ORDER))["page"].alias("exit_page"),
         )
-    )
+
+    return in_one_shuffle(events.where(all_present(*SESSION, "ts")).select(*STAGING_EVENTS.names), SESSION, summarize)
 
 
 def page_transitions(events: DataFrame) -> DataFrame:

@@ -31,12 +31,13 @@ def similar_listeners(songplays: DataFrame, crowded: int = 64) -> DataFrame:
     sizes = heard.groupBy("user_id").agg(F.count("*").alias("songs")).where(F.col("songs") >= MIN_SONGS)
     libraries = materialize(skew_join(heard, sizes, ["user_id"], profile=plays))
 
-    with ScratchTable(_band_buckets(libraries)) as signatures:
-        with ScratchTable(_shared_buckets(signatures.rows), crowd=F.count_if(F.col("users") > crowded)) as shared:
-            buckets = shared.rows.where(F.col("users") <= crowded)
-            if shared.metrics["crowd"]:
-                buckets = buckets.unionByName(_split_by_rare_songs(shared.rows.where(F.col("users") > crowded), libraries))
-            candidates = materialize(_candidate_pairs(buckets))
+    is_crowded = F.col("users") > crowded
+    with ScratchTable(_band_buckets(libraries)) as members:
+        members.replace(_shared_buckets(members.rows), in_crowds=F.count_if(is_crowded))
+        buckets = members.rows.where(~is_crowded)
+        if members.metrics["in_crowds"]:
+            buckets = buckets.unionByName(_split_by_rare_songs(members.rows.where(is_crowded), libraries))
+        candidates = materialize(_candidate_pairs(buckets))
 
     songs_of_a = skew_join(libraries.selectExpr("user_id AS user_a", "song_id"), candidates, ["user_a"])
     return (
@@ -69,9 +70,18 @@ def _band_buckets(libraries: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with more than one, with their number as `users`."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("users")).where(F.col("users") > 1)
-    return skew_join(members, sizes, ["bucket"])
+    """The members of buckets with more than one, with their number as `users`.
+
+    A ring of identical accounts fills the same bucket in every band. Of buckets with equal members one is enough.
+    """
+    distinct_buckets = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("users"), F.bit_xor(F.xxhash64("user_id")).alias("fingerprint"))
+        .where(F.col("users") > 1)
+        .groupBy("users", "fingerprint")
+        .agg(F.min("bucket").alias("bucket"))
+    )
+    return skew_join(members, distinct_buckets.select("bucket", "users"), ["bucket"])
 
 
 def _split_by_rare_songs(members: DataFrame, libraries: DataFrame) -> DataFrame:
@@ -91,7 +101,8 @@ def _split_by_rare_songs(members: DataFrame, libraries: DataFrame) -> DataFrame:
     )
     rare_songs = skew_join(tiered, rare_tiers, ["user_id", "tier"], "left_semi").select("user_id", "song_id")
     split = skew_join(rare_songs, members, ["user_id"], profile=tiered)
-    return _shared_buckets(materialize(split.select("user_id", "songs", F.xxhash64("bucket", "song_id").alias("bucket"))))
+    finer = split.select("user_id", "songs", F.xxhash64("bucket", "song_id").alias("bucket"))
+    return _shared_buckets(materialize(finer))
 
 
 def _candidate_pairs(members: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from playmart.functions.nulls import all_present
 from playmart.functions.pages import is_play
 from playmart.operators.frames import union_all
 from playmart.operators.joins import skew_join
+from playmart.operators.periods import Days
 from playmart.plans import star
 from playmart.plans.staging import bad_records
 from playmart.plans.star import SONG_KEY
 from playmart.schemas import PLAY_COLUMNS, STAGING_EVENTS, TableSpec, declare
-from playmart.sources.parsing import is_bad, is_good, log_format, parse_records
+from playmart.sources.parsing import is_good, log_format, parse_records
 from playmart.sources.records import from_log_lines
 from playmart.storage.tables import Mark, Table
 from playmart.storage.warehouse import Warehouse
@@ -56,8 +57,7 @@ def start_log_ingest(
         table.append(bad_records(lines), mark)
 
     parsed = parse_records(from_log_lines(log_lines), log_format(log_paths))
-    lean = parsed.withColumn("text", F.when(is_bad(), F.col("text")))
-    return start_stream(lean, warehouse, [(STREAMED_EVENTS, stage_good), (STREAMED_ERRORS, quarantine_bad)], interval)
+    return start_stream(parsed, warehouse, [(STREAMED_EVENTS, stage_good), (STREAMED_ERRORS, quarantine_bad)], interval)
 
 
 def start_songplays(
@@ -66,15 +66,15 @@ def start_songplays(
     """Append each distinct pair of a play and its catalog song once, unless `history` has that play.
 
     An event may be resent at any later time, so no watermark could bound a state of seen plays. The table
-    itself is that state, and a batch reads only the weeks that it touches.
+    itself is that state, and a batch reads only the days that it touches.
     """
     has_key = all_present("ts", "user_id", "session_id")
 
     def append_new(table: Table, plays: DataFrame, mark: Mark) -> None:
         keyed = plays.where(has_key)
         pairs = star.songplays(keyed, catalog, history).withColumn("week", utc_week("start_time")).distinct()
-        stored = table.read(weeks_of(keyed.withColumn("week", utc_week("ts"))))
-        table.append(pairs.subtract(stored), mark)
+        days = Days.of("ts", keyed)
+        table.append(pairs.subtract(table.read(days.weeks).where(days.hold("start_time"))), mark)
 
     def set_aside(table: Table, plays: DataFrame, mark: Mark) -> None:
         table.append(star.songplays(plays.where(~has_key), catalog), mark)

@@ -61,10 +61,12 @@ def start_user_visits(events: DataFrame, warehouse: Warehouse, interval: str | N
     """
 
     def extend_visits(table: Table, batch: DataFrame, mark: Mark) -> None:
-        spans = _activity_spans(batch)
-        nearby = table.read().where(Days.of("ts", batch).overlap("start_ts", "end_ts", IDLE_GAP))
-        weeks = weeks_of(batch.withColumn("week", utc_week("ts")), nearby)
-        table.replace(_join_spans(union_all([spans, table.read(weeks)])), mark, partitions=weeks)
+        days = Days.of("ts", batch)
+        is_near = days.overlap("start_ts", "end_ts", IDLE_GAP)
+        weeks = days.weeks.union(weeks_of(table.read().where(is_near)))
+        stored = table.read(weeks)
+        extended = _join_spans(union_all([_activity_spans(batch), stored.where(is_near)]))
+        table.replace(extended.unionByName(stored.where(~is_near)), mark, partitions=weeks)
 
     timed = events.where(all_present("user_id", "ts")).select("user_id", "ts", "page")
     return start_stream(timed, warehouse, [(USER_VISITS, extend_visits)], interval)

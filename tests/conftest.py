@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from playmart.operators.skew import SAMPLE_FRACTION_SETTING
 from playmart.storage.warehouse import Warehouse
 from tests import samples
 from tests.support import settings
@@ -20,9 +21,14 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The rest only lowers the fixed cost of very many very small jobs.
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -53,13 +59,21 @@ def empty_tables(tmp_path_factory) -> str:
     return samples.write_dataset(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+@pytest.fixture(params=["tables", "awkward_tables", "empty_tables"], ids=["realistic", "awkward", "empty"])
+def any_tables(request) -> str:
+    """Each kind of input in turn. The awkward one is processed as if it were large."""
+    if request.param == "awkward_tables":
+        request.getfixturevalue("at_scale")
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Makes small inputs take the paths of large ones."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def at_scale(spark):
+    """Makes small inputs take the paths of large ones: nothing is broadcast, and hot keys are noticed."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", SAMPLE_FRACTION_SETTING: "1"}):
         yield
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections import defaultdict
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from playmart.sources.parsing import JsonFormat
 
@@ -61,6 +63,29 @@ def parse(text: str, form: JsonFormat) -> tuple[str, str | None, tuple | None]:
     return "good", None, tuple(row)
 
 
+class Loaded(NamedTuple):
+    rows: list[tuple]
+    deliveries: list[tuple]
+    errors: list[tuple]
+
+
+def load(raw_rows: list[dict], form: JsonFormat) -> Loaded:
+    """What a load stages, and what it says about each delivery and each bad record."""
+    by_delivery = defaultdict(list)
+    for record_id, delivery, path, text in map(dict.values, raw_rows):
+        by_delivery[delivery].append((record_id, delivery, path, *parse(text, form)))
+    loaded = Loaded([], [], [])
+    for delivery, records in by_delivery.items():
+        good = [row for *_, row in records if row]
+        bad = [record[:-1] for record in records if record[3] not in ("good", "blank")]
+        accepted = len(bad) < form.error_limit
+        files = len({record[2] for record in records})
+        loaded.rows.extend(good if accepted else [])
+        loaded.deliveries.append((delivery, files, len(good) + len(bad), len(bad), accepted, len(good) * accepted))
+        loaded.errors.extend(bad)
+    return loaded
+
+
 def calendar_units(millis: int) -> tuple[int, ...]:
     at = datetime(1970, 1, 1) + timedelta(seconds=int(millis / 1000))
     return millis, at.hour, at.day, at.isocalendar().week, at.month, at.year, at.isoweekday() % 7

@@ -33,7 +33,7 @@ def _camel_case(name: str) -> str:
 LOG_FIELDS = [_camel_case(name) for name in schemas.STAGING_EVENTS.names]
 LOG_PATHS = [f"$.{field}" for field in LOG_FIELDS]
 
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "date": pa.date32()}
+_ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "double": "float64", "date": "date32"}
 
 
 def event(**values) -> dict:
@@ -52,6 +52,30 @@ def play(**values) -> dict:
     return usual | {"artist_id": "A1", "level": "free"} | values
 
 
+def sessions_of(*playlists: list[str | None], users: int | None = None) -> list[dict]:
+    """Fact rows with one session per list of song ids, each of another user unless there are only `users`."""
+    steps = [(number, position, song) for number, songs in enumerate(playlists) for position, song in enumerate(songs)]
+    return [
+        play(
+            songplay_id=songplay_id,
+            user_id=number % users if users else number,
+            session_id=str(number),
+            start_time=NOON + 4 * MINUTE * position,
+            song_id=song,
+        )
+        for songplay_id, (number, position, song) in enumerate(steps)
+    ]
+
+
+def genre_playlists(genres: int, count: int, seed: int) -> list[list[str | None]]:
+    """Short playlists that keep to one genre of 20 songs, named like "2-17", apart from a hit and a null."""
+    rng = random.Random(seed)
+    return [
+        rng.sample([f"{number % genres}-{song}" for song in rng.sample(range(20), 6)] + ["hit", None], 7)
+        for number in range(count)
+    ]
+
+
 def log_line(**values) -> str:
     return json.dumps({_camel_case(name): value for name, value in event(**values).items() if name != "load_date"})
 
@@ -116,7 +140,8 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         return pick(wrong_clocks, 0.3) if rng.random() < 0.08 else midnight(day) + rng.choice(offsets)
 
     def person() -> dict:
-        return {"first_name": pick(names), "last_name": pick(names[:2]), "gender": pick(["F", "M"]), "level": pick(levels)}
+        choices = {"first_name": names, "last_name": names[:2], "gender": ["F", "M"], "level": levels}
+        return {column: pick(values) for column, values in choices.items()}
 
     def one_event() -> dict:
         day = rng.choice(days)
@@ -160,7 +185,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     catalog = with_repeats([one_listing() for _ in range(60)])
     known = [row for row in events[:500] if row["user_id"] is not None and row["session_id"] is not None]
     songplays = [
-        row | {"songplay_id": 3 * i - 5, "start_time": row["ts"], "song_id": pick(song_ids), "artist_id": pick(artist_ids)}
+        dict(row, songplay_id=3 * i - 5, start_time=row["ts"], song_id=pick(song_ids), artist_id=pick(artist_ids))
         for i, row in enumerate(known + known[:80])
     ]
     instants = [row["ts"] for row in known[:150] if row["ts"] is not None]

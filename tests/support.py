@@ -28,6 +28,10 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(folder: str, statement: str) -> list[tuple]:
+    return duckdb_over(folder).sql(statement).fetchall()
+
+
 def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 

@@ -5,34 +5,15 @@ from __future__ import annotations
 import pytest
 
 from playmart.catalog import all_jobs, plain_sql
-from playmart.operators import joins
 from tests.support import assert_same_rows, duckdb_over
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
-each_job = pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
 
-
-def compare(spark, job, folder):
-    actual, expected = job(spark, folder), duckdb_over(folder).sql(plain_sql(job))
+@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
+def test_job_equals_its_statement(spark, job, any_tables):
+    actual, expected = job(spark, any_tables), duckdb_over(any_tables).sql(plain_sql(job))
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types, strict=True))
     assert_same_rows(actual, expected.fetchall())
-
-
-@each_job
-def test_realistic_tables(spark, job, tables):
-    compare(spark, job, tables)
-
-
-@each_job
-def test_awkward_tables_with_shuffled_and_salted_joins(spark, job, awkward_tables, no_broadcast, monkeypatch):
-    # A sample of so few rows would show no hot keys.
-    monkeypatch.setattr(joins, "_PROFILE_FRACTION", 1.0)
-    compare(spark, job, awkward_tables)
-
-
-@each_job
-def test_empty_tables(spark, job, empty_tables):
-    compare(spark, job, empty_tables)
