@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.catalog import all_jobs
@@ -25,13 +26,13 @@ _SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDeb
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load or an insert was refused, so that a scheduler notices."""
+    """Run one command. The exit status is 1 if an insert or a strict load was refused, so that a scheduler notices."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
     try:
         return args.command(args) or 0
-    except (RefusedDeliveryError, MissingTableError, ConcurrentWriteError) as error:
+    except (AnalysisException, RefusedDeliveryError, MissingTableError, ConcurrentWriteError) as error:
         logger.error("%s", error)
         return 1
 
@@ -73,10 +74,15 @@ def _run(args: argparse.Namespace) -> None:
     _deliver(job(_session(args), args.data, **options), args)
 
 
+def _unused(args: argparse.Namespace) -> None:
+    """List the folders that dropped, replaced and unfinished writes have left. Nothing is deleted."""
+    for folder in _warehouse(args).unused_folders():
+        print(folder)
+
+
 def _jobs(_: argparse.Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in all_jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -109,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--location", help="the warehouse to write to; by default a new one in scratch storage")
     run.add_argument("--cutoff", type=date.fromisoformat, help="for models: the day before which they learn")
     command("jobs", _jobs)
+    command("unused", _unused, "warehouse")
     for options in (sql, run):
         options.add_argument("--output", help="write the whole result to this new Parquet folder")
         options.add_argument("--show", type=int, default=20, help="how many rows to print otherwise")

@@ -10,8 +10,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = date(1970, 1, 1)
-
 SECOND = 1000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
@@ -21,7 +19,7 @@ WEEK = 7 * DAY
 
 def midnight(day: date) -> int:
     """The instant at which a UTC day begins."""
-    return (day - EPOCH).days * DAY
+    return (day - date(1970, 1, 1)).days * DAY
 
 
 def floor_to(column: Column | str, step: int) -> Column:
@@ -40,6 +38,11 @@ def floor_div(column: Column | str, step: int) -> Column:
     return truncating_div(floor_to(column, step), step)
 
 
+def week_number(millis: Column | str) -> Column:
+    """Whole weeks since 1970. Unlike a date it exists for any clock reading, however wrong, so it names folders."""
+    return floor_div(millis, WEEK)
+
+
 def utc_day(millis: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(millis, DAY).cast("int"))
 

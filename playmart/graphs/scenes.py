@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.diffusion import cluster_items
-from playmart.operators.joins import skew_join
 from playmart.operators.ranking import most_frequent
 from playmart.reports.sessions import SESSION
 from playmart.storage.scratch import materialize

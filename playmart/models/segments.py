@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import utc_hour
 from playmart.functions.pages import is_paid
-from playmart.storage.scratch import ScratchTable
+from playmart.operators.clustering import with_clusters
+from playmart.storage.scratch import materialize
 
 # The first and last UTC hour of each part of the day.
 _DAYPARTS = {"night": (0, 5), "morning": (6, 11), "afternoon": (12, 17), "evening": (18, 23)}
@@ -25,9 +25,6 @@ def listening_habits(songplays: DataFrame) -> DataFrame:
 
 def segment_listeners(songplays: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """Each user's habits with their k-means `segment`. All features are shares, so none is rescaled."""
-    habits = ScratchTable(listening_habits(songplays), users=F.count("*"))
-    if not habits.metrics["users"]:
-        return habits.rows.withColumn("segment", F.lit(0))
-    points = VectorAssembler(inputCols=habits.rows.columns[1:], outputCol="features").transform(habits.rows)
-    model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=2e-3, seed=seed).fit(points)
-    return model.transform(points).drop("features")
+    habits = materialize(listening_habits(songplays))
+    points = VectorAssembler(inputCols=habits.columns[1:], outputCol="features").transform(habits)
+    return with_clusters(points, "segment", segments, maxIter=100, tol=2e-3, seed=seed)

@@ -8,15 +8,15 @@ at the cost of one row per membership rather than one per pair.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.chance import uniform
+from playmart.operators.clustering import with_clusters
 from playmart.operators.joins import salted_join, skew_join
 from playmart.operators.skew import hot_keys
-from playmart.storage.scratch import ScratchTable, materialize
+from playmart.storage.scratch import ScratchTable
 
 _AXES = [f"x{number}" for number in range(24)]
 
@@ -35,15 +35,14 @@ def cluster_items(memberships: DataFrame, clusters: int, steps: int = 6) -> Data
         hot = {side: hot_keys(graph.rows, [side]) for side in ("item", "group")}
         means = [F.expr(f"avg({axis}) AS {axis}") for axis in _AXES]
 
-        def hand_on(points: DataFrame, side: str) -> DataFrame:
-            return salted_join(graph.rows, points.groupBy(side).agg(*means), [side], "inner", hot[side])
+        def means_across(points: DataFrame, side: str, other_side: str) -> DataFrame:
+            return salted_join(graph.rows, points, [side], "inner", hot[side]).groupBy(other_side).agg(*means)
 
-        points = hand_on(graph.rows.withColumns({axis: start[axis] - graph.metrics[axis] for axis in _AXES}), "group")
-        for _ in range(steps - 1):
-            points = hand_on(hand_on(points, "item"), "group")
-        items = materialize(points.groupBy("item").agg(*means))
+        centered = {axis: position - graph.metrics[axis] for axis, position in start.items()}
+        items = ScratchTable(graph.rows.select("item").distinct().withColumns(centered))
+        for _ in range(steps):
+            items.replace(means_across(means_across(items.rows, "item", "group"), "group", "item"))
 
-    offsets = VectorAssembler(inputCols=_AXES, outputCol="offset").transform(items)
-    directions = Normalizer(inputCol="offset", outputCol="features").transform(offsets)
-    model = KMeans(k=clusters, predictionCol="cluster", maxIter=10, seed=0).fit(directions)
-    return model.transform(directions).select("item", "cluster")
+    offsets = VectorAssembler(inputCols=_AXES, outputCol="offset").transform(items.rows)
+    directions = Normalizer(inputCol="offset", outputCol="features").transform(offsets).select("item", "features")
+    return with_clusters(directions, "cluster", clusters, maxIter=10, seed=0)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from contextlib import ExitStack
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import both_ways, union_all
@@ -19,12 +19,16 @@ from playmart.storage.scratch import ScratchTable, materialize
 
 _STEPS_PER_PASS = 8
 
+# Up to this many ids are broadcast, which spares the thin last levels of a search a shuffle of all edges.
+_SMALL_FRONTIER = 50_000
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with a `component`: the id of one of the nodes that it is connected with.
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node is merged into the one of its
     neighborhood with the least hash. The graph shrinks by a constant factor per pass, even along a chain.
+    The first pass goes by the ids themselves, which at once contracts any star around a least id.
     """
     with ExitStack() as scratch:
         merges = []
@@ -33,11 +37,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             graph = scratch.enter_context(ScratchTable(links.distinct(), size=F.count("*")))
             if not graph.metrics["size"]:
                 break
-            own, neighbor = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("src", "dst"))
-            least_nearby = F.min(F.least(own, neighbor))["id"]
-            targets = graph.rows.groupBy(F.col("src").alias("_from")).agg(least_nearby.alias("_to"))
+            targets = scratch.enter_context(ScratchTable(_merge_targets(graph.rows, seed))).rows
             merges.append(targets)
-            edges = _relabel(_relabel(graph.rows, "src", targets, graph.rows), "dst", targets, graph.rows)
+            edges = _relabel(_relabel(graph.rows, "src", targets), "dst", targets, profile=graph.rows)
 
         # Compose the merges from the last and smallest backwards.
         components = nodes.selectExpr("id AS _from", "id AS _to").limit(0)
@@ -54,6 +56,8 @@ def hop_counts(sources: DataFrame, edges: DataFrame) -> DataFrame:
         depth = 0
         while reached.metrics["frontier"]:
             frontier = reached.rows.where(F.col("hops") == depth).select(F.col("id").alias("src"))
+            if reached.metrics["frontier"] <= _SMALL_FRONTIER:
+                frontier = F.broadcast(frontier)
             depth += 1
             found = salted_join(graph.rows, frontier, ["src"], "left_semi", hubs)
             known = reached.rows.union(found.select("dst", F.lit(depth))).groupBy("id").agg(F.min("hops").alias("hops"))
@@ -76,7 +80,9 @@ def page_rank(
         totals = {"mass": F.sum("score"), "walking": F.sum(F.col("score") * F.col("leaves"))}
 
         def step(scores: DataFrame, jump: float) -> DataFrame:
-            flows = salted_join(graph.rows, scores.selectExpr("id AS src", "score"), ["src"], "inner", hubs)
+            # With a hash join the edges are shuffled once per pass and never sorted.
+            sources = scores.selectExpr("id AS src", "score").hint("shuffle_hash")
+            flows = salted_join(graph.rows, sources, ["src"], "inner", hubs)
             return flows.groupBy(F.col("dst").alias("id")).agg(
                 (F.expr("sum(score * chance)") + jump).alias("score"), F.expr("max(leaves) AS leaves")
             )
@@ -114,6 +120,16 @@ def _chances(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     return union_all([moves, loops]).select("src", "dst", "chance", "is_loop", "leaves")
 
 
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """For each node (`_from`), the first in this pass's order among itself and its neighbors (`_to`)."""
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end) if seed else F.lit(0), F.col(end).alias("id"))
+
+    first = F.min(F.least(ranked("src"), ranked("dst")))
+    return links.groupBy(F.col("src").alias("_from")).agg(first["id"].alias("_to"))
+
+
 def _relabel(rows: DataFrame, column: str, targets: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Replace the ids in a column by their `_to` in `targets`, where they have one."""
     lookup = targets.select(F.col("_from").alias(column), F.col("_to").alias("_new"))

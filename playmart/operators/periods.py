@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
-from datetime import date, timedelta
 from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import DAY, EPOCH, floor_div
+from playmart.functions.clock import DAY, floor_div
 
 _MOST_SPANS = 16
 
@@ -32,17 +31,15 @@ class Days:
         days = (frame.where(F.isnotnull(column)).select(floor_div(column, DAY)).distinct() for frame in frames)
         return cls(day for (day,) in reduce(DataFrame.intersect, days).collect())
 
-    @property
-    def weeks(self) -> set[date]:
-        """The Mondays of the weeks that the days are in."""
-        days = (EPOCH + timedelta(number) for number in self._days)
-        return {day - timedelta(day.weekday()) for day in days}
+    def weeks(self, margin_days: int = 0) -> set[int]:
+        """The numbers of the weeks that hold the days, or come within `margin_days` of them."""
+        return {(day + shift) // 7 for day in self._days for shift in range(-margin_days, margin_days + 1)}
 
     def hold(self, column: str, margin: int = 0) -> Column:
         """Whether an instant lies in the spans, or at most `margin` milliseconds outside."""
-        return self.overlap(column, column, margin)
+        return self.overlap(F.col(column), F.col(column), margin)
 
-    def overlap(self, start: str, end: str, margin: int = 0) -> Column:
+    def overlap(self, start: Column, end: Column, margin: int = 0) -> Column:
         """Whether an interval touches the spans, or misses them by at most `margin` milliseconds."""
-        touches = ((F.col(end) >= low - margin) & (F.col(start) <= high + margin) for low, high in self.spans)
+        touches = ((end >= low - margin) & (start <= high + margin) for low, high in self.spans)
         return reduce(operator.or_, touches, F.lit(False))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR, floor_div
 from playmart.operators.joins import skew_join
-from playmart.operators.skew import by_group_size
+from playmart.operators.skew import in_one_shuffle
 
 Neighbors = Mapping[str, tuple[str, int]]
 
@@ -38,7 +38,7 @@ def steps_with_neighbors(
     def hour_by_hour(groups: DataFrame) -> DataFrame:
         return _stitched(steps(groups), group, order, neighbors)
 
-    return by_group_size(rows, group, in_one_window, hour_by_hour)
+    return in_one_shuffle(rows, group, in_one_window, hour_by_hour)
 
 
 def distinct_with_next_instant(rows: DataFrame, group: Sequence[str], time: str, name: str) -> DataFrame:
@@ -52,7 +52,7 @@ def distinct_with_next_instant(rows: DataFrame, group: Sequence[str], time: str,
         instants = _stitched(groups.select(*group, time).distinct(), group, [time], {name: (time, 1)})
         return skew_join(groups.distinct(), instants, [*group, time], profile=groups)
 
-    return by_group_size(rows, group, in_one_window, hour_by_hour)
+    return in_one_shuffle(rows, group, in_one_window, hour_by_hour)
 
 
 def with_positions(rows: DataFrame, group: Sequence[str], time: str, name: str) -> DataFrame:
@@ -72,7 +72,7 @@ def with_positions(rows: DataFrame, group: Sequence[str], time: str, name: str)
         position = F.col("_earlier") + F.row_number().over(Window.partitionBy(*group, "_hour").orderBy(time))
         return hourly.join(earlier, [*group, "_hour"]).select(*rows.columns, position.alias(name))
 
-    return by_group_size(rows, group, in_one_window, hour_by_hour)
+    return in_one_shuffle(rows, group, in_one_window, hour_by_hour)
 
 
 def _stitched(steps: DataFrame, group: Sequence[str], order: Sequence[str], neighbors: Neighbors) -> DataFrame:

@@ -42,22 +42,22 @@ def by_group_size(
 ) -> DataFrame:
     """Compute one result in two ways: the cheap way for groups that fit a task, and a divided way for the rest.
 
-    `ordinary` gets its rows partitioned by `keys`, so that its groupings and windows share that one shuffle.
     `profile` is a frame with the same keys that is cheaper to sample, such as the table that `rows` comes from.
     """
     hot = hot_keys(rows if profile is None else profile, keys)
     if not hot:
-        return ordinary(rows.repartition(*keys))
+        return ordinary(rows)
     is_hot = F.xxhash64(*keys).isin(hot)
-    return ordinary(rows.where(~is_hot).repartition(*keys)).unionByName(giant(rows.where(is_hot)))
+    return ordinary(rows.where(~is_hot)).unionByName(giant(rows.where(is_hot)))
 
 
-def in_one_shuffle(rows: DataFrame, keys: Sequence[str], groupings: Transform) -> DataFrame:
-    """Apply a chain of groupings that all include `keys`, shuffling wide rows once instead of once per grouping.
+def in_one_shuffle(rows: DataFrame, keys: Sequence[str], chain: Transform, giant: Transform | None = None) -> DataFrame:
+    """Apply a `chain` of groupings and windows that all include `keys`, with one shuffle instead of one each.
 
-    Hot groups keep Spark's own plan, which combines their rows before each shuffle.
+    Hot groups are not gathered. They go through `giant`, or else through the chain as Spark plans it, which
+    combines their rows before each shuffle.
     """
-    return by_group_size(rows, keys, groupings, groupings)
+    return by_group_size(rows, keys, lambda groups: chain(groups.repartition(*keys)), giant or chain)
 
 
 def with_group_value(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import utc_day
 from playmart.operators.frames import union_all
-from playmart.operators.skew import in_one_shuffle
+from playmart.operators.skew import with_group_value
 from playmart.schemas import STAGING_EVENTS
 
 
@@ -51,35 +51,20 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 def late_arrivals(events: DataFrame) -> DataFrame:
     """Per load date: rows that repeat an earlier load, new rows from past days, and how far back those reach."""
-
-    def first_arrivals(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy(*STAGING_EVENTS.names, "load_date")
-            .count()
-            .groupBy(*STAGING_EVENTS.names)
-            .agg(F.min("load_date").alias("load_date"), F.min_by("count", "load_date").alias("copies"))
-        )
-
+    # Sorting by time first settles most comparisons at once.
+    content = ["ts", *(name for name in STAGING_EVENTS.names if name != "ts")]
+    is_resent = F.col("load_date") > F.col("first_load")
     delay = F.datediff("load_date", utc_day("ts"))
-    delays = (
-        in_one_shuffle(events, ["user_id", "ts"], first_arrivals)
-        .groupBy("load_date", F.when(delay > 0, delay).alias("delay"))
-        .agg(F.sum("copies").alias("copies"))
+    return (
+        with_group_value(events, content, "first_load", F.min("load_date"))
+        .groupBy("load_date", F.when(~is_resent & (delay > 0), delay).alias("delay"))
+        .agg(F.count("*").alias("rows"), F.count_if(is_resent).alias("resent"))
         .groupBy("load_date")
         .agg(
-            F.sum("copies").alias("new_rows"),
-            F.sum(F.when(F.isnotnull("delay"), F.col("copies")).otherwise(0)).alias("late_rows"),
+            F.sum("rows").alias("row_count"),
+            F.sum("resent").alias("resent_rows"),
+            F.sum(F.when(F.isnotnull("delay"), F.col("rows")).otherwise(0)).alias("late_rows"),
             F.count("delay").alias("days_reopened"),
-            F.percentile("delay", 0.5, F.col("copies")).alias("median_delay_days"),
+            F.percentile("delay", 0.5, F.col("rows")).alias("median_delay_days"),
         )
     )
-    loads = events.groupBy("load_date").agg(F.count("*").alias("row_count"))
-    accounted = loads.join(delays, "load_date", "left").fillna(0, ["new_rows", "late_rows", "days_reopened"])
-    return accounted.select(
-        "load_date",
-        "row_count",
-        (F.col("row_count") - F.col("new_rows")).alias("resent_rows"),
-        "late_rows",
-        "days_reopened",
-        "median_delay_days",
-    )

@@ -13,7 +13,7 @@ class TableSpec:
     """Name, typed columns and constraints of a table.
 
     A null in a `required` column fails the write. The `primary_key` is recorded but not enforced.
-    `partition_by` names a date column; each of its values gets a folder of its own.
+    `partition_by` names a date or integer column; each of its values gets a folder of its own.
     """
 
     name: str

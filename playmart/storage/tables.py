@@ -26,9 +26,10 @@ from playmart.schemas import TableSpec
 from playmart.storage import files
 from playmart.storage.scratch import write_parquet
 
+_WRITE_PREFIX = "write="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-Partitions = Collection[date | None]
+Partitions = Collection[date | int | None]
 
 
 class Mark(NamedTuple):
@@ -147,7 +148,7 @@ class Table:
             rows = rows.hint("rebalance", spec.partition_by)
         metrics = {"rows": F.count("*"), "faulty": F.count_if(~all_present(*spec.required))}
         metrics |= {f"null_{column}": F.count_if(F.isnull(column)) for column in spec.required}
-        folder = files.OwnFolder(self.spark, self._data, "write=")
+        folder = files.OwnFolder(self.spark, self._data, _WRITE_PREFIX)
         try:
             counts = write_parquet(rows, folder.path, metrics, spec.partition_by)
         except Exception:
@@ -163,7 +164,8 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of dropped, replaced or unfinished writes, for the owner of the storage to expire."""
         live = {folder.partition("/")[0] for folder in self._folders()} if self.exists else set()
-        return [f"{self._data}/{name}" for name in files.list_names(self.spark, self._data) if name not in live]
+        written = (name for name in files.list_names(self.spark, self._data) if name.startswith(_WRITE_PREFIX))
+        return [f"{self._data}/{name}" for name in written if name not in live]
 
     @property
     def _current(self) -> dict:
@@ -175,12 +177,12 @@ class Table:
         folders = self._current["folders"]
         if partitions is None:
             return folders
-        wanted = {f"{self.spec.partition_by}={value or _NULL_PARTITION}" for value in partitions}
+        wanted = {f"{self.spec.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
         return [folder for folder in folders if folder.rpartition("/")[2] in wanted]
 
     def _absolute(self, folders: list[str]) -> list[str]:
         """The table's own folders are recorded by relative name, so that a warehouse can be moved."""
-        return [f"{self._data}/{folder}" if folder.startswith("write=") else folder for folder in folders]
+        return [f"{self._data}/{folder}" if folder.startswith(_WRITE_PREFIX) else folder for folder in folders]
 
     def _commit(self, write: Write, mark: Mark | None, outdated: set[str]) -> Write:
         if write.null_rows or not write.count:

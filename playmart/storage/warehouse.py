@@ -49,6 +49,11 @@ class Warehouse:
             runs.add(json.dumps({"started": datetime.now(UTC).isoformat()}))
         return Mark("load", runs.length)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no current table shows. Among them are those of writes that are still under way."""
+        tables = (self.table(TableSpec(name, {})) for name in files.list_names(self.spark, self.location))
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def register_views(self, specs: Iterable[TableSpec] = WAREHOUSE) -> None:
         """Make the current versions of tables available to `spark.sql` under their names."""
         for spec in specs:

@@ -1,26 +1,24 @@
-"""Live counts over windows of event time.
-
-Distinct counts cannot be added up from batch to batch. So the stream's state lets each play or listener through
-only once per window, and the tables add up what comes through.
-"""
+"""Live counts of distinct plays and listeners over windows of event time."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.clock import DAY, HOUR, floor_to, utc_day, utc_week
+from playmart.functions.clock import DAY, HOUR, floor_to, utc_day, week_number
 from playmart.functions.nulls import all_present
 from playmart.functions.pages import is_play
 from playmart.operators.frames import union_all
+from playmart.operators.periods import Days
 from playmart.operators.ranking import top_per_group
 from playmart.schemas import declare
 from playmart.storage.tables import Mark, Table
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.runner import append, first_arrivals, start_stream, weeks_of
+from playmart.streaming.runner import append, first_arrivals, start_stream
 
 GRACE_DAYS = 3
+_SLIDE = 6 * HOUR
 
 HOURLY_PLAYS = declare(
     "hourly_plays",
@@ -31,10 +29,8 @@ TOO_LATE_PLAYS = declare(
     "hourly_plays_too_late", "user_id bigint, session_id string, ts bigint, level string, load_date date"
 )
 
-NEW_LISTENERS = declare(
-    "trending_new_listeners",
-    "window_start bigint, artist string, song string, listeners bigint, week date",
-    partition_by="week",
+LISTENS = declare(
+    "trending_listens", "slot bigint, user_id bigint, artist string, song string, week bigint", partition_by="week"
 )
 TRENDING_SONGS = declare(
     "trending_songs",
@@ -46,6 +42,9 @@ TRENDING_SONGS = declare(
 def start_hourly_plays(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Count distinct plays and listeners per hour and level. Events must arrive in order of `load_date`.
 
+    Distinct counts cannot be added up from batch to batch. So the stream's state lets each play and listener
+    through only once per hour, and the table adds up what comes through.
+
     An hour's state is dropped once no play for it can be in time any more. Device clocks cannot be trusted
     with that: one reading from next year would close every hour. Spark follows the slower of two watermarks,
     so a second one on the load date, which contributes no rows, holds it back.
@@ -85,27 +84,39 @@ def start_too_late_plays(events: DataFrame, warehouse: Warehouse, interval: str
 def start_trending_songs(
     events: DataFrame, warehouse: Warehouse, size: int = 5, interval: str | None = None
 ) -> StreamingQuery:
-    """Chart the songs with most listeners in 24-hour windows that start every six hours. No play is too late."""
-    window = F.window(F.timestamp_millis("ts"), "24 hours", "6 hours")
-    listens = (
-        events.where(is_play() & all_present("ts", "user_id", "artist", "song"))
-        .select(window, "artist", "song", "user_id")
-        .select(F.unix_millis("window.start").alias("window_start"), "artist", "song", "user_id")
-    )
-    entry = ["window_start", "artist", "song"]
-    week = utc_week("window_start").alias("week")
+    """Chart the songs with most listeners in 24-hour windows that start every six hours.
 
-    def count_new(table: Table, new: DataFrame, mark: Mark) -> None:
-        table.append(new.groupBy(*entry).agg(F.count("*").alias("listeners"), week), mark)
+    No play is too late here, so no window ever closes and streaming state would only grow. Who heard what is
+    logged in a table instead, and a batch ranks again just the windows that overlap its days.
+    """
 
-    def rank_again(table: Table, new: DataFrame, mark: Mark) -> None:
-        weeks = weeks_of(new.select(week))
-        counts = warehouse.table(NEW_LISTENERS).read(weeks).groupBy(*entry).agg(F.sum("listeners").alias("listeners"))
+    def rank_again(table: Table, batch: DataFrame, mark: Mark) -> None:
+        days = Days.of("slot", batch)
+        is_affected = days.overlap(F.col("window_start"), F.col("window_start") + DAY - 1)
+        nearby = warehouse.table(LISTENS).read(days.weeks(margin_days=1)).where(days.hold("slot", margin=DAY))
+        counts = _listeners_per_window(nearby).where(is_affected)
         chart = top_per_group(counts, ["window_start"], [F.desc("listeners"), "artist", "song"], size)
-        table.replace(chart.unionByName(table.read().where(~week.isin(weeks))), mark)
-
-    sinks = [(NEW_LISTENERS, count_new), (TRENDING_SONGS, rank_again)]
-    return start_stream(first_arrivals(listens), warehouse, sinks, interval)
+        table.replace(chart.unionByName(table.read().where(~is_affected)), mark)
+
+    def log_listens(table: Table, batch: DataFrame, mark: Mark) -> None:
+        table.append(batch.distinct().withColumn("week", week_number("slot")), mark)
+
+    plays = events.where(is_play() & all_present("ts", "user_id", "artist", "song"))
+    listens = plays.select(floor_to("ts", _SLIDE).alias("slot"), "user_id", "artist", "song")
+    return start_stream(listens, warehouse, [(LISTENS, log_listens), (TRENDING_SONGS, rank_again)], interval)
+
+
+def _listeners_per_window(listens: DataFrame) -> DataFrame:
+    """A listen counts in those of its four windows that begin after the user last heard that song."""
+    slot = F.col("slot")
+    history = Window.partitionBy("user_id", "artist", "song").orderBy(slot)
+    return (
+        listens.withColumn("last_heard", F.lag(slot).over(history))
+        .withColumn("window_start", F.explode(F.sequence(slot - DAY + _SLIDE, slot, F.lit(_SLIDE))))
+        .where("last_heard IS NULL OR last_heard < window_start")
+        .groupBy("window_start", "artist", "song")
+        .agg(F.count("*").alias("listeners"))
+    )
 
 
 def _is_too_late() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.clock import utc_week
+from playmart.functions.clock import week_number
 from playmart.functions.nulls import all_present
 from playmart.functions.pages import is_play
 from playmart.operators.frames import union_all
@@ -39,7 +39,7 @@ LISTINGS = declare("song_listings", "song string, artist string, length double,
 LATE_MATCHES = declare(
     "late_song_matches",
     """user_id bigint, session_id string, ts bigint, song string, artist string, length double,
-    song_id string, waited_days int, arrived_on date, listed_on date, week date""",
+    song_id string, waited_days int, arrived_on date, listed_on date, week bigint""",
     primary_key=("user_id", "session_id", "ts", *SONG_KEY),
     partition_by="week",
 )
@@ -72,9 +72,9 @@ def start_songplays(
 
     def append_new(table: Table, plays: DataFrame, mark: Mark) -> None:
         keyed = plays.where(has_key)
-        pairs = star.songplays(keyed, catalog, history).withColumn("week", utc_week("start_time")).distinct()
+        pairs = star.songplays(keyed, catalog, history).withColumn("week", week_number("start_time")).distinct()
         days = Days.of("ts", keyed)
-        table.append(pairs.subtract(table.read(days.weeks).where(days.hold("start_time"))), mark)
+        table.append(pairs.subtract(table.read(days.weeks()).where(days.hold("start_time"))), mark)
 
     def set_aside(table: Table, plays: DataFrame, mark: Mark) -> None:
         table.append(star.songplays(plays.where(~has_key), catalog), mark)
@@ -119,7 +119,7 @@ def start_late_matches(
         table.replace(matches, mark, partitions=weeks)
 
     new_plays = events.where(is_play() & all_present(*play_key)).select(
-        *play_key, F.col("load_date").alias("arrived_on"), utc_week("ts").alias("week")
+        *play_key, F.col("load_date").alias("arrived_on"), week_number("ts").alias("week")
     )
     new_songs = star.by_song_key(catalog, "song_id", "load_date AS listed_on").where(all_present("song_id", *SONG_KEY))
     sinks = [(LISTINGS, record_listings), (LATE_MATCHES, revise_matches)]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +40,9 @@ def start_stream(
         warehouse.ensure(spec)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        mark = Mark(f"stream:{name}", batch_id)
+        # A new checkpoint counts its batches from 0 again, and has a new query id to tell them apart.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        mark = Mark(f"stream:{name}:{query_id}", batch_id)
         # The batch runs exactly once, as its state requires, however often the sinks read it.
         with ScratchTable(batch, size=F.count("*")) as landed:
             for spec, sink in sinks:
@@ -81,7 +82,7 @@ def upsert(table: Table, rows: DataFrame, mark: Mark) -> None:
     table.replace(untouched.unionByName(rows), mark)
 
 
-def weeks_of(*frames: DataFrame) -> list[date]:
+def weeks_of(*frames: DataFrame) -> list[int]:
     """The values of the `week` partition column that occur in any of the frames."""
     weeks = union_all(frame.select("week") for frame in frames)
     return [row.week for row in weeks.distinct().collect()]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions import pages
-from playmart.functions.clock import HOUR, MINUTE, floor_div, utc_week
+from playmart.functions.clock import HOUR, MINUTE, floor_div, week_number
 from playmart.functions.nulls import all_present
 from playmart.functions.pages import is_play
 from playmart.operators.frames import union_all
@@ -26,11 +26,13 @@ USER_STATE = declare(
 )
 USER_VISITS = declare(
     "user_visits",
-    "user_id bigint, start_ts bigint, end_ts bigint, row_count bigint, plays bigint, week date",
+    "user_id bigint, start_ts bigint, end_ts bigint, row_count bigint, plays bigint, week bigint",
     primary_key=("user_id", "start_ts"),
     partition_by="week",
 )
-PLAYS_AND_UPGRADES = declare("plays_and_upgrades", "user_id bigint, ts bigint, page string")
+PLAYS_AND_UPGRADES = declare(
+    "plays_and_upgrades", "user_id bigint, ts bigint, page string, week bigint", partition_by="week"
+)
 PLAYS_AFTER_UPGRADE = declare(
     "plays_after_upgrade",
     "user_id bigint, upgrade_ts bigint, plays bigint, first_play_ts bigint",
@@ -62,8 +64,8 @@ def start_user_visits(events: DataFrame, warehouse: Warehouse, interval: str | N
 
     def extend_visits(table: Table, batch: DataFrame, mark: Mark) -> None:
         days = Days.of("ts", batch)
-        is_near = days.overlap("start_ts", "end_ts", IDLE_GAP)
-        weeks = days.weeks.union(weeks_of(table.read().where(is_near)))
+        is_near = days.overlap(F.col("start_ts"), F.col("end_ts"), IDLE_GAP)
+        weeks = days.weeks().union(weeks_of(table.read().where(is_near)))
         stored = table.read(weeks)
         extended = _join_spans(union_all([_activity_spans(batch), stored.where(is_near)]))
         table.replace(extended.unionByName(stored.where(~is_near)), mark, partitions=weeks)
@@ -80,7 +82,7 @@ def start_plays_after_upgrade(events: DataFrame, warehouse: Warehouse, interval:
 
     def count_again(table: Table, batch: DataFrame, mark: Mark) -> None:
         days = Days.of("ts", batch)
-        log = warehouse.table(PLAYS_AND_UPGRADES).read()
+        log = warehouse.table(PLAYS_AND_UPGRADES).read(days.weeks(margin_days=1))
         upgrades = log.where(~is_play() & days.hold("ts", margin=HOUR))
         plays = log.where(is_play() & days.hold("ts", margin=2 * HOUR))
         others = table.read().where(~days.hold("upgrade_ts", margin=HOUR))
@@ -88,7 +90,8 @@ def start_plays_after_upgrade(events: DataFrame, warehouse: Warehouse, interval:
 
     wanted = events.where(all_present("user_id", "ts") & F.col("page").isin(pages.PLAY, pages.UPGRADE_DONE))
     sinks = [(PLAYS_AND_UPGRADES, append), (PLAYS_AFTER_UPGRADE, count_again)]
-    return start_stream(wanted.select(*PLAYS_AND_UPGRADES.names), warehouse, sinks, interval)
+    entries = wanted.select("user_id", "ts", "page", week_number("ts").alias("week"))
+    return start_stream(entries, warehouse, sinks, interval)
 
 
 def _activity_spans(events: DataFrame) -> DataFrame:
@@ -115,7 +118,8 @@ def _join_spans(spans: DataFrame) -> DataFrame:
             F.sum("row_count").alias("row_count"),
             F.sum("plays").alias("plays"),
         )
-        .withColumn("week", utc_week("start_ts"))
+        .withColumn("week", week_number("start_ts"))
+        .drop("visit")
     )
 
 

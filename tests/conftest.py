@@ -14,9 +14,9 @@ from tests.support import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's time zone is far from UTC, so that any result that depends on it is wrong."""
+    """A failed task gets a second attempt. The time zone is far from UTC, so a result that depends on it is wrong."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))

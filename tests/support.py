@@ -20,6 +20,14 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(got) == len(wanted), (len(got), len(wanted))
 
 
+def assert_equals_statement(actual: DataFrame, folder: str, statement: str) -> None:
+    """The same columns, types and rows as DuckDB computes over the folder's tables."""
+    expected = duckdb_over(folder).sql(statement)
+    types = [{"VARCHAR": "string", "INTEGER": "int"}.get(str(kind), str(kind).lower()) for kind in expected.types]
+    assert actual.dtypes == list(zip(expected.columns, types, strict=True))
+    assert_same_rows(actual, expected.fetchall())
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each Parquet file in the folder."""
     connection = duckdb.connect()

@@ -51,6 +51,10 @@ def test_load_maintain_and_query(spark, warehouse, load, tmp_path, capsys):
     assert main(["sql", warehouse.location, "SELECT DISTINCT year FROM songplays JOIN time USING (start_time)"]) == 0
     assert "|1970|" in capsys.readouterr().out
 
+    assert main(["unused", warehouse.location]) == 0
+    (replaced,) = capsys.readouterr().out.splitlines()
+    assert "/users/" in replaced and replaced not in warehouse.table(USERS).paths
+
 
 def test_refusals_show_in_the_exit_status(warehouse, load, tmp_path, capsys):
     assert main(["sql", warehouse.location, "SELECT 1"]) == 1

@@ -1,19 +1,18 @@
-"""Every job that has a plain SQL statement must return what DuckDB computes from it."""
+"""Every job that has a plain SQL statement must return what DuckDB computes from it.
+
+The streams are held to theirs in `test_streaming`.
+"""
 
 from __future__ import annotations
 
 import pytest
 
 from playmart.catalog import all_jobs, plain_sql
-from tests.support import assert_same_rows, duckdb_over
+from tests.support import assert_equals_statement
 
-JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
-SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job) and not name.startswith("stream_")}
 
 
 @pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
 def test_job_equals_its_statement(spark, job, any_tables):
-    actual, expected = job(spark, any_tables), duckdb_over(any_tables).sql(plain_sql(job))
-    types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, types, strict=True))
-    assert_same_rows(actual, expected.fetchall())
+    assert_equals_statement(job(spark, any_tables), any_tables, plain_sql(job))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-from datetime import date
 
 import pytest
 from hypothesis import given
@@ -95,7 +94,8 @@ def test_few_spans_cover_any_set_of_days(days):
 
 
 def test_days_know_their_weeks():
-    assert Days([-4, -3, 3, 4]).weeks == {date(1969, 12, 22), date(1969, 12, 29), date(1970, 1, 5)}
+    assert Days([0, 6]).weeks() == {0}
+    assert Days([0, 6]).weeks(margin_days=1) == {-1, 0, 1}
 
 
 def test_dense_ids_follow_the_order_and_split_equal_rows(skewed, fixed_partitions):

@@ -46,6 +46,6 @@ def test_records_are_parsed_in_the_jvm_and_a_filter_does_not_parse_them_again(da
     assert plan.count("from_json") == physical_plan(parsed).count("from_json")
 
 
-@pytest.mark.parametrize("report", [sessions.session_summaries, profiles.late_arrivals])
+@pytest.mark.parametrize("report", [sessions.session_summaries, sessions.skip_rates, profiles.late_arrivals])
 def test_whole_events_are_shuffled_once(data, report):
-    assert len(re.findall(r"Exchange hashpartitioning\(.*user_id", physical_plan(report(data.events)))) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(.*session_id", physical_plan(report(data.events)))) == 1

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,12 +13,12 @@ from pyspark.sql import functions as F
 from playmart.catalog import all_jobs, plain_sql
 from playmart.functions.clock import DAY, HOUR, MINUTE, midnight
 from playmart.sources.parsing import log_format
-from playmart.storage.tables import Table
+from playmart.storage.tables import Mark, Table
 from playmart.streaming import charts, jobs, loading, users
 from playmart.streaming.replay import replay
 from tests import plain_python
 from tests.samples import EVENTS, FIRST_DAY, LOG_PATHS, NOON, event, frame
-from tests.support import assert_same_rows, query
+from tests.support import assert_equals_statement, assert_same_rows, query
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_") and plain_sql(job)}
 
@@ -58,9 +60,16 @@ def replay_days(spark, warehouse, start, *days: list[dict]):
     replay(warehouse, "test", [frame(spark, EVENTS, rows)], F.unix_date("load_date"), [start], batches=len(days))
 
 
+@pytest.mark.parametrize("folder", ["tables", "empty_tables"])
 @pytest.mark.parametrize("job", STREAMS.values(), ids=STREAMS)
-def test_a_crash_changes_nothing(spark, job, awkward_tables, warehouse):
-    assert_same_rows(crash_and_resume(spark, job, awkward_tables, warehouse), query(awkward_tables, plain_sql(job)))
+def test_stream_equals_its_statement(spark, job, folder, request):
+    folder = request.getfixturevalue(folder)
+    assert_equals_statement(job(spark, folder), folder, plain_sql(job))
+
+
+@pytest.mark.parametrize("job", STREAMS.values(), ids=STREAMS)
+def test_a_crash_changes_nothing(spark, job, awkward_tables, warehouse, at_scale):
+    assert_equals_statement(crash_and_resume(spark, job, awkward_tables, warehouse), awkward_tables, plain_sql(job))
     if job in SIDE_OUTPUTS:
         spec, statement = SIDE_OUTPUTS[job]
         assert_same_rows(warehouse.table(spec).read(), query(awkward_tables, statement))
@@ -86,6 +95,16 @@ def test_a_late_event_joins_two_visits_across_the_turn_of_a_week(spark, warehous
     assert_same_rows(visits, [(early, late, 3, 2), (apart, apart, 1, 1)])
 
 
+def test_a_clock_that_counts_nanoseconds_does_not_stop_a_stream(spark, warehouse):
+    absurd = NOON * 10**6
+    replay_days(spark, warehouse, users.start_user_visits, [event(ts=absurd)], [event(ts=absurd + 1)])
+    visits = warehouse.table(users.USER_VISITS)
+    assert_same_rows(visits.read().select("start_ts", "end_ts"), [(absurd, absurd + 1)])
+
+    checkpoint = json.loads(Path(warehouse.location, "_streams", visits.spec.name, "metadata").read_text())
+    assert visits.has(Mark(f"stream:{visits.spec.name}:{checkpoint['id']}", 1))
+
+
 def test_hourly_state_expires_but_a_clock_set_ahead_does_not_close_open_hours(spark, warehouse):
     next_year, just_in_time = NOON + 365 * DAY, midnight(FIRST_DAY) + 7 * DAY
     batches = [event(), event(ts=next_year)], [event(ts=just_in_time), event(ts=just_in_time - 1)]
