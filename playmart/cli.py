@@ -50,12 +50,13 @@ def _load(args: argparse.Namespace) -> int:
         log_folder(spark, args.logs, paths_from_file(spark, args.log_paths), args.delivery_pattern),
         song_folder(spark, args.songs, args.delivery_pattern, args.song_lines),
     ]
-    return _report(run_etl(warehouse, sources, reset=args.reset, resume=args.resume, strict=args.strict))
+    outcomes = run_etl(warehouse, sources, reset=args.reset, resume=args.resume, strict=args.strict, since=args.since)
+    return _report(outcomes)
 
 
 def _insert(args: argparse.Namespace) -> int:
     """Insert what is new in staging into the star, without loading any files."""
-    return _report(fill_star(_warehouse(args)))
+    return _report(fill_star(_warehouse(args), since=args.since))
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -86,7 +87,7 @@ def _jobs(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="playmart", description=__doc__)
+    parser = argparse.ArgumentParser(prog="playmart", description=__doc__, fromfile_prefix_chars="@")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -107,7 +108,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--reset", action="store_true", help="empty the warehouse first")
     load.add_argument("--resume", action="store_true", help="finish the latest run instead of starting one")
     load.add_argument("--strict", action="store_true", help="end the run at a refused delivery")
-    command("insert", _insert, "warehouse")
+    for options in (load, command("insert", _insert, "warehouse")):
+        options.add_argument("--since", type=date.fromisoformat, help="skip the events staged before this UTC day")
     sql = command("sql", _sql, "warehouse", "query")
     run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")

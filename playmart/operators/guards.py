@@ -43,12 +43,13 @@ def where_absent(rows: DataFrame, stored: DataFrame, keys: Sequence[str], time_k
     """The rows whose keys equal those of no stored row. Null equals nothing, so such rows always pass.
 
     `time_key` is the one among the keys that holds epoch milliseconds. Once `stored` is too large to
-    broadcast, only the days that occur on both sides are shuffled: years of history cost one column scan.
+    broadcast, it is read only for the days of `rows`, and only the days found there are shuffled.
     """
     if fits_broadcast(stored.select(*keys)):
         return _anti_join(rows, stored, keys)
-    contested = Days.of(time_key, rows, stored).hold(time_key)
-    checked = _anti_join(rows.where(contested), stored.where(contested), keys)
+    rivals = stored.where(Days.of(time_key, rows).hold(time_key))
+    contested = Days.of(time_key, rivals).hold(time_key)
+    checked = _anti_join(rows.where(contested), rivals, keys)
     return checked.unionByName(rows.where(F.isnull(time_key) | ~contested))
 
 

@@ -26,10 +26,10 @@ class Days:
         self.spans = [(first * DAY, (last + 1) * DAY - 1) for first, last in zip(edges[::2], edges[1::2], strict=True)]
 
     @classmethod
-    def of(cls, column: str, *frames: DataFrame) -> Days:
-        """The days on which every one of the frames has a row, by a column of epoch milliseconds."""
-        days = (frame.where(F.isnotnull(column)).select(floor_div(column, DAY)).distinct() for frame in frames)
-        return cls(day for (day,) in reduce(DataFrame.intersect, days).collect())
+    def of(cls, column: str, rows: DataFrame) -> Days:
+        """The days that occur in a column of epoch milliseconds. The calendar bounds how many are collected."""
+        days = rows.where(F.isnotnull(column)).select(floor_div(column, DAY)).distinct()
+        return cls(day for (day,) in days.collect())
 
     def weeks(self, margin_days: int = 0) -> set[int]:
         """The numbers of the weeks that hold the days, or come within `margin_days` of them."""

@@ -9,16 +9,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.operators.concurrency import side_by_side
 from playmart.operators.ids import with_unused_ids
 from playmart.plans.staging import stage
 from playmart.plans.star import offered_rows
-from playmart.schemas import SONGPLAYS, STAGING, STAR, TableSpec
+from playmart.schemas import SONGPLAYS, STAGING, STAR, TableSpec, dated
 from playmart.sources.parsing import Source
 from playmart.storage.tables import Mark, MissingValueError, Table, Write
 from playmart.storage.warehouse import Warehouse
@@ -38,12 +39,19 @@ class Outcome:
 
 
 def run_etl(
-    warehouse: Warehouse, sources: Sequence[Source], *, reset: bool = False, resume: bool = False, strict: bool = False
+    warehouse: Warehouse,
+    sources: Sequence[Source],
+    *,
+    reset: bool = False,
+    resume: bool = False,
+    strict: bool = False,
+    since: date | None = None,
 ) -> list[Outcome]:
     """Load raw logs and songs all the way into the star.
 
     Without `reset`, staging grows by the new records and the star by what it lacks. `resume` continues the
     warehouse's latest run instead of starting one. `strict` makes a refused delivery end the run.
+    `since` is as in `fill_star`.
     """
     run = warehouse.open_run(resume)
     unstaged = [source for source in sources if not warehouse.table(source.form.table).has(run)]
@@ -51,19 +59,22 @@ def run_etl(
         warehouse.reset()
     counts = {load.staged.spec.name: load.staged.count for load in stage(warehouse, unstaged, run, strict)}
     staged = [Outcome(spec, offered_rows=counts.get(spec.name, 0)) for spec in STAGING]
-    return staged + fill_star(warehouse, run)
+    return staged + fill_star(warehouse, run, since)
 
 
-def fill_star(warehouse: Warehouse, run: Mark | None = None) -> list[Outcome]:
+def fill_star(warehouse: Warehouse, run: Mark | None = None, since: date | None = None) -> list[Outcome]:
     """Run the five inserts from staging, fact first. A refused one ends the run; earlier ones stay.
 
     An insert reads only staging and its own table. So all five are computed side by side, and it is their
     commits that keep the order.
+
+    Staging keeps growing. With `since`, events staged before that day are not read again, so that a daily run
+    costs what is recent. Older plays then stop waiting for a song that the catalog lacked.
     """
     for spec in STAGING:
         warehouse.ensure(spec)
     tables = [table for table in map(warehouse.ensure, STAR) if not table.has(run)]
-    writes = side_by_side(warehouse.spark, [partial(_prepare_insert, warehouse, table) for table in tables])
+    writes = side_by_side(warehouse.spark, [partial(prepare_insert, warehouse, table, since) for table in tables])
 
     outcomes = {spec.name: Outcome(spec) for spec in STAR}
     status = "ok"
@@ -78,19 +89,17 @@ def fill_star(warehouse: Warehouse, run: Mark | None = None) -> list[Outcome]:
 
 
 def insert_new(warehouse: Warehouse, spec: TableSpec) -> Write:
-    """Append the pending rows to one star table. Raises `MissingValueError` if any lacks a required value."""
+    """Append what is new to one star table. Raises `MissingValueError` if any lacks a required value."""
     table = warehouse.ensure(spec)
-    return table.commit(_prepare_insert(warehouse, table))
-
-
-def pending_rows(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows that staging offers to a star table and that the table does not hold yet."""
-    events, catalog = (warehouse.table(staging).read() for staging in STAGING)
-    return offered_rows(table.spec, events, catalog, table.read() if table.paths else None)
+    return table.commit(prepare_insert(warehouse, table))
 
 
-def _prepare_insert(warehouse: Warehouse, table: Table) -> Write:
-    rows = pending_rows(warehouse, table)
+def prepare_insert(warehouse: Warehouse, table: Table, since: date | None = None) -> Write:
+    """Write, without committing them, the rows that staging offers to a star table and that it does not hold yet."""
+    events, catalog = (warehouse.table(dated(staging)).read() for staging in STAGING)
+    if since:
+        events = events.where(F.col("load_date") >= since)
+    rows = offered_rows(table.spec, events, catalog, table.read() if table.paths else None)
     if table.spec == SONGPLAYS:
         rows = with_unused_ids(rows, "songplay_id", table.read())
     return table.prepare(rows)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
 from playmart.plans import refresh
-from playmart.plans.etl import fill_star, insert_new, pending_rows, run_etl
+from playmart.plans.etl import fill_star, insert_new, prepare_insert, run_etl
 from playmart.plans.inventory import describe, measure, row_counts, run_summary
 from playmart.plans.staging import stage
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING, STAR, TIME, USERS, WAREHOUSE, TableSpec
@@ -58,12 +58,12 @@ def load_staging_both(spark: SparkSession, data_dir: str, location: str | None =
 def insert_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Append new plays to the fact table. If the insert is refused they come back unstored, without ids."""
     warehouse = Dataset(spark, data_dir).warehouse(location, *STAGING, SONGPLAYS)
-    try:
-        return insert_new(warehouse, SONGPLAYS).rows.withColumn("stored", F.lit(True))
-    except MissingValueError as error:
-        logger.error("insert refused: %s", error)
-        no_id = F.lit(None).cast("bigint").alias("songplay_id")
-        return pending_rows(warehouse, warehouse.table(SONGPLAYS)).select(no_id, "*", F.lit(False).alias("stored"))
+    table = warehouse.table(SONGPLAYS)
+    write = prepare_insert(warehouse, table)
+    if write.null_rows:
+        logger.error("insert refused: %s", MissingValueError(write))
+        return write.rows.withColumns({"songplay_id": F.lit(None).cast("bigint"), "stored": F.lit(False)})
+    return table.commit(write).rows.withColumn("stored", F.lit(True))
 
 
 def insert_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

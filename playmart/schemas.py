@@ -14,6 +14,7 @@ class TableSpec:
 
     A null in a `required` column fails the write. The `primary_key` is recorded but not enforced.
     `partition_by` names a date or integer column; each of its values gets a folder of its own.
+    Each file is sorted by `sort_by`, so that a filter on that column skips most of it.
     """
 
     name: str
@@ -21,6 +22,7 @@ class TableSpec:
     primary_key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     partition_by: str | None = None
+    sort_by: str | None = None
 
     @property
     def names(self) -> list[str]:
@@ -69,6 +71,7 @@ SONGPLAYS = declare(
     artist_id string, session_id string, location string, user_agent string""",
     primary_key=("songplay_id",),
     required=("songplay_id", "user_id", "session_id"),
+    sort_by="start_time",
 )
 USERS = declare(
     "users",
@@ -93,6 +96,7 @@ TIME = declare(
     "start_time bigint, hour int, day int, week int, month int, year int, weekday int",
     primary_key=("start_time",),
     required=("start_time",),
+    sort_by="start_time",
 )
 
 STAGING = (STAGING_EVENTS, STAGING_SONGS)

@@ -146,6 +146,8 @@ class Table:
         if spec.partition_by:
             # Gives few files per partition, and splits a partition that is too large for one task.
             rows = rows.hint("rebalance", spec.partition_by)
+        if spec.sort_by:
+            rows = rows.sortWithinPartitions(spec.sort_by)
         metrics = {"rows": F.count("*"), "faulty": F.count_if(~all_present(*spec.required))}
         metrics |= {f"null_{column}": F.count_if(F.isnull(column)) for column in spec.required}
         folder = files.OwnFolder(self.spark, self._data, _WRITE_PREFIX)

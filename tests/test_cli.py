@@ -36,7 +36,8 @@ def load(warehouse, tmp_path) -> list[str]:
 def test_load_maintain_and_query(spark, warehouse, load, tmp_path, capsys):
     assert main(["reset", warehouse.location]) == 0
     assert main(load) == 0
-    assert main([*load, "--resume"]) == 0
+    (tmp_path / "load.args").write_text("\n".join(load))
+    assert main([f"@{tmp_path}/load.args", "--resume", "--since=2021-01-01"]) == 0
     assert warehouse.table(STAGING_EVENTS).read().count() == 3
     plays = warehouse.table(SONGPLAYS).read().select("start_time", "user_id", "song_id")
     assert_same_rows(plays, [(1, 1, "S1"), (2, 1, "S1"), (3, 2, "S2")])

@@ -70,6 +70,13 @@ def test_dimensions_take_all_variants_of_a_new_key_and_none_of_a_known_one(wareh
     assert [(outcome.status, outcome.offered_rows) for outcome in fill_star(warehouse)] == [("ok", 0)] * 5
 
 
+def test_a_run_since_a_day_skips_older_events_but_uses_the_whole_catalog(warehouse):
+    today = date(2021, 3, 1)
+    add_to_staging(warehouse, [event(), event(ts=NOON + 1, user_id=2, load_date=today)], [listing()])
+    assert [outcome.offered_rows for outcome in fill_star(warehouse, since=today)] == [1] * 5
+    assert_same_rows(warehouse.table(SONGPLAYS).read().select("user_id", "song_id"), [(2, "S1")])
+
+
 def test_a_null_key_fails_a_first_insert_and_is_skipped_by_later_ones(spark, warehouse):
     add_to_staging(warehouse, [event(user_id=None), event(user_id=2)])
     with pytest.raises(MissingValueError, match="users: 1 of 2 rows have a null in user_id"):

@@ -92,6 +92,11 @@ def test_partitions_are_read_and_replaced_on_their_own(spark, warehouse):
     assert_same_rows(table.read(), [(monday, 1), (None, 4)])
 
 
+def test_files_are_sorted_if_the_table_says_so(spark, warehouse):
+    write = warehouse.ensure(declare("ordered", "id bigint", sort_by="id")).append(spark.range(9, 0, -1, 1))
+    assert [row.id for row in write.rows.collect()] == list(range(1, 10))
+
+
 def test_reset_empties_the_seven_tables_and_touches_nothing_else(spark, awkward_tables, warehouse):
     inputs = {file: file.read_bytes() for file in Path(awkward_tables).iterdir()}
     Dataset(spark, awkward_tables).warehouse(warehouse.location, USERS)
