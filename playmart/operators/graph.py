@@ -28,7 +28,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node is merged into the one of its
     neighborhood with the least hash. The graph shrinks by a constant factor per pass, even along a chain.
-    The first pass goes by the ids themselves, which at once contracts any star around a least id.
+    The first pass goes by the ids themselves, which at once merges any star around a least id.
     """
     with ExitStack() as scratch:
         merges = []
@@ -37,7 +37,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             graph = scratch.enter_context(ScratchTable(links.distinct(), size=F.count("*")))
             if not graph.metrics["size"]:
                 break
-            targets = scratch.enter_context(ScratchTable(_merge_targets(graph.rows, seed))).rows
+            targets = materialize(_merge_targets(graph.rows, seed), scratch)
             merges.append(targets)
             edges = _relabel(_relabel(graph.rows, "src", targets), "dst", targets, profile=graph.rows)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from contextlib import ExitStack
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -24,14 +25,17 @@ def with_unused_ids(rows: DataFrame, column: str, stored: DataFrame) -> DataFram
     return rows.withColumn(column, F.try_add(highest, F.monotonically_increasing_id() + 1))
 
 
-def with_dense_ids(rows: DataFrame, column: str, order: Sequence[Column | str]) -> DataFrame:
+def with_dense_ids(
+    rows: DataFrame, column: str, order: Sequence[Column | str], cleanup: ExitStack | None = None
+) -> DataFrame:
     """Number the rows 0, 1, 2, ... in the given order, without passing them through a single task.
 
     The rows are sorted across partitions and stored with their local positions; the sizes of the earlier
     partitions are then added. The source partition breaks ties, so that a mass of equal rows is split too.
+    The stored copy is removed when `cleanup` closes.
     """
     ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
-    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
+    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()), cleanup)
     partition = F.shiftright("_place", _POSITION_BITS).cast("int")
     position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
     sizes = dict(placed.groupBy(partition).count().collect())

@@ -6,6 +6,7 @@ Unlike an insert, a refresh is not stopped by a missing value. The rows concerne
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -45,9 +46,10 @@ BACKFILL_SET_ASIDE = TableSpec("backfill_set_aside", dated(STAGING_EVENTS).colum
 def refresh_songplays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ids count from 0 in the order of the rows' values, so the same staging always gives the same ids."""
     order = [*star.PLAY_KEY, "song_id", "artist_id", "level", "location", "user_agent"]
-    number = partial(with_dense_ids, column="songplay_id", order=order)
     pairs = star.songplays(events, catalog)
-    return _refresh(warehouse, SONGPLAYS, SONGPLAYS_SET_ASIDE, pairs, ["user_id", "session_id"], number)
+    with ExitStack() as cleanup:
+        number = partial(with_dense_ids, column="songplay_id", order=order, cleanup=cleanup)
+        return _refresh(warehouse, SONGPLAYS, SONGPLAYS_SET_ASIDE, pairs, ["user_id", "session_id"], number)
 
 
 def refresh_users(warehouse: Warehouse, events: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ SIMILARITY = 0.5
 MIN_SONGS = 10
 
 # A band deals the songs into bins and takes the least hash of each. Two users at the threshold agree on all
-# four with a chance of about 1 in 20, so the bands together miss such a pair about once in a hundred times.
+# four with a chance of about 1 in 20, so the bands together miss such a pair once or twice in a hundred.
 _BINS = 4
 _BANDS = 96
 _SONGS_PER_SHARD = 2000

@@ -16,6 +16,7 @@ from playmart.schemas import STAGING_EVENTS, STAGING_SONGS, TEXT_WIDTH, TableSpe
 from playmart.sources.json_paths import path_steps
 
 SONG_ERROR_LIMIT = 250
+"""The number of bad song files at which a delivery is refused."""
 
 
 @dataclass(frozen=True)

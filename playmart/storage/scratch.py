@@ -6,6 +6,7 @@ A written table cuts lineage, outlives any executor and gives the optimizer a tr
 from __future__ import annotations
 
 import tempfile
+from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -69,6 +70,7 @@ class ScratchTable:
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, and read them back from shared storage."""
-    return ScratchTable(rows).rows
+def materialize(rows: DataFrame, cleanup: ExitStack | None = None) -> DataFrame:
+    """Compute `rows` now, once, and read them back from shared storage, where they stay until `cleanup` closes."""
+    table = ScratchTable(rows)
+    return (cleanup.enter_context(table) if cleanup else table).rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -107,11 +108,14 @@ def test_calendar_units_are_utc_and_cut_toward_zero(spark):
     assert_same_rows(star.time(frame(spark, EVENTS, [event(ts=row[0]) for row in expected])), expected)
 
 
-def test_a_refresh_replaces_its_table_and_its_side_output(spark, warehouse):
+def test_a_refresh_replaces_its_table_and_its_side_output_and_leaves_no_scratch(spark, warehouse):
     events = frame(spark, EVENTS, [event(), event(), event(ts=None), event(user_id=None), event(session_id=None)])
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
     for _ in range(2):
         refresh.refresh_songplays(warehouse, events, frame(spark, CATALOG, [listing()]))
 
+    assert set(scratch.iterdir()) == before
     facts = warehouse.table(SONGPLAYS).read().select("songplay_id", "start_time")
     assert_same_rows(facts, [(0, None), (1, NOON), (2, NOON)])
     set_aside = warehouse.table(refresh.SONGPLAYS_SET_ASIDE).read().select("user_id", "session_id")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.catalog import all_jobs, plain_sql
 from playmart.functions.clock import DAY, HOUR, MINUTE, midnight
 from playmart.sources.parsing import log_format
-from playmart.storage.tables import Mark, Table
+from playmart.storage.tables import Table
 from playmart.streaming import charts, jobs, loading, users
 from playmart.streaming.replay import replay
 from tests import plain_python
@@ -54,10 +53,10 @@ def crash_and_resume(spark, job, folder, warehouse):
     return job(spark, folder, warehouse.location)
 
 
-def replay_days(spark, warehouse, start, *days: list[dict]):
+def replay_days(spark, warehouse, start, *days: list[dict], name: str = "first"):
     """Deliver each list of events as one batch, staged ten days after the one before."""
     rows = [row | {"load_date": FIRST_DAY + timedelta(10 * number)} for number, day in enumerate(days) for row in day]
-    replay(warehouse, "test", [frame(spark, EVENTS, rows)], F.unix_date("load_date"), [start], batches=len(days))
+    replay(warehouse, name, [frame(spark, EVENTS, rows)], F.unix_date("load_date"), [start], batches=len(days))
 
 
 @pytest.mark.parametrize("folder", ["tables", "empty_tables"])
@@ -75,13 +74,15 @@ def test_a_crash_changes_nothing(spark, job, awkward_tables, warehouse, at_scale
         assert_same_rows(warehouse.table(spec).read(), query(awkward_tables, statement))
 
 
-def test_log_ingest_stages_good_lines_and_quarantines_bad_ones_despite_a_crash(spark, awkward_tables, warehouse):
-    lines = dict(query(awkward_tables, "SELECT line_id, line_text FROM log_lines"))
+@pytest.mark.parametrize("folder", ["tables", "awkward_tables"])
+def test_log_ingest_stages_good_lines_and_quarantines_bad_ones_despite_a_crash(spark, folder, warehouse, request):
+    folder = request.getfixturevalue(folder)
+    lines = dict(query(folder, "SELECT line_id, line_text FROM log_lines"))
     parsed = {line_id: plain_python.parse(text, log_format(LOG_PATHS)) for line_id, text in lines.items()}
     good = [(line_id, *row) for line_id, (_, _, row) in parsed.items() if row]
     bad = [(line_id, why, lines[line_id]) for line_id, (why, _, _) in parsed.items() if why not in ("good", "blank")]
 
-    assert_same_rows(crash_and_resume(spark, jobs.stream_log_ingest, awkward_tables, warehouse), good)
+    assert_same_rows(crash_and_resume(spark, jobs.stream_log_ingest, folder, warehouse), good)
     assert_same_rows(warehouse.table(loading.STREAMED_ERRORS).read().select("record_id", "reason", "text"), bad)
 
 
@@ -98,11 +99,14 @@ def test_a_late_event_joins_two_visits_across_the_turn_of_a_week(spark, warehous
 def test_a_clock_that_counts_nanoseconds_does_not_stop_a_stream(spark, warehouse):
     absurd = NOON * 10**6
     replay_days(spark, warehouse, users.start_user_visits, [event(ts=absurd)], [event(ts=absurd + 1)])
-    visits = warehouse.table(users.USER_VISITS)
-    assert_same_rows(visits.read().select("start_ts", "end_ts"), [(absurd, absurd + 1)])
+    assert_same_rows(warehouse.table(users.USER_VISITS).read().select("start_ts", "end_ts"), [(absurd, absurd + 1)])
+
 
-    checkpoint = json.loads(Path(warehouse.location, "_streams", visits.spec.name, "metadata").read_text())
-    assert visits.has(Mark(f"stream:{visits.spec.name}:{checkpoint['id']}", 1))
+def test_the_first_batch_of_a_new_checkpoint_is_not_taken_for_a_repeat(spark, warehouse):
+    replay_days(spark, warehouse, charts.start_too_late_plays, [event(ts=1)])
+    Path(warehouse.location, "_streams").rename(Path(warehouse.location, "_retired_streams"))
+    replay_days(spark, warehouse, charts.start_too_late_plays, [event(ts=2)], name="second")
+    assert_same_rows(warehouse.table(charts.TOO_LATE_PLAYS).read().select("ts"), [(1,), (2,)])
 
 
 def test_hourly_state_expires_but_a_clock_set_ahead_does_not_close_open_hours(spark, warehouse):
