@@ -31,7 +31,7 @@ STREAMED_ERRORS = declare(
 )
 
 STREAMED_PLAYS = TableSpec(
-    "streamed_songplays", PLAY_COLUMNS | {"week": "date"}, required=tuple(star.PLAY_KEY), partition_by="week"
+    "streamed_songplays", PLAY_COLUMNS | {"week": "bigint"}, required=tuple(star.PLAY_KEY), partition_by="week"
 )
 STREAMED_SET_ASIDE = TableSpec("streamed_songplays_set_aside", PLAY_COLUMNS)
 
