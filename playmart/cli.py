@@ -21,12 +21,16 @@ from playmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# Exit statuses. A scheduler should alert on both, but not repeat a finished load: that would stage it twice.
+STOPPED = 1
+FINISHED_WITH_REFUSALS = 3
+
 # An unattended run needs no web page, nor a record of the Python line behind every column expression.
 _SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an insert or a strict load was refused, so that a scheduler notices."""
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
@@ -34,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.command(args) or 0
     except (AnalysisException, RefusedDeliveryError, MissingTableError, ConcurrentWriteError) as error:
         logger.error("%s", error)
-        return 1
+        return STOPPED
 
 
 def _reset(args: argparse.Namespace) -> None:
@@ -136,8 +140,11 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
 def _report(outcomes: Sequence[Outcome]) -> int:
     for outcome in outcomes:
         fault = f", {outcome.null_rows} without {' or '.join(outcome.null_columns)}" if outcome.null_rows else ""
-        print(f"{outcome.table.name:16}{outcome.status:9}{outcome.offered_rows} rows{fault}")
-    return int(any(outcome.status != "ok" for outcome in outcomes))
+        refusals = f", {outcome.refused_deliveries} deliveries refused" if outcome.refused_deliveries else ""
+        print(f"{outcome.table.name:16}{outcome.status:9}{outcome.offered_rows} rows{fault}{refusals}")
+    if any(outcome.status != "ok" for outcome in outcomes):
+        return STOPPED
+    return FINISHED_WITH_REFUSALS if any(outcome.refused_deliveries for outcome in outcomes) else 0
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

@@ -36,6 +36,7 @@ class Outcome:
     offered_rows: int = 0
     null_rows: int = 0
     null_columns: Sequence[str] = ()
+    refused_deliveries: int = 0
 
 
 def run_etl(
@@ -57,8 +58,11 @@ def run_etl(
     unstaged = [source for source in sources if not warehouse.table(source.form.table).has(run)]
     if reset and len(unstaged) == len(sources):
         warehouse.reset()
-    counts = {load.staged.spec.name: load.staged.count for load in stage(warehouse, unstaged, run, strict)}
-    staged = [Outcome(spec, offered_rows=counts.get(spec.name, 0)) for spec in STAGING]
+    counts = {
+        load.staged.spec.name: {"offered_rows": load.staged.count, "refused_deliveries": load.refused_deliveries}
+        for load in stage(warehouse, unstaged, run, strict)
+    }
+    staged = [Outcome(spec, **counts.get(spec.name, {})) for spec in STAGING]
     return staged + fill_star(warehouse, run, since)
 
 

@@ -35,7 +35,8 @@ def load(warehouse, tmp_path) -> list[str]:
 
 def test_load_maintain_and_query(spark, warehouse, load, tmp_path, capsys):
     assert main(["reset", warehouse.location]) == 0
-    assert main(load) == 0
+    assert main(load) == 3
+    assert "staging_events  ok       3 rows, 1 deliveries refused" in capsys.readouterr().out
     (tmp_path / "load.args").write_text("\n".join(load))
     assert main([f"@{tmp_path}/load.args", "--resume", "--since=2021-01-01"]) == 0
     assert warehouse.table(STAGING_EVENTS).read().count() == 3
