@@ -8,7 +8,8 @@ from contextlib import ExitStack
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -24,6 +25,20 @@ ROW_BYTES = 64
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
+class Shared:
+    """A broadcast of an object whose class need not be installed on the executors. A worker unpickles it once."""
+
+    def __init__(self, spark: SparkSession, value: object):
+        self._broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    @property
+    def value(self):
+        held = self._broadcast.value
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held.pop("pickled"))
+        return held["value"]
+
+
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup Arrow batches into ones with about `size` bytes of `text`. No text is cut."""
     pending, room = [], size
@@ -57,6 +72,12 @@ def with_computed(
     return extended.toDF(*(field.name for field in fields))
 
 
+def where_judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column) -> DataFrame:
+    """The rows that pass by the columns that `judge` derives from `text`. Columns of the same names are unharmed."""
+    judged = judge(docs.select("text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    return judged.where(passes).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share a doc_id, keep the one whose text sorts last. Rows without an id all stay.
 

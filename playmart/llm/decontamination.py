@@ -13,12 +13,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import lists, merge_intervals, offsets_of, owners_of, places_in, ranges, structs
-from playmart.llm.corpus import ROW_BYTES, cut_spans, with_computed
+from playmart.llm.corpus import ROW_BYTES, Shared, cut_spans, where_judged, with_computed
 from playmart.llm.fm_index import FMIndex
 from playmart.llm.words import ALPHANUMERIC, Words
 from playmart.storage.scratch import ScratchTable
@@ -50,7 +49,7 @@ def find_benchmark_text(
             stored.replace(marked)
         elif number:
             stored = ScratchTable(marked)
-        phrases = docs.sparkSession.sparkContext.broadcast(_Phrases(items, window))
+        phrases = Shared(docs.sparkSession, _Phrases(items, window))
         marked = with_computed(stored.rows if stored else marked, partial(_search, phrases), _FINDINGS, shard_bytes)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["n_words"])
     return marked.withColumns({"n_hit": n_hit, "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids")))})
@@ -61,6 +60,11 @@ def cut_benchmark_text(marked: DataFrame) -> DataFrame:
     return with_computed(marked, lambda chunk: {"text": cut_spans(chunk["text"], chunk["spans"])}, "text string")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows in which `find_benchmark_text` finds nothing, with their own columns."""
+    return where_judged(docs, lambda texts: find_benchmark_text(texts, benchmark, window), F.size("spans") == 0)
+
+
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.isnotnull("text"))
     size = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
@@ -105,7 +109,7 @@ def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarra
     return docs, possible[found], positions - doc_starts[docs]
 
 
-def _search(benchmark: Broadcast, shard: pa.RecordBatch) -> dict:
+def _search(benchmark: Shared, shard: pa.RecordBatch) -> dict:
     """Add the findings for one part of the benchmark to those that the shard's rows carry."""
     phrases, words = benchmark.value, Words(shard["text"], ALPHANUMERIC)
     docs, found, first = _occurrences(words, phrases)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import decontamination, exact, jaccard, packing
+from playmart.llm import chat, decontamination, exact, jaccard, language, packing, passages, scoring, surrogates, toxicity
+from playmart.llm.expressions import held_out
 from playmart.llm.tables import read_table
 
+SURROGATE_KEY_SETTING = "spark.playmart.surrogates.secret"
+
 _END_ID = 2
 
 
@@ -49,3 +53,69 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for its personal data, under the key in `SURROGATE_KEY_SETTING`."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "")
+    if not key:
+        logging.getLogger(__name__).warning("%s is not set, so anyone can redraw the surrogates", SURROGATE_KEY_SETTING)
+    replaced = surrogates.replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    return replaced.withColumn("n_replaced", F.size("replacements").cast("long"))
+
+
+def audit_chat_format(turns: DataFrame) -> DataFrame:
+    """Format conversations, then digest the turns and the learned text that can be read back from the output."""
+    template = chat.Template()
+    formatted = chat.assemble_conversations(chat.chat_segments(turns, template))
+    learned = F.array_join(F.filter("segments", lambda segment: segment["loss"])["text"], "")
+    restored = formatted.withColumns({"turns": template.turns(F.col("text")), "learned": template.unescaped(learned)})
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return restored.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        "valid",
+        "complete",
+    )
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, with a text model learned from all documents."""
+    model = language.fit_text_model(read_table(spark, data_dir, "documents"))
+    return language.identify_languages(read_table(spark, data_dir, "pages"), model).drop("posterior")
+
+
+def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has, and where they are from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("before"))
+    return passages.cut_repeated_passages(docs).select(
+        "doc_id",
+        "text",
+        (F.size("passages") > 0).alias("has_repeats"),
+        F.coalesce(F.col("before") - F.length("text"), F.lit(0)).cast("long").alias("removed_chars"),
+        F.sort_array(F.array_distinct("passages.source_doc_id")).alias("source_doc_ids"),
+        "passages",
+    )
+
+
+def document_code_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a context tree and a unigram model of nine tenths of them."""
+    return scoring.score_documents(read_table(spark, data_dir, "documents"), held_out(10))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of four fifths of the labelled documents. The rest are left for judging it."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(5))
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how likely it is toxic, and the offending spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.tag_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id", held_out(5).alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"), "spans"
+    )

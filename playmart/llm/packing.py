@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playmart.llm.arrays import binaries, list_sums, offsets_of, places_in, ranges
-from playmart.llm.corpus import chunks
+from playmart.llm.corpus import Shared, chunks
 from playmart.llm.words import Words
 from playmart.operators.ids import with_dense_ids
 from playmart.storage.files import read_text
@@ -41,7 +41,7 @@ def binary_pieces(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
     spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(_Encoder(read_text(spark, tokenizer_file)))
+    encoder = Shared(spark, _Encoder(read_text(spark, tokenizer_file)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder.value.by_word if by_word else encoder.value.whole
