@@ -40,7 +40,7 @@ FORMS = {
         tail=r"\.\p{L}+",
     ),
     "ip": Kind(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    "card": Kind(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"),
+    "card": Kind(r"\d{15,19}|[2-6]\d{12,13}|\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"),
     "ssn": Kind(r"\d{3}-\d{2}-\d{4}"),
     "phone": Kind(
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\(?\d\)?){6,11}\d"
