@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import chat, decontamination, exact, jaccard, language, packing, passages, scoring, surrogates, toxicity
+from playmart.llm import chat, decontamination, exact, jaccard, language, packing, passages, scoring, toxicity
 from playmart.llm.expressions import held_out
+from playmart.llm.surrogates import replace_personal_data
 from playmart.llm.tables import read_table
 
 SURROGATE_KEY_SETTING = "spark.playmart.surrogates.secret"
@@ -60,7 +61,7 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get(SURROGATE_KEY_SETTING, "")
     if not key:
         logging.getLogger(__name__).warning("%s is not set, so anyone can redraw the surrogates", SURROGATE_KEY_SETTING)
-    replaced = surrogates.replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    replaced = replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
     return replaced.withColumn("n_replaced", F.size("replacements").cast("long"))
 
 

@@ -84,7 +84,8 @@ def _sample(texts: DataFrame, labels: DataFrame, rows: int, size: int) -> tuple[
     known = labels.where(F.isnotnull("toxic")).groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic"))
     sized = texts.select("doc_id", F.octet_length("text").alias("size")).join(known, "doc_id")
     with ExitStack() as scratch:
-        stored = scratch.enter_context(ScratchTable(sized, clean=F.count_if(~F.col("toxic")), toxic=F.count_if("toxic")))
+        totals = {"clean": F.count_if(~F.col("toxic")), "toxic": F.count_if("toxic")}
+        stored = scratch.enter_context(ScratchTable(sized, **totals))
         chosen, weights = [], []
         for toxic, name in enumerate(["clean", "toxic"]):
             fitting = stored.rows.where((F.col("toxic") == bool(toxic)) & (F.col("size") <= size))

@@ -47,8 +47,8 @@ def test_any_text_is_read_back_exactly(spark, template):
 def test_a_giant_conversation_is_run_in_stretches_with_the_same_result(spark, monkeypatch, at_scale):
     monkeypatch.setattr(chat, "_TURNS_PER_STRETCH", 7)
     chance, template = random.Random(2), Template()
-    numbers = [None, *range(-30, 100)]
-    rows = [(None, chance.choice(numbers), chance.choice(["user", "assistant"]), chance.choice("ab")) for _ in range(300)]
+    numbers, roles = [None, *range(-30, 100)], ["user", "assistant"]
+    rows = [(None, chance.choice(numbers), chance.choice(roles), chance.choice("ab")) for _ in range(300)]
     segments = chat_segments(turns_of(spark, [*rows, (1, 0, "user", "c")]))
     assert "stretch" in physical_plan(segments)
 

@@ -39,7 +39,7 @@ def test_exact_and_edited_repeats_are_found_with_their_first_source(spark):
         assert len(split(passage)) == row.n_words and 0.8 <= row.similarity <= len(ours & theirs) / len(ours | theirs)
 
 
-def test_a_passage_in_many_documents_leads_each_to_the_first_without_pairing_them(spark, monkeypatch, without_broadcasts):
+def test_a_passage_in_many_documents_leads_each_to_the_first(spark, monkeypatch, without_broadcasts):
     monkeypatch.setattr(passages, "_CHUNK_BYTES", 5000)
     chance = random.Random(2)
     shared = prose(chance, 60)

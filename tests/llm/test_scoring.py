@@ -68,7 +68,8 @@ def test_scores_equal_the_definition(spark, monkeypatch, depth):
     monkeypatch.setattr(context_tree, "_GRAMS_PER_GROUP", 100)
     chance = random.Random(depth)
     texts = [*ODD_TEXTS, *(" ".join(prose(chance, 30, 40)) for _ in range(12))]
-    scored = score_documents(with_clashes(documents(spark, texts), "block", "held_out"), F.col("doc_id") % 3 == 0, depth)
+    docs = with_clashes(documents(spark, texts), "block", "held_out")
+    scored = score_documents(docs, F.col("doc_id") % 3 == 0, depth)
     score = by_definition([text for doc_id, text in enumerate(texts) if doc_id % 3], depth)
     assert [row.score for row in sorted(scored.collect())] == pytest.approx(list(map(score, texts)), rel=1e-6)
     expected = unigram_rows(dict(enumerate(texts)), set(range(0, len(texts), 3)))
