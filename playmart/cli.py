@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.catalog import all_jobs
+from playmart.maintenance.exports import publish_tables
 from playmart.plans.etl import Outcome, fill_star, run_etl
 from playmart.plans.staging import RefusedDeliveryError
 from playmart.sources.folders import log_folder, song_folder
@@ -64,7 +65,7 @@ def _insert(args: argparse.Namespace) -> int:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Run a Spark SQL query over the staging and star tables."""
+    """Run a Spark SQL query over the tables of a warehouse."""
     warehouse = _warehouse(args)
     warehouse.register_views()
     _deliver(warehouse.spark.sql(args.query), args)
@@ -77,6 +78,13 @@ def _run(args: argparse.Namespace) -> None:
     for name in options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{args.job} takes no --{name}")
     _deliver(job(_session(args), args.data, **options), args)
+    if args.location:
+        Warehouse(_session(args), args.location).reclaim()
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Copy the current tables to plain Parquet folders under `published`, and register them in the catalog."""
+    publish_tables(_warehouse(args), args.database)
 
 
 def _unused(args: argparse.Namespace) -> None:
@@ -113,13 +121,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--resume", action="store_true", help="finish the latest run instead of starting one")
     load.add_argument("--strict", action="store_true", help="end the run at a refused delivery")
     for options in (load, command("insert", _insert, "warehouse")):
-        options.add_argument("--since", type=date.fromisoformat, help="skip the events staged before this UTC day")
+        options.add_argument("--since", type=date.fromisoformat, help="earlier runs saw all staging before this day")
     sql = command("sql", _sql, "warehouse", "query")
     run = command("run", _run)
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("data", help="a warehouse, or a folder of Parquet tables")
     run.add_argument("--location", help="the warehouse to write to; by default a new one in scratch storage")
     run.add_argument("--cutoff", type=date.fromisoformat, help="for models: the day before which they learn")
+    publish = command("publish", _publish, "warehouse")
+    publish.add_argument("--database", default="playmart", help="the catalog database for the external tables")
     command("jobs", _jobs)
     command("unused", _unused, "warehouse")
     for options in (sql, run):

@@ -38,9 +38,9 @@ def floor_div(column: Column | str, step: int) -> Column:
     return truncating_div(floor_to(column, step), step)
 
 
-def week_number(millis: Column | str) -> Column:
-    """Whole weeks since 1970. Unlike a date it exists for any clock reading, however wrong, so it names folders."""
-    return floor_div(millis, WEEK)
+def day_number(millis: Column | str) -> Column:
+    """Whole days since 1970. Unlike a date it exists for any clock reading, however wrong, so it names folders."""
+    return floor_div(millis, DAY)
 
 
 def utc_day(millis: Column | str) -> Column:

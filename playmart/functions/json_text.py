@@ -9,6 +9,7 @@ are cut out of the record's own text. That source text of a value is called its
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -22,7 +23,8 @@ _INTEGER = r"-?(?:0|[1-9][0-9]*+)"
 _NUMBER = rf"{_INTEGER}(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _FRAGILE_NUMBER = rf"(?=-0|-?[0-9]++[.eE]|-?[0-9]{{20}}){_NUMBER}"
 
-_MARKER = "\0end of record"
+# Drawn anew in every process, so that no record can imitate it.
+_MARKER = secrets.token_hex(8)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 

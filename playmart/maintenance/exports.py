@@ -1,13 +1,20 @@
-"""The star as one flat table, for tools that cannot join."""
+"""The warehouse for outside tools: as ordinary SQL tables, or as one flat table for those that cannot join."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.functions.clock import utc_day
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import least_per_key
-from playmart.schemas import declare
+from playmart.plans.staging import LOAD_ERRORS
+from playmart.schemas import LOG_LINES, SONG_FILES, STAGING, STAGING_EVENTS, STAR, dated, declare
+from playmart.storage import files
+from playmart.storage.publishing import publish
+from playmart.storage.warehouse import Warehouse
 
 PLAYS_WIDE = declare(
     "plays_wide",
@@ -17,6 +24,32 @@ PLAYS_WIDE = declare(
     partition_by="play_date",
 )
 
+# The raw text of a bad record stays private.
+_PUBLIC_ERRORS = declare(
+    LOAD_ERRORS.name,
+    "source string, record_id bigint, delivery_id bigint, file_path string, reason string, column_name string",
+)
+PUBLISHED = (*map(dated, STAGING), *STAR, _PUBLIC_ERRORS)
+
+
+def publish_tables(warehouse: Warehouse, database: str) -> None:
+    """Copy staging, the star and the load errors to plain Parquet folders, as external tables of a `database`.
+
+    Each table is swapped in on its own, and one that has not changed since it was published is left alone.
+    """
+    spark, folder = warehouse.spark, files.qualified(warehouse.spark, warehouse.published)
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [database, folder])
+    for spec in PUBLISHED:
+        table = warehouse.ensure(LOAD_ERRORS) if spec == _PUBLIC_ERRORS else warehouse.table(spec)
+        rows = table.read()
+        if spec == _PUBLIC_ERRORS:
+            is_log = F.col("table_name") == STAGING_EVENTS.name
+            rows = rows.withColumn("source", F.when(is_log, LOG_LINES.name).otherwise(SONG_FILES.name))
+        path = publish(rows, spec, folder, version=hashlib.sha256(repr(table.paths).encode()).hexdigest())
+        name = f"{database}.{spec.name}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({spec.ddl}) USING parquet LOCATION ?", [name, path])
+        spark.catalog.refreshTable(name)
+
 
 def wide_plays(songplays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Exactly one row per play, even where a dimension repeats or lacks its key."""

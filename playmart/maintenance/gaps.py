@@ -1,11 +1,13 @@
-"""Stand-in dimension rows for fact keys that have none.
+"""Dimension rows for fact keys that have none.
 
-The fact table is committed first, so a run that stops right after it leaves such keys. Once their staging rows
-are gone no insert will add them, and an inner join with the dimension silently loses their plays.
+The fact table is committed first, so a run that stops right after it leaves such keys, and an inner join with the
+dimension silently loses their plays. A key gets its staged rows if there are any, and else a stand-in, which lasts
+until an insert finds the key staged. A null is no key: a play without a song or a time still needs an outer join.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,22 +15,46 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import calendar_units
 from playmart.operators.concurrency import side_by_side
+from playmart.operators.joins import skew_join
+from playmart.plans.star import Staged
 from playmart.schemas import DIMENSIONS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from playmart.storage.scratch import ScratchTable
 from playmart.storage.tables import Write
 from playmart.storage.warehouse import Warehouse
 
 
-def fill_gaps(warehouse: Warehouse) -> list[Write]:
-    """Append the stand-ins to all four dimensions. Run the inserts first: they pass over a key that has one."""
+def fill_gaps(warehouse: Warehouse, staged: Staged) -> list[Write]:
+    """Complete all four dimensions. Stand-ins are also recorded in `<dimension>_stand_ins`."""
     songplays = warehouse.table(SONGPLAYS).read()
 
     def fill(spec: TableSpec) -> Write:
-        table = warehouse.ensure(spec)
-        return table.append(stand_ins(spec, songplays, table.read()))
+        table, key = warehouse.ensure(spec), list(spec.primary_key)
+        if spec == TIME:
+            # An instant tells all there is to know, so its stand-in is its real row.
+            return table.append(stand_ins(spec, songplays, table.read()))
+        with (
+            ScratchTable(stand_ins(spec, songplays, table.read())) as missing,
+            ScratchTable(skew_join(staged.offered_to(spec), missing.rows, key, "left_semi")) as real,
+        ):
+            made_up = warehouse.ensure(_record_of(spec)).append(missing.rows.join(real.rows, key, "left_anti"))
+            return table.append(real.rows.unionByName(made_up.rows))
 
     return side_by_side(warehouse.spark, [partial(fill, spec) for spec in DIMENSIONS])
 
 
+def replace_stand_ins(warehouse: Warehouse, spec: TableSpec, staged: Staged) -> None:
+    """Swap a table's stand-ins for the rows that are staged by now, which its guard has kept out."""
+    record, key = warehouse.table(_record_of(spec)), list(spec.primary_key)
+    if not (record.exists and record.paths):
+        return
+    table = warehouse.table(spec)
+    standing = record.read().intersect(table.read())
+    with ScratchTable(skew_join(staged.offered_to(spec), standing, key, "left_semi"), size=F.count("*")) as real:
+        if real.metrics["size"]:
+            table.replace(skew_join(table.read(), real.rows, key, "left_anti").unionByName(real.rows))
+            record.replace(record.read().join(real.rows, key, "left_anti"))
+
+
 def stand_ins(spec: TableSpec, songplays: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per missing key, with what the plays tell about it and nulls elsewhere.
 
@@ -44,3 +70,7 @@ def stand_ins(spec: TableSpec, songplays: DataFrame, stored: DataFrame) -> DataF
     values = (known.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in spec.columns.items() if name != key)
     played = songplays.where(F.isnotnull(key)).groupBy(key).agg(*values)
     return played.join(stored.select(key).distinct(), key, "left_anti")
+
+
+def _record_of(spec: TableSpec) -> TableSpec:
+    return replace(spec, name=f"{spec.name}_stand_ins")

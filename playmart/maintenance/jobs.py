@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+import zlib
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.maintenance import merges
 from playmart.maintenance.compaction import compact_fact, compact_staging
-from playmart.maintenance.exports import PLAYS_WIDE, wide_plays
+from playmart.maintenance.erasure import erase_closed
+from playmart.maintenance.exports import PLAYS_WIDE, PUBLISHED, publish_tables, wide_plays
 from playmart.maintenance.gaps import fill_gaps
 from playmart.maintenance.history import write_level_history
+from playmart.operators.concurrency import side_by_side
 from playmart.operators.frames import union_all
+from playmart.plans import refresh
+from playmart.plans.etl import fill_star, staged_in
 from playmart.plans.inventory import measure
-from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAR, USERS
+from playmart.plans.staging import stage
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING, STAGING_EVENTS, STAR, TIME, USERS, WAREHOUSE, dated
 from playmart.sources.datasets import Dataset
+from playmart.storage.publishing import publish
+from playmart.storage.tables import Write, read_parquet
 from playmart.storage.warehouse import Warehouse
 
+_DATED_TABLES = (*map(dated, STAGING), *STAR)
+
 
 def upsert_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Bring the user dimension to one row per user, with the values of their latest play."""
@@ -52,16 +65,78 @@ def compact_songplays(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def fill_dimension_gaps(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Give every fact key a dimension row, so that inner joins keep all plays, and count what was added."""
-    warehouse = Dataset(spark, data_dir).warehouse(location, *STAR)
+    """Give every non-null fact key a dimension row, staged or standing in, and count what was added."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse(location, *STAR)
     return union_all(
         measure(warehouse, write.spec, rows_added=F.lit(write.count).cast("bigint"), rows_after=F.count("*"))
-        for write in fill_gaps(warehouse)
+        for write in fill_gaps(warehouse, data.staged)
     )
 
 
+def erase_closed_accounts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Erase the users who closed their account, with a receipt for each user and table."""
+    return erase_closed(Dataset(spark, data_dir).warehouse(location, STAGING_EVENTS, SONGPLAYS, USERS))
+
+
 def export_plays_wide(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Export every play with its user, song and artist attributes, in one folder per day."""
+    """Export every play with its user, song and artist attributes to `published/plays_wide`, one folder per day."""
     data = Dataset(spark, data_dir)
     wide = wide_plays(data.songplays, data.users, data.songs, data.artists)
-    return Warehouse(spark, location).ensure(PLAYS_WIDE).replace(wide).rows
+    path = publish(wide, PLAYS_WIDE, Warehouse(spark, location).published)
+    return read_parquet(spark, PLAYS_WIDE, [path], base=path)
+
+
+def publish_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None, load_date: date = date(2021, 3, 6)
+) -> DataFrame:
+    """Publish the warehouse for plain SQL before and after a load of the raw JSON, and show what its readers see."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse(location, *WAREHOUSE)
+    database = f"playmart_{zlib.crc32(warehouse.location.encode()):08x}"
+    publish_tables(warehouse, database)
+    before = {spec.name: spark.table(f"{database}.{spec.name}").count() for spec in PUBLISHED}
+    stage(warehouse, data.sources, load_date=load_date)
+    fill_star(warehouse)
+    publish_tables(warehouse, database)
+
+    def columns_of(name: str) -> DataFrame:
+        rows = spark.table(f"{database}.{name}")
+        entries = ", ".join(f"'{column}', '{kind}', count_if(`{column}` IS NULL)" for column, kind in rows.dtypes)
+        return rows.selectExpr(
+            f"'{name}' AS table_name",
+            f"{before[name]}L AS rows_before",
+            "count(*) AS rows_after",
+            f"stack({len(rows.columns)}, {entries}) AS (column_name, data_type, null_count)",
+        ).select("table_name", "column_name", "data_type", "rows_before", "rows_after", "null_count")
+
+    return union_all(map(columns_of, before))
+
+
+def reclaim_storage(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """A drill for the storage at `location`: tables are replaced, abandoned and dropped, and their files reclaimed.
+
+    The warehouse is filled with real copies of the inputs. Then the fact table and the users are rebuilt, a
+    rebuild of the time dimension is given up, and the staged events are dropped.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+    copies = side_by_side(spark, [partial(warehouse.ensure(spec).replace, data.read(spec)) for spec in _DATED_TABLES])
+    staged = staged_in(warehouse)
+    refresh.refresh_songplays(warehouse, staged.events, staged.catalog)
+    refresh.refresh_users(warehouse, staged.events)
+    time = warehouse.table(TIME)
+    time.abandon(time.prepare(staged.offered_to(TIME)))
+    warehouse.table(STAGING_EVENTS).drop()
+    warehouse.reclaim()
+
+    def account(copy: Write) -> DataFrame:
+        table = warehouse.table(copy.spec)
+        return table.read_all_files().agg(
+            F.lit(copy.spec.name).alias("table_name"),
+            F.lit(table.exists).alias("present"),
+            F.lit(copy.count).cast("bigint").alias("rows_before"),
+            F.lit(table.read().count() if table.exists else 0).cast("bigint").alias("rows_visible"),
+            F.count("*").alias("rows_in_files"),
+        )
+
+    return union_all(map(account, copies))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
-from playmart.operators.periods import Days
+from playmart.operators.profiles import Profile
 from playmart.operators.sizes import fits_broadcast
 
 
@@ -29,7 +29,9 @@ def with_not_in(rows: DataFrame, key: str, members: DataFrame, result: str) -> D
     return found.withColumn("_set", summary.scalar()).select(*rows.columns, verdict.alias(result))
 
 
-def where_not_in(rows: DataFrame, key: str, members: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def where_not_in(
+    rows: DataFrame, key: str, members: DataFrame, profile: DataFrame | Profile | None = None
+) -> DataFrame:
     """The rows for which `key NOT IN members` is true, where `members` is a required column."""
     return skew_join(drop_undecided(rows, key, members), members, [key], "left_anti", profile).select(*rows.columns)
 
@@ -39,19 +41,15 @@ def drop_undecided(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
     return rows if members.isEmpty() else rows.where(F.isnotnull(key))
 
 
-def where_absent(rows: DataFrame, stored: DataFrame, keys: Sequence[str], time_key: str) -> DataFrame:
+def where_absent(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], time_key: str, profile: Profile | None = None
+) -> DataFrame:
     """The rows whose keys equal those of no stored row. Null equals nothing, so such rows always pass.
 
     `time_key` is the one among the keys that holds epoch milliseconds. Once `stored` is too large to
-    broadcast, it is read only for the days of `rows`, and only the days found there are shuffled.
+    broadcast, it is read only for the days of `rows`, or of the `profile` of the table that they come from.
     """
-    if fits_broadcast(stored.select(*keys)):
-        return _anti_join(rows, stored, keys)
-    rivals = stored.where(Days.of(time_key, rows).hold(time_key))
-    contested = Days.of(time_key, rivals).hold(time_key)
-    checked = _anti_join(rows.where(contested), rivals, keys)
-    return checked.unionByName(rows.where(F.isnull(time_key) | ~contested))
-
-
-def _anti_join(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return skew_join(rows, stored, keys, "left_anti").select(*rows.columns)
+    profile = profile or Profile(rows, time_key, [keys])
+    if not fits_broadcast(stored.select(*keys)):
+        stored = stored.where(profile.days.hold(time_key))
+    return skew_join(rows, stored, keys, "left_anti", profile).select(*rows.columns)

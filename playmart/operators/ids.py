@@ -19,10 +19,15 @@ _POSITION_BITS = 33
 def with_unused_ids(rows: DataFrame, column: str, stored: DataFrame) -> DataFrame:
     """Give each row its own id above all of `stored`, from 0 if that is empty. There will be gaps.
 
-    This takes no shuffle and no extra pass. An id that would overflow is null, which a table refuses.
+    This takes no shuffle and no extra pass. An id is made of the row's position in its partition, the number of
+    that partition and the length of that number. So evenly filled partitions use up at most 64 ids per row,
+    however many they are. An id that would overflow is null, which a table refuses.
     """
     highest = stored.agg(F.greatest(F.max(column), F.lit(-1))).scalar()
-    return rows.withColumn(column, F.try_add(highest, F.monotonically_increasing_id() + 1))
+    partition, position = _partition_and_position(column)
+    width = F.length(F.bin(partition))
+    number = (F.call_function("shiftleft", position, width) + partition) * 32 + width
+    return rows.withColumn(column, F.monotonically_increasing_id()).withColumn(column, F.try_add(highest, number))
 
 
 def with_dense_ids(
@@ -36,9 +41,12 @@ def with_dense_ids(
     """
     ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
     placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()), cleanup)
-    partition = F.shiftright("_place", _POSITION_BITS).cast("int")
-    position = F.col("_place").bitwiseAND((1 << _POSITION_BITS) - 1)
+    partition, position = _partition_and_position("_place")
     sizes = dict(placed.groupBy(partition).count().collect())
     offsets = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
     offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[partition]
     return placed.select((offset + position).alias(column), *rows.columns)
+
+
+def _partition_and_position(place: str) -> tuple[Column, Column]:
+    return F.shiftright(place, _POSITION_BITS).cast("int"), F.col(place).bitwiseAND((1 << _POSITION_BITS) - 1)

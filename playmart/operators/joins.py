@@ -11,18 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.profiles import Profile
 from playmart.operators.sizes import fits_broadcast, shuffle_partitions
 from playmart.operators.skew import hot_keys
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", profile: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    profile: DataFrame | Profile | None = None,
 ) -> DataFrame:
     """Join `rows` with `lookup` (inner, left, left_semi or left_anti), whatever the skew of `rows`.
 
     A lookup that is checked to be small is broadcast. Otherwise both sides are shuffled and the hot keys
     are salted. Finding them takes a pass over `rows`, or over `profile` if given: a frame with the same
-    keys that is cheaper to compute, typically the table that `rows` derives from.
+    keys that is cheaper to compute, typically the table that `rows` derives from, or a shared `Profile`.
     """
     only_filters = how in ("left_semi", "left_anti")
     if only_filters:
@@ -31,6 +36,8 @@ def skew_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if only_filters:
         lookup = lookup.distinct()
+    if isinstance(profile, Profile):
+        return salted_join(rows, lookup, keys, how, profile.hot_keys(keys))
     return salted_join(rows, lookup, keys, how, hot_keys(rows if profile is None else profile, keys))
 
 

@@ -31,9 +31,9 @@ class Days:
         days = rows.where(F.isnotnull(column)).select(floor_div(column, DAY)).distinct()
         return cls(day for (day,) in days.collect())
 
-    def weeks(self, margin_days: int = 0) -> set[int]:
-        """The numbers of the weeks that hold the days, or come within `margin_days` of them."""
-        return {(day + shift) // 7 for day in self._days for shift in range(-margin_days, margin_days + 1)}
+    def numbers(self, margin_days: int = 0) -> set[int]:
+        """The numbers of the days, and of those within `margin_days` of them."""
+        return {day + shift for day in self._days for shift in range(-margin_days, margin_days + 1)}
 
     def hold(self, column: str, margin: int = 0) -> Column:
         """Whether an instant lies in the spans, or at most `margin` milliseconds outside."""

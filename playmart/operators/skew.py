@@ -17,34 +17,46 @@ SAMPLE_FRACTION_SETTING = "spark.playmart.skew.sampleFraction"
 
 # With the default fraction, a key needs some 20,000 rows to be noticed. Fewer trouble no task.
 _DEFAULT_SAMPLE_FRACTION = "0.001"
-_FEWEST_SIGHTINGS = 20
-_SMALLEST_SAMPLE_BYTES = 32 * _FEWEST_SIGHTINGS
-_MOST_HOT_KEYS = 1000
+FEWEST_SIGHTINGS = 20
+_SMALLEST_SAMPLE_BYTES = 32 * FEWEST_SIGHTINGS
 
 Transform = Callable[[DataFrame], DataFrame]
+Known = DataFrame | list[int] | None
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would each fill over half a shuffle partition: the largest 1,000 at most."""
-    fraction = float(rows.sparkSession.conf.get(SAMPLE_FRACTION_SETTING, _DEFAULT_SAMPLE_FRACTION))
+    """Hashes of all keys that would each fill over half a shuffle partition, which bounds how many there are."""
     hashes = rows.select(F.xxhash64(*keys).alias("hash"))
-    if estimated_bytes(hashes) < _SMALLEST_SAMPLE_BYTES / fraction:
+    if estimated_bytes(hashes) < _SMALLEST_SAMPLE_BYTES / sample_fraction(rows):
         return []
-    counts = hashes.sample(fraction, seed=0).rollup("hash").count()
-    leaders = dict(counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
-    sampled = leaders.pop(None, 0)
-    threshold = max(sampled / (2 * shuffle_partitions(rows)), _FEWEST_SIGHTINGS)
-    return [key for key, count in leaders.items() if count > threshold]
+    counts = hashes.sample(sample_fraction(rows), seed=0).rollup("hash").count()
+    most = most_hot_keys(rows)
+    return hot_among(dict(counts.orderBy(F.desc("count")).take(most + 1)), most)
+
+
+def sample_fraction(rows: DataFrame) -> float:
+    return float(rows.sparkSession.conf.get(SAMPLE_FRACTION_SETTING, _DEFAULT_SAMPLE_FRACTION))
+
+
+def most_hot_keys(rows: DataFrame) -> int:
+    return 2 * shuffle_partitions(rows)
+
+
+def hot_among(largest: dict[int | None, int], most: int) -> list[int]:
+    """The hot ones among the hashes with the largest counts in a sample, whose size is given under None."""
+    threshold = max(largest.pop(None, 0) / most, FEWEST_SIGHTINGS)
+    return [key for key, count in largest.items() if count > threshold]
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], ordinary: Transform, giant: Transform, profile: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], ordinary: Transform, giant: Transform, profile: Known = None
 ) -> DataFrame:
     """Compute one result in two ways: the cheap way for groups that fit a task, and a divided way for the rest.
 
-    `profile` is a frame with the same keys that is cheaper to sample, such as the table that `rows` comes from.
+    `profile` is a frame with the same keys that is cheaper to sample, such as the table that `rows` comes from,
+    or the hot keys themselves.
     """
-    hot = hot_keys(rows if profile is None else profile, keys)
+    hot = profile if isinstance(profile, list) else hot_keys(rows if profile is None else profile, keys)
     if not hot:
         return ordinary(rows)
     is_hot = F.xxhash64(*keys).isin(hot)
@@ -61,7 +73,7 @@ def in_one_shuffle(rows: DataFrame, keys: Sequence[str], chain: Transform, giant
 
 
 def with_group_value(
-    rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column, profile: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column, profile: Known = None
 ) -> DataFrame:
     """Put an aggregate of each group beside its rows, as a window does. Null is a key like any other.
 

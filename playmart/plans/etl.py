@@ -13,15 +13,20 @@ from datetime import date
 from functools import partial
 from typing import Literal
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.nulls import all_present
+from playmart.functions.pages import is_play
+from playmart.maintenance.gaps import replace_stand_ins
 from playmart.operators.concurrency import side_by_side
 from playmart.operators.ids import with_unused_ids
+from playmart.operators.joins import skew_join
 from playmart.plans.staging import stage
-from playmart.plans.star import offered_rows
-from playmart.schemas import SONGPLAYS, STAGING, STAR, TableSpec, dated
+from playmart.plans.star import SONG_KEY, Staged, by_song_key
+from playmart.schemas import SONGPLAYS, STAGING, STAR, WAITING_PLAYS, TableSpec, dated
 from playmart.sources.parsing import Source
-from playmart.storage.tables import Mark, MissingValueError, Table, Write
+from playmart.storage.tables import ConcurrentWriteError, Mark, MissingValueError, Table, Write
 from playmart.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -66,25 +71,31 @@ def run_etl(
     return staged + fill_star(warehouse, run, since)
 
 
-def fill_star(warehouse: Warehouse, run: Mark | None = None, since: date | None = None) -> list[Outcome]:
+def fill_star(
+    warehouse: Warehouse, run: Mark | None = None, since: date | None = None, staged: Staged | None = None
+) -> list[Outcome]:
     """Run the five inserts from staging, fact first. A refused one ends the run; earlier ones stay.
 
-    An insert reads only staging and its own table. So all five are computed side by side, and it is their
-    commits that keep the order.
+    An insert reads only staging, which is the warehouse's unless `staged` is given, and its own table. So all
+    five are computed side by side, and it is their commits that keep the order. An insert that another run
+    overtakes is computed again, so the table ends as if one had come after the other.
 
-    Staging keeps growing. With `since`, events staged before that day are not read again, so that a daily run
-    costs what is recent. Older plays then stop waiting for a song that the catalog lacked.
+    Staging keeps growing. `since` says that the runs so far have seen everything staged before that day. Of
+    those events only the plays that still wait for their song are read, so a daily run costs what is recent.
     """
-    for spec in STAGING:
-        warehouse.ensure(spec)
+    staged = staged or staged_in(warehouse, since)
     tables = [table for table in map(warehouse.ensure, STAR) if not table.has(run)]
-    writes = side_by_side(warehouse.spark, [partial(prepare_insert, warehouse, table, since) for table in tables])
+    writes = side_by_side(warehouse.spark, [partial(prepare_insert, table, staged) for table in tables])
 
     outcomes = {spec.name: Outcome(spec) for spec in STAR}
     status = "ok"
     for table, write in zip(tables, writes, strict=True):
         if status == "ok":
-            status = _try_commit(table, write, run)
+            try:
+                write = commit_insert(warehouse, table, write, staged, run)
+            except MissingValueError as error:
+                logger.error("insert refused: %s", error)
+                status = "failed"
         else:
             status = "skipped"
             write.discard()
@@ -92,28 +103,51 @@ def fill_star(warehouse: Warehouse, run: Mark | None = None, since: date | None
     return list(outcomes.values())
 
 
-def insert_new(warehouse: Warehouse, spec: TableSpec) -> Write:
+def staged_in(warehouse: Warehouse, since: date | None = None) -> Staged:
+    """A warehouse's staging. With `since`, the events staged from that day on and the older plays without a song."""
+    for spec in STAGING:
+        warehouse.ensure(spec)
+    events, catalog = (warehouse.table(dated(spec)).read() for spec in STAGING)
+    if since:
+        waiting = _waiting_plays(warehouse, events, catalog, since)
+        events = events.where(F.col("load_date") >= since).unionByName(waiting)
+    return Staged(events, catalog)
+
+
+def insert_new(warehouse: Warehouse, spec: TableSpec, staged: Staged | None = None) -> Write:
     """Append what is new to one star table. Raises `MissingValueError` if any lacks a required value."""
-    table = warehouse.ensure(spec)
-    return table.commit(prepare_insert(warehouse, table))
+    table, staged = warehouse.ensure(spec), staged or staged_in(warehouse)
+    return commit_insert(warehouse, table, prepare_insert(table, staged), staged)
 
 
-def prepare_insert(warehouse: Warehouse, table: Table, since: date | None = None) -> Write:
+def prepare_insert(table: Table, staged: Staged) -> Write:
     """Write, without committing them, the rows that staging offers to a star table and that it does not hold yet."""
-    events, catalog = (warehouse.table(dated(staging)).read() for staging in STAGING)
-    if since:
-        events = events.where(F.col("load_date") >= since)
-    rows = offered_rows(table.spec, events, catalog, table.read() if table.paths else None)
+    rows = staged.offered_to(table.spec, table.read() if table.paths else None)
     if table.spec == SONGPLAYS:
         rows = with_unused_ids(rows, "songplay_id", table.read())
     return table.prepare(rows)
 
 
-def _try_commit(table: Table, write: Write, run: Mark | None) -> Literal["ok", "failed"]:
-    try:
-        table.commit(write, run)
-    except MissingValueError as error:
-        logger.error("insert refused: %s", error)
-        return "failed"
+def commit_insert(warehouse: Warehouse, table: Table, write: Write, staged: Staged, run: Mark | None = None) -> Write:
+    """Commit a prepared insert, preparing it again for as long as other writers get there first."""
+    while True:
+        try:
+            table.commit(write, run)
+            break
+        except ConcurrentWriteError:
+            write.discard()
+            table = table.reopen()
+            write = prepare_insert(table, staged)
     logger.info("%s: %d rows added", table.spec.name, write.count)
-    return "ok"
+    replace_stand_ins(warehouse, table.spec, staged)
+    return write
+
+
+def _waiting_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame, since: date) -> DataFrame:
+    """The plays staged before a day that no song staged before it matches. Only days not yet searched are read."""
+    table, mark = warehouse.ensure(WAITING_PLAYS), Mark("since", since.toordinal())
+    is_older = F.col("load_date") < since
+    plays, searched = events.where(is_older & is_play() & all_present(*SONG_KEY)), table.last_step(mark.writer)
+    if 0 < searched <= mark.step:
+        plays = plays.where(F.col("load_date") >= date.fromordinal(searched)).unionByName(table.read())
+    return table.replace(skew_join(plays, by_song_key(catalog.where(is_older)), SONG_KEY, "left_anti"), mark).rows

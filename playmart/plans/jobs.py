@@ -9,12 +9,12 @@ from __future__ import annotations
 import logging
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
 from playmart.plans import refresh
-from playmart.plans.etl import fill_star, insert_new, prepare_insert, run_etl
+from playmart.plans.etl import Outcome, commit_insert, fill_star, insert_new, prepare_insert, run_etl
 from playmart.plans.inventory import describe, measure, row_counts, run_summary
 from playmart.plans.staging import stage
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING, STAR, TIME, USERS, WAREHOUSE, TableSpec
@@ -57,13 +57,15 @@ def load_staging_both(spark: SparkSession, data_dir: str, location: str | None =
 
 def insert_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Append new plays to the fact table. If the insert is refused they come back unstored, without ids."""
-    warehouse = Dataset(spark, data_dir).warehouse(location, *STAGING, SONGPLAYS)
+    data = Dataset(spark, data_dir)
+    warehouse, staged = data.warehouse(location, SONGPLAYS), data.staged
     table = warehouse.table(SONGPLAYS)
-    write = prepare_insert(warehouse, table)
+    write = prepare_insert(table, staged)
     if write.null_rows:
         logger.error("insert refused: %s", MissingValueError(write))
+        table.abandon(write)
         return write.rows.withColumns({"songplay_id": F.lit(None).cast("bigint"), "stored": F.lit(False)})
-    return table.commit(write).rows.withColumn("stored", F.lit(True))
+    return commit_insert(warehouse, table, write, staged).rows.withColumn("stored", F.lit(True))
 
 
 def insert_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -94,11 +96,12 @@ def etl_full_run(spark: SparkSession, data_dir: str, location: str | None = None
 
 def etl_incremental_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Run the five guarded inserts on a filled warehouse, and report how each table grew."""
-    warehouse = Dataset(spark, data_dir).warehouse(location, *WAREHOUSE)
+    data = Dataset(spark, data_dir)
+    warehouse = data.warehouse(location, *STAR)
     before = row_counts(warehouse, "rows_before", STAR)
     after = union_all(
         measure(warehouse, outcome.table, status=F.lit(outcome.status), rows_after=F.count("*"))
-        for outcome in fill_star(warehouse)
+        for outcome in fill_star(warehouse, staged=data.staged)
     )
     added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
     return before.join(after, "table_name").select("table_name", "status", "rows_before", added, "rows_after")
@@ -130,9 +133,34 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str, location: str | N
     return first.join(second, "table_name").join(row_counts(warehouse, "rows_final"), "table_name")
 
 
+def etl_competing_runs(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """A drill for shared storage: after one staging, two runs of the inserts race for every star table.
+
+    One run is held when it has read all five tables and is about to commit. Another then runs to its end. The
+    held one finds from the store alone that it was overtaken, and adds only what is still new.
+    """
+    warehouse, winner = Warehouse(spark, location), []
+    warehouse.reset()
+    stage(warehouse, Dataset(spark, data_dir).sources)
+
+    def let_the_other_pass(_: Write | None = None) -> None:
+        if not winner:
+            winner.extend(fill_star(Warehouse(spark, warehouse.location)))
+
+    loser = fill_star(Warehouse(spark, warehouse.location, audit=let_the_other_pass))
+    let_the_other_pass()
+
+    def added(outcomes: list[Outcome]) -> Column:
+        counts = [item for step in outcomes for item in (step.table.name, step.offered_rows * (step.status == "ok"))]
+        return F.create_map(*map(F.lit, counts))[F.col("table_name")].cast("bigint")
+
+    summary = run_summary(warehouse, winner).withColumns({"added_first": added(winner), "added_second": added(loser)})
+    return summary.select("table_name", "status", "added_first", "added_second", "row_count", "distinct_keys")
+
+
 def etl_stop_on_null_key(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Fill an empty star from unchecked staging, and report the nulls that stop or would stop each insert."""
-    warehouse = Dataset(spark, data_dir).warehouse(location, *STAGING)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     return union_all(
         measure(
             warehouse,
@@ -142,7 +170,7 @@ def etl_stop_on_null_key(spark: SparkSession, data_dir: str, location: str | Non
             null_rows=F.lit(outcome.null_rows).cast("bigint"),
             stored_rows=F.count("*"),
         )
-        for outcome in fill_star(warehouse)
+        for outcome in fill_star(warehouse, staged=data.staged)
     )
 
 
@@ -179,9 +207,9 @@ def backfill_songplays_by_day(spark: SparkSession, data_dir: str, location: str
 
 
 def _insert_dimension(data: Dataset, spec: TableSpec, location: str | None) -> DataFrame:
-    warehouse = data.warehouse(location, *STAGING, spec)
+    warehouse = data.warehouse(location, spec)
     try:
-        return insert_new(warehouse, spec).rows
+        return insert_new(warehouse, spec, data.staged).rows
     except MissingValueError as error:
         logger.error("insert refused: %s", error)
         return warehouse.table(spec).read().limit(0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -55,14 +55,18 @@ class Load:
 
 
 def stage(
-    warehouse: Warehouse, sources: Sequence[Source], mark: Mark | None = None, strict: bool = False
+    warehouse: Warehouse,
+    sources: Sequence[Source],
+    mark: Mark | None = None,
+    strict: bool = False,
+    load_date: date | None = None,
 ) -> list[Load]:
-    """Append the good records of all accepted deliveries to the staging tables.
+    """Append the good records of all accepted deliveries to the staging tables, by default dated today.
 
     The sources are read side by side and then committed one by one, in the order given. A refused delivery
     leaves no rows and does not hold up the others, unless the load is `strict`.
     """
-    loads = side_by_side(warehouse.spark, [partial(_prepare, warehouse, source) for source in sources])
+    loads = side_by_side(warehouse.spark, [partial(_prepare, warehouse, source, load_date) for source in sources])
     for position, (source, load) in enumerate(zip(sources, loads, strict=True)):
         table = source.form.table
         warehouse.ensure(LOAD_ERRORS).commit(load.errors)
@@ -102,10 +106,11 @@ def bad_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _prepare(warehouse: Warehouse, source: Source) -> Load:
+def _prepare(warehouse: Warehouse, source: Source, load_date: date | None) -> Load:
     """Parse the JSON once, into a scratch table; judging and storing then read only the columns they need."""
     records, form = source
     now = datetime.now(UTC)
+    stamp = F.lit(load_date or now.date())
 
     def prepare_log(spec: TableSpec, entries: DataFrame) -> Write:
         labels = {"checked_at": F.lit(now), "table_name": F.lit(form.table.name)}
@@ -116,7 +121,7 @@ def _prepare(warehouse: Warehouse, source: Source) -> Load:
         refused = deliveries.rows.where("NOT accepted")
         accepted = skew_join(parsed.rows.where(is_good()), refused, ["delivery_id"], "left_anti")
         actions = [
-            lambda: warehouse.table(dated(form.table)).prepare(accepted.withColumn("load_date", F.lit(now.date()))),
+            lambda: warehouse.table(dated(form.table)).prepare(accepted.withColumn("load_date", stamp)),
             lambda: prepare_log(LOAD_ERRORS, bad_records(parsed.rows)),
             refused.count,
         ]

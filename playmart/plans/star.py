@@ -14,6 +14,7 @@ from playmart.functions.clock import calendar_units
 from playmart.functions.pages import is_play
 from playmart.operators.guards import drop_undecided, where_absent, where_not_in
 from playmart.operators.joins import skew_join
+from playmart.operators.profiles import Profile
 from playmart.schemas import ARTISTS, PLAY_COLUMNS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 
 SONG_KEY = ["song", "artist", "length"]
@@ -38,20 +39,28 @@ def artist_rows(catalog: DataFrame) -> DataFrame:
     return catalog.select("artist_id", *(F.col(f"artist_{name}").alias(name) for name in ARTISTS.names[1:]))
 
 
-def songplays(events: DataFrame, catalog: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def profile_of(events: DataFrame) -> Profile:
+    """What the fact, user and time transforms need to know of large staging. They can share its one pass."""
+    key_sets = [SONG_KEY, PLAY_KEY, ["user_id"], ["start_time"]]
+    return Profile(events.withColumnRenamed("ts", "start_time"), "start_time", key_sets, joined=is_play())
+
+
+def songplays(
+    events: DataFrame, catalog: DataFrame, stored: DataFrame | None = None, profile: Profile | None = None
+) -> DataFrame:
     """One row, still without an id, for each pair of a play and a catalog row that matches it.
 
     Plays without a match are dropped and repeats on either side multiply. A play whose `PLAY_KEY` is
     stored is left out; one with a null in that key can never be recognized and is new on every run.
     """
-    staged = plays(events)
-    new = staged if stored is None else where_absent(staged, stored, PLAY_KEY, "start_time")
-    return skew_join(new, by_song_key(catalog, "song_id", "artist_id"), SONG_KEY, profile=staged).select(*PLAY_COLUMNS)
+    staged, profile = plays(events), profile or profile_of(events)
+    new = staged if stored is None else where_absent(staged, stored, PLAY_KEY, "start_time", profile)
+    return skew_join(new, by_song_key(catalog, "song_id", "artist_id"), SONG_KEY, profile=profile).select(*PLAY_COLUMNS)
 
 
-def users(events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def users(events: DataFrame, stored: DataFrame | None = None, profile: Profile | None = None) -> DataFrame:
     """Users who played a song."""
-    return _new_rows(events.where(is_play()).select(*USERS.names), "user_id", stored)
+    return _new_rows(events.where(is_play()).select(*USERS.names), "user_id", stored, profile)
 
 
 def songs(catalog: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -64,29 +73,36 @@ def artists(catalog: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return _new_rows(artist_rows(catalog), "artist_id", stored)
 
 
-def time(events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def time(events: DataFrame, stored: DataFrame | None = None, profile: Profile | None = None) -> DataFrame:
     """The instants of all events, not only of plays, split into calendar units.
 
-    This dimension grows as fast as the fact table, so it has the fact's guard, which shuffles only the staged days.
+    This dimension grows as fast as the fact table, so it has the fact's guard, which reads only the staged days.
     """
     key = "start_time"
-    instants = events.select(F.col("ts").alias(key))
+    instants = events.select(F.col("ts").alias(key)).distinct()
     if stored is not None:
-        instants = where_absent(drop_undecided(instants, key, stored), stored, [key], key)
-    return instants.distinct().withColumns(calendar_units(key))
+        instants = where_absent(drop_undecided(instants, key, stored), stored, [key], key, profile)
+    return instants.withColumns(calendar_units(key))
+
+
+class Staged:
+    """The two staging tables as one run reads them, with their `load_date`."""
 
+    def __init__(self, events: DataFrame, catalog: DataFrame):
+        self.events = events
+        self.catalog = catalog
+        self._profile = profile_of(events)
 
-def offered_rows(spec: TableSpec, events: DataFrame, catalog: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Apply the transform of one of the five star tables."""
-    transform, sources = {
-        SONGPLAYS.name: (songplays, [events, catalog]),
-        USERS.name: (users, [events]),
-        SONGS.name: (songs, [catalog]),
-        ARTISTS.name: (artists, [catalog]),
-        TIME.name: (time, [events]),
-    }[spec.name]
-    return transform(*sources, stored)
+    def offered_to(self, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
+        """Apply the transform of one of the five star tables."""
+        return {
+            SONGPLAYS.name: lambda: songplays(self.events, self.catalog, stored, self._profile),
+            USERS.name: lambda: users(self.events, stored, self._profile),
+            SONGS.name: lambda: songs(self.catalog, stored),
+            ARTISTS.name: lambda: artists(self.catalog, stored),
+            TIME.name: lambda: time(self.events, stored, self._profile),
+        }[spec.name]()
 
 
-def _new_rows(staged: DataFrame, key: str, stored: DataFrame | None) -> DataFrame:
-    return staged.distinct() if stored is None else where_not_in(staged.distinct(), key, stored, profile=staged)
+def _new_rows(staged: DataFrame, key: str, stored: DataFrame | None, profile: Profile | None = None) -> DataFrame:
+    return staged.distinct() if stored is None else where_not_in(staged.distinct(), key, stored, profile or staged)

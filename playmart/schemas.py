@@ -108,6 +108,9 @@ WAREHOUSE = STAGING + STAR
 PLAY_COLUMNS = {name: kind for name, kind in SONGPLAYS.columns.items() if name != "songplay_id"}
 """A fact row before it is given an id."""
 
+WAITING_PLAYS = replace(STAGING_EVENTS, name="waiting_plays").plus(load_date="date")
+"""Older staged plays whose song the catalog lacks, kept for the runs that read only recent staging."""
+
 
 def dated(staging: TableSpec) -> TableSpec:
     """A staging table with the stamp that the loader stores beside each row: the day it was staged."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
 from playmart.operators.sizes import spread
+from playmart.plans.star import Staged
 from playmart.schemas import TableSpec
 from playmart.sources import records
 from playmart.sources.json_paths import paths_from_table
@@ -72,6 +73,10 @@ class Dataset:
     def catalog(self) -> DataFrame:
         return self.read(schemas.STAGING_SONGS)
 
+    @property
+    def staged(self) -> Staged:
+        return Staged(self.events, self.catalog)
+
     @property
     def songplays(self) -> DataFrame:
         return self.read(schemas.SONGPLAYS)

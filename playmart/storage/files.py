@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import time
 import uuid
 from bisect import bisect_left
 from functools import cache
@@ -9,6 +11,9 @@ from functools import cache
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# A claim that is this much older than a new one, by the store's clock, was left by a writer that died.
+_CLAIM_MILLIS = 60_000
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
@@ -40,17 +45,36 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that readers see either whole or not at all. The name must be free."""
+    """Create a file that readers see either whole or not at all. Raises `FileExistsError` if the name is taken.
+
+    On many stores a rename overwrites, so it cannot decide a race. The draft is therefore also a claim: a
+    writer goes on only if it lists no other claim after making its own, and otherwise withdraws and tries again.
+    """
+    folder, _, name = path.rpartition("/")
     system, target = _resolve(spark, path)
-    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    if system.exists(target) or not system.rename(draft, target):
+    while True:
+        _, draft = _resolve(spark, f"{folder}/_claims/{name}-{uuid.uuid4().hex}")
+        stream = system.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        alone = _is_only_claim(system, draft, name)
+        if alone and not system.exists(target) and system.rename(draft, target):
+            return
         system.delete(draft, False)
-        raise FileExistsError(path)
+        if alone:
+            raise FileExistsError(path)
+        time.sleep(random.uniform(0.05, 0.5))
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder. The new name must be free."""
+    system, source = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(new_path)
 
 
 class Journal:
@@ -90,16 +114,21 @@ class OwnFolder:
 
     def publish_as(self, path: str) -> None:
         """Give the finished folder its final name, which must be free."""
-        system, draft = _resolve(self._spark, self.path)
-        _, target = _resolve(self._spark, path)
-        if system.exists(target) or not system.rename(draft, target):
-            raise FileExistsError(path)
+        move(self._spark, self.path, path)
 
-    def remove(self) -> None:
-        system, target = _resolve(self._spark, self.path)
+    def remove(self, child: str = "") -> None:
+        """Remove the folder, or one of the folders that were written into it."""
+        system, target = _resolve(self._spark, f"{self.path}/{child}")
         system.delete(target, True)
 
 
+def _is_only_claim(system, draft, name: str) -> bool:
+    claims = system.listStatus(draft.getParent())
+    listed = {claim.getPath().getName(): claim.getModificationTime() for claim in claims}
+    expired = listed.pop(draft.getName()) - _CLAIM_MILLIS
+    return not any(other.startswith(f"{name}-") and made > expired for other, made in listed.items())
+
+
 def _resolve(spark: SparkSession, path: str):
     path_class, configuration = _hadoop(spark.sparkContext)
     target = path_class(path)

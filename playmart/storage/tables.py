@@ -7,12 +7,13 @@ numbered manifest names it:
     <table>/data/write=<id>/part-*.parquet
     <table>/versions/0000000007.json
 
-Committed files are never changed or deleted, so a DataFrame keeps showing the version it was read from.
+Committed files are never changed, so a DataFrame keeps showing the version it was read from until `reclaim`.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -31,6 +32,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Partitions = Collection[date | int | None]
 
+# The finished writes of this process, by table location. No other folder is ever reclaimed.
+_OWN_WRITES: defaultdict[str, list[files.OwnFolder]] = defaultdict(list)
+
 
 class Mark(NamedTuple):
     """Names one step of a writer, such as a load or a streaming batch, so that a retry can skip it."""
@@ -115,22 +119,39 @@ class Table:
         """
         if not self.exists:
             folders = [files.qualified(self.spark, path) for path in start_from]
-            self._publish({"spec": asdict(self.spec), "folders": folders, "marks": {}})
+            try:
+                self._publish({"spec": asdict(self.spec), "folders": folders, "marks": {}})
+            except ConcurrentWriteError:
+                return self.reopen().create(start_from)
         return self
 
+    def reopen(self) -> Table:
+        """The table at its latest version."""
+        return Table(self.spark, self.location, self.spec, self._audit)
+
     def drop(self) -> None:
-        """Drop the table if it exists. Its files stay where they are; see `unused_folders`."""
+        """Drop the table if it exists. Its files stay until `reclaim`."""
         if self.exists:
             self._publish(None)
 
     def has(self, mark: Mark | None) -> bool:
         """Whether this step of the writer, or a later one, is committed."""
-        return mark is not None and self.exists and self._current["marks"].get(mark.writer, -1) >= mark.step
+        return mark is not None and self.last_step(mark.writer) >= mark.step
+
+    def last_step(self, writer: str) -> int:
+        """The step that the writer committed last, or -1."""
+        return self._current["marks"].get(writer, -1) if self.exists else -1
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of some partitions. Other partitions are not even listed."""
         return read_parquet(self.spark, self.spec, self._absolute(self._folders(partitions)), self._data)
 
+    def read_all_files(self) -> DataFrame:
+        """The rows of every data file in the table's folder, in use or not: what the table costs to store."""
+        if not files.exists(self.spark, self._data):
+            return read_parquet(self.spark, self.spec, [])
+        return self.spark.read.schema(self.spec.ddl).parquet(self._data, recursiveFileLookup=True)
+
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Write:
         """Add rows. Columns are matched by name."""
         return self.commit(self.prepare(rows), mark)
@@ -163,6 +184,33 @@ class Table:
         """The second half of an append. Raises `MissingValueError` if a row lacks a required value."""
         return self._commit(write, mark, outdated=set())
 
+    def abandon(self, write: Write) -> None:
+        """Give up a prepared write. Its rows can still be inspected until `reclaim`."""
+        _OWN_WRITES[self.location].append(write.folder)
+
+    def reclaim(self) -> int:
+        """Remove what this process wrote and the latest version does not show, and count the folders removed.
+
+        Frames of older versions stop working. Writes that are under way stay, and so does whatever another
+        process wrote or the table started from; `unused_folders` lists what is left.
+        """
+        finished, latest, removed = list(_OWN_WRITES[self.location]), self.reopen(), 0
+        shown = defaultdict(set)
+        for name, _, partition in (folder.partition("/") for folder in (latest._folders() if latest.exists else ())):
+            shown[name].add(partition)
+        for folder in finished:
+            if folder.name not in shown:
+                outdated = {""}
+                _OWN_WRITES[self.location].remove(folder)
+            elif "" in shown[folder.name]:
+                continue
+            else:
+                outdated = set(files.list_names(self.spark, folder.path)) - shown[folder.name]
+            for partition in outdated:
+                folder.remove(partition)
+            removed += len(outdated)
+        return removed
+
     def unused_folders(self) -> list[str]:
         """Folders of dropped, replaced or unfinished writes, for the owner of the storage to expire."""
         live = {folder.partition("/")[0] for folder in self._folders()} if self.exists else set()
@@ -191,14 +239,18 @@ class Table:
             write.discard()
         if write.null_rows:
             raise MissingValueError(write)
-        if self._audit:
-            self._audit(write)
         added = [write.folder.name] if write.count else []
         if self.spec.partition_by:
             added = [f"{write.folder.name}/{name}" for name in files.list_names(self.spark, write.folder.path)]
         kept = [folder for folder in self._folders() if folder not in outdated]
         marks = self._current["marks"] | ({mark.writer: mark.step} if mark else {})
-        self._publish(self._current | {"folders": kept + added, "marks": marks})
+        try:
+            if self._audit:
+                self._audit(write)
+            self._publish(self._current | {"folders": kept + added, "marks": marks})
+        finally:
+            if write.count:
+                _OWN_WRITES[self.location].append(write.folder)
         return write
 
     def _publish(self, manifest: dict | None) -> None:

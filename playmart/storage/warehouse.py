@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-from playmart.schemas import WAREHOUSE, TableSpec
+from playmart.schemas import STAGING, WAITING_PLAYS, WAREHOUSE, TableSpec, dated
 from playmart.storage import files
+from playmart.storage.publishing import unpublished_folders
 from playmart.storage.scratch import new_folder
-from playmart.storage.tables import Mark, Table, Write
+from playmart.storage.tables import Mark, MissingTableError, Table, Write
 
 
 class Warehouse:
@@ -35,12 +36,16 @@ class Warehouse:
         return self.table(spec).create()
 
     def reset(self) -> None:
-        """Drop the staging and star tables that exist, then create all seven empty. Others are left alone."""
-        tables = [self.table(spec) for spec in WAREHOUSE]
-        for table in tables:
-            table.drop()
-        for table in tables:
-            table.create()
+        """Drop the staging and star tables that exist, then create all seven empty. Others are left alone.
+
+        Their files are reclaimed, and the plays that were waiting for a song are forgotten with staging.
+        """
+        for table in map(self.table, (*WAREHOUSE, WAITING_PLAYS)):
+            if table.exists:
+                table.drop()
+                table.reclaim()
+        for spec in WAREHOUSE:
+            self.ensure(spec)
 
     def open_run(self, resume: bool = False) -> Mark:
         """Number a new load, or with `resume` find the latest one again."""
@@ -49,12 +54,27 @@ class Warehouse:
             runs.add(json.dumps({"started": datetime.now(UTC).isoformat()}))
         return Mark("load", runs.length)
 
+    def reclaim(self) -> int:
+        """Free what this process wrote for dropped tables, replaced versions and abandoned writes."""
+        return sum(table.reclaim() for table in self._all_tables())
+
     def unused_folders(self) -> list[str]:
         """The folders that no current table shows. Among them are those of writes that are still under way."""
-        tables = (self.table(TableSpec(name, {})) for name in files.list_names(self.spark, self.location))
-        return [folder for table in tables for folder in table.unused_folders()]
+        unused = [folder for table in self._all_tables() for folder in table.unused_folders()]
+        return unused + unpublished_folders(self.spark, self.published)
 
-    def register_views(self, specs: Iterable[TableSpec] = WAREHOUSE) -> None:
-        """Make the current versions of tables available to `spark.sql` under their names."""
+    @property
+    def published(self) -> str:
+        """The folder of the plain Parquet tables that are meant for other tools."""
+        return f"{self.location}/published"
+
+    def register_views(self) -> None:
+        """Make the current version of every table available to `spark.sql`, staging with its `load_date`."""
+        specs = [table.stored_spec for table in self._all_tables() if table.exists]
+        if not specs:
+            raise MissingTableError(f"there are no tables at {self.location}")
         for spec in specs:
-            self.table(spec).read().createOrReplaceTempView(spec.name)
+            self.table(dated(spec) if spec in STAGING else spec).read().createOrReplaceTempView(spec.name)
+
+    def _all_tables(self) -> list[Table]:
+        return [self.table(TableSpec(name, {})) for name in files.list_names(self.spark, self.location)]

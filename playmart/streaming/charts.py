@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.clock import DAY, HOUR, floor_to, utc_day, week_number
+from playmart.functions.clock import DAY, HOUR, day_number, floor_to, utc_day
 from playmart.functions.nulls import all_present
 from playmart.functions.pages import is_play
-from playmart.operators.frames import union_all
 from playmart.operators.periods import Days
 from playmart.operators.ranking import top_per_group
 from playmart.schemas import declare
 from playmart.storage.tables import Mark, Table
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.runner import append, first_arrivals, start_stream
+from playmart.streaming.runner import append, partitions_of, start_stream
 
 GRACE_DAYS = 3
 _SLIDE = 6 * HOUR
@@ -25,12 +24,17 @@ HOURLY_PLAYS = declare(
     "hour_start bigint, level string, plays bigint, listeners bigint",
     primary_key=("hour_start", "level"),
 )
+HOURLY_SIGHTINGS = declare(
+    "hourly_sightings",
+    "hour_start bigint, level string, user_id bigint, session_id string, ts bigint, day bigint",
+    partition_by="day",
+)
 TOO_LATE_PLAYS = declare(
     "hourly_plays_too_late", "user_id bigint, session_id string, ts bigint, level string, load_date date"
 )
 
 LISTENS = declare(
-    "trending_listens", "slot bigint, user_id bigint, artist string, song string, week bigint", partition_by="week"
+    "trending_listens", "slot bigint, user_id bigint, artist string, song string, day bigint", partition_by="day"
 )
 TRENDING_SONGS = declare(
     "trending_songs",
@@ -40,40 +44,40 @@ TRENDING_SONGS = declare(
 
 
 def start_hourly_plays(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Count distinct plays and listeners per hour and level. Events must arrive in order of `load_date`.
-
-    Distinct counts cannot be added up from batch to batch. So the stream's state lets each play and listener
-    through only once per hour, and the table adds up what comes through.
+    """Count distinct plays and listeners per hour and level, in whatever order the events arrive.
 
-    An hour's state is dropped once no play for it can be in time any more. Device clocks cannot be trusted
-    with that: one reading from next year would close every hour. Spark follows the slower of two watermarks,
-    so a second one on the load date, which contributes no rows, holds it back.
+    Distinct counts cannot be added up from batch to batch. So every play and listener of an hour is logged,
+    and a batch adds only those that the log of its days lacks. A watermark would bound that state, but would
+    silently drop the rows of a load that is delivered after a later one.
     """
-    in_time = (
-        events.where(is_play() & ~_is_too_late())
-        .withColumn("hour", F.timestamp_millis(floor_to("ts", HOUR)))
-        .withWatermark("hour", "0 seconds")
-    )
-    load_clock = (
-        events.select(F.timestamp_millis(F.unix_date("load_date").cast("bigint") * DAY).alias("hour"))
-        .withWatermark("hour", f"{GRACE_DAYS} days 1 hour")
-        .where(F.isnull("hour"))
-    )
-    # An event is counted as a play and, with the play left null, as a listener.
-    play = F.explode(F.array(F.struct("session_id", "ts"), F.lit(None))).alias("play")
-    sightings = union_all([in_time.select("hour", "level", "user_id", play), load_clock])
 
-    def add_counts(table: Table, new: DataFrame, mark: Mark) -> None:
-        increments = new.select(
-            F.unix_millis("hour").alias("hour_start"),
+    def unseen(batch: DataFrame) -> DataFrame:
+        log = warehouse.table(HOURLY_SIGHTINGS)
+        return batch.distinct().subtract(log.read(partitions_of(log, batch)))
+
+    def add_counts(table: Table, batch: DataFrame, mark: Mark) -> None:
+        increments = unseen(batch).select(
+            "hour_start",
             "level",
-            F.isnotnull("play").cast("bigint").alias("plays"),
-            (F.isnull("play") & F.isnotnull("user_id")).cast("bigint").alias("listeners"),
+            F.isnotnull("ts").cast("bigint").alias("plays"),
+            (F.isnull("ts") & F.isnotnull("user_id")).cast("bigint").alias("listeners"),
         )
         hours = increments.unionByName(table.read()).groupBy("hour_start", "level")
         table.replace(hours.agg(F.sum("plays").alias("plays"), F.sum("listeners").alias("listeners")), mark)
 
-    return start_stream(first_arrivals(sightings), warehouse, [(HOURLY_PLAYS, add_counts)], interval)
+    def log_sightings(table: Table, batch: DataFrame, mark: Mark) -> None:
+        table.append(unseen(batch), mark)
+
+    # An event is counted as a play and, with the play left null, as a listener.
+    sightings = events.where(is_play() & ~_is_too_late()).select(
+        floor_to("ts", HOUR).alias("hour_start"),
+        "level",
+        "user_id",
+        F.inline(F.array(F.struct("session_id", "ts"), F.lit(None))).alias("play_session", "play_ts"),
+        day_number("ts").alias("day"),
+    )
+    sinks = [(HOURLY_PLAYS, add_counts), (HOURLY_SIGHTINGS, log_sightings)]
+    return start_stream(sightings.toDF(*HOURLY_SIGHTINGS.names), warehouse, sinks, interval)
 
 
 def start_too_late_plays(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -92,14 +96,15 @@ def start_trending_songs(
 
     def rank_again(table: Table, batch: DataFrame, mark: Mark) -> None:
         days = Days.of("slot", batch)
-        is_affected = days.overlap(F.col("window_start"), F.col("window_start") + DAY - 1)
-        nearby = warehouse.table(LISTENS).read(days.weeks(margin_days=1)).where(days.hold("slot", margin=DAY))
+        start, numbers = F.col("window_start"), days.numbers()
+        is_affected = day_number(start).isin(numbers) | day_number(start + DAY - 1).isin(numbers)
+        nearby = warehouse.table(LISTENS).read(days.numbers(margin_days=1))
         counts = _listeners_per_window(nearby).where(is_affected)
         chart = top_per_group(counts, ["window_start"], [F.desc("listeners"), "artist", "song"], size)
         table.replace(chart.unionByName(table.read().where(~is_affected)), mark)
 
     def log_listens(table: Table, batch: DataFrame, mark: Mark) -> None:
-        table.append(batch.distinct().withColumn("week", week_number("slot")), mark)
+        table.append(batch.distinct().withColumn("day", day_number("slot")), mark)
 
     plays = events.where(is_play() & all_present("ts", "user_id", "artist", "song"))
     listens = plays.select(floor_to("ts", _SLIDE).alias("slot"), "user_id", "artist", "song")

@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.plans import refresh
+from playmart.plans.etl import Outcome
+from playmart.plans.inventory import run_summary
+from playmart.plans.staging import stage
 from playmart.plans.star import SONG_KEY
-from playmart.schemas import LOG_LINES, TableSpec
+from playmart.schemas import LOG_LINES, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, WAREHOUSE, TableSpec
 from playmart.sources.datasets import Dataset
+from playmart.storage.tables import Mark
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming import charts, loading, users
 from playmart.streaming.replay import replay
@@ -24,16 +29,33 @@ def stream_log_ingest(spark: SparkSession, data_dir: str, location: str | None =
     """Stage activity logs continuously, quarantining bad lines instead of refusing their deliveries."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     start = partial(loading.start_log_ingest, log_paths=data.log_paths)
-    replay(warehouse, loading.STREAMED_EVENTS.name, [data.read(LOG_LINES)], F.col("line_id"), [start])
-    return warehouse.table(loading.STREAMED_EVENTS).read()
+    replay(warehouse, "log_ingest", [data.read(LOG_LINES)], F.col("line_id"), [start])
+    staged = warehouse.table(loading.STREAMED_EVENTS).read()
+    return staged.where(F.isnotnull("line_id")).select("line_id", *STAGING_EVENTS.names)
+
+
+def stream_etl_run(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load the songs once, then stream raw log lines through staging into the star, and count every table."""
+    data, warehouse, once = Dataset(spark, data_dir), Warehouse(spark, location), Mark("stream catalog", 0)
+    if not warehouse.table(STAGING_SONGS).has(once):
+        stage(warehouse, [data.raw_songs], once)
+    catalog = warehouse.table(STAGING_SONGS).read()
+    refresh.refresh_songs(warehouse, catalog)
+    refresh.refresh_artists(warehouse, catalog)
+    start = partial(loading.start_etl, log_paths=data.log_paths, catalog=catalog)
+    replay(warehouse, "etl", [data.read(LOG_LINES)], F.col("line_id"), [start])
+    summary = run_summary(warehouse, map(Outcome, (*WAREHOUSE, loading.STREAMED_ERRORS))).drop("status")
+    return summary.replace(loading.STREAMED_ERRORS.name, "quarantine", "table_name")
 
 
 def stream_songplays(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Feed a fact table from the events, storing each new play once however often it is resent."""
+    """Feed the fact table from the events, storing each new play once however often it is resent."""
     data = Dataset(spark, data_dir)
-    events = _events(data, "session_id", "level", "location", "user_agent", *SONG_KEY)
-    start = partial(loading.start_songplays, catalog=data.catalog, history=data.songplays)
-    return _replay_loads(location, loading.STREAMED_PLAYS, [events], [start]).drop("week")
+    events, history = _events(data, "session_id", "level", "location", "user_agent", *SONG_KEY), data.songplays
+    start = partial(loading.start_songplays, catalog=data.catalog, history=history)
+    stored = _replay_loads(data.warehouse(location, SONGPLAYS).location, SONGPLAYS, [events], [start])
+    last_old_id = history.agg(F.coalesce(F.max("songplay_id"), F.lit(-1))).scalar()
+    return stored.where(F.col("songplay_id") > last_old_id).drop("songplay_id")
 
 
 def stream_late_song_match(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -41,7 +63,7 @@ def stream_late_song_match(spark: SparkSession, data_dir: str, location: str | N
     data = Dataset(spark, data_dir)
     tables = [_events(data, "session_id", *SONG_KEY), data.catalog]
     matches = _replay_loads(location, loading.LATE_MATCHES, tables, [loading.start_late_matches])
-    return matches.drop("arrived_on", "listed_on", "week")
+    return matches.drop("arrived_on", "listed_on")
 
 
 def stream_user_state(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -53,7 +75,7 @@ def stream_user_state(spark: SparkSession, data_dir: str, location: str | None =
 def stream_user_visits(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Group each user's events into visits, merging the visits that a late event bridges."""
     events = _events(Dataset(spark, data_dir))
-    return _replay_loads(location, users.USER_VISITS, [events], [users.start_user_visits]).drop("week")
+    return _replay_loads(location, users.USER_VISITS, [events], [users.start_user_visits])
 
 
 def stream_plays_after_upgrade(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -88,4 +110,6 @@ def _replay_loads(
 ) -> DataFrame:
     warehouse = Warehouse(tables[0].sparkSession, location)
     replay(warehouse, result.name, tables, F.unix_date("load_date"), streams)
-    return warehouse.table(result).read()
+    table = warehouse.table(result)
+    table.reclaim()
+    return table.read().select(*(name for name in result.names if name != result.partition_by))

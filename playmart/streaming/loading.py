@@ -1,47 +1,50 @@
-"""The load as streams: raw lines to staging, and events to the fact table."""
+"""The load as streams: raw lines to staging, and events to the star that the batch jobs and reports use."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.clock import week_number
+from playmart.functions.clock import day_number
 from playmart.functions.nulls import all_present
 from playmart.functions.pages import is_play
 from playmart.operators.frames import union_all
+from playmart.operators.ids import with_unused_ids
 from playmart.operators.joins import skew_join
 from playmart.operators.periods import Days
 from playmart.plans import star
+from playmart.plans.refresh import TIME_SET_ASIDE, USERS_SET_ASIDE
 from playmart.plans.staging import bad_records
 from playmart.plans.star import SONG_KEY
-from playmart.schemas import PLAY_COLUMNS, STAGING_EVENTS, TableSpec, declare
+from playmart.schemas import PLAY_COLUMNS, SONGPLAYS, STAGING_EVENTS, TIME, USERS, TableSpec, dated, declare
 from playmart.sources.parsing import is_good, log_format, parse_records
 from playmart.sources.records import from_log_lines
 from playmart.storage.tables import Mark, Table
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.runner import start_stream, weeks_of
+from playmart.streaming.runner import Sink, partitions_of, start_stream
+
+STREAMED_EVENTS = dated(STAGING_EVENTS).plus(line_id="bigint")
+"""The staging table of events. Beside a streamed row it stores the line that the row came from."""
 
-STREAMED_EVENTS = TableSpec("streamed_events", {"line_id": "bigint"} | STAGING_EVENTS.columns, ("line_id",))
 STREAMED_ERRORS = declare(
     "streamed_errors",
     "record_id bigint, delivery_id bigint, file_path string, reason string, column_name string, text string",
-)
-
-STREAMED_PLAYS = TableSpec(
-    "streamed_songplays", PLAY_COLUMNS | {"week": "bigint"}, required=tuple(star.PLAY_KEY), partition_by="week"
+    primary_key=("record_id",),
 )
 STREAMED_SET_ASIDE = TableSpec("streamed_songplays_set_aside", PLAY_COLUMNS)
 
 LISTINGS = declare("song_listings", "song string, artist string, length double, listed_on date, song_id string")
+ARRIVAL_DAYS = declare("play_arrival_days", "arrived_on date, day bigint")
 LATE_MATCHES = declare(
     "late_song_matches",
     """user_id bigint, session_id string, ts bigint, song string, artist string, length double,
-    song_id string, waited_days int, arrived_on date, listed_on date, week bigint""",
+    song_id string, waited_days int, arrived_on date, listed_on date, day bigint""",
     primary_key=("user_id", "session_id", "ts", *SONG_KEY),
-    partition_by="week",
+    partition_by="day",
 )
 
 
@@ -49,38 +52,59 @@ def start_log_ingest(
     log_lines: DataFrame, warehouse: Warehouse, log_paths: Sequence[str], interval: str | None = None
 ) -> StreamingQuery:
     """Stage good lines and quarantine bad ones. Unlike in a bulk load, a bad line affects no other."""
-
-    def stage_good(table: Table, lines: DataFrame, mark: Mark) -> None:
-        table.append(lines.where(is_good()).withColumnRenamed("record_id", "line_id"), mark)
-
-    def quarantine_bad(table: Table, lines: DataFrame, mark: Mark) -> None:
-        table.append(bad_records(lines), mark)
-
     parsed = parse_records(from_log_lines(log_lines), log_format(log_paths))
-    return start_stream(parsed, warehouse, [(STREAMED_EVENTS, stage_good), (STREAMED_ERRORS, quarantine_bad)], interval)
+    return start_stream(parsed, warehouse, _staging_sinks(warehouse), interval, name="log_ingest")
 
 
 def start_songplays(
-    events: DataFrame, warehouse: Warehouse, catalog: DataFrame, history: DataFrame, interval: str | None = None
+    events: DataFrame,
+    warehouse: Warehouse,
+    catalog: DataFrame,
+    history: DataFrame | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each distinct pair of a play and its catalog song once, unless `history` has that play.
+    """Append each distinct pair of a play and its catalog song to the fact table once, unless `history` has the play.
 
     An event may be resent at any later time, so no watermark could bound a state of seen plays. The table
     itself is that state, and a batch reads only the days that it touches.
     """
-    has_key = all_present("ts", "user_id", "session_id")
+    return start_stream(events.where(is_play()), warehouse, _fact_sinks(catalog, history), interval)
+
+
+def start_etl(
+    log_lines: DataFrame,
+    warehouse: Warehouse,
+    log_paths: Sequence[str],
+    catalog: DataFrame,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Take each batch of raw lines through staging into the fact table, the users and the time dimension.
+
+    A user gets a row for each combination of values that they are seen with. Rows without a key are set aside.
+    """
+
+    def add_users(table: Table, events: DataFrame, mark: Mark) -> None:
+        table.append(star.users(events.where(F.isnotnull("user_id"))).subtract(table.read()), mark)
 
-    def append_new(table: Table, plays: DataFrame, mark: Mark) -> None:
-        keyed = plays.where(has_key)
-        pairs = star.songplays(keyed, catalog, history).withColumn("week", week_number("start_time")).distinct()
-        days = Days.of("ts", keyed)
-        table.append(pairs.subtract(table.read(days.weeks()).where(days.hold("start_time"))), mark)
+    def add_instants(table: Table, events: DataFrame, mark: Mark) -> None:
+        table.append(star.time(events.where(F.isnotnull("ts")), table.read()), mark)
 
-    def set_aside(table: Table, plays: DataFrame, mark: Mark) -> None:
-        table.append(star.songplays(plays.where(~has_key), catalog), mark)
+    def set_aside(lacks_key: Column) -> Sink:
+        return lambda table, events, mark: table.append(events.where(lacks_key), mark)
 
-    sinks = [(STREAMED_PLAYS, append_new), (STREAMED_SET_ASIDE, set_aside)]
-    return start_stream(events.where(is_play()), warehouse, sinks, interval)
+    def from_good_lines(sink: Sink) -> Sink:
+        return lambda table, lines, mark: sink(table, lines.where(is_good()), mark)
+
+    star_sinks = [
+        *_fact_sinks(catalog, history=None),
+        (USERS, add_users),
+        (USERS_SET_ASIDE, set_aside(is_play() & F.isnull("user_id"))),
+        (TIME, add_instants),
+        (TIME_SET_ASIDE, set_aside(F.isnull("ts"))),
+    ]
+    sinks = _staging_sinks(warehouse) + [(spec, from_good_lines(sink)) for spec, sink in star_sinks]
+    parsed = parse_records(from_log_lines(log_lines), log_format(log_paths))
+    return start_stream(parsed, warehouse, sinks, interval, name="etl")
 
 
 def start_late_matches(
@@ -89,6 +113,7 @@ def start_late_matches(
     """Match each distinct play with the first listing of its song, if that comes within `wait_days` of it.
 
     A play is stored at once and revised when its song turns up, so neither stream has to wait for the other.
+    `ARRIVAL_DAYS` tells which days hold plays that a new listing is in time for; no others are opened.
     """
     play_key = LATE_MATCHES.primary_key
     listing = F.struct("listed_on", "song_id")
@@ -100,27 +125,58 @@ def start_late_matches(
     def record_listings(table: Table, batch: DataFrame, mark: Mark) -> None:
         table.append(first_listings(batch).select(*SONG_KEY, "first.*"), mark)
 
+    def record_arrivals(table: Table, batch: DataFrame, mark: Mark) -> None:
+        table.replace(batch.select(*ARRIVAL_DAYS.names).dropna().union(table.read()).distinct(), mark)
+
     def revise_matches(table: Table, batch: DataFrame, mark: Mark) -> None:
         arrived = batch.where(F.isnotnull("arrived_on"))
-        horizon = batch.agg(F.date_sub(F.min("listed_on"), wait_days)).first()[0]
-        waiting = table.read().where(F.col("arrived_on") >= F.lit(horizon))
-        improved = skew_join(waiting, first_listings(batch), SONG_KEY).where(
+        is_recent = F.col("arrived_on") >= F.lit(batch.agg(F.date_sub(F.min("listed_on"), wait_days)).first()[0])
+        waiting = table.read(partitions_of(table, warehouse.table(ARRIVAL_DAYS).read().where(is_recent)))
+        improved = skew_join(waiting.where(is_recent), first_listings(batch), SONG_KEY).where(
             in_time & (F.isnull("song_id") | (F.col("first") < listing))
         )
-        weeks = weeks_of(arrived, improved)
-        known = union_all([arrived, table.read(weeks)])
-        plays = known.groupBy(*play_key, "week").agg(F.min("arrived_on").alias("arrived_on"))
+        days = partitions_of(table, arrived, improved)
+        known = union_all([arrived, table.read(days)])
+        plays = known.groupBy(*play_key, "day").agg(F.min("arrived_on").alias("arrived_on"))
+        listed = skew_join(warehouse.table(LISTINGS).read(), known, SONG_KEY, "left_semi")
         matches = (
-            skew_join(plays, first_listings(warehouse.table(LISTINGS).read()), SONG_KEY, "left", profile=known)
+            skew_join(plays, first_listings(listed), SONG_KEY, "left", profile=known)
             .withColumn("first", F.when(in_time, F.col("first")))
             .select(*plays.columns, "first.*")
             .withColumn("waited_days", F.datediff("listed_on", F.least("arrived_on", "listed_on")))
         )
-        table.replace(matches, mark, partitions=weeks)
+        table.replace(matches, mark, partitions=days)
 
     new_plays = events.where(is_play() & all_present(*play_key)).select(
-        *play_key, F.col("load_date").alias("arrived_on"), week_number("ts").alias("week")
+        *play_key, F.col("load_date").alias("arrived_on"), day_number("ts").alias("day")
     )
     new_songs = star.by_song_key(catalog, "song_id", "load_date AS listed_on").where(all_present("song_id", *SONG_KEY))
-    sinks = [(LISTINGS, record_listings), (LATE_MATCHES, revise_matches)]
+    sinks = [(LISTINGS, record_listings), (ARRIVAL_DAYS, record_arrivals), (LATE_MATCHES, revise_matches)]
     return start_stream(union_all([new_plays, new_songs]), warehouse, sinks, interval)
+
+
+def _staging_sinks(warehouse: Warehouse) -> list[tuple[TableSpec, Sink]]:
+    def stage_good(table: Table, lines: DataFrame, mark: Mark) -> None:
+        stamps = {"line_id": F.col("record_id"), "load_date": F.lit(datetime.now(UTC).date())}
+        table.append(lines.where(is_good()).withColumns(stamps), mark)
+
+    def quarantine_bad(table: Table, lines: DataFrame, mark: Mark) -> None:
+        table.append(bad_records(lines), mark)
+
+    warehouse.ensure(STAGING_EVENTS)
+    return [(STREAMED_EVENTS, stage_good), (STREAMED_ERRORS, quarantine_bad)]
+
+
+def _fact_sinks(catalog: DataFrame, history: DataFrame | None) -> list[tuple[TableSpec, Sink]]:
+    has_key = all_present("ts", "user_id", "session_id")
+
+    def append_new(table: Table, events: DataFrame, mark: Mark) -> None:
+        keyed, stored = events.where(is_play() & has_key), table.read()
+        rivals = stored.where(Days.of("ts", keyed).hold("start_time")).select(*PLAY_COLUMNS)
+        new = star.songplays(keyed, catalog, history).distinct().subtract(rivals)
+        table.append(with_unused_ids(new, "songplay_id", stored), mark)
+
+    def set_aside(table: Table, events: DataFrame, mark: Mark) -> None:
+        table.append(star.songplays(events.where(~has_key), catalog), mark)
+
+    return [(SONGPLAYS, append_new), (STREAMED_SET_ASIDE, set_aside)]

@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.functions.clock import floor_div
 from playmart.operators.frames import union_all
 from playmart.storage import files
 from playmart.storage.warehouse import Warehouse
 
+# Arrivals are told apart in at most about so many slots, which bounds what is collected.
+_MOST_SLOTS = 10_000
+
+
+class _Backlog(NamedTuple):
+    """The rows that a stream has not been given yet, and at most how many of them lie in each slot."""
+
+    rows: DataFrame
+    sizes: Counter[int]
+
 
 def replay(
     warehouse: Warehouse,
@@ -20,32 +34,65 @@ def replay(
     arrival: Column,
     streams: Sequence[Callable[..., StreamingQuery]],
     batches: int = 3,
+    batch_rows: int = 500_000_000,
+    trigger_bytes: int = 64 << 30,
 ) -> None:
-    """Deliver `tables` to the `start_*` functions in batches, in the order of the integer `arrival`.
+    """Deliver the rows of `tables` that the `start_*` functions have not had yet, by the integer `arrival`.
+
+    A batch lands whole in an inbox folder, which is read as a file stream with the table's schema and is also
+    the record of what was delivered. So calling again under the same `name` finishes a replay that broke off,
+    and delivers whatever the tables have gained since, at any arrival and even if it repeats a delivered row.
 
-    A batch lands in an inbox folder that is read as a file stream with the table's schema. The streams stop
-    after each batch and resume from their checkpoints. Batches that have landed are not delivered again, so
-    a replay that broke off is finished by calling it again under the same `name`.
+    The rows are cut into `batches`, or into more if one would exceed `batch_rows`. The streams stop after each
+    and resume from their checkpoints. They take in at most `trigger_bytes` at a time, even of one arrival.
     """
     spark = warehouse.spark
     inboxes = [f"{warehouse.location}/_inbox/{name}-{number}" for number in range(len(tables))]
     arrivals = union_all(table.select(arrival.alias("arrival")) for table in tables)
     first, last = (bound or 0 for bound in arrivals.agg(F.min("arrival"), F.max("arrival")).first())
-    cuts = [first + (last - first + 1) * batch // batches for batch in range(batches + 1)]
+    slot = floor_div(F.coalesce(arrival, F.lit(first)), (last - first) // _MOST_SLOTS + 1)
+    backlogs = [_backlog(table, inbox, slot) for table, inbox in zip(tables, inboxes, strict=True)]
 
-    for batch in range(batches):
+    # Without a backlog, one empty batch still lets the streams finish what had landed before.
+    for low, high in _cut(sum((backlog.sizes for backlog in backlogs), Counter()), batches, batch_rows) or [(1, 0)]:
         sources = []
-        for table, inbox in zip(tables, inboxes, strict=True):
-            _land(table.where(arrival.between(cuts[batch], cuts[batch + 1] - 1)), inbox, f"batch-{batch}")
-            sources.append(spark.readStream.schema(table.schema).parquet(f"{inbox}/batch-*"))
+        for backlog, inbox in zip(backlogs, inboxes, strict=True):
+            draft = files.OwnFolder(spark, inbox, "draft-")
+            backlog.rows.where(slot.between(low, high)).write.parquet(draft.path)
+            draft.publish_as(f"{inbox}/{draft.name.replace('draft', 'batch')}")
+            reader = spark.readStream.schema(backlog.rows.schema).option("maxBytesPerTrigger", trigger_bytes)
+            sources.append(reader.parquet(f"{inbox}/batch-*"))
         _run_to_end([start(*sources, warehouse) for start in streams])
 
 
-def _land(rows: DataFrame, inbox: str, name: str) -> None:
-    if not files.exists(rows.sparkSession, f"{inbox}/{name}"):
-        draft = files.OwnFolder(rows.sparkSession, inbox, "draft-")
-        rows.write.parquet(draft.path)
-        draft.publish_as(f"{inbox}/{name}")
+def _backlog(table: DataFrame, inbox: str, slot: Column) -> _Backlog:
+    """Slots are compared by their count and checksum. Only those that changed after delivery are compared by rows."""
+
+    def fingerprints(rows: DataFrame) -> dict[int, tuple]:
+        # Hashing skips nulls, so it is told where they are.
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20)")
+        found = rows.groupBy(slot).agg(F.count("*"), F.sum(row_hash)).collect()
+        return {number: (size, checksum) for number, size, checksum in found}
+
+    spark, offered = table.sparkSession, fingerprints(table)
+    landed = [f"{inbox}/{name}" for name in files.list_names(spark, inbox) if name.startswith("batch-")]
+    if not landed:
+        return _Backlog(table, Counter({number: size for number, (size, _) in offered.items()}))
+    delivered = spark.read.schema(table.schema).parquet(*landed)
+    known = fingerprints(delivered)
+    sizes = Counter({number: found[0] for number, found in offered.items() if found != known.get(number)})
+    is_new, is_changed = slot.isin(*sizes.keys() - known.keys()), slot.isin(*sizes.keys() & known.keys())
+    return _Backlog(table.where(is_new).union(table.where(is_changed).exceptAll(delivered.where(is_changed))), sizes)
+
+
+def _cut(sizes: Counter[int], batches: int, batch_rows: int) -> list[tuple[int, int]]:
+    """The first and last slot of batches of about equal size."""
+    total = sizes.total()
+    batches, spans, before = max(batches, math.ceil(total / batch_rows)), {}, 0
+    for place, (slot, size) in enumerate(sorted(sizes.items())):
+        batch = place if len(sizes) <= batches else before * batches // total
+        spans[batch], before = (spans.get(batch, [slot])[0], slot), before + size
+    return list(spans.values())
 
 
 def _run_to_end(queries: Sequence[StreamingQuery]) -> None:

@@ -1,4 +1,4 @@
-"""What all streams share: exactly-once writes to warehouse tables, and deduplication that tolerates skew."""
+"""What all streams share: exactly-once writes to warehouse tables."""
 
 from __future__ import annotations
 
@@ -28,14 +28,19 @@ _STATE_DEFAULTS = {
 
 
 def start_stream(
-    rows: DataFrame, warehouse: Warehouse, sinks: Sequence[tuple[TableSpec, Sink]], interval: str | None = None
+    rows: DataFrame,
+    warehouse: Warehouse,
+    sinks: Sequence[tuple[TableSpec, Sink]],
+    interval: str | None = None,
+    name: str | None = None,
 ) -> StreamingQuery:
-    """Feed each batch of new or updated `rows` to the sinks, in order. The first table names the stream.
+    """Feed each batch of new or updated `rows` to the sinks, in order. By default the first table names it.
 
     Spark repeats the batch that was running when a stream stopped. Every table remembers the last batch it
-    committed, so those that had finished are passed over.
+    committed, so those that had finished are passed over. What a batch replaces is reclaimed when the next
+    one begins, which leaves readers of a table that long to finish.
     """
-    name = sinks[0][0].name
+    name = name or sinks[0][0].name
     for spec, _ in sinks:
         warehouse.ensure(spec)
 
@@ -48,6 +53,7 @@ def start_stream(
             for spec, sink in sinks:
                 table = warehouse.table(spec)
                 if landed.metrics["size"] and not table.has(mark):
+                    table.reclaim()
                     sink(table, landed.rows, mark)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply)
@@ -56,36 +62,21 @@ def start_stream(
         return writer.start(checkpointLocation=f"{warehouse.location}/_streams/{name}")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives.
-
-    Unlike `dropDuplicates`, an aggregation combines copies before the shuffle. A row is new if the earliest
-    batch that saw it is also the latest.
-    """
-    batch_time = F.col("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 def append(table: Table, rows: DataFrame, mark: Mark) -> None:
     table.append(rows, mark)
 
 
 def upsert(table: Table, rows: DataFrame, mark: Mark) -> None:
-    """Store rows in place of those with the same primary key."""
-    untouched = table.read().join(rows, list(table.spec.primary_key), "left_anti")
-    table.replace(untouched.unionByName(rows), mark)
+    """Store rows in place of those with the same primary key, which must also decide their partition."""
+    touched = partitions_of(table, rows)
+    others = table.read(touched).join(rows, list(table.spec.primary_key), "left_anti")
+    table.replace(others.unionByName(rows), mark, partitions=touched)
 
 
-def weeks_of(*frames: DataFrame) -> list[int]:
-    """The values of the `week` partition column that occur in any of the frames."""
-    weeks = union_all(frame.select("week") for frame in frames)
-    return [row.week for row in weeks.distinct().collect()]
+def partitions_of(table: Table, *frames: DataFrame) -> set[int | None]:
+    """The values of the table's partition column that occur in any of the frames."""
+    values = union_all(frame.select(table.spec.partition_by) for frame in frames)
+    return {value for (value,) in values.distinct().collect()}
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions import pages
-from playmart.functions.clock import HOUR, MINUTE, floor_div, week_number
+from playmart.functions.clock import DAY, HOUR, MINUTE, day_number, floor_div
 from playmart.functions.nulls import all_present
 from playmart.functions.pages import is_play
 from playmart.operators.frames import union_all
@@ -15,28 +15,32 @@ from playmart.operators.periods import Days
 from playmart.schemas import declare
 from playmart.storage.tables import Mark, Table
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.runner import append, start_stream, upsert, weeks_of
+from playmart.streaming.runner import append, partitions_of, start_stream, upsert
 
 IDLE_GAP = 30 * MINUTE
 
+_USER_BUCKETS = 32
+
 USER_STATE = declare(
     "user_state",
-    "user_id bigint, level string, first_ts bigint, last_ts bigint, last_play_ts bigint",
+    "user_id bigint, level string, first_ts bigint, last_ts bigint, last_play_ts bigint, bucket int",
     primary_key=("user_id",),
+    partition_by="bucket",
 )
 USER_VISITS = declare(
     "user_visits",
-    "user_id bigint, start_ts bigint, end_ts bigint, row_count bigint, plays bigint, week bigint",
+    "user_id bigint, start_ts bigint, end_ts bigint, row_count bigint, plays bigint, day bigint",
     primary_key=("user_id", "start_ts"),
-    partition_by="week",
+    partition_by="day",
 )
 PLAYS_AND_UPGRADES = declare(
-    "plays_and_upgrades", "user_id bigint, ts bigint, page string, week bigint", partition_by="week"
+    "plays_and_upgrades", "user_id bigint, ts bigint, page string, day bigint", partition_by="day"
 )
 PLAYS_AFTER_UPGRADE = declare(
     "plays_after_upgrade",
-    "user_id bigint, upgrade_ts bigint, plays bigint, first_play_ts bigint",
+    "user_id bigint, upgrade_ts bigint, plays bigint, first_play_ts bigint, day bigint",
     primary_key=("user_id", "upgrade_ts"),
+    partition_by="day",
 )
 
 
@@ -51,6 +55,7 @@ def start_user_state(events: DataFrame, warehouse: Warehouse, interval: str | No
             F.max("ts").alias("last_ts"),
             F.max(F.when(is_play(), F.col("ts"))).alias("last_play_ts"),
         )
+        .withColumn("bucket", F.pmod(F.hash("user_id"), _USER_BUCKETS))
     )
     return start_stream(state, warehouse, [(USER_STATE, upsert)], interval)
 
@@ -59,16 +64,18 @@ def start_user_visits(events: DataFrame, warehouse: Warehouse, interval: str | N
     """Keep a table of visits, which end after 30 idle minutes.
 
     Spark's session windows emit a visit only once a watermark has closed it for good. Here open visits show
-    at once and a late event can still join two old ones; a batch rewrites only the weeks that it affects.
+    at once and a late event can still join two old ones. A visit is filed under its first day, and the rare one
+    that lasts a day or longer under none, so a batch opens only those and the days next to its own.
     """
 
     def extend_visits(table: Table, batch: DataFrame, mark: Mark) -> None:
         days = Days.of("ts", batch)
+        nearby = table.read({None, *days.numbers(margin_days=1)})
         is_near = days.overlap(F.col("start_ts"), F.col("end_ts"), IDLE_GAP)
-        weeks = days.weeks().union(weeks_of(table.read().where(is_near)))
-        stored = table.read(weeks)
+        touched = partitions_of(table, nearby.where(is_near))
+        stored = table.read(touched)
         extended = _join_spans(union_all([_activity_spans(batch), stored.where(is_near)]))
-        table.replace(extended.unionByName(stored.where(~is_near)), mark, partitions=weeks)
+        table.replace(extended.unionByName(stored.where(~is_near)), mark, partitions=touched)
 
     timed = events.where(all_present("user_id", "ts")).select("user_id", "ts", "page")
     return start_stream(timed, warehouse, [(USER_VISITS, extend_visits)], interval)
@@ -81,16 +88,14 @@ def start_plays_after_upgrade(events: DataFrame, warehouse: Warehouse, interval:
     """
 
     def count_again(table: Table, batch: DataFrame, mark: Mark) -> None:
-        days = Days.of("ts", batch)
-        log = warehouse.table(PLAYS_AND_UPGRADES).read(days.weeks(margin_days=1))
-        upgrades = log.where(~is_play() & days.hold("ts", margin=HOUR))
-        plays = log.where(is_play() & days.hold("ts", margin=2 * HOUR))
-        others = table.read().where(~days.hold("upgrade_ts", margin=HOUR))
-        table.replace(_plays_in_next_hour(upgrades, plays).unionByName(others), mark)
+        days = Days.of("ts", batch.select(F.explode(F.array("ts", F.col("ts") - HOUR)).alias("ts")))
+        log = warehouse.table(PLAYS_AND_UPGRADES).read(days.numbers(margin_days=1))
+        counts = _plays_in_next_hour(log.where(~is_play() & F.col("day").isin(days.numbers())), log.where(is_play()))
+        table.replace(counts.withColumn("day", day_number("upgrade_ts")), mark, partitions=days.numbers())
 
     wanted = events.where(all_present("user_id", "ts") & F.col("page").isin(pages.PLAY, pages.UPGRADE_DONE))
     sinks = [(PLAYS_AND_UPGRADES, append), (PLAYS_AFTER_UPGRADE, count_again)]
-    entries = wanted.select("user_id", "ts", "page", week_number("ts").alias("week"))
+    entries = wanted.select("user_id", "ts", "page", day_number("ts").alias("day"))
     return start_stream(entries, warehouse, sinks, interval)
 
 
@@ -118,7 +123,7 @@ def _join_spans(spans: DataFrame) -> DataFrame:
             F.sum("row_count").alias("row_count"),
             F.sum("plays").alias("plays"),
         )
-        .withColumn("week", week_number("start_ts"))
+        .withColumn("day", F.when(F.col("end_ts") - F.col("start_ts") < DAY - IDLE_GAP, day_number("start_ts")))
         .drop("visit")
     )
 

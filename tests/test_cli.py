@@ -53,9 +53,16 @@ def test_load_maintain_and_query(spark, warehouse, load, tmp_path, capsys):
     assert main(["sql", warehouse.location, "SELECT DISTINCT year FROM songplays JOIN time USING (start_time)"]) == 0
     assert "|1970|" in capsys.readouterr().out
 
+    errors = "SELECT reason, (SELECT count(load_date) FROM staging_events) AS n FROM load_errors"
+    assert main(["sql", warehouse.location, errors]) == 0
+    assert "|json  |3  |" in capsys.readouterr().out
+
+    assert main(["publish", warehouse.location, "--database", "outside"]) == 0
+    assert spark.table("outside.songplays").count() == 3
+
+    (tmp_path / "warehouse/users/data/write=earlier").mkdir()
     assert main(["unused", warehouse.location]) == 0
-    (replaced,) = capsys.readouterr().out.splitlines()
-    assert "/users/" in replaced and replaced not in warehouse.table(USERS).paths
+    assert capsys.readouterr().out.splitlines() == [f"{warehouse.location}/users/data/write=earlier"]
 
 
 def test_refusals_show_in_the_exit_status(warehouse, load, tmp_path, capsys):

@@ -10,10 +10,10 @@ import pytest
 from playmart.catalog import plain_sql
 from playmart.plans import jobs
 from playmart.quality import jobs as quality
-from playmart.schemas import DIMENSIONS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, WAREHOUSE
+from playmart.schemas import DIMENSIONS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR, WAREHOUSE
 from playmart.sources.parsing import SONG_FORMAT, log_format
 from tests import plain_python, samples
-from tests.support import assert_same_rows, query, read_rows
+from tests.support import assert_same_rows, on_mounted_store, query, read_rows
 
 FORMATS = {"log_lines": log_format(samples.LOG_PATHS), "song_files": SONG_FORMAT}
 
@@ -69,9 +69,10 @@ def test_full_run(spark, any_tables, unbroken, warehouse):
     summary = jobs.etl_full_run(spark, any_tables, warehouse.location)
     keys = {"staging_events": STAGING_EVENTS.names.index("ts"), "staging_songs": STAGING_SONGS.names.index("song_id")}
     expected = [
-        (name, len(rows), len({row[keys.get(name, 0)] for row in rows} - {None})) for name, rows in unbroken.items()
+        (name, "ok", len(rows), len({row[keys.get(name, 0)] for row in rows} - {None}))
+        for name, rows in unbroken.items()
     ]
-    assert_same_rows(summary.drop("status"), expected)
+    assert_same_rows(summary, expected)
     assert_star_is(warehouse, unbroken)
 
 
@@ -90,6 +91,16 @@ def test_restarted_run_ends_like_an_unbroken_one(spark, any_tables, unbroken, wa
     assert_star_is(warehouse, unbroken)
 
 
+def test_competing_runs_on_a_mounted_store_end_like_two_in_a_row(spark, any_tables, unbroken, tmp_path):
+    expected = []
+    for spec in STAR:
+        rows = unbroken[spec.name]
+        again = sum(row[1] is None for row in rows) if spec == SONGPLAYS else 0
+        expected.append((spec.name, "ok", len(rows), again, len(rows) + again, len({row[0] for row in rows}) + again))
+    source, store = (on_mounted_store(spark, str(folder)) for folder in (any_tables, tmp_path))
+    assert_same_rows(jobs.etl_competing_runs(spark, source, f"{store}/warehouse"), expected)
+
+
 def test_load_error_log(spark, any_tables, loads, warehouse):
     expected = [(source, *error) for source, loaded in loads.items() for error in loaded.errors]
     assert_same_rows(quality.load_error_log(spark, any_tables, warehouse.location), expected)

@@ -4,16 +4,30 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from playmart.maintenance import jobs, merges
-from playmart.maintenance.exports import PLAYS_WIDE
+from playmart.maintenance.erasure import erase_closed
+from playmart.maintenance.exports import PLAYS_WIDE, PUBLISHED, publish_tables
+from playmart.maintenance.gaps import fill_gaps
+from playmart.maintenance.history import LEVEL_HISTORY
+from playmart.plans.etl import fill_star
 from playmart.quality.jobs import orphan_keys
-from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS
+from playmart.reports import jobs as reports
+from playmart.reports.audience import PLAYS_CUBE
+from playmart.schemas import ARTISTS, DIMENSIONS, SONGPLAYS, SONGS, STAGING_EVENTS, STAR, TIME, USERS
+from playmart.sketches import jobs as sketches
+from playmart.sketches.summaries import DAILY_AUDIENCE, audience_by_period
 from playmart.sources.datasets import Dataset
+from playmart.storage.warehouse import Warehouse
 from tests.plain_python import calendar_units
-from tests.samples import play, write_dataset
-from tests.support import assert_same_rows
+from tests.samples import EVENTS, event, listing, play, write_dataset
+from tests.support import assert_same_rows, read_rows
+
+
+def values_in_files(folder: Path, column: str) -> list:
+    return [value for file in folder.rglob("*.parquet") for value in pq.ParquetFile(file).read()[column].to_pylist()]
 
 
 @pytest.mark.parametrize(
@@ -51,10 +65,92 @@ def test_the_export_has_one_folder_per_day_and_can_be_repeated(spark, warehouse,
     for _ in range(2):
         jobs.export_plays_wide(spark, folder, warehouse.location)
 
-    export = warehouse.table(PLAYS_WIDE)
-    days = [Path(path).name.removeprefix("play_date=") for path in export.paths]
+    export = Path(warehouse.published, PLAYS_WIDE.name)
+    days = sorted(path.name.removeprefix("play_date=") for path in Path(warehouse.location).rglob("play_date=*"))
     assert days == ["1969-12-31", "1970-01-01", "__HIVE_DEFAULT_PARTITION__"]
-    assert export.read().count() == len(plays)
+    assert sorted(values_in_files(export, "songplay_id")) == list(range(len(plays)))
+
+
+def test_an_export_does_not_replace_a_folder_that_it_did_not_publish(spark, empty_tables, warehouse):
+    Path(warehouse.published, PLAYS_WIDE.name).mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="not a published table"):
+        jobs.export_plays_wide(spark, empty_tables, warehouse.location)
+
+
+def test_published_tables_show_each_current_row_once_to_plain_readers(spark, any_tables, warehouse):
+    seen = jobs.publish_warehouse(spark, any_tables, warehouse.location).collect()
+    expected = []
+    for spec in PUBLISHED:
+        is_input = spec.name != "load_errors"
+        before = len(read_rows(any_tables, Dataset.input_name(spec))) if is_input else 0
+        published = pq.read_table(f"{warehouse.published}/{spec.name}")
+        sizes = before, warehouse.table(spec).read().count()
+        expected += [(spec.name, name, kind, *sizes, published[name].null_count) for name, kind in spec.columns.items()]
+    assert len(seen) == 67
+    assert_same_rows(seen, expected)
+
+    files = set(Path(warehouse.published).rglob("*"))
+    publish_tables(warehouse, "again")
+    assert set(Path(warehouse.published).rglob("*")) == files
+    assert_same_rows(spark.sql("SELECT * FROM again.users"), warehouse.table(USERS).read())
+    for spec in PUBLISHED:
+        spark.sql(f"DROP TABLE again.{spec.name}")
+
+
+def test_an_erasure_that_was_stopped_is_finished_and_leaves_no_row_in_any_file(spark, warehouse, tmp_path):
+    events = [event(), event(), event(page="CloseAccount"), event(user_id=2), event(user_id=None)]
+    plays = [play(), play(songplay_id=1, user_id=2)]
+    data = Dataset(spark, write_dataset(tmp_path / "input", staging_events=events, dw_songplays=plays))
+    for spec in (EVENTS, SONGPLAYS, USERS):
+        warehouse.ensure(spec).append(data.read(spec))
+
+    def stop(write):
+        assert write.spec != USERS, "power cut"
+
+    with pytest.raises(AssertionError, match="power cut"):
+        erase_closed(Warehouse(spark, warehouse.location, stop))
+    for _ in range(2):
+        receipts = [(1, "staging_events", 3, 2), (1, "songplays", 1, 1), (1, "users", 0, 0)]
+        assert_same_rows(erase_closed(warehouse), receipts)
+    assert all(1 not in values_in_files(Path(warehouse.location, spec.name), "user_id") for spec in (EVENTS, SONGPLAYS))
+
+
+@pytest.mark.parametrize(
+    ("job", "spec"),
+    [
+        (jobs.merge_artists, ARTISTS),
+        (jobs.user_level_history, LEVEL_HISTORY),
+        (reports.plays_cube, PLAYS_CUBE),
+        (sketches.sample_users, sketches.SONGPLAYS_SAMPLE),
+    ],
+    ids=["artists", "history", "cube", "sample"],
+)
+def test_what_a_job_returns_is_what_it_stored(spark, awkward_tables, warehouse, job, spec):
+    assert_same_rows(job(spark, awkward_tables, warehouse.location).select(*spec.names), warehouse.table(spec).read())
+
+
+def test_audiences_can_be_estimated_again_from_the_stored_days(spark, awkward_tables, warehouse):
+    estimates = sketches.approx_listeners(spark, awkward_tables, warehouse.location)
+    assert_same_rows(estimates, audience_by_period(warehouse.table(DAILY_AUDIENCE).read()))
+
+
+def test_filling_gaps_and_inserting_give_the_same_dimensions_in_either_order(spark, tables):
+    data = Dataset(spark, tables)
+    filled_first, inserted_first = (data.warehouse(None, *STAR) for _ in range(2))
+    fill_gaps(filled_first, data.staged)
+    for warehouse in (filled_first, inserted_first):
+        fill_star(warehouse, staged=data.staged)
+    fill_gaps(inserted_first, data.staged)
+    for spec in DIMENSIONS:
+        assert_same_rows(filled_first.table(spec).read(), inserted_first.table(spec).read())
+
+
+def test_a_later_insert_replaces_a_stand_in(spark, warehouse, tmp_path):
+    jobs.fill_dimension_gaps(spark, write_dataset(tmp_path / "early", dw_songplays=[play()]), warehouse.location)
+    later = write_dataset(tmp_path / "later", staging_events=[event()], staging_songs=[listing()])
+    fill_star(warehouse, staged=Dataset(spark, later).staged)
+    for spec, column, value in [(USERS, "first_name", "Ann"), (SONGS, "title", "Tide"), (ARTISTS, "name", "Ola")]:
+        assert_same_rows(warehouse.table(spec).read().select(column), [(value,)])
 
 
 def test_stand_ins_hold_what_the_plays_tell_and_leave_no_orphan(spark, warehouse, tmp_path):

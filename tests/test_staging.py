@@ -29,6 +29,12 @@ def test_one_bad_log_line_refuses_its_delivery_and_no_other(spark, warehouse):
     assert_same_rows(warehouse.table(STAGING_EVENTS).read().select("ts"), [(3,), (3,)])
 
 
+def test_a_record_cannot_imitate_the_end_of_a_record(spark, warehouse):
+    forged = '{"song":"a"},{"\\u0000end of record":""}]} not json'
+    (load,) = stage(warehouse, [Source(records(spark, [forged]), log_format(LOG_PATHS))])
+    assert_same_rows(load.errors.rows.select("reason"), [("json",)])
+
+
 def test_a_strict_load_stops_at_a_refusal_and_keeps_the_evidence(spark, warehouse):
     warehouse.reset()
     logs = Source(records(spark, [log_line()], ["not json"]), log_format(LOG_PATHS))

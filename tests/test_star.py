@@ -10,7 +10,8 @@ import pytest
 from playmart.functions.clock import DAY, midnight
 from playmart.plans import jobs, refresh, star
 from playmart.plans.etl import fill_star, insert_new
-from playmart.schemas import SONGPLAYS, STAR, USERS
+from playmart.schemas import SONGPLAYS, STAR, USERS, WAITING_PLAYS
+from playmart.sources.datasets import Dataset
 from playmart.storage.tables import MissingValueError
 from tests.samples import CATALOG, EVENTS, NOON, event, frame, listing, play, write_dataset
 from tests.support import assert_same_rows, query
@@ -78,6 +79,36 @@ def test_a_run_since_a_day_skips_older_events_but_uses_the_whole_catalog(warehou
     assert_same_rows(warehouse.table(SONGPLAYS).read().select("user_id", "song_id"), [(2, "S1")])
 
 
+def test_runs_since_a_day_still_bring_in_old_plays_whose_song_comes_late(warehouse):
+    add_to_staging(warehouse, [event(), event(ts=1, song="Late"), event(ts=2, song="Later")], [listing()])
+    fill_star(warehouse)
+    for day, title in [(date(2021, 3, 1), "Late"), (date(2021, 3, 2), "Later")]:
+        add_to_staging(warehouse, catalog=[listing(song_id=title, title=title, load_date=day)])
+        fill_star(warehouse, since=day)
+    plays = warehouse.table(SONGPLAYS).read().select("start_time", "song_id")
+    assert_same_rows(plays, [(NOON, "S1"), (1, "Late"), (2, "Later")])
+    assert_same_rows(warehouse.table(WAITING_PLAYS).read().select("song"), [("Later",)])
+
+
+def test_a_job_reads_its_new_input_when_it_is_given_the_same_location_again(spark, warehouse, tmp_path):
+    for size in (1, 2):
+        folder = write_dataset(tmp_path / f"input-{size}", staging_events=[event(ts=ts) for ts in range(size)])
+        assert_same_rows(jobs.insert_time(spark, folder, warehouse.location).select("start_time"), [(size - 1,)])
+
+
+def test_large_staging_is_profiled_once_and_read_once_for_each_table(spark, awkward_tables, warehouse, at_scale):
+    data, rows_read = Dataset(spark, awkward_tables), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    staged = star.Staged(data.events.mapInArrow(counted, data.events.schema), data.catalog)
+    fill_star(data.warehouse(warehouse.location, *STAR), staged=staged)
+    assert rows_read.value == 4 * data.events.count()
+
+
 def test_a_null_key_fails_a_first_insert_and_is_skipped_by_later_ones(spark, warehouse):
     add_to_staging(warehouse, [event(user_id=None), event(user_id=2)])
     with pytest.raises(MissingValueError, match="users: 1 of 2 rows have a null in user_id"):

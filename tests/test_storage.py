@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from contextlib import suppress
 from datetime import date
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.operators.concurrency import side_by_side
 from playmart.schemas import USERS, WAREHOUSE, declare
 from playmart.sources.datasets import Dataset
-from playmart.storage.files import Journal
+from playmart.storage.files import Journal, publish_text
 from playmart.storage.scratch import ScratchTable, shared_folder
 from playmart.storage.tables import ConcurrentWriteError, Mark, MissingTableError, MissingValueError
 from playmart.storage.warehouse import Warehouse
@@ -109,6 +113,48 @@ def test_reset_empties_the_seven_tables_and_touches_nothing_else(spark, awkward_
     assert {file: file.read_bytes() for file in Path(awkward_tables).iterdir()} == inputs
 
 
+def test_reclaiming_frees_what_this_process_replaced_and_nothing_else(spark, warehouse):
+    numbers, days = warehouse.ensure(NUMBERS), warehouse.ensure(DATED)
+    numbers.append(spark.range(2))
+    numbers.replace(spark.range(3))
+    numbers.abandon(numbers.prepare(spark.range(4)))
+    running = numbers.prepare(spark.range(5))
+    spark.range(6).write.parquet(f"{numbers.location}/data/write=earlier")
+    days.append(spark.createDataFrame([(date(2021, 1, 4), 1), (None, 2)], DATED.ddl))
+    days.replace(spark.createDataFrame([(None, 3)], DATED.ddl), partitions=[None])
+
+    assert (warehouse.reclaim(), warehouse.reclaim()) == (3, 0)
+    assert numbers.read_all_files().count() == 3 + 5 + 6 and ids(days.read_all_files()) == ids(days.read()) == [1, 3]
+    assert numbers.commit(running).rows.count() == 5
+    assert warehouse.unused_folders() == [f"{numbers.location}/data/write=earlier"]
+
+
+def test_a_reset_frees_the_storage_of_its_tables(spark, awkward_tables, warehouse):
+    warehouse.ensure(USERS).append(Dataset(spark, awkward_tables).users)
+    warehouse.reset()
+    assert not list(Path(warehouse.location).rglob("*.parquet"))
+
+
+def test_of_many_writers_one_publishes_although_renames_overwrite(spark, tmp_path):
+    def wins(text: str, path: str) -> bool:
+        with suppress(FileExistsError):
+            publish_text(spark, path, text)
+            return True
+        return False
+
+    for path in (tmp_path / f"entry-{number}" for number in range(5)):
+        won = side_by_side(spark, [partial(wins, str(writer), str(path)) for writer in range(6)])
+        assert sum(won) == 1 and path.read_text() == str(won.index(True))
+
+
+def test_the_claim_of_a_writer_that_died_expires(spark, tmp_path):
+    (tmp_path / "_claims").mkdir()
+    (tmp_path / "_claims/entry-dead").touch()
+    os.utime(tmp_path / "_claims/entry-dead", (0, 0))
+    publish_text(spark, str(tmp_path / "entry"), "text")
+    assert (tmp_path / "entry").read_text() == "text"
+
+
 def test_a_dropped_table_cannot_be_read(warehouse):
     warehouse.ensure(NUMBERS).drop()
     with pytest.raises(MissingTableError):

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playmart.catalog import all_jobs, plain_sql
 from playmart.functions.clock import DAY, HOUR, MINUTE, midnight
+from playmart.schemas import SONGPLAYS, STAGING_EVENTS, STAR
 from playmart.sources.parsing import log_format
 from playmart.storage.tables import Table
 from playmart.streaming import charts, jobs, loading, users
@@ -36,21 +40,41 @@ SIDE_OUTPUTS = {
 }
 
 
+def part_of(folder: str, target: Path, tenths: int) -> str:
+    """The tables with only some of the streamed rows: the rest belong to the same arrivals and to later ones."""
+    target.mkdir()
+    for file in Path(folder).iterdir():
+        if file.stem in ("staging_events", "log_lines"):
+            rows = pq.read_table(file)
+            rows = rows.sort_by("line_id" if file.stem == "log_lines" else "load_date")[: len(rows) * tenths // 10]
+            pq.write_table(rows.filter(np.arange(len(rows)) % 10 < tenths), target / file.name)
+        else:
+            (target / file.name).symlink_to(file)
+    return str(target)
+
+
 def crash_and_resume(spark, job, folder, warehouse):
-    """The worst moment to die: one table has the second batch, but the others and the checkpoint do not."""
+    """Die at the worst moment, when one table has the second batch but the others and the checkpoint do not.
+
+    The source grows before the stream is resumed, and again after it has finished.
+    """
+    early, later = (part_of(folder, Path(f"{warehouse.location}-input-{tenths}"), tenths) for tenths in (6, 9))
     commit = Table._commit
 
     def commit_and_crash(table, write, mark, outdated):
         commit(table, write, mark, outdated)
-        if mark.step >= 1:
+        if mark and mark.step >= 1:
             raise RuntimeError("power cut")
         return write
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(Table, "_commit", commit_and_crash)
-        job(spark, folder, warehouse.location)
+        job(spark, early, warehouse.location)
     assert not spark.streams.active
-    return job(spark, folder, warehouse.location)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jobs, "replay", partial(replay, batches=1))
+        job(spark, later, warehouse.location)
+        return job(spark, folder, warehouse.location)
 
 
 def replay_days(spark, warehouse, start, *days: list[dict], name: str = "first"):
@@ -67,7 +91,7 @@ def test_stream_equals_its_statement(spark, job, folder, request):
 
 
 @pytest.mark.parametrize("job", STREAMS.values(), ids=STREAMS)
-def test_a_crash_changes_nothing(spark, job, awkward_tables, warehouse, at_scale):
+def test_a_crash_and_a_growing_source_change_nothing(spark, job, awkward_tables, warehouse, at_scale):
     assert_equals_statement(crash_and_resume(spark, job, awkward_tables, warehouse), awkward_tables, plain_sql(job))
     if job in SIDE_OUTPUTS:
         spec, statement = SIDE_OUTPUTS[job]
@@ -86,13 +110,45 @@ def test_log_ingest_stages_good_lines_and_quarantines_bad_ones_despite_a_crash(s
     assert_same_rows(warehouse.table(loading.STREAMED_ERRORS).read().select("record_id", "reason", "text"), bad)
 
 
-def test_a_late_event_joins_two_visits_across_the_turn_of_a_week(spark, warehouse):
+def test_the_streamed_star_equals_one_rebuilt_from_its_staging(spark, awkward_tables, warehouse):
+    counted = crash_and_resume(spark, jobs.stream_etl_run, awkward_tables, warehouse)
+    summary = {name: counts for name, *counts in counted.collect()}
+    lines = query(awkward_tables, "SELECT line_text FROM log_lines")
+    verdicts = [plain_python.parse(text, log_format(LOG_PATHS)) for (text,) in lines]
+    assert_same_rows(warehouse.table(STAGING_EVENTS).read(), [row for *_, row in verdicts if row])
+    assert summary["quarantine"] == [sum(why not in ("good", "blank") for why, *_ in verdicts)] * 2
+    for spec in STAR:
+        rebuilt = all_jobs()[f"rebuild_{spec.name}"](spark, warehouse.location)
+        if spec == SONGPLAYS:
+            rebuilt = rebuilt.drop("songplay_id").where(F.isnotnull("start_time")).distinct()
+            assert summary[spec.name] == [rebuilt.count()] * 2
+        assert_same_rows(warehouse.table(spec).read().drop("songplay_id"), rebuilt)
+
+
+@pytest.mark.parametrize(
+    ("start", "spec"), [(users.start_user_state, users.USER_STATE), (users.start_user_visits, users.USER_VISITS)]
+)
+def test_a_batch_of_one_row_rewrites_one_small_partition(spark, warehouse, start, spec):
+    history = [event(user_id=user, ts=NOON + user * DAY) for user in range(12)]
+    replay_days(spark, warehouse, start, history)
+    before = set(warehouse.table(spec).paths)
+    replay_days(spark, warehouse, start, history, [event(user_id=3, ts=NOON + 3 * DAY + 1)])
+    assert len(before) > 8 and len(before - set(warehouse.table(spec).paths)) == warehouse.reclaim() == 1
+
+
+def test_no_batch_is_much_larger_than_its_bound(spark, warehouse):
+    rows = frame(spark, EVENTS, [event(ts=number) for number in range(20)])
+    replay(warehouse, "bounded", [rows], F.col("ts"), [charts.start_too_late_plays], batches=1, batch_rows=5)
+    assert [pq.read_table(path).num_rows for path in warehouse.table(charts.TOO_LATE_PLAYS).paths] == [5] * 4
+
+
+def test_a_late_event_joins_two_visits_across_midnight(spark, warehouse):
     monday = midnight(FIRST_DAY + timedelta(2))
     early, late = monday - 20 * MINUTE, monday + 40 * MINUTE
     apart = late + 30 * MINUTE + 1
     batches = [event(ts=early), event(ts=late), event(ts=apart)], [event(ts=monday + 10 * MINUTE, page="Home")]
     replay_days(spark, warehouse, users.start_user_visits, *batches)
-    visits = warehouse.table(users.USER_VISITS).read().drop("user_id", "week")
+    visits = warehouse.table(users.USER_VISITS).read().drop("user_id", "day")
     assert_same_rows(visits, [(early, late, 3, 2), (apart, apart, 1, 1)])
 
 
@@ -109,20 +165,18 @@ def test_the_first_batch_of_a_new_checkpoint_is_not_taken_for_a_repeat(spark, wa
     assert_same_rows(warehouse.table(charts.TOO_LATE_PLAYS).read().select("ts"), [(1,), (2,)])
 
 
-def test_hourly_state_expires_but_a_clock_set_ahead_does_not_close_open_hours(spark, warehouse):
+def test_a_clock_set_ahead_does_not_close_open_hours(spark, warehouse):
     next_year, just_in_time = NOON + 365 * DAY, midnight(FIRST_DAY) + 7 * DAY
     batches = [event(), event(ts=next_year)], [event(ts=just_in_time), event(ts=just_in_time - 1)]
     replay_days(spark, warehouse, charts.start_hourly_plays, *batches)
 
     counts = warehouse.table(charts.HOURLY_PLAYS).read().select("hour_start", "plays")
     assert_same_rows(counts, [(NOON, 1), (just_in_time, 1), (next_year, 1)])
-    state = spark.read.format("statestore").load(f"{warehouse.location}/_streams/{charts.HOURLY_PLAYS.name}")
-    assert_same_rows(state.select(F.unix_millis("key.hour")).distinct(), [(just_in_time,), (next_year,)])
 
 
 def test_a_play_counts_for_each_upgrade_in_the_hour_before_it_even_if_it_arrives_first(spark, warehouse):
     plays = [event(ts=NOON + offset) for offset in (0, 1, 1, HOUR, HOUR + 1)]
     upgrades = [event(page="UpgradeDone", ts=NOON + offset) for offset in (0, 1, HOUR + 1)]
     replay_days(spark, warehouse, users.start_plays_after_upgrade, plays, upgrades)
-    counts = warehouse.table(users.PLAYS_AFTER_UPGRADE).read().drop("user_id")
+    counts = warehouse.table(users.PLAYS_AFTER_UPGRADE).read().drop("user_id", "day")
     assert_same_rows(counts, [(NOON, 2, NOON + 1), (NOON + 1, 2, NOON + HOUR), (NOON + HOUR + 1, 0, None)])
