@@ -1,94 +1,76 @@
 """Each song's nearest songs by the Jaccard similarity of the sessions that played them. The result is exact.
 
-Songs of an ordinary session are paired and the pairs counted. That would be hopeless for a giant session, such
-as a shop's player that has run through half the catalog, so giant sessions are never paired up. Each song carries
-a bit mask of the giants that played it instead, and the giants that two songs share are read off their masks.
+Shared sessions are counted by pairing the members of each session, in tiles. A long session, such as a shop's
+player that has run through half the catalog, would give billions of pairs of songs. So there the songs that were
+in exactly the same long sessions are one member, their `crowd`. That never gives more pairs, and a lone giant none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import both_ways
 from playmart.operators.joins import skew_join
 from playmart.operators.pairs import bucket_pairs
 from playmart.operators.ranking import top_per_group
+from playmart.operators.skew import with_group_value
 from playmart.reports.sessions import SESSION
-from playmart.storage.scratch import ScratchTable, materialize
-
-_MASK_BITS = 63
+from playmart.storage.scratch import materialize
 
 
 def similar_songs(songplays: DataFrame, size: int = 10, giant_songs: int = 256) -> DataFrame:
     """The `size` best partners of each song among those that share at least two sessions with it.
 
-    The largest sessions with over `giant_songs` songs count as giants, which affects only the cost.
+    Sessions with over `giant_songs` songs count as long, which affects only the cost.
     """
     plays = songplays.where(F.isnotnull("song_id"))
     heard = plays.select(*SESSION, "song_id").distinct()
-    sessions = materialize(heard.groupBy(*SESSION).agg(F.count("*").alias("session_songs")))
-    giants = F.broadcast(_giants(sessions, giant_songs))
-    members = materialize(skew_join(heard, sessions, SESSION, profile=plays).join(giants, SESSION, "left"))
-    songs = ScratchTable(
-        members.groupBy("song_id")
-        .agg(F.count("*").alias("sessions"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("giants"))
-        .where(F.col("sessions") >= 2)
-        .withColumn("song", F.struct("song_id", "sessions", "giants")),
-        in_two_giants=F.count_if(F.bit_count("giants") >= 2),
-    )
-
-    ordinary = skew_join(members.where(F.isnull("bit")), songs.rows.select("song_id", "song"), ["song_id"])
-    counted = bucket_pairs(ordinary, SESSION, "song", "session_songs").groupBy("a", "b").count()
-    shared = F.col("count") + F.bit_count(F.col("a.giants").bitwiseAND(F.col("b.giants")))
-    pairs = both_ways(counted.where(shared >= 2), "a", "b")
-    if songs.metrics["in_two_giants"]:
-        through_giants = _partners_through_giants(songs.rows, size).withColumn("count", F.lit(0))
-        pairs = pairs.unionByName(through_giants).groupBy("a", "b").agg(F.max("count").alias("count"))
-
-    scored = pairs.select(
+    members = materialize(with_group_value(heard, SESSION, "members", F.count("*"), profile=plays))
+    is_long = F.col("members") > giant_songs
+    crowd = F.bit_xor(F.when(is_long, F.xxhash64(*SESSION)).otherwise(0))
+    songs = members.groupBy("song_id").agg(F.count("*").alias("sessions"), crowd.alias("crowd"))
+    songs = materialize(songs.where("sessions >= 2").withColumn("song", F.struct("song_id", "sessions", "crowd")))
+    members = skew_join(members, songs, ["song_id"])
+
+    in_long = materialize(_shared_by_crowds(members.where(is_long)))
+    in_short = bucket_pairs(members.where(~is_long), SESSION, "song", "members").groupBy("a", "b").count()
+    crowds = {"x": F.least("a.crowd", "b.crowd"), "y": F.greatest("a.crowd", "b.crowd")}
+    met = skew_join(materialize(in_short.withColumns(crowds)), in_long, ["x", "y"], "left")
+    counted = met.selectExpr("a", "b", "count + coalesce(shared, 0) AS shared").where("shared >= 2")
+
+    pairs = both_ways(counted, "a", "b").unionByName(_partners_through_long_sessions(songs, in_long, size))
+    scored = pairs.groupBy("a", "b").agg(F.max("shared").alias("shared")).selectExpr(
         "a.song_id",
-        F.col("b.song_id").alias("other_song_id"),
-        shared.alias("shared_sessions"),
-        (shared / (F.col("a.sessions") + F.col("b.sessions") - shared)).alias("similarity"),
+        "b.song_id AS other_song_id",
+        "shared AS shared_sessions",
+        "shared / (a.sessions + b.sessions - shared) AS similarity",
     )
     order = [F.desc("similarity"), F.desc("shared_sessions"), "other_song_id"]
     return top_per_group(scored, ["song_id"], order, size).select("song_id", "rank", *scored.columns[1:])
 
 
-def _giants(sessions: DataFrame, giant_songs: int) -> DataFrame:
-    """At most one row per bit of the mask."""
-    order = [F.desc("session_songs"), *SESSION]
-    largest = sessions.where(F.col("session_songs") > giant_songs).orderBy(*order).limit(_MASK_BITS)
-    numbered = largest.withColumn("number", F.row_number().over(Window.orderBy(*order)))
-    return numbered.selectExpr(*SESSION, "shiftleft(1L, number - 1) AS bit")
+def _shared_by_crowds(members: DataFrame) -> DataFrame:
+    """The number of long sessions that two crowds x <= y have `shared`."""
+    crowds = materialize(members.select(*SESSION, "crowd").distinct())
+    sized = with_group_value(crowds, SESSION, "members", F.count("*"))
+    pairs = bucket_pairs(sized, SESSION, "crowd", "members").union(crowds.select("crowd", "crowd"))
+    return pairs.groupBy("a", "b").count().toDF("x", "y", "shared")
 
 
-def _partners_through_giants(songs: DataFrame, size: int) -> DataFrame:
-    """For each song `a`, the partners `b` that would be its best if only shared giants counted.
+def _partners_through_long_sessions(songs: DataFrame, in_long: DataFrame, size: int) -> DataFrame:
+    """For each song `a`, the partners `b` that would be its best if only long sessions were `shared`.
 
-    Any partner that shares no ordinary session and is not among these is beaten by all of them, because
-    ordinary sessions can only raise their scores. Songs with the same mask and session count have the same
-    partners, so those are found once. And of the songs with one mask, only the few with the fewest sessions
-    can be anybody's best.
+    Any partner that shares no short session and is not among these is beaten by all of them, because short
+    sessions can only raise their scores. Songs with the same crowd and session count have the same partners,
+    so those are found once. And of a crowd, only the few songs with the fewest sessions can be anybody's best.
     """
-    kind = ["giants", "sessions"]
-    eligible = songs.where(F.bit_count("giants") >= 2)
-    with_itself = size + 1
-    contenders = top_per_group(eligible, ["giants"], ["sessions", "song_id"], with_itself)
-
-    def per_giant(rows: DataFrame) -> DataFrame:
-        bits = F.explode(F.lit([1 << position for position in range(_MASK_BITS)]))
-        return rows.withColumn("bit", bits).where("giants & bit <> 0")
-
-    shared = F.bit_count("common")
-    meetings = (
-        skew_join(
-            per_giant(eligible.select(*kind).distinct()), per_giant(contenders).selectExpr("bit", "song AS b"), ["bit"]
-        )
-        .withColumn("common", F.expr("giants & b.giants"))
-        .where((shared >= 2) & F.expr("bit = common & -common"))
-    )
-    order = [(shared / (F.col("sessions") + F.col("b.sessions") - shared)).desc(), shared.desc(), "b.song_id"]
-    best = top_per_group(meetings, kind, order, with_itself).select(*kind, "b")
-    return skew_join(eligible, best, kind).where("song_id <> b.song_id").selectExpr("song AS a", "b")
+    kind, with_itself = ["crowd", "sessions"], size + 1
+    contenders = top_per_group(songs, ["crowd"], ["sessions", "song_id"], with_itself)
+    links = in_long.where("shared >= 2")
+    links = links.union(links.where("x <> y").select("y", "x", "shared")).toDF("crowd", "other", "shared")
+    offers = skew_join(links, contenders.selectExpr("crowd AS other", "song AS b"), ["other"])
+    meetings = skew_join(offers, songs.select(*kind).distinct(), ["crowd"], profile=links)
+    order = [F.expr("shared / (sessions + b.sessions - shared)").desc(), F.desc("shared"), "b.song_id"]
+    best = top_per_group(meetings, kind, order, with_itself).select(*kind, "b", "shared")
+    return skew_join(songs, best, kind).where("song_id <> b.song_id").selectExpr("song AS a", "b", "shared")

@@ -3,13 +3,46 @@
 This is the partition scheme of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2012). Cut a text into k + 1
 segments; k edits leave at least one of them intact and nearly in place. Two texts within k edits therefore
 always share a value between `segment_keys` of one and `probe_keys` of the other.
+
+That fails to narrow anything down where thousands of texts share a segment, as "Untitled Track 1" and its
+siblings do. Those are joined on what is left of the whole text after up to k deletions instead, of which two
+texts within k edits also share one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import skew_join
+from playmart.operators.pairs import tiled_join
+from playmart.operators.sizes import shuffle_partitions
+from playmart.storage.scratch import ScratchTable, materialize
+
+
+def edit_join(probes: DataFrame, heard: str, listings: DataFrame, listed: str, block: str, edits: int) -> DataFrame:
+    """The pairs of rows with the same `block` whose texts `heard` and `listed` are at most so many `edits` apart.
+
+    They come with their number of `edits`, and possibly more than once.
+    """
+    sides = [(probes, heard, probe_keys), (listings, listed, segment_keys)]
+    left, right = (_with_key(rows, block, keys(text, edits)) for rows, text, keys in sides)
+    # A text has about length ** edits variants, which pay off once it would meet more texts than that.
+    is_crowded = F.count("*") > F.pow(F.max(F.char_length(listed)) + 1, edits)
+    buckets = right.groupBy("_key").agg(is_crowded.alias("_crowded")).where("_crowded")
+    crowded = ScratchTable(buckets, size=F.count("*"))
+
+    def refined(keyed: DataFrame, text: str) -> DataFrame:
+        marked = skew_join(keyed, crowded.rows, ["_key"], "left")
+        crowd = marked.where("_crowded").drop("_key").repartition(shuffle_partitions(keyed), block, text).distinct()
+        by_variant = _with_key(crowd, block, _deletion_variants(text, edits))
+        return materialize(marked.where(F.isnull("_crowded")).unionByName(by_variant).drop("_crowded"))
+
+    if crowded.metrics["size"]:
+        left, right = refined(left, heard), refined(right, listed)
+    pairs = tiled_join(left.drop(block), right.drop(block), "_key").drop("_key")
+    return pairs.withColumn("edits", F.levenshtein(heard, listed, edits)).where("edits >= 0")
+
 
 def segment_keys(column: str, edits: int) -> Column:
     """An array with one key for each segment of the text."""
@@ -29,6 +62,21 @@ def probe_keys(column: str, edits: int) -> Column:
     return F.array_distinct(_keys(column, edits, placements))
 
 
+def _with_key(rows: DataFrame, block: str, keys: Column) -> DataFrame:
+    return rows.withColumn("_key", F.explode(keys)).withColumn("_key", F.xxhash64(block, "_key"))
+
+
+def _deletion_variants(column: str, edits: int) -> Column:
+    def with_one_less(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.char_length(text) + 1)
+        return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
+
+    variants = F.array(column)
+    for _ in range(edits):
+        variants = F.array_distinct(F.flatten(F.transform(variants, with_one_less)))
+    return variants
+
+
 def _keys(column: str, edits: int, placements: list[tuple[int, int, int]]) -> Column:
     """Keys of segments of a text that is `growth` shorter than this one, as found here `shift` further on."""
 

@@ -18,6 +18,7 @@ from playmart.operators.skew import hot_keys
 from playmart.storage.scratch import ScratchTable, materialize
 
 _STEPS_PER_PASS = 8
+_LEVELS_PER_PRUNING = 8
 
 # Up to this many ids are broadcast, which spares the thin last levels of a search a shuffle of all edges.
 _SMALL_FRONTIER = 50_000
@@ -49,20 +50,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def hop_counts(sources: DataFrame, edges: DataFrame) -> DataFrame:
-    """The fewest edges (`hops`) from any source to each node that can be reached, by breadth-first search."""
-    with ScratchTable(edges.select("src", "dst")) as graph:
+    """The fewest edges (`hops`) from any source to each node that can be reached, by breadth-first search.
+
+    A level writes only the nodes that it is the first to reach. Now and then the edges into reached nodes are
+    dropped, after which later levels scan less and need not be compared with the earlier ones.
+    """
+    size = {"size": F.count("*")}
+    with ScratchTable(edges.select("src", "dst")) as graph, ExitStack() as scratch:
         hubs = hot_keys(graph.rows, ["src"])
-        reached = ScratchTable(sources.select("id", F.lit(0).alias("hops")), frontier=F.count("*"))
-        depth = 0
-        while reached.metrics["frontier"]:
-            frontier = reached.rows.where(F.col("hops") == depth).select(F.col("id").alias("src"))
-            if reached.metrics["frontier"] <= _SMALL_FRONTIER:
-                frontier = F.broadcast(frontier)
-            depth += 1
-            found = salted_join(graph.rows, frontier, ["src"], "left_semi", hubs)
-            known = reached.rows.union(found.select("dst", F.lit(depth))).groupBy("id").agg(F.min("hops").alias("hops"))
-            reached.replace(known, frontier=F.count_if(F.col("hops") == depth))
-    return reached.rows
+        level = scratch.enter_context(ScratchTable(sources.select("id", F.lit(0).alias("hops")).distinct(), **size))
+        settled, recent = [], []
+        for depth in count(1):
+            recent.append(level.rows)
+            if not level.metrics["size"]:
+                return union_all([*settled, materialize(union_all(recent))])
+            is_small, seen = level.metrics["size"] <= _SMALL_FRONTIER, union_all(recent)
+            if len(recent) == _LEVELS_PER_PRUNING or not is_small:
+                settled.append(materialize(seen))
+                graph.replace(skew_join(graph.rows, settled[-1].selectExpr("id AS dst"), ["dst"], "left_anti"))
+                recent, seen = [], seen.limit(0)
+            frontier = level.rows.selectExpr("id AS src")
+            frontier = F.broadcast(frontier) if is_small else frontier
+            followed = salted_join(graph.rows, frontier, ["src"], "left_semi", hubs)
+            new = followed.selectExpr("dst AS id").distinct().join(seen, "id", "left_anti")
+            level = scratch.enter_context(ScratchTable(new.withColumn("hops", F.lit(depth)), **size))
 
 
 def page_rank(

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import skew_join
+from playmart.operators.sizes import shuffle_partitions
+from playmart.storage.scratch import materialize
+
 _TILE_SIDE = 256
 
 
@@ -16,10 +20,29 @@ def bucket_pairs(members: DataFrame, bucket: Sequence[str], item: str, size: str
     `size` is the column with the number of members of the row's bucket. A large bucket is cut into square
     tiles that are joined independently, so that no join key yields much more than 256 x 256 pairs.
     """
-    blocks = F.ceil(F.col(size) / _TILE_SIDE)
-    own_block = F.pmod(F.xxhash64(item), blocks)
-    every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
-    left = members.select(*bucket, own_block.alias("_row"), every_block.alias("_column"), F.col(item).alias("a"))
-    right = members.select(*bucket, every_block.alias("_row"), own_block.alias("_column"), F.col(item).alias("b"))
+    left, right = (members.select(*bucket, size, F.col(item).alias(name)) for name in "ab")
+    return _join_tiles(left, right, bucket, size, size).where("a < b").select("a", "b")
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Its pairs are spread in the same tiles."""
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    sizes = sides.groupBy(key).agg(F.count_if("is_left").alias("_lefts"), F.expr("count_if(NOT is_left) AS _rights"))
+    shared = materialize(sizes.where("_lefts > 0 AND _rights > 0"))
+    return _join_tiles(skew_join(left, shared, [key]), skew_join(right, shared, [key]), [key], "_lefts", "_rights")
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], lefts: str, rights: str) -> DataFrame:
+    """Each row has the number of its key's rows on either side in the columns `lefts` and `rights`."""
+    tile = [*keys, "_row", "_column"]
+
+    def dealt(rows: DataFrame, axis: str, size: str, other_axis: str, other_size: str) -> DataFrame:
+        own = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col(size) / _TILE_SIDE))
+        every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(other_size) / _TILE_SIDE) - 1))
+        # Tiles are few bytes but much work, so their number of tasks is fixed rather than left to their size.
+        placed = rows.withColumn(axis, own).withColumn(other_axis, every).drop(lefts, rights)
+        return placed.repartition(shuffle_partitions(rows), *tile)
+
     # The hint rules out a broadcast, which would leave all the pairs of a bucket to the task that read it.
-    return left.join(right.hint("merge"), [*bucket, "_row", "_column"]).where("a < b").select("a", "b")
+    others = dealt(right, "_column", rights, "_row", lefts).hint("merge")
+    return dealt(left, "_row", lefts, "_column", rights).join(others, tile).drop("_row", "_column")

@@ -1,8 +1,8 @@
 """Lead, lag and row numbers over groups of any size.
 
 A plain window sends a whole group to one task, and a shared account or a stuck session can be a large part
-of a table. Such a group is first reduced to its distinct steps, then cut into clock hours, which are processed
-apart and stitched together. An hour has 3.6 million instants, however many rows the group has.
+of a table. Such a group is first reduced to its distinct steps, then cut into ranges of its whole sort key, which
+are processed apart and stitched together. So it is divided even if its clock is stuck.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR, floor_div
 from playmart.operators.joins import skew_join
+from playmart.operators.sizes import shuffle_partitions
 from playmart.operators.skew import in_one_shuffle
+from playmart.storage.scratch import materialize
 
 Neighbors = Mapping[str, tuple[str, int]]
 
@@ -24,8 +26,7 @@ def steps_with_neighbors(
 ) -> DataFrame:
     """One step per distinct `group` and `order`, with the aggregates `values` and with values of nearby steps.
 
-    `next_page=("page", 1)` looks one step ahead, an offset of -1 one back. `order` starts with a column of epoch
-    milliseconds, which is not null.
+    `next_page=("page", 1)` looks one step ahead, an offset of -1 one back.
     """
 
     def steps(groups: DataFrame) -> DataFrame:
@@ -35,10 +36,10 @@ def steps_with_neighbors(
         window = Window.partitionBy(*group).orderBy(*order)
         return steps(groups).withColumns({name: F.lead(*where).over(window) for name, where in neighbors.items()})
 
-    def hour_by_hour(groups: DataFrame) -> DataFrame:
+    def range_by_range(groups: DataFrame) -> DataFrame:
         return _stitched(steps(groups), group, order, neighbors)
 
-    return in_one_shuffle(rows, group, in_one_window, hour_by_hour)
+    return in_one_shuffle(rows, group, in_one_window, range_by_range)
 
 
 def distinct_with_next_instant(rows: DataFrame, group: Sequence[str], time: str, name: str) -> DataFrame:
@@ -48,11 +49,11 @@ def distinct_with_next_instant(rows: DataFrame, group: Sequence[str], time: str,
         later = Window.partitionBy(*group).orderBy(F.desc(time)).rangeBetween(Window.unboundedPreceding, -1)
         return groups.distinct().withColumn(name, F.min(time).over(later))
 
-    def hour_by_hour(groups: DataFrame) -> DataFrame:
+    def range_by_range(groups: DataFrame) -> DataFrame:
         instants = _stitched(groups.select(*group, time).distinct(), group, [time], {name: (time, 1)})
         return skew_join(groups.distinct(), instants, [*group, time], profile=groups)
 
-    return in_one_shuffle(rows, group, in_one_window, hour_by_hour)
+    return in_one_shuffle(rows, group, in_one_window, range_by_range)
 
 
 def with_positions(rows: DataFrame, group: Sequence[str], time: str, name: str) -> DataFrame:
@@ -76,18 +77,20 @@ def with_positions(rows: DataFrame, group: Sequence[str], time: str, name: str)
 
 
 def _stitched(steps: DataFrame, group: Sequence[str], order: Sequence[str], neighbors: Neighbors) -> DataFrame:
-    """Look for neighbors within each hour. Only its first and last steps meet in a window over the whole group."""
+    """Look for neighbors within each range. Only its first and last steps meet in a window over the whole group."""
     reach = max(abs(offset) for _, offset in neighbors.values())
-    in_hour = Window.partitionBy(*group, "_hour").orderBy(*order)
+    in_range = Window.partitionBy(*group, "_range").orderBy(*order)
     in_group = Window.partitionBy(*group).orderBy(*order)
 
     # Values are boxed so that a null value differs from there being no such step.
     boxes = {name: F.lead(F.struct(source), offset) for name, (source, offset) in neighbors.items()}
-    is_edge = F.lag(F.lit(1), reach).over(in_hour).isNull() | F.lead(F.lit(1), reach).over(in_hour).isNull()
-    local = steps.withColumn("_hour", floor_div(order[0], HOUR)).withColumns(
-        {"_edge": is_edge} | {name: box.over(in_hour) for name, box in boxes.items()}
+    is_edge = F.lag(F.lit(1), reach).over(in_range).isNull() | F.lead(F.lit(1), reach).over(in_range).isNull()
+    # The bounds of the ranges come from a sample, so the steps are stored with the range that they fell into.
+    cut = steps.repartitionByRange(shuffle_partitions(steps), *group, *order)
+    local = materialize(cut.withColumn("_range", F.spark_partition_id())).withColumns(
+        {"_edge": is_edge} | {name: box.over(in_range) for name, box in boxes.items()}
     )
-    across_hours = {name: F.coalesce(name, box.over(in_group)) for name, box in boxes.items()}
-    stitched = local.where("NOT _edge").unionByName(local.where("_edge").withColumns(across_hours))
+    across_ranges = {name: F.coalesce(name, box.over(in_group)) for name, box in boxes.items()}
+    stitched = local.where("NOT _edge").unionByName(local.where("_edge").withColumns(across_ranges))
     unboxed = (F.col(name)[source].alias(name) for name, (source, _) in neighbors.items())
     return stitched.select(*steps.columns, *unboxed)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import utc_day
 from playmart.functions.nulls import all_present
 from playmart.functions.text import fold
-from playmart.operators.fuzzy import probe_keys, segment_keys
+from playmart.operators.frames import union_all
+from playmart.operators.fuzzy import edit_join
 from playmart.operators.guards import where_absent
 from playmart.operators.joins import skew_join
 from playmart.plans.star import PLAY_KEY, SONG_KEY, by_song_key, plays
+from playmart.storage.scratch import materialize
 
 
 def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -37,8 +39,8 @@ def recover_unmatched(events: DataFrame, catalog: DataFrame, max_edits: int = 2,
     """The closest catalog song for each song key that narrowly misses the exact join.
 
     Case and surrounding spaces are ignored, the title may be `max_edits` edits off and the length `max_gap`
-    seconds. Candidates must share the artist, a band of lengths and a segment of the title, so even an
-    artist with a huge catalog is not compared song by song. No candidate is lost that way.
+    seconds. Candidates must share the artist, a band of lengths and a key of the title. Fewer edits always win,
+    so titles are searched with none first, and only the keys still without a song with one more.
     """
 
     def band(seconds: Column) -> Column:
@@ -46,29 +48,30 @@ def recover_unmatched(events: DataFrame, catalog: DataFrame, max_edits: int = 2,
 
     # The margin absorbs rounding at the edge of a band.
     length, margin = F.col("length"), 1.5 * max_gap
-    probes = (
+    missed = materialize(
         _missed_keys(events, catalog)
         .where(all_present(*SONG_KEY))
-        .withColumn("heard", fold("song"))
-        .withColumn("name", fold("artist"))
         .withColumn("band", F.explode(F.sequence(band(length - margin), band(length + margin))))
-        .withColumn("segment", F.explode(probe_keys("heard", max_edits)))
+        .select(*SONG_KEY, "plays", fold("song").alias("heard"), F.xxhash64(fold("artist"), "band").alias("block"))
     )
     listings = (
         catalog.where(all_present("song_id", "title", "artist_name", "duration"))
         .groupBy(fold("title").alias("listed"), fold("artist_name").alias("name"), "duration")
         .agg(F.min("song_id").alias("song_id"))
-        .withColumn("band", band(F.col("duration")))
-        .withColumn("segment", F.explode(segment_keys("listed", max_edits)))
-    )
-    return (
-        skew_join(probes, listings, ["name", "band", "segment"])
-        .withColumns({"edits": F.levenshtein("heard", "listed"), "length_gap": F.abs(length - F.col("duration"))})
-        .where((F.col("length_gap") <= max_gap) & (F.col("edits") <= max_edits))
-        .groupBy(*SONG_KEY, "plays")
-        .agg(F.min(F.struct("edits", "length_gap", "song_id")).alias("pick"))
-        .select(*SONG_KEY, "pick.song_id", "pick.edits", "pick.length_gap", "plays")
+        .withColumn("block", F.xxhash64("name", band(F.col("duration"))))
     )
+    listings, picks = materialize(skew_join(listings, missed, ["block"], "left_semi")), []
+    for edits in range(max_edits + 1):
+        best = (
+            edit_join(missed, "heard", listings, "listed", "block", edits)
+            .withColumn("length_gap", F.abs(length - F.col("duration")))
+            .where((F.col("length_gap") <= max_gap) & (F.col("name") == fold("artist")))
+            .groupBy(*SONG_KEY, "plays")
+            .agg(F.min(F.struct("edits", "length_gap", "song_id")).alias("pick"))
+        )
+        picks.append(materialize(best))
+        missed = missed.join(picks[-1], SONG_KEY, "left_anti")
+    return union_all(picks).select(*SONG_KEY, "pick.song_id", "pick.edits", "pick.length_gap", "plays")
 
 
 def ambiguous_keys(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ account holds no more rows than the calendar has days.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,8 @@ from playmart.functions.clock import DAY, utc_day, utc_week
 from playmart.functions.nulls import all_present
 from playmart.functions.pages import is_paid, is_play
 from playmart.operators.frames import union_all
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import salted_join
+from playmart.operators.skew import hot_keys
 from playmart.storage.scratch import materialize
 
 
@@ -72,18 +76,23 @@ def listening_streaks(events: DataFrame) -> DataFrame:
 
 def upgrade_funnel(events: DataFrame, within_days: int = 30) -> DataFrame:
     """Users who reach each step from a free play to a paid one, in order, by the week of the first step."""
-    timed = events.where(all_present("user_id", "ts"))
-    later_steps = {
+    steps = {
+        "free_listeners": is_play() & (F.col("level") == pages.FREE),
         "saw_offer": F.col("page") == pages.UPGRADE_OFFER,
         "upgraded": F.col("page") == pages.UPGRADE_DONE,
         "played_paid": is_play() & is_paid(),
     }
-    first_plays = timed.where(is_play() & (F.col("level") == pages.FREE)).groupBy("user_id")
-    reached = materialize(first_plays.agg(F.min("ts").alias("started"))).withColumn("reached", F.col("started"))
-    progress = {"free_listeners": reached}
-    for step, condition in later_steps.items():
+    first, *later = steps
+    kind = F.coalesce(*(F.when(condition, step) for step, condition in steps.items())).alias("step")
+    # The events are read once. Each step then reads its part of this narrow copy.
+    taken = materialize(events.where(reduce(or_, steps.values())).select("user_id", "ts", kind).dropna())
+    hot = hot_keys(taken, ["user_id"])
+    starters = taken.where(F.col("step") == first).groupBy("user_id").agg(F.min("ts").alias("started"))
+    reached = materialize(starters).withColumn("reached", F.col("started"))
+    progress = {first: reached}
+    for step in later:
         reached = progress[step] = (
-            skew_join(timed.where(condition), reached, ["user_id"])
+            salted_join(taken.where(F.col("step") == step), reached, ["user_id"], "inner", hot)
             .where((F.col("ts") > F.col("reached")) & (F.col("ts") - F.col("started") <= within_days * DAY))
             .groupBy("user_id", "started")
             .agg(F.min("ts").alias("reached"))

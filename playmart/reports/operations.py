@@ -7,39 +7,34 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import DAY, HOUR, SECOND, floor_to, utc_day
 from playmart.functions.pages import is_play
-from playmart.operators.skew import in_one_shuffle
 
 
 def peak_concurrency(events: DataFrame) -> DataFrame:
     """Each day's greatest number of plays that run at once, and when it is first reached.
 
     A running sum of starts and ends gives the count. To keep that sum out of a single task, a play is entered
-    anew at every full hour that it runs through, which makes the hours independent of each other.
+    anew at every full hour that it runs through, which makes the hours independent of each other. Changes are
+    first added up per millisecond, so a window holds 3.6 million rows at most, however busy its hour is.
     """
     start, hour = F.col("ts"), F.col("hour")
     end = start + F.floor("length") * SECOND
     plays = (
         events.where(is_play() & start.isNotNull() & F.col("length").between(1, DAY // SECOND))
         .select("user_id", "session_id", "ts", "length")
+        .distinct()
         .withColumn("hour", F.explode(F.sequence(floor_to(start, HOUR), end - 1, F.lit(HOUR))))
     )
 
     def change(instant: Column, step: int, is_start: Column) -> Column:
         return F.struct(instant.alias("ts"), F.lit(step).alias("step"), is_start.alias("is_start"))
 
-    def running_totals(entries: DataFrame) -> DataFrame:
-        changes = F.array(change(F.greatest(start, hour), 1, start >= hour), change(end, -1, F.lit(False)))
-        return (
-            entries.distinct()
-            .select("hour", F.inline(changes))
-            .where(F.col("ts") < hour + HOUR)
-            .groupBy("hour", "ts")
-            .agg(F.sum("step").alias("step"), F.count_if("is_start").alias("starts"))
-            .withColumn("running", F.sum("step").over(Window.partitionBy("hour").orderBy("ts")))
-        )
-
+    changes = F.array(change(F.greatest(start, hour), 1, start >= hour), change(end, -1, F.lit(False)))
     return (
-        in_one_shuffle(plays, ["hour"], running_totals)
+        plays.select("hour", F.inline(changes))
+        .where(F.col("ts") < hour + HOUR)
+        .groupBy("hour", "ts")
+        .agg(F.sum("step").alias("step"), F.count_if("is_start").alias("starts"))
+        .withColumn("running", F.sum("step").over(Window.partitionBy("hour").orderBy("ts")))
         .where(F.col("starts") > 0)
         .groupBy(utc_day("ts").alias("play_date"))
         .agg(

@@ -41,3 +41,12 @@ def test_edits_count_code_points_and_outrank_the_length(spark):
     catalog = [listing(), listing(title="Ti😀e", duration=199.0, song_id="S9")]
     picks = recover_unmatched(frame(spark, EVENTS, events), frame(spark, CATALOG, catalog))
     assert_same_rows(picks.select("song", "song_id", "edits", "length_gap"), [(" TI😀E", "S9", 0, 1.0)])
+
+
+def test_a_crowd_of_titles_with_one_prefix_equals_brute_force(spark, at_scale):
+    titles = [f"Track {number}" for number in range(100, 1000)]
+    heard = ["track 123", "Track 12", "Trak 99x", "rack 5555", "Track 7xx", "Track xxx", "Tack 7", "Track 4"]
+    catalog = frame(spark, CATALOG, [listing(title=title, song_id=title) for title in titles])
+    picks = recover_unmatched(frame(spark, EVENTS, [event(song=song) for song in heard]), catalog)
+    closest = [(song, *min((edit_distance(fold(song), fold(title)), title) for title in titles)) for song in heard]
+    assert_same_rows(picks.select("song", "edits", "song_id"), [pick for pick in closest if pick[1] <= 2])

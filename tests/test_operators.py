@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import DAY, HOUR
 from playmart.operators.fuzzy import probe_keys, segment_keys
 from playmart.operators.guards import where_absent, where_not_in, with_not_in
-from playmart.operators.ids import with_dense_ids
+from playmart.operators.ids import with_dense_ids, with_unused_ids
 from playmart.operators.joins import skew_join
-from playmart.operators.pairs import bucket_pairs
+from playmart.operators.pairs import bucket_pairs, tiled_join
 from playmart.operators.periods import Days
 from playmart.operators.sequences import steps_with_neighbors, with_positions
 from playmart.operators.skew import hot_keys, with_group_value
@@ -93,9 +93,33 @@ def test_few_spans_cover_any_set_of_days(days):
     assert all(any(low <= day * DAY and (day + 1) * DAY - 1 <= high for low, high in spans) for day in days)
 
 
-def test_days_know_their_weeks():
-    assert Days([0, 6]).weeks() == {0}
-    assert Days([0, 6]).weeks(margin_days=1) == {-1, 0, 1}
+def test_days_know_their_neighbors():
+    assert Days([0, 6]).numbers() == {0, 6}
+    assert Days([0, 6]).numbers(margin_days=1) == {-1, 0, 1, 5, 6, 7}
+
+
+def test_all_hot_keys_are_found_however_many_they_are(spark, at_scale):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert len(hot_keys(spark.range(45_000).selectExpr("id % 1500 AS key"), ["key"])) == 1500
+
+
+def test_many_partitions_do_not_use_up_the_ids(spark):
+    numbered = with_unused_ids(spark.range(0, 3000, 1, 1000), "number", spark.range(7).toDF("number"))
+    numbers = {row.number for row in numbered.collect()}
+    assert len(numbers) == 3000 and min(numbers) > 6 and max(numbers) < 64 * 3000
+
+
+def test_a_giant_group_with_a_stuck_clock_is_divided(spark, at_scale, fixed_partitions):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("0 AS key", "0L AS at", "id")
+    followed = steps_with_neighbors(rows, ["key"], ["at", "id"], following=("id", 1))
+    assert_same_rows(followed.select("id", "following"), zip(range(4000), [*range(1, 4000), None], strict=True))
+    assert largest_share(followed) < 0.55
+
+
+def test_a_key_that_is_crowded_on_both_sides_is_joined_in_many_tasks(spark):
+    left, right = (spark.range(0, 2000, 1, 1).selectExpr("id < 1990 AS key", f"id AS {name}") for name in "ab")
+    joined = tiled_join(left, right, "key")
+    assert joined.count() == 1990**2 + 10**2 and largest_share(joined) < 0.3
 
 
 def test_dense_ids_follow_the_order_and_split_equal_rows(skewed, fixed_partitions):
