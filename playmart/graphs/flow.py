@@ -20,8 +20,7 @@ def song_moves(songplays: DataFrame) -> DataFrame:
 def nearby_plays(songplays: DataFrame, reach: int = 4) -> DataFrame:
     """A row (user_id, src, dst), in both directions, whenever two different songs are played close together.
 
-    Looking `reach` plays ahead stands in for "heard in the same session" and, unlike it, stays linear in the
-    length of a session.
+    `reach` is the context window of a skip-gram model. It is what makes the order of a session matter.
     """
     ahead = [f"ahead_{distance}" for distance in range(1, reach + 1)]
     followed = play_sequence(songplays, *ahead)

@@ -5,28 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.diffusion import cluster_items
+from playmart.operators.communities import item_communities
+from playmart.operators.joins import skew_join
 from playmart.operators.ranking import most_frequent
 from playmart.reports.sessions import SESSION
 from playmart.storage.scratch import materialize
 
 
-def song_scenes(songplays: DataFrame, scenes: int = 16) -> DataFrame:
+def song_scenes(songplays: DataFrame) -> DataFrame:
     """One row per played song: its scene's most played song as `community_id`, that scene's size, and its plays.
 
-    Songs that share a session with another are split into at most `scenes` scenes. Each other song is its own.
+    A song that shares no session with another is a scene of its own.
     """
     plays = songplays.where(F.isnotnull("song_id"))
     heard = plays.select(F.col("song_id").alias("item"), F.xxhash64(*SESSION).alias("group")).distinct()
-    clusters = cluster_items(heard, scenes).withColumnRenamed("item", "song_id")
-    members = materialize(plays.groupBy("song_id").agg(F.count("*").alias("plays")).join(clusters, "song_id", "left"))
-    profiles = members.groupBy("cluster").agg(
-        most_frequent("song_id", "plays").alias("leader"), F.count("*").alias("size")
-    )
-    # There is one profile per scene, so they are safe to broadcast.
-    return members.join(F.broadcast(profiles), "cluster", "left").select(
-        "song_id",
-        F.coalesce("leader", "song_id").alias("community_id"),
-        F.coalesce("size", F.lit(1)).alias("community_size"),
-        "plays",
+    members = materialize(with_scenes(plays.groupBy("song_id").agg(F.count("*").alias("plays")), heard))
+    profiles = members.groupBy("scene").agg(
+        most_frequent("song_id", "plays").alias("community_id"), F.count("*").alias("community_size")
     )
+    return skew_join(members, profiles, ["scene"]).select("song_id", "community_id", "community_size", "plays")
+
+
+def with_scenes(songs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Give each song the number of its `scene`, by the groups that hold it as an item."""
+    found = songs.join(item_communities(memberships).withColumnRenamed("item", "song_id"), "song_id", "left")
+    return found.withColumn("scene", F.coalesce("community", F.xxhash64("song_id"))).drop("community")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.chance import uniform
 from playmart.graphs.flow import nearby_plays
 from playmart.operators.ids import with_dense_ids
 from playmart.operators.joins import skew_join
@@ -16,11 +17,35 @@ _LINKS_PER_BLOCK = 50_000
 
 
 def song_vectors(songplays: DataFrame, dimensions: int = 16, sweeps: int = 6, seed: int = 0) -> DataFrame:
-    """A unit `vector` for each song that was heard near another, so that a dot product is a cosine.
+    """A unit `vector` for every played song, so that a dot product is a cosine.
 
-    The matrix of which songs are played near which is factorized by implicit ALS. That is what skip-gram
-    training does implicitly too, but Spark's Word2Vec holds all vectors in one process, while ALS keeps them
-    partitioned.
+    It is `learned` if the song was heard near another. Otherwise it is the mean direction of the artist's learned
+    songs, or failing that a random one, which is near no song in particular.
+    """
+    songs = songplays.where(F.isnotnull("song_id")).groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
+    known = materialize(songs.join(_learn(songplays, dimensions, sweeps, seed), "song_id", "left"))
+    total = F.array(*(F.sum(F.col("vector")[axis]) for axis in range(dimensions)))
+    artists = known.dropna().groupBy("artist_id").agg(total.alias("of_artist"))
+    drawn = F.array(*(uniform(seed + axis, "song_id") - 0.5 for axis in range(dimensions)))
+    completed = skew_join(known, artists, ["artist_id"], "left").withColumn("guess", F.coalesce("of_artist", drawn))
+    vector = F.coalesce("vector", _unit("guess"))
+    return completed.select("song_id", vector.alias("vector"), F.isnotnull("vector").alias("learned"))
+
+
+def _unit(vector: str) -> Column:
+    """Null for a vector without a direction."""
+
+    def scale(squares: Column) -> Column:
+        return F.when(squares > 0, F.transform(vector, lambda value: (value / F.sqrt(squares)).cast("float")))
+
+    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + F.pow(value, 2), scale)
+
+
+def _learn(songplays: DataFrame, dimensions: int, sweeps: int, seed: int) -> DataFrame:
+    """Factorize the matrix of which songs are played near which, by implicit ALS.
+
+    That is what skip-gram training does implicitly too, but Spark's Word2Vec holds all vectors in one process,
+    while ALS keeps them partitioned.
     """
     with ScratchTable(nearby_plays(songplays).groupBy("src", "dst").count(), size=F.count("*")) as links:
         songs = links.rows.select(F.col("src").alias("song_id")).distinct()
@@ -35,8 +60,4 @@ def song_vectors(songplays: DataFrame, dimensions: int = 16, sweeps: int = 6, se
         blocks = min(shuffle_partitions(cells), 1 + links.metrics["size"] // _LINKS_PER_BLOCK)
         als = ALS(rank=dimensions, maxIter=sweeps, regParam=0.1, implicitPrefs=True, alpha=10.0, seed=seed)
         model = als.setNumBlocks(blocks).fit(cells.withColumn("rating", F.log1p("count")))
-
-        norm = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, value: total + value * value))
-        unit = F.transform("features", lambda value: F.coalesce(F.try_divide(value, "norm"), value).cast("float"))
-        vectors = model.userFactors.withColumn("norm", norm).join(numbered, "id")
-        return materialize(vectors.select("song_id", unit.alias("vector")))
+        return materialize(model.userFactors.join(numbered, "id").select("song_id", _unit("features").alias("vector")))

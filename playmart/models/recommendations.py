@@ -1,4 +1,8 @@
-"""Item-to-item recommendations: songs that other listeners play close to the ones a user has heard."""
+"""Recommendations from a mixture of scenes: a listener picks a scene by their taste, then a song by its audience.
+
+Every (user, song) count shapes the scenes, the tastes and the audiences. Within a scene all users rank songs
+alike, so the exact best songs of a user are among the first few of each chart, and no others are scored.
+"""
 
 from __future__ import annotations
 
@@ -6,65 +10,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.nulls import all_present
-from playmart.graphs.flow import nearby_plays
+from playmart.graphs.scenes import with_scenes
 from playmart.operators.ids import with_dense_ids
 from playmart.operators.joins import skew_join
 from playmart.operators.ranking import top_per_group
-from playmart.storage.scratch import materialize
-
-# As if every song had this many further links that lead nowhere, so that thin evidence counts for little.
-_PRIOR_LINKS = 80
+from playmart.storage.scratch import ScratchTable, materialize
 
-# Scales popularity so that it only orders songs that the model scores equally, or not at all.
-_POPULARITY_WEIGHT = 1e-9
+# As if every user had also played this many songs off the overall chart, so that thin evidence counts for little.
+_PRIOR_PLAYS = 3
 
 _RANKS_PER_ROW = 1000
 
 
-def recommend(songplays: DataFrame, size: int = 10, neighbors: int = 30) -> DataFrame:
-    """Rank `size` played songs that are new to each user, or all if there are fewer.
-
-    The model is k-nearest-neighbors: a song votes for its `neighbors` closest songs, with more weight the more
-    the user played it. No user is scored against the whole catalog; popular songs fill any list that is short.
-    """
-    plays = songplays.where(all_present("song_id", "start_time"))
-    heard = materialize(plays.groupBy("user_id", "song_id").count())
-    votes = skew_join(heard, materialize(_neighbor_weights(plays, neighbors)), ["song_id"]).select(
-        "user_id", F.col("neighbor").alias("song_id"), (F.sqrt("count") * F.col("weight")).alias("score")
+def recommend(songplays: DataFrame, size: int = 10) -> DataFrame:
+    """Rank `size` played songs that are new to each user, or all if there are fewer."""
+    counts = songplays.where(all_present("song_id", "start_time")).groupBy("user_id", "song_id").count()
+    stored = ScratchTable(counts, size=F.count("*"))
+    heard, prior = stored.rows, _PRIOR_PLAYS / max(stored.metrics["size"], 1)
+    audiences = heard.groupBy("song_id").agg(F.count("*").alias("listeners"))
+    songs = materialize(with_scenes(audiences, heard.selectExpr("song_id AS item", "user_id AS group")))
+
+    by_audience = [F.desc("listeners"), "song_id"]
+    overall, charts = (with_dense_ids(songs, "place", [*first, *by_audience]) for first in ([], ["scene"]))
+    scenes = charts.groupBy("scene").agg(F.min("place").alias("top"), F.max("place").alias("end"), F.sum("listeners"))
+    # Sums of decimals do not depend on the order of their terms, so ties fall the same way on every run.
+    liking = F.sum(F.sqrt("count").cast("decimal(20, 8)")).alias("liking")
+    visited = skew_join(heard, songs, ["song_id"]).groupBy("user_id", "scene").agg(F.count("*").alias("known"), liking)
+    tastes = skew_join(materialize(visited), scenes, ["scene"]).selectExpr(
+        "user_id", "double(liking) / `sum(listeners)` AS taste", "top", f"least(top + known + {size - 1}, end) AS last"
     )
+    users = heard.groupBy("user_id").agg((F.count("*") + size - 1).alias("last"))
+
     scores = (
-        votes.unionByName(_popular_songs(heard, size))
+        _leading_songs(tastes, charts)
+        .unionByName(_leading_songs(users.selectExpr("*", "0D AS taste", "0L AS top"), overall))
         .groupBy("user_id", "song_id")
-        # Sums of decimals do not depend on the order of their terms, so ties fall the same way on every run.
-        .agg(F.sum(F.col("score").cast("decimal(28, 20)")).cast("double").alias("score"))
+        .agg(F.max((F.col("taste") + prior) * F.col("listeners")).alias("score"))
         .join(heard, ["user_id", "song_id"], "left_anti")
     )
     ranked = top_per_group(scores, ["user_id"], [F.desc("score"), "song_id"], size)
     return ranked.select("user_id", "rank", "song_id", "score")
 
 
-def _neighbor_weights(plays: DataFrame, neighbors: int) -> DataFrame:
-    """Links count distinct listeners, so that one account on repeat cannot create a strong one."""
-    links = nearby_plays(plays).groupBy("src", "dst").agg(F.count_distinct("user_id").alias("listeners"))
-    totals = links.groupBy("src").agg(F.sum("listeners").alias("total"))
-    return (
-        top_per_group(links, ["src"], [F.desc("listeners"), F.xxhash64("src", "dst")], neighbors)
-        .join(totals, "src")
-        .selectExpr("src AS song_id", "dst AS neighbor", f"listeners / (total + {_PRIOR_LINKS}) AS weight")
-    )
-
-
-def _popular_songs(heard: DataFrame, size: int) -> DataFrame:
-    """For a user with n songs the n + `size` most popular ones, which are sure to include `size` unheard ones."""
-    audiences = heard.groupBy("song_id").agg(F.count("*").alias("listeners"))
-    chart = with_dense_ids(audiences, "place", [F.desc("listeners"), "song_id"])
+def _leading_songs(wanted: DataFrame, chart: DataFrame) -> DataFrame:
+    """For each (user_id, taste), the songs at the chart's places from `top` to `last`."""
     last, first = F.col("last"), F.col("first")
     places = (
-        heard.groupBy("user_id")
-        .agg((F.count("*") + size - 1).alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
+        wanted.withColumn("first", F.explode(F.sequence("top", last, F.lit(_RANKS_PER_ROW))))
         .repartition("user_id", "first")
-        .select("user_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))).alias("place"))
+        .withColumn("place", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
     )
-    score = _POPULARITY_WEIGHT / (F.col("place") + 1)
-    return skew_join(places, chart, ["place"]).select("user_id", "song_id", score.alias("score"))
+    return skew_join(places.select("user_id", "taste", "place"), chart, ["place"])

@@ -74,11 +74,17 @@ def test_every_played_song_is_in_one_scene_that_its_biggest_song_names(spark, an
 def test_scenes_recover_genres_despite_a_hit_and_a_session_that_plays_everything(spark):
     playlists = genre_playlists(genres=4, count=200, seed=0)
     everything = sorted({song for songs in playlists for song in songs} - {None})
-    rows = song_scenes(frame(spark, SONGPLAYS, sessions_of(*playlists, everything, ["lone"])), scenes=4).collect()
+    rows = song_scenes(frame(spark, SONGPLAYS, sessions_of(*playlists, everything, ["lone"]))).collect()
     scenes = {(row.song_id.partition("-")[0], row.community_id) for row in rows if row.song_id != "hit"}
     assert len(scenes) == len({scene for _, scene in scenes}) == 5
 
 
+def test_unlinked_cliques_are_as_many_scenes(spark):
+    cliques = [[f"{clique}-{song}" for song in range(5)] for clique in range(40)]
+    rows = song_scenes(frame(spark, SONGPLAYS, sessions_of(*cliques * 3))).collect()
+    assert {(row.community_id, row.community_size) for row in rows} == {(songs[0], 5) for songs in cliques}
+
+
 def test_scenes_predict_which_songs_share_unseen_sessions(spark, large_tables):
     plays = Dataset(spark, large_tables).songplays
     is_held_out = F.pmod(F.xxhash64("user_id", "session_id"), F.lit(5)) == 0

@@ -119,7 +119,7 @@ def test_segments_are_tight_clusters_of_exact_habits(spark, any_tables):
 
 def test_the_nearest_vectors_of_a_song_are_of_its_genre(spark):
     plays = sessions_of(*genre_playlists(genres=12, count=400, seed=0))
-    vectors = dict(song_vectors(frame(spark, SONGPLAYS, plays)).where("song_id <> 'hit'").collect())
+    vectors = dict(song_vectors(frame(spark, SONGPLAYS, plays)).where("song_id <> 'hit'").drop("learned").collect())
     matrix, genres = np.array(list(vectors.values())), np.array([song.partition("-")[0] for song in vectors])
 
     assert matrix.shape == (12 * 20, 16) and np.allclose(np.linalg.norm(matrix, axis=1), 1, atol=1e-5)
@@ -127,6 +127,14 @@ def test_the_nearest_vectors_of_a_song_are_of_its_genre(spark):
     assert (genres[nearest] == genres[:, None]).mean() > 0.95
 
 
+def test_every_played_song_has_a_unit_vector(spark, tables):
+    rows = jobs.song_embeddings(spark, tables).collect()
+    played = query(tables, "SELECT DISTINCT song_id FROM dw_songplays WHERE song_id IS NOT NULL")
+    assert_same_rows([row[:1] for row in rows], played)
+    assert np.allclose(np.linalg.norm([row.vector for row in rows], axis=1), 1, atol=1e-5)
+    assert 0.9 < np.mean([row.learned for row in rows]) < 1
+
+
 @pytest.mark.parametrize(
     "job", [jobs.recommend_songs, jobs.predict_lapse, jobs.forecast_hourly_plays, jobs.song_embeddings]
 )
