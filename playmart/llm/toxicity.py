@@ -1,7 +1,7 @@
 """Toxic spans by a conditional random field over words, and document scores from its marginals.
 
-Labels are given per document, so tokens are labelled by distant supervision: a cue is a word or a prefix that
-toxic documents hold far more often than chance allows, and its occurrences in toxic documents are tagged.
+Tokens are labelled by annotated spans or, where only documents are, by distant supervision: a cue is a word or a
+prefix that toxic documents hold far more often than chance allows, and its occurrences in them are tagged.
 The tagger is fitted on a bounded sample. Tagging reads the corpus once and shuffles nothing.
 """
 
@@ -49,17 +49,28 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, sample_bytes: int = 16 << 20
+    docs: DataFrame,
+    labels: DataFrame,
+    spans: DataFrame | None = None,
+    sample_rows: int = 10_000,
+    sample_bytes: int = 16 << 20,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (doc_id, toxic as 0 or 1) covers. Only texts are features.
 
+    `spans` (doc_id, start, end), in code points, may mark what is toxic in them.
     At most `sample_rows` documents and `sample_bytes` of text are used, half for each label, chosen by a hash
     of the id. Null labels and ids are ignored, and of contradicting labels 1 counts. Without a toxic example
     the model finds nothing toxic.
     """
     sample, weights = _sample(named_texts(docs), labels, sample_rows // 2, sample_bytes // 2)
     toxic = sample["toxic"].to_numpy()
-    tagger = _fit_tagger(Words(sample["text"], ALPHANUMERIC), toxic)
+    words = Words(sample["text"], ALPHANUMERIC)
+    features = _features(words.vocabulary)
+    if spans is None:
+        tags = _cue_words(words, features, toxic)[words.ids] & np.repeat(toxic, words.counts)
+    else:
+        tags = _annotated(words, sample.select(["doc_id"]), spans)
+    tagger = _fit_tagger(words, features, tags)
     evidence = [_evidence(*_tag(tagger, chunk["text"])) for chunk in chunks(sample.to_batches())]
     return ToxicityModel(tagger, _fit_link(np.vstack([np.empty((0, 4)), *evidence]), toxic, weights[toxic * 1]))
 
@@ -104,16 +115,24 @@ def _features(vocabulary: pa.Array) -> np.ndarray:
     return np.column_stack(slots).astype(np.int32)
 
 
-def _fit_tagger(words: Words, toxic: np.ndarray) -> crf.Tagger:
-    features, in_toxic = _features(words.vocabulary), np.repeat(toxic, words.counts)
-    cues = _cue_words(words, features, toxic)[words.ids]
-
+def _fit_tagger(words: Words, features: np.ndarray, tags: np.ndarray) -> crf.Tagger:
+    cues = np.isin(words.ids, words.ids[tags])
     starts = np.flatnonzero(ranges(np.zeros_like(words.counts), words.counts) % _LINE_WORDS == 0)
     sizes, has_cue = np.diff(starts, append=len(cues)), np.logical_or.reduceat(cues, starts)
     used = has_cue | (mix(starts) % _PLAIN_LINE_WEIGHT == 0)
     tokens = ranges(starts[used], sizes[used])
     lines = crf.Chains(features, words.ids[tokens], offsets_of(sizes[used]))
-    return crf.fit(lines, (cues & in_toxic)[tokens], np.where(has_cue, 1.0, _PLAIN_LINE_WEIGHT)[used], _WEIGHTS)
+    return crf.fit(lines, tags[tokens], np.where(has_cue, 1.0, _PLAIN_LINE_WEIGHT)[used], _WEIGHTS)
+
+
+def _annotated(words: Words, ids: pa.Table, spans: DataFrame) -> np.ndarray:
+    """Whether each word of the sampled documents, whose `ids` ascend, overlaps one of their spans."""
+    sampled = join_by_id(spans.select("doc_id", "start", "end"), spans.sparkSession.createDataFrame(ids))
+    doc_ids, *edges = (column.to_numpy() for column in sampled.where("start < end").distinct().toArrow().columns)
+    opened, closed = (np.sort((np.searchsorted(ids["doc_id"], doc_ids) << 32) + edge) for edge in edges)
+    docs, places = owners_of(words.offsets), ranges(np.zeros_like(words.counts), words.counts)
+    start, end = ((docs << 32) + edge for edge in words.character_spans(docs, places, places + 1))
+    return np.searchsorted(opened, end) > np.searchsorted(closed, start, "right")
 
 
 def _cue_words(words: Words, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:

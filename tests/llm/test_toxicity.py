@@ -62,6 +62,14 @@ def test_dropping_keeps_the_clean_rows_as_they_are(spark, model):
     assert drop_toxic(rows_of(spark, []), model).collect() == []
 
 
+def test_annotated_spans_teach_a_word_from_a_few_examples(spark):
+    docs = documents(spark, ["é you utter blockhead you", "you utter genius you"] * 3)
+    marks = [(0, 12, 21), (2, 13, 14), (4, 12, 21), (4, None, 3)]
+    spans = spark.createDataFrame(marks, "doc_id long, start int, end int")
+    taught = fit_toxicity(docs, labels_of(spark, [(n, 1 - n % 2) for n in range(6)]), spans)
+    assert [span[:2] for span in tag_toxicity(documents(spark, ["utter blockhead"]), taught).first().spans] == [(6, 15)]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untrained = fit_toxicity(rows_of(spark, []), labels_of(spark, []))
     assert drop_toxic(documents(spark, INSULTS), untrained).count() == len(INSULTS)
