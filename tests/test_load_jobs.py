@@ -24,17 +24,26 @@ def loads(any_tables) -> dict[str, plain_python.Loaded]:
 
 
 @pytest.fixture
-def unbroken(loads, tmp_path) -> dict[str, list[tuple]]:
-    """The rows of each table after one full run."""
-    staged = {form.table.name: loads[source].rows for source, form in FORMATS.items()}
+def staged_folder(loads, tmp_path) -> str:
+    """Tables whose staging holds what the loads accept."""
     named = {
-        spec.name: [dict(zip(spec.names, row, strict=True)) for row in staged[spec.name]]
-        for spec in (STAGING_EVENTS, STAGING_SONGS)
+        form.table.name: [dict(zip(form.table.names, row, strict=True)) for row in loads[source].rows]
+        for source, form in FORMATS.items()
     }
-    folder = samples.write_dataset(tmp_path / "staged", **named)
-    statuses = {name: status for name, status, *_ in query(folder, plain_sql(jobs.etl_stop_on_null_key))}
-    return staged | {
-        name: query(folder, plain_sql(getattr(jobs, f"rebuild_{name}"))) if status == "ok" else []
+    return samples.write_dataset(tmp_path / "staged", **named)
+
+
+@pytest.fixture
+def statuses(staged_folder) -> dict[str, str]:
+    """How each insert of a full run ends."""
+    return {name: status for name, status, *_ in query(staged_folder, plain_sql(jobs.etl_stop_on_null_key))}
+
+
+@pytest.fixture
+def unbroken(loads, staged_folder, statuses) -> dict[str, list[tuple]]:
+    """The rows of each table after one full run."""
+    return {form.table.name: loads[source].rows for source, form in FORMATS.items()} | {
+        name: query(staged_folder, plain_sql(getattr(jobs, f"rebuild_{name}"))) if status == "ok" else []
         for name, status in statuses.items()
     }
 
@@ -65,11 +74,11 @@ def test_load_staging_both(spark, any_tables, loads):
     assert_same_rows(jobs.load_staging_both(spark, any_tables), expected)
 
 
-def test_full_run(spark, any_tables, unbroken, warehouse):
+def test_full_run(spark, any_tables, unbroken, statuses, warehouse):
     summary = jobs.etl_full_run(spark, any_tables, warehouse.location)
     keys = {"staging_events": STAGING_EVENTS.names.index("ts"), "staging_songs": STAGING_SONGS.names.index("song_id")}
     expected = [
-        (name, "ok", len(rows), len({row[keys.get(name, 0)] for row in rows} - {None}))
+        (name, statuses.get(name, "ok"), len(rows), len({row[keys.get(name, 0)] for row in rows} - {None}))
         for name, rows in unbroken.items()
     ]
     assert_same_rows(summary, expected)
@@ -91,12 +100,13 @@ def test_restarted_run_ends_like_an_unbroken_one(spark, any_tables, unbroken, wa
     assert_star_is(warehouse, unbroken)
 
 
-def test_competing_runs_on_a_mounted_store_end_like_two_in_a_row(spark, any_tables, unbroken, tmp_path):
+def test_competing_runs_on_a_mounted_store_end_like_two_in_a_row(spark, any_tables, unbroken, statuses, tmp_path):
     expected = []
     for spec in STAR:
         rows = unbroken[spec.name]
         again = sum(row[1] is None for row in rows) if spec == SONGPLAYS else 0
-        expected.append((spec.name, "ok", len(rows), again, len(rows) + again, len({row[0] for row in rows}) + again))
+        keys = len({row[0] for row in rows}) + again
+        expected.append((spec.name, statuses[spec.name], len(rows), again, len(rows) + again, keys))
     source, store = (on_mounted_store(spark, str(folder)) for folder in (any_tables, tmp_path))
     assert_same_rows(jobs.etl_competing_runs(spark, source, f"{store}/warehouse"), expected)
 
