@@ -44,6 +44,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file where nobody reads or writes yet."""
+    system, target = _resolve(spark, path)
+    stream = system.create(target, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a file that readers see either whole or not at all. Raises `FileExistsError` if the name is taken.
 
@@ -53,12 +63,9 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     folder, _, name = path.rpartition("/")
     system, target = _resolve(spark, path)
     while True:
-        _, draft = _resolve(spark, f"{folder}/_claims/{name}-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+        claim = f"{folder}/_claims/{name}-{uuid.uuid4().hex}"
+        write_text(spark, claim, text)
+        _, draft = _resolve(spark, claim)
         alone = _is_only_claim(system, draft, name)
         if alone and not system.exists(target) and system.rename(draft, target):
             return

@@ -37,7 +37,7 @@ def publish(rows: DataFrame, spec: TableSpec, folder: str, version: str = "") ->
     try:
         arranged = rows.hint("rebalance", spec.partition_by) if spec.partition_by else rows
         arranged.write.parquet(edition.path, partitionBy=spec.partition_by)
-        files.publish_text(spark, f"{edition.path}/{_LABEL}", f"{edition.name}\n{version}")
+        files.write_text(spark, f"{edition.path}/{_LABEL}", f"{edition.name}\n{version}")
     except Exception:
         edition.remove()
         raise

@@ -32,8 +32,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Partitions = Collection[date | int | None]
 
-# The finished writes of this process, by table location. No other folder is ever reclaimed.
-_OWN_WRITES: defaultdict[str, list[files.OwnFolder]] = defaultdict(list)
+# By table location, the finished writes of this process and their parts still stored. Nothing else is reclaimed.
+_OWN_WRITES: defaultdict[str, dict[files.OwnFolder, set[str]]] = defaultdict(dict)
 
 
 class Mark(NamedTuple):
@@ -186,7 +186,7 @@ class Table:
 
     def abandon(self, write: Write) -> None:
         """Give up a prepared write. Its rows can still be inspected until `reclaim`."""
-        _OWN_WRITES[self.location].append(write.folder)
+        _OWN_WRITES[self.location][write.folder] = set()
 
     def reclaim(self) -> int:
         """Remove what this process wrote and the latest version does not show, and count the folders removed.
@@ -194,20 +194,17 @@ class Table:
         Frames of older versions stop working. Writes that are under way stay, and so does whatever another
         process wrote or the table started from; `unused_folders` lists what is left.
         """
-        finished, latest, removed = list(_OWN_WRITES[self.location]), self.reopen(), 0
-        shown = defaultdict(set)
-        for name, _, partition in (folder.partition("/") for folder in (latest._folders() if latest.exists else ())):
-            shown[name].add(partition)
-        for folder in finished:
-            if folder.name not in shown:
-                outdated = {""}
-                _OWN_WRITES[self.location].remove(folder)
-            elif "" in shown[folder.name]:
-                continue
+        own = _OWN_WRITES[self.location]
+        finished, latest, removed = dict(own), self.reopen(), 0
+        shown = set(latest._folders() if latest.exists else ())
+        for folder, parts in finished.items():
+            if parts & shown:
+                outdated, own[folder] = parts - shown, parts & shown
             else:
-                outdated = set(files.list_names(self.spark, folder.path)) - shown[folder.name]
-            for partition in outdated:
-                folder.remove(partition)
+                outdated = {folder.name}
+                own.pop(folder, None)
+            for part in outdated:
+                folder.remove(part.partition("/")[2])
             removed += len(outdated)
         return removed
 
@@ -250,7 +247,7 @@ class Table:
             self._publish(self._current | {"folders": kept + added, "marks": marks})
         finally:
             if write.count:
-                _OWN_WRITES[self.location].append(write.folder)
+                _OWN_WRITES[self.location][write.folder] = set(added)
         return write
 
     def _publish(self, manifest: dict | None) -> None:
