@@ -11,6 +11,7 @@ from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -95,6 +96,9 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix, tokens = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[number for token, number in tokens.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -110,21 +114,29 @@ class _Encoder:
         recurring = places_in(self._words, words.vocabulary)
         places = np.full(len(words.vocabulary), -1)
         places[recurring[recurring >= 0]] = np.flatnonzero(recurring >= 0)
-        new = places < 0
-        places[new] = len(self._words) + np.arange(new.sum())
-        self._learn(words.vocabulary.filter(new))
+        new = np.flatnonzero(places < 0)
+        new = new[np.argsort(pc.utf8_is_alpha(words.vocabulary.take(new)).to_numpy(zero_copy_only=False))]
+        places[new] = len(self._words) + np.arange(len(new))
+        self._learn(words.vocabulary.take(new))
         starts, sizes = offsets_of(self._sizes)[places][words.ids], self._sizes[places][words.ids]
         return self._ids[ranges(starts, sizes)], list_sums(sizes, words.offsets)
 
     def _learn(self, words: pa.Array) -> None:
-        ids, sizes = [self._ids], [self._sizes]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        calls = (words[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
+        learned = [(self._ids, self._sizes), *map(self._tokenize, calls)]
         self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        self._ids, self._sizes = map(np.concatenate, zip(*learned, strict=True))
+
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words go faster as one text, provided that the tokens show where each of them ends."""
+        if self._ends_word.any() and "".join(words).isalpha():
+            ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids])
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return np.array(encoding.ids, np.uint32), sizes
 
     def _forget(self) -> None:
         self._words, self._ids, self._sizes = pa.array([], pa.string()), np.empty(0, np.uint32), np.empty(0, np.int64)
