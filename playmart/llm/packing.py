@@ -7,19 +7,19 @@ sequence is padded or crosses documents, and a trainer draws each batch from one
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playmart.llm.arrays import binaries, list_sums, offsets_of, places_in, ranges
 from playmart.llm.corpus import Shared, chunks
 from playmart.llm.words import Words
-from playmart.operators.ids import with_dense_ids
+from playmart.operators.joins import skew_join
+from playmart.operators.sizes import shuffle_partitions
 from playmart.storage.files import read_text
 from playmart.storage.scratch import materialize
 
@@ -68,11 +68,22 @@ def binary_pieces(
 def bucket_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:
     """Give the pieces a `sequence_id` from 0: bucket by bucket from the longest, and shuffled within each.
 
-    The numbers depend on the pieces and the seed only, not on how the input is partitioned.
+    The numbers depend on the pieces and the seed only. Every task gets a range of the random order, with pieces
+    of all lengths, so tasks hold equally many tokens. It numbers them locally, and offsets are added after.
     """
-    order = [F.desc("length"), F.xxhash64(F.lit(seed), "doc_id", "start"), "doc_id", "start"]
-    with ExitStack() as scratch:
-        return with_dense_ids(materialize(pieces.drop("sequence_id"), scratch), "sequence_id", order)
+    shards, draw = shuffle_partitions(pieces), F.xxhash64(F.lit(seed), "doc_id", "start")
+    order = F.shiftrightunsigned(draw, 32)
+    dealt = pieces.withColumn("_shard", F.shiftright(order * shards, 32).cast("int")).repartitionById(shards, "_shard")
+    place = F.row_number().over(Window.partitionBy("_shard", "length").orderBy(order, "doc_id", "start")) - 1
+    placed = materialize(dealt.withColumn("sequence_id", place))
+
+    sizes = materialize(placed.groupBy("length", "_shard").count())
+    totals = sizes.groupBy("length").sum("count").collect()
+    in_longer = sum((F.when(F.col("length") < length, total).otherwise(0) for length, total in totals), F.expr("0L"))
+    in_earlier = F.sum("count").over(Window.partitionBy("length").orderBy("_shard")) - F.col("count")
+    offsets = sizes.select("length", "_shard", (in_longer + in_earlier).alias("_offset"))
+    numbered = skew_join(placed, offsets, ["length", "_shard"])
+    return numbered.select(F.expr("_offset + sequence_id AS sequence_id"), *pieces.drop("sequence_id").columns)
 
 
 def write_buckets(sequences: DataFrame, folder: str) -> None:
