@@ -54,6 +54,8 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
                 pending, room = [], size
     if pending:
         yield pa.concat_batches(pending)
+    # Workers are reused, and Arrow would hold on to its peak while a later task needs the room for numpy.
+    pa.default_memory_pool().release_unused()
 
 
 def with_computed(
