@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +67,7 @@ def fit_toxicity(
     toxic = sample["toxic"].to_numpy()
     words = Words(sample["text"], ALPHANUMERIC)
     features = _features(words.vocabulary)
+    pa.default_memory_pool().release_unused()
     if spans is None:
         tags = _cue_words(words, features, toxic)[words.ids] & np.repeat(toxic, words.counts)
     else:
@@ -111,8 +113,8 @@ def _features(vocabulary: pa.Array) -> np.ndarray:
     """For each word, the hashed slots of itself and of its prefixes, whatever their case."""
     folded = pc.utf8_lower(vocabulary)
     forms = [folded, *(pc.utf8_slice_codeunits(folded, 0, length) for length in _PREFIX_LENGTHS)]
-    slots = [mix(hash_strings(form) + kind) % _WEIGHTS for kind, form in enumerate(forms)]
-    return np.column_stack(slots).astype(np.int32)
+    slots = (mix(hash_strings(form) + kind) % _WEIGHTS for kind, form in enumerate(forms))
+    return np.column_stack([column.astype(np.int32) for column in slots])
 
 
 def _fit_tagger(words: Words, features: np.ndarray, tags: np.ndarray) -> crf.Tagger:
@@ -138,14 +140,16 @@ def _annotated(words: Words, ids: pa.Table, spans: DataFrame) -> np.ndarray:
 def _cue_words(words: Words, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Whether each word has a feature that a likelihood-ratio test ties to the toxic documents."""
     fresh = _in_fresh_context(words)
-    docs, ids = owners_of(words.offsets)[fresh], words.ids[fresh]
+    holders = np.zeros((2, features.shape[1], _WEIGHTS), np.min_scalar_type(len(toxic)))
+    for (start, end), label in zip(pairwise(words.offsets), toxic, strict=True):
+        # An index that repeats is raised once, so this counts documents.
+        holders[int(label), np.arange(features.shape[1]), features[words.ids[start:end][fresh[start:end]]]] += 1
+
     cues = np.zeros(len(features), bool)
-    for slots in features.T:
-        pairs = np.sort(docs * _WEIGHTS + slots[ids])
-        holders, held = np.divmod(pairs[run_heads(pairs)], _WEIGHTS)
-        hits, misses = (np.bincount(held[toxic[holders] == label], minlength=_WEIGHTS) for label in (True, False))
-        chance, total = (hits.sum() + 1) / (len(held) + 2), hits + misses
-        lifted = np.flatnonzero(hits * (1 - chance) > _CUE_LIFT * misses * chance)
+    for slots, misses, hits in zip(features.T, *holders, strict=True):
+        total = hits + misses
+        chance = (hits.sum() + 1) / (total.sum() + 2)
+        lifted = np.flatnonzero(hits * (1 - chance) > _CUE_LIFT * chance * misses)
         seen = np.stack([hits[lifted], misses[lifted]])
         log_ratio = (seen * np.log(np.maximum(seen, 1) / np.outer([chance, 1 - chance], total[lifted]))).sum(axis=0)
         cues |= np.isin(slots, lifted[log_ratio > np.log(10 + np.count_nonzero(total > 2))])
@@ -154,10 +158,13 @@ def _cue_words(words: Words, features: np.ndarray, toxic: np.ndarray) -> np.ndar
 
 def _in_fresh_context(words: Words) -> np.ndarray:
     """Whether each word is the first with its two neighbors to the left, and to the right: copies count once."""
-    hashes = words.hashes()
-    trigrams = mix(mix(hashes) + np.roll(hashes, -1)) + np.roll(hashes, -2)
-    first = np.zeros(len(hashes), bool)
-    first[np.unique(trigrams, return_index=True)[1]] = True
+    trigrams = np.zeros(len(words.ids), np.int64)
+    for step in range(3):
+        trigrams *= len(words.vocabulary) | 1
+        trigrams += np.roll(words.ids, -step)
+    order, first = np.argsort(trigrams, kind="stable"), np.empty(len(trigrams), bool)
+    trigrams.sort()
+    first[order] = run_heads(trigrams)
     return first & np.roll(first, 2)
 
 
