@@ -29,6 +29,8 @@ Lookup = Callable[[np.ndarray, int], np.ndarray]
 
 _SMALLEST_BLOCK_BYTES = 256 << 10
 _SHARES_PER_BLOCK = 2
+_MOST_TASKS = 200_000
+_UNMERGED_KEYS = 1 << 20
 _VARINT_LIMITS = np.array([1 << bits for bits in range(7, 64, 7)], np.uint64)
 
 
@@ -39,9 +41,9 @@ class Blocks:
         sizes = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
         self.text_bytes = docs.agg(F.sum(sizes)).first()[0] or 1
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        count = max(math.ceil(self.text_bytes / block_bytes), min(4 * cores, self.text_bytes // _SMALLEST_BLOCK_BYTES))
-        self._blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count)).groupBy("block")
-        self._shares = _SHARES_PER_BLOCK * count + 1
+        count = max(math.ceil(self.text_bytes / block_bytes), min(cores, self.text_bytes // _SMALLEST_BLOCK_BYTES))
+        self._count, self._shares = count, _SHARES_PER_BLOCK * count + 1
+        self._blocks = self._by_block(docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count)))
 
     def frequencies(self, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
         """Answers with the number of occurrences of each key that has more than one."""
@@ -86,7 +88,12 @@ class Blocks:
 
             return pa.Table.from_batches([compute(chunk, lookup) for chunk in chunks(docs.to_batches())])
 
-        return self._blocks.cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+        return self._blocks.cogroup(self._by_block(answers)).applyInArrow(run, schema)
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        """Hashing would give some tasks several blocks and others none, so the blocks are dealt out by number."""
+        numbered = rows.withColumn("block", F.col("block").cast("int"))
+        return numbered.repartitionById(min(self._count, _MOST_TASKS), "block").groupBy("block")
 
     def _of_repeated_keys(self, entries_of: Callable[[pa.RecordBatch], Entries], reducers: list[np.ufunc]) -> DataFrame:
         """The first value of an entry is a count, and the last is what is asked for."""
@@ -120,7 +127,16 @@ class Blocks:
 
 
 def reduce_by_key(parts: Iterable[Entries], reducers: Sequence[np.ufunc]) -> Entries:
-    """One entry for each key, in the order of the keys."""
+    """One entry for each key, in the order of the keys. Parts are merged as they come, so repeats take no memory."""
+    held = []
+    for part in parts:
+        if held and sum(len(keys) for keys, *_ in held) > 2 * len(held[0][0]) + _UNMERGED_KEYS:
+            held = [_merge(held, reducers)]
+        held.append(part)
+    return _merge(held, reducers)
+
+
+def _merge(parts: list[Entries], reducers: Sequence[np.ufunc]) -> Entries:
     keys, *values = map(np.concatenate, zip(*parts, strict=True))
     order = np.argsort(keys)
     starts = np.flatnonzero(run_heads(keys[order]))
