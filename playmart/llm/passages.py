@@ -7,10 +7,14 @@ has only about 2n/t windows that hold a passage of t shingles, and only their si
 1. Each signature is resolved to the first document that has it, so a passage in m documents costs m, not m * m.
 2. Where the windows of enough hash functions overlap and have an earlier document, their passages are candidates.
 3. Candidates meet the documents that their windows name, and are verified by exact Jaccard similarity.
+
+In a large corpus the first holder of a short shingle is often unrelated. So one more tree is built over blocks
+of so many shingles that whoever shares one is alike. That way no exact repeat goes unnoticed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -65,6 +69,11 @@ class Likeness:
         """The number of shingles in a run."""
         return self.words - self.shingle_words + 1
 
+    @property
+    def overlap(self) -> int:
+        """The number of different shingles that two runs must share."""
+        return math.ceil(2 * self.width * self.similarity / (1 + self.similarity))
+
 
 def repeated_passages(docs: DataFrame, likeness: Likeness | None = None) -> DataFrame:
     """One row for each longest stretch of a document that runs alike to those of one earlier document cover.
@@ -101,14 +110,14 @@ def cut_repeated_passages(docs: DataFrame, likeness: Likeness | None = None) ->
     return cut.withColumn("passages", F.coalesce("passages", F.array()))
 
 
-def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+def compact_windows(hashes: np.ndarray, spans: np.ndarray, width: int) -> np.ndarray:
     """The rows left, center and right (exclusive) of the Cartesian trees' nodes that span `width` hashes or more.
 
-    The trees of all texts are built together, a level at a time, by splitting each span at its least hash.
+    The trees of all `spans` (start, end) are built together, a level at a time, by splitting each at its least hash.
     """
     places = np.arange(len(hashes) + 1, dtype=np.uint64) * _SCRAMBLE & _LOW_HALF
     priorities = np.pad(hashes, (0, 1)) >> 32 << 32 | places
-    spans, nodes = np.column_stack([offsets[:-1], offsets[1:]]), [np.empty((3, 0), np.int64)]
+    nodes = [np.empty((3, 0), np.int64)]
     while len(spans := spans[spans[:, 1] - spans[:, 0] >= width]):
         least = np.minimum.reduceat(priorities, spans.ravel())[::2]
         (left, right), center = spans.T, (least * _UNSCRAMBLE & _LOW_HALF).view(np.int64)
@@ -117,36 +126,39 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> np.n
     return np.concatenate(nodes, axis=1)
 
 
+def _windows(shingles: np.ndarray, offsets: np.ndarray, likeness: Likeness) -> list[np.ndarray]:
+    """Of every window: its text, where its first run starts and beyond its last, its center, votes and signature."""
+    sums, found = offsets_of(np.pad(shingles, (0, likeness.overlap)).view(np.int64)), []
+    trees = [(1, 1)] * likeness.hashes + [(likeness.overlap, likeness.agreeing)]
+    for factor, (length, votes) in zip(mix(np.arange(1, len(trees) + 1)) | 1, trees, strict=True):
+        hashes = (sums[length:] - sums[:-length])[: len(shingles)].view(np.uint64) * factor
+        spans, width = np.column_stack([offsets[:-1], offsets[1:] - length + 1]), likeness.width - length + 1
+        left, center, right = compact_windows(hashes, spans, width)
+        first, beyond = np.maximum(left, center - width + 1), np.minimum(center, right - width) + 1
+        found.append([first, beyond, center, np.full(len(center), votes), hashes[center].view(np.int64)])
+    windows = np.concatenate(found, axis=1)
+    return [owners_of(offsets)[windows[0]], *windows]
+
+
 def _candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The stretches (doc_id, start, text) to be compared with a source_doc_id."""
     blocks, width = Blocks(texts), likeness.width
     signatures = min(_SIGNATURES_PER_BYTE * blocks.text_bytes, 1 << 62) | 1
 
-    def windows_of(shingles: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-        """Text, left, center, right and signature of the windows of all hash functions."""
-        found = []
-        for factor in mix(np.arange(1, likeness.hashes + 1)) | 1:
-            hashes = shingles * factor
-            nodes = compact_windows(hashes, offsets, width)
-            found.append(np.vstack([nodes, (hashes[nodes[1]] % signatures).view(np.int64)]))
-        windows = np.concatenate(found, axis=1)
-        return [np.searchsorted(offsets, windows[1], "right") - 1, *windows]
-
     def holders(chunk: pa.RecordBatch) -> Entries:
-        rows, *_, signature = windows_of(*Words(chunk["text"]).shingles(likeness.shingle_words))
-        return signature, chunk["doc_id"].to_numpy()[rows]
+        rows, *_, signature = _windows(*Words(chunk["text"]).shingles(likeness.shingle_words), likeness)
+        return signature % signatures, chunk["doc_id"].to_numpy()[rows]
 
     def stretches(chunk: pa.RecordBatch, first_holder: Lookup) -> pa.RecordBatch:
         words, ids = Words(chunk["text"]), chunk["doc_id"].to_numpy()
         shingles, offsets = words.shingles(likeness.shingle_words)
-        *windows, signature = windows_of(shingles, offsets)
-        sources = first_holder(signature, ids.max())
+        *windows, signature = _windows(shingles, offsets, likeness)
+        sources = first_holder(signature % signatures, ids.max())
         earlier = sources < ids[windows[0]]
-        rows, left, center, right, sources = (column[earlier] for column in (*windows, sources))
+        rows, first, beyond, center, weight, sources = (column[earlier] for column in (*windows, sources))
 
         # The interval join: a sweep counts, for the run at each start, the windows that hold it.
-        first, beyond = np.maximum(left, center - width + 1), np.minimum(center, right - width) + 1
-        votes = np.cumsum(np.bincount(first, minlength=len(shingles)) - np.bincount(beyond, minlength=len(shingles)))
+        votes = np.cumsum(np.bincount(first, weight, len(shingles)) - np.bincount(beyond, weight, len(shingles)))
         agreed = offsets_of(votes >= likeness.agreeing)
         rows, center, sources = (column[agreed[beyond] > agreed[first]] for column in (rows, center, sources))
 

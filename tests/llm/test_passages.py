@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, read_rows
 @settings(deadline=None)
 @given(st.permutations(range(40)), st.integers(0, 40), st.integers(2, 9))
 def test_every_long_enough_run_lies_in_the_one_window_of_its_least_hash(ranks, cut, width):
-    windows = compact_windows(np.array(ranks, np.uint64) << 40, np.array([0, cut, 40]), width).T.tolist()
+    windows = compact_windows(np.array(ranks, np.uint64) << 40, np.array([[0, cut], [cut, 40]]), width).T.tolist()
     for start in range(40):
         for end in range(start + width, 41):
             centers = [center for left, center, right in windows if left <= start <= center < end <= right]
@@ -49,6 +49,14 @@ def test_a_passage_in_many_documents_leads_each_to_the_first(spark, monkeypatch,
     assert found.count() < 4 * len(texts)
 
 
+def test_a_repeat_is_found_although_earlier_documents_hold_all_its_shingles(spark):
+    chance = random.Random(4)
+    shared = prose(chance, 50)
+    parts = [shared[start : start + 20] for start in range(31)] * 20 + [shared, shared]
+    texts = [" ".join(prose(chance, 30) + part + prose(chance, 30)) for part in parts]
+    assert_same_rows(repeated_passages(documents(spark, texts)).select("doc_id", "source_doc_id"), [(621, 620)])
+
+
 def test_cutting_leaves_first_occurrences_and_other_texts_alone(spark):
     text, droning = " ".join(prose(random.Random(3), 60)), "la " * 5000
     rows = [(-1, text), (2, f" {text}\n"), (2, f" {text}\n"), (None, text), (3, None), (4, droning), (5, droning)]
