@@ -23,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import merge_intervals, mix, offsets_of, owners_of, places_in, ranges
@@ -94,8 +94,8 @@ def repeated_passages(docs: DataFrame, likeness: Likeness | None = None) -> Data
         sources = join_by_id(texts, demand.withColumnRenamed("source_doc_id", "doc_id"), cleanup=scratch)
         copies = sources.selectExpr("doc_id", "explode(sequence(0, salts - 1))", "NULL", "NULL", "text")
         queued = salted.union(copies).repartition("source_doc_id", "salt")
-        verify = partial(_verify_queue, likeness)
-        return materialize(queued.sortWithinPartitions("source_doc_id", "salt", "doc_id").mapInArrow(verify, _PASSAGES))
+        ordered = queued.sortWithinPartitions("source_doc_id", "salt", "doc_id")
+        return materialize(_without_second_hand(ordered.mapInArrow(partial(_verify_queue, likeness), _PASSAGES)))
 
 
 def cut_repeated_passages(docs: DataFrame, likeness: Likeness | None = None) -> DataFrame:
@@ -126,6 +126,14 @@ def compact_windows(hashes: np.ndarray, spans: np.ndarray, width: int) -> np.nda
     return np.concatenate(nodes, axis=1)
 
 
+def _without_second_hand(found: DataFrame) -> DataFrame:
+    """Leave out a stretch that lies within the furthest-reaching one before it, if that has an earlier source."""
+    before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_doc_id")
+    reach = F.struct((-F.col("end")).alias("rank"), "end", "source_doc_id")
+    covered = found.withColumn("cover", F.min(reach).over(before))
+    return covered.where("NOT (cover.end >= end AND cover.source_doc_id < source_doc_id)").drop("cover")
+
+
 def _windows(shingles: np.ndarray, offsets: np.ndarray, likeness: Likeness) -> list[np.ndarray]:
     """Of every window: its text, where its first run starts and beyond its last, its center, votes and signature."""
     sums, found = offsets_of(np.pad(shingles, (0, likeness.overlap)).view(np.int64)), []
