@@ -7,7 +7,9 @@
 4. A tile joins its sets on their prefixes, applies the length, positional and suffix filters, and verifies.
    It reports a count of links and a spanning tree, so no pair ever becomes a row.
 
-Copies cost linear work. The links among n near copies take n * n / 2 verifications, spread evenly over tiles.
+A crowd of near copies would still need all its pairs verified. But Jaccard distance is a metric, so the sets
+within half the allowed distance of the crowd's center all link. That core costs linear work, like copies,
+and only the pairs with a set outside it go to tiles.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from playmart.llm.words import Words
 from playmart.operators.graph import connected_components
 from playmart.operators.joins import skew_join
 from playmart.operators.pairs import bucket_pairs
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import ScratchTable, materialize
 
 # A token is a shingle's hash under the logarithm of its frequency, so that tokens sort from the rarest.
 _HASH_BITS, _HIGHEST_LEVEL = 58, 63
@@ -141,38 +143,82 @@ def _suffices(overlap, total_size, threshold: Fraction):
 
 
 def _links(sets: DataFrame, classes: DataFrame, threshold: Fraction, scratch: ExitStack) -> DataFrame:
-    """For each distinct set and each tile that links it: its `links` there and the `root` that they lead to."""
-    load = F.sum(F.col("n_shingles") + _SHINGLES_PER_SET)
-    crowded = classes.groupBy("anchor").agg(F.ceil(load / _PACK_SHINGLES).alias("packs")).where("packs > 1")
-    pack = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "packs")).alias("pack")
-    packed = skew_join(classes, materialize(crowded, scratch), ["anchor"], "left").select("doc_id", "copies", pack)
-
+    """For each distinct set and each tile or core that links it: its `links` there and the `root` they lead to."""
+    packed, within_cores = _pack(sets, classes, threshold, scratch)
     prefixes = join_by_id(sets.select("doc_id", "n_shingles", "n_shared", "prefix"), packed, cleanup=scratch)
-    sides = _tiles(prefixes, threshold).withColumn("pack", F.explode(F.array_distinct(F.array("left", "right"))))
-    seats = packed.join(sides, "pack")
+    tiles, packs = _meeting_units(prefixes, threshold), materialize(packed.select("unit", "pack").distinct(), scratch)
+    for unit, side in [("a", "left"), ("b", "right")]:
+        tiles = tiles.join(packs.toDF(unit, side), unit).drop(unit)
+    sides = tiles.withColumn("pack", F.explode(F.array_distinct(F.array("left", "right"))))
+    seats = packed.select("doc_id", "copies", "pack").join(sides, "pack")
     members = join_by_id(sets.select("doc_id", "n_shingles", "shared"), seats, cleanup=scratch)
 
     def link(tile: pa.Table) -> pa.Table:
         return _span_tile(tile.sort_by("doc_id"), threshold)
 
-    return members.groupBy("left", "right").applyInArrow(link, "doc_id long, root long, links long")
+    return members.groupBy("left", "right").applyInArrow(link, "doc_id long, root long, links long").union(within_cores)
+
+
+def _pack(sets: DataFrame, classes: DataFrame, threshold: Fraction, scratch: ExitStack) -> tuple[DataFrame, DataFrame]:
+    """Each set's `pack`, and its `unit`: the core that it is in, or else its pack. Also the links within cores."""
+    packs = F.ceil(F.sum(F.col("n_shingles") + _SHINGLES_PER_SET) / _PACK_SHINGLES).alias("packs")
+    loads = classes.groupBy("anchor").agg(packs)
+    crowds = scratch.enter_context(ScratchTable(loads.where("packs > 1"), size=F.count("*")))
+    if not crowds.metrics["size"]:
+        packed = classes.selectExpr("doc_id", "copies", "anchor AS pack", "anchor AS unit")
+        return packed, classes.selectExpr("doc_id", "doc_id", "copies").limit(0)
+
+    crowded = skew_join(classes, crowds.rows, ["anchor"]).select("doc_id", "copies", "packs")
+    central = materialize(_core_members(join_by_id(sets, crowded, cleanup=scratch), threshold, scratch), scratch)
+    cores = central.groupBy("core").agg(packs, F.min("doc_id").alias("root"), F.sum("copies").alias("documents"))
+    central = skew_join(central, materialize(cores, scratch), ["core"])
+    others = skew_join(classes, crowds.rows, ["anchor"], "left").join(central, "doc_id", "left_anti")
+    own, shared = (F.xxhash64(key, F.pmod(F.xxhash64("doc_id"), "packs")) for key in ("anchor", "core"))
+    packed = others.select("doc_id", "copies", own.alias("pack"), own.alias("unit"))
+    packed = packed.union(central.select("doc_id", "copies", shared, "core"))
+    return materialize(packed, scratch), central.selectExpr("doc_id", "root", "documents - copies")
 
 
-def _tiles(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of packs (left, right) that share a prefix token early enough for their shortest sets to link."""
-    entries = prefixes.select("pack", "n_shingles", "n_shared", F.posexplode("prefix").alias("position", "token"))
-    postings = entries.groupBy("token", "pack").agg(
-        F.count("*").alias("sets"), F.min("n_shingles").alias("size"), F.expr("max(n_shared - position) AS reach")
+def _core_members(crowded: DataFrame, threshold: Fraction, scratch: ExitStack) -> DataFrame:
+    """The sets that are close to their crowd's center, whose hash names their `core`.
+
+    Any center gives the right links, and a good one saves work: here the tokens that most sets of one pack have.
+    """
+
+    def majority(pack: pa.Table) -> pa.Table:
+        tokens, counts = np.unique(bytes_of(pack["shared"])[0].view(np.uint64), return_counts=True)
+        return pa.table({"anchor": pack["anchor"][:1], "center": [tokens[2 * counts > len(pack)].tobytes()]})
+
+    @F.arrow_udf("long")
+    def overlap(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        sides = ((np.frombuffer(tokens.as_buffer(), np.uint64) for tokens in side) for side in (ours, theirs))
+        return pa.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in zip(*sides, strict=True)], "int64")
+
+    first_packs = crowded.where(F.xxhash64("doc_id") % F.col("packs") == 0).select("anchor", "shared")
+    centers = materialize(first_packs.groupBy("anchor").applyInArrow(majority, "anchor long, center binary"), scratch)
+    total = F.expr("n_shingles + octet_length(center) div 8")
+    is_close = _suffices(overlap("shared", "center"), total, (1 + threshold) / 2)
+    close = skew_join(crowded, centers, ["anchor"]).where(is_close)
+    return close.select("doc_id", "copies", "n_shingles", F.xxhash64("center").alias("core"))
+
+
+def _meeting_units(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of units (a, b) that share a prefix token early enough for their shortest sets to link."""
+    entries = prefixes.select("unit", "pack", "n_shingles", "n_shared", F.posexplode("prefix").alias("place", "token"))
+    postings = entries.groupBy("token", "unit").agg(
+        F.expr("count_if(unit = pack) AS unverified"),
+        F.min("n_shingles").alias("size"),
+        F.expr("max(n_shared - place) AS reach"),
     )
     buckets = postings.select(
         "token",
-        F.struct("pack", "size", "reach", "sets").alias("posting"),
-        F.count("*").over(Window.partitionBy("token")).alias("packs"),
+        F.struct("unit", "size", "reach", "unverified").alias("posting"),
+        F.count("*").over(Window.partitionBy("token")).alias("units"),
     )
-    met = bucket_pairs(buckets.where("packs > 1"), ["token"], "posting", "packs")
+    met = bucket_pairs(buckets.where("units > 1"), ["token"], "posting", "units")
     promising = met.where(_suffices(F.least("a.reach", "b.reach"), F.col("a.size") + F.col("b.size"), threshold))
-    inner = postings.where((F.col("sets") > 1) & _suffices(F.col("reach"), 2 * F.col("size"), threshold))
-    return promising.selectExpr("a.pack AS left", "b.pack AS right").union(inner.select("pack", "pack")).distinct()
+    inner = postings.where((F.col("unverified") > 1) & _suffices(F.col("reach"), 2 * F.col("size"), threshold))
+    return promising.selectExpr("a.unit AS a", "b.unit AS b").union(inner.select("unit", "unit")).distinct()
 
 
 def _span_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:

@@ -52,6 +52,23 @@ def test_a_crowd_that_is_split_over_many_tiles_loses_no_link(spark, monkeypatch,
     assert_same_rows(jaccard.near_duplicates(documents(spark, texts)), by_brute_force(dict(enumerate(texts)), 5, 80))
 
 
+def test_the_core_of_a_crowd_is_linked_without_verifying_its_pairs(spark, monkeypatch):
+    verified, similar_sets = spark.sparkContext.accumulator(0), jaccard._similar_sets
+
+    def counting(tile, threshold):
+        for one, others in similar_sets(tile, threshold):
+            verified.add(len(others))
+            yield one, others
+
+    monkeypatch.setattr(jaccard, "_similar_sets", counting)
+    chance, size = random.Random(5), 3000
+    base = prose(chance, 150)
+    texts = [" ".join([*base[: n % 150], f"own{n}", *base[n % 150 + 1 :]]) for n in range(size)]
+    found = jaccard.near_duplicates(documents(spark, texts))
+    assert_same_rows(found, [(doc_id, 146, 0, size - 1) for doc_id in range(size)])
+    assert verified.value < size**2 / 10
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(100)]
     texts = [" ".join(words), " ".join(words[:85]), " ".join(words[16:])]
