@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,12 @@ _SEPARATOR, _FIRST_SYMBOL = 1, 2
 
 
 def find_benchmark_text(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 4 << 20, part_bytes: int = 4 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    shard_bytes: int = 4 << 20,
+    part_bytes: int = 4 << 20,
+    parts_per_pass: int = 8,
 ) -> DataFrame:
     """Add to each row n_words, the `spans` to remove, the words in them (n_hit) and the `item_ids` found.
 
@@ -39,18 +45,20 @@ def find_benchmark_text(
     or touch are merged into one span, given in code points and in words. Item ids are sorted as strings.
 
     Null and empty texts have no words, on either side. A repeated item counts once, and one without an id is
-    searched for but not listed. The benchmark is broadcast in parts of about `part_bytes` of text, and each
-    part takes a pass over the documents.
+    searched for but not listed. The benchmark is broadcast in parts of about `part_bytes` of text. A worker
+    holds `parts_per_pass` of them and searches one index for all; a larger benchmark takes further passes.
     """
+    if window < 1 or parts_per_pass < 1:
+        raise ValueError("a phrase needs a word, and a pass needs a part")
+    waiting = (Shared(docs.sparkSession, _Phrases(items, window)) for items in _parts(benchmark, part_bytes))
     marked = docs.withColumns({"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})
     stored = None
-    for number, items in enumerate(_parts(benchmark, part_bytes)):
+    for number, parts in enumerate(iter(lambda: list(islice(waiting, parts_per_pass)), [])):
         if stored:
             stored.replace(marked)
         elif number:
             stored = ScratchTable(marked)
-        phrases = Shared(docs.sparkSession, _Phrases(items, window))
-        marked = with_computed(stored.rows if stored else marked, partial(_search, phrases), _FINDINGS, shard_bytes)
+        marked = with_computed(stored.rows if stored else marked, partial(_search, parts), _FINDINGS, shard_bytes)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["n_words"])
     return marked.withColumns({"n_hit": n_hit, "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids")))})
 
@@ -74,55 +82,68 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
 
 
 class _Phrases:
-    """The distinct phrases of some items, as rows of word ids padded with -1, and the items that hold each."""
+    """The distinct phrases of some items, as stretches of the items' word ids, and the items that hold each."""
 
     def __init__(self, items: pa.Table, window: int):
         words = Words(items["text"], ALPHANUMERIC)
+        self._window, self._vocabulary, self._ids = window, words.vocabulary, words.ids
         counts = np.maximum(words.counts - window + 1, words.counts > 0)
         holders, starts = owners_of(offsets_of(counts)), ranges(words.offsets[:-1], counts)
-        rows = np.lib.stride_tricks.sliding_window_view(np.pad(words.ids, (0, window)), window)[starts]
-        rows[np.arange(window) >= words.counts[holders, None]] = -1
+        lengths = np.minimum(words.counts[holders], window)
+        rows = self._rows(words.ids, starts, lengths)
+        _, first, phrases, sizes = np.unique(rows, axis=0, return_index=True, return_inverse=True, return_counts=True)
 
-        self.vocabulary = words.vocabulary
-        self.rows, phrases, sizes = np.unique(rows, axis=0, return_inverse=True, return_counts=True)
+        self._starts, self.lengths = starts[first].astype(np.int32), lengths[first].astype(np.int32)
         self._item_ids = items["item_id"].combine_chunks().cast(pa.string())
-        self._holders, self._offsets = holders[np.argsort(phrases)], offsets_of(sizes)
+        self._holders, self._offsets = holders[np.argsort(phrases)].astype(np.int32), offsets_of(sizes)
+
+    def spelled_in(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases whose words are all in a shard's vocabulary, and their symbols there."""
+        ids = places_in(self._vocabulary, vocabulary)[self._ids]
+        unknown_before = offsets_of(ids < 0)
+        possible = np.flatnonzero(unknown_before[self._starts + self.lengths] == unknown_before[self._starts])
+        return possible, self._rows(ids, self._starts[possible], self.lengths[possible])
 
     def items(self, docs: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """The distinct (document, item id) of occurrences."""
-        docs, phrases = np.divmod(np.unique(docs * len(self.rows) + phrases), len(self.rows))
+        docs, phrases = np.divmod(np.unique(docs * len(self.lengths) + phrases), len(self.lengths))
         sizes = self._offsets[phrases + 1] - self._offsets[phrases]
         pairs = np.repeat(docs, sizes) * len(self._item_ids) + self._holders[ranges(self._offsets[phrases], sizes)]
         docs, items = np.divmod(np.unique(pairs), len(self._item_ids))
         return docs, self._item_ids.take(items)
 
+    def _rows(self, ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A row of symbols for each stretch of word ids, padded with 0."""
+        symbols = np.pad((ids + _FIRST_SYMBOL).astype(np.int32), (0, self._window))
+        rows = np.lib.stride_tricks.sliding_window_view(symbols, self._window)[starts]
+        rows[np.arange(self._window) >= lengths[:, None]] = 0
+        return rows
+
 
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _occurrences(words: Words, index: FMIndex, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(document, phrase, first word) of every occurrence in a shard."""
-    index = FMIndex(np.insert(words.ids + _FIRST_SYMBOL, words.offsets[1:], _SEPARATOR))
-    places = places_in(phrases.vocabulary, words.vocabulary)
-    symbols = np.append(np.where(places < 0, -1, places + _FIRST_SYMBOL), 0).astype(np.int32)[phrases.rows]
-    possible = np.flatnonzero((symbols >= 0).all(axis=1))
-    found, positions = index.find(symbols[possible])
+    possible, symbols = phrases.spelled_in(words.vocabulary)
+    found, positions = index.find(symbols)
     doc_starts = words.offsets + np.arange(len(words.offsets))
     docs = np.searchsorted(doc_starts, positions, "right") - 1
     return docs, possible[found], positions - doc_starts[docs]
 
 
-def _search(benchmark: Shared, shard: pa.RecordBatch) -> dict:
-    """Add the findings for one part of the benchmark to those that the shard's rows carry."""
-    phrases, words = benchmark.value, Words(shard["text"], ALPHANUMERIC)
-    docs, found, first = _occurrences(words, phrases)
-    item_docs, item_ids = phrases.items(docs, found)
-    item_docs = np.concatenate([item_docs, pc.list_parent_indices(shard["item_ids"])])
-    item_ids = pa.concat_arrays([item_ids, shard["item_ids"].flatten().cast(pa.string())])
-
-    earlier = shard["spans"].flatten()
-    docs = np.concatenate([docs, pc.list_parent_indices(shard["spans"])])
-    first = np.concatenate([first, earlier.field("first_word")])
-    lengths = np.concatenate([(phrases.rows[found] >= 0).sum(axis=1), earlier.field("n_words")])
+def _search(parts: list[Shared], shard: pa.RecordBatch) -> dict:
+    """Add the findings for some parts of the benchmark to those that the shard's rows carry."""
+    words, earlier = Words(shard["text"], ALPHANUMERIC), shard["spans"].flatten()
+    index = FMIndex(np.insert(words.ids + _FIRST_SYMBOL, words.offsets[1:], _SEPARATOR))
+    stretches = [(pc.list_parent_indices(shard["spans"]), earlier.field("first_word"), earlier.field("n_words"))]
+    items = [(pc.list_parent_indices(shard["item_ids"]), shard["item_ids"].flatten().cast(pa.string()))]
+    for phrases in (part.value for part in parts):
+        docs, found, first = _occurrences(words, index, phrases)
+        stretches.append((docs, first, phrases.lengths[found]))
+        items.append(phrases.items(docs, found))
+
+    docs, first, lengths = map(np.concatenate, zip(*stretches, strict=True))
     docs, first, beyond = merge_intervals(docs, first, first + lengths)
     start, end = words.character_spans(docs, first, beyond)
+    item_docs, item_ids = np.concatenate([rows for rows, _ in items]), pa.concat_arrays([ids for _, ids in items])
     return {
         "n_words": words.counts,
         "spans": lists(structs(start=start, end=end, first_word=first, n_words=beyond - first), docs, len(shard)),

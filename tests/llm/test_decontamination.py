@@ -14,9 +14,14 @@ from playmart.llm import jobs
 from playmart.llm.decontamination import cut_benchmark_text, find_benchmark_text
 from playmart.llm.fm_index import FMIndex, suffix_array
 from tests.llm.texts import ODD_TEXTS, documents, lower, prose, rows_of, with_clashes
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, physical_plan, read_rows
 
 SYMBOLS = st.sampled_from([1, 2, 3, 70_000])
+SIZES = {
+    "at once": {},
+    "in parts": {"shard_bytes": 500, "part_bytes": 900},
+    "in passes": {"shard_bytes": 500, "part_bytes": 450, "parts_per_pass": 2},
+}
 
 
 def words_of(text: str | None) -> tuple[str, ...]:
@@ -55,7 +60,7 @@ def test_the_index_finds_what_a_scan_finds(text, phrase):
     assert sorted(positions) == [start for start in range(len(text)) if text[start : start + len(phrase)] == phrase]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 500, "part_bytes": 900}], ids=["at once", "in parts"])
+@pytest.mark.parametrize("sizes", SIZES.values(), ids=SIZES)
 def test_findings_equal_brute_force(spark, sizes):
     chance = random.Random(3)
     texts = [*ODD_TEXTS, *(", ".join(prose(chance, length, 7)) for length in [*range(80), 200_000])]
@@ -74,6 +79,13 @@ def test_merged_spans_are_cut_and_no_phrase_crosses_documents(spark):
     assert_same_rows(cut_benchmark_text(marked).select("doc_id", "text"), [(1, "é😀 ; x !"), *rows[1:]])
 
 
+def test_several_parts_share_one_pass_and_store_no_copy_of_the_corpus(spark):
+    benchmark = benchmark_of(spark, [(n, f"item {n}") for n in range(8)])
+    marked = find_benchmark_text(documents(spark, ["item 0, item 7"]), benchmark, part_bytes=100)
+    assert physical_plan(marked).count("MapInArrow") == 1 and not marked.inputFiles()
+    assert marked.first().item_ids == ["0", "7"]
+
+
 def test_either_table_may_be_empty(spark):
     assert find_benchmark_text(rows_of(spark, []), benchmark_of(spark, [(1, "a")])).collect() == []
     assert find_benchmark_text(documents(spark, ["a b"]), benchmark_of(spark, [])).first().n_hit == 0
