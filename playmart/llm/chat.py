@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.ids import with_dense_ids
 from playmart.operators.skew import by_group_size
 
 _TURNS_PER_STRETCH = 4096
@@ -92,7 +93,8 @@ def chat_segments(turns: DataFrame, template: Template | None = None) -> DataFra
 
     Turns are ordered by number, nulls last, then by role and text. Repeated rows are repeated turns. A null role
     or text is empty, and the rows without a conv_id are one conversation. A conversation too large for a task is
-    run in stretches of turn numbers, which hand on only their size and their last state.
+    sorted in parallel and run in stretches, which hand on only their size and their last state. That divides it
+    even if its turn numbers are all equal or missing.
     """
     template = template or Template()
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
@@ -131,22 +133,26 @@ def assemble_conversations(segments: DataFrame) -> DataFrame:
     return gathered.withColumn("text", F.array_join("segments.text", ""))
 
 
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
+
+
 def _run(rows: DataFrame, *group: str) -> DataFrame:
     """Each turn's `place` in its group, and the `state` that it finds there."""
-    in_order = Window.partitionBy(*group).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy(*group).orderBy(*_turn_order())
     place = F.row_number().over(in_order).cast("long") - 1
     return rows.withColumns({"place": place, "state": F.lag("role").over(in_order)})
 
 
 def _run_in_stretches(rows: DataFrame) -> DataFrame:
-    number = F.expr(f"turn div {_TURNS_PER_STRETCH}").alias("number")
-    cut = rows.withColumn("stretch", F.struct("conv_id", F.isnull("turn").alias("last"), number))
-    summaries = cut.groupBy("stretch").agg(F.count("*").alias("size"), F.max(F.struct("turn", "role")).alias("end"))
+    ranked = with_dense_ids(rows, "rank", ["conv_id", *_turn_order()])
+    cut = ranked.withColumn("stretch", F.struct("conv_id", F.expr(f"rank div {_TURNS_PER_STRETCH} AS number")))
+    summaries = cut.groupBy("stretch").agg(F.count("*").alias("size"), F.max_by("role", "rank").alias("end"))
     in_order = Window.partitionBy("stretch.conv_id").orderBy("stretch")
     handed_on = summaries.select(
         "stretch",
         (F.sum("size").over(in_order) - F.col("size")).alias("earlier"),
-        F.lag("end.role").over(in_order).alias("entry"),
+        F.lag("end").over(in_order).alias("entry"),
     )
     joined = _run(cut, "stretch").join(handed_on, "stretch")
     return joined.selectExpr(*rows.columns, "earlier + place AS place", "coalesce(state, entry) AS state")

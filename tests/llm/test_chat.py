@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from playmart.llm import chat
 from playmart.llm.chat import Template, assemble_conversations, chat_segments
 from tests.llm.texts import ODD_TEXTS, with_clashes
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, settings
 
 # All turns in this file are made up for the tests.
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
@@ -59,6 +60,16 @@ def test_a_giant_conversation_is_run_in_stretches_with_the_same_result(spark, mo
     assert_same_rows(found, [*expected, (1, "user", "c", True)])
 
 
+@pytest.mark.parametrize("turn", [None, 0])
+def test_a_giant_conversation_of_one_repeated_row_is_spread_over_tasks(spark, monkeypatch, at_scale, turn):
+    monkeypatch.setattr(chat, "_TURNS_PER_STRETCH", 7)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        segments = chat_segments(turns_of(spark, [(1, turn, "user", "again")] * 600))
+        found = segments.select("segment", "allowed", F.spark_partition_id().alias("task")).collect()
+    assert_same_rows([row[:2] for row in found], [(n, n < 3) for n in range(1800)])
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+
 def test_no_turns_give_no_rows_and_ambiguous_templates_are_refused(spark):
     assert assemble_conversations(chat_segments(turns_of(spark, []))).collect() == []
     for ambiguous in ({"closing": "##"}, {"closing": "<turn>"}, {"separator": "<"}, {"escape": "<"}, {"opening": "1"}):
