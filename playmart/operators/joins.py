@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.profiles import Profile
-from playmart.operators.sizes import fits_broadcast, shuffle_partitions
+from playmart.operators.sizes import broadcast_threshold, estimated_bytes, fits_broadcast, shuffle_partitions
 from playmart.operators.skew import hot_keys
 
 
@@ -36,6 +36,9 @@ def skew_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
     if only_filters:
         lookup = lookup.distinct()
+    if estimated_bytes(lookup) <= broadcast_threshold(lookup):
+        # It only seems small, and Spark would broadcast it on its own.
+        lookup = lookup.hint("merge")
     if isinstance(profile, Profile):
         return salted_join(rows, lookup, keys, how, profile.hot_keys(keys))
     return salted_join(rows, lookup, keys, how, hot_keys(rows if profile is None else profile, keys))

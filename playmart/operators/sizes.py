@@ -1,22 +1,37 @@
-"""Decisions that depend on how large a DataFrame is, taken from file sizes rather than from a count."""
+"""Decisions that depend on how large a DataFrame is. File sizes settle them, unless a broadcast is at stake."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _FULL_TASK_BYTES = 128 << 20
 _SMALLEST_TASK_BYTES = 256 << 10
 
+# As multiples of the broadcast threshold: the estimate that is taken on trust, and the most that may be unpacked.
+_TRUSTED, _MOST_UNPACKED = 1 / 8, 16
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows. It gives no credit for filters or grouping, so it errs high."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_threshold(rows: DataFrame) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether the estimated size is within the broadcast threshold, and the unpacked size not far beyond it.
+
+    The estimate counts compressed bytes, and repetitive text unpacks to hundreds of times that. So rows that
+    come anywhere near the threshold are measured, which costs one pass over those few bytes.
+    """
+    estimate, threshold = estimated_bytes(rows), broadcast_threshold(rows)
+    if estimate > threshold:
+        return False
+    return estimate <= _TRUSTED * threshold or _unpacked_bytes(rows) <= _MOST_UNPACKED * threshold
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -33,3 +48,8 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     if not 2 * _SMALLEST_TASK_BYTES <= size < cores * _FULL_TASK_BYTES:
         return rows
     return rows.repartition(min(cores, size // _SMALLEST_TASK_BYTES), unique_column)
+
+
+def _unpacked_bytes(rows: DataFrame) -> int:
+    written = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return rows.agg(F.sum(F.octet_length(written))).first()[0] or 0

@@ -18,6 +18,7 @@ from playmart.operators.joins import skew_join
 from playmart.operators.pairs import bucket_pairs, tiled_join
 from playmart.operators.periods import Days
 from playmart.operators.sequences import steps_with_neighbors, with_positions
+from playmart.operators.sizes import estimated_bytes
 from playmart.operators.skew import hot_keys, with_group_value
 from tests.plain_python import edit_distance
 from tests.support import assert_same_rows, physical_plan, settings
@@ -57,6 +58,18 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, at_scale, fixed_partit
     assert largest_share(skew_join(skewed, lookup, ["key"])) < 0.25
 
 
+@pytest.mark.parametrize("how", ["inner", "left_anti"])
+@pytest.mark.parametrize(("repeats", "is_broadcast"), [(1, True), (2000, False)])
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, tmp_path, how, repeats, is_broadcast):
+    keys = ["id % 1000 AS key", f"repeat('la', {repeats}) AS title"]
+    spark.range(0, 1000, 1, 1).selectExpr(*keys).write.parquet(str(tmp_path / "lookup"))
+    rows, lookup = spark.range(50_000).selectExpr(*keys), spark.read.parquet(str(tmp_path / "lookup"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(2 * estimated_bytes(lookup))}):
+        joined = skew_join(rows, lookup, ["key", "title"], how)
+        assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+        assert joined.count() == 50_000 * (how == "inner")
+
+
 def test_only_a_lookup_that_is_known_to_be_small_is_broadcast(spark, skewed):
     small, huge = (spark.range(size).selectExpr("id AS key") for size in (500, 10**12))
     assert "Broadcast" in physical_plan(skew_join(skewed, small, ["key"], "left"))
