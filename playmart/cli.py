@@ -42,6 +42,30 @@ def main(argv: Sequence[str] | None = None) -> int:
         return STOPPED
 
 
+def new_parser(program: str, description: str) -> argparse.ArgumentParser:
+    """A parser with the settings for `open_session`, which also takes its arguments from an `@file`."""
+    parser = argparse.ArgumentParser(prog=program, description=description, fromfile_prefix_chars="@")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    return parser
+
+
+def open_session(args: argparse.Namespace) -> SparkSession:
+    settings = _SESSION_DEFAULTS | dict(setting.partition("=")[::2] for setting in args.conf)
+    return SparkSession.builder.appName("playmart").config(map=settings).getOrCreate()
+
+
+def add_delivery_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--output", help="write the whole result to this new Parquet folder")
+    options.add_argument("--show", type=int, default=20, help="how many rows to print otherwise")
+
+
+def deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=False)
+
+
 def _reset(args: argparse.Namespace) -> None:
     """Drop the staging and star tables and create them empty."""
     _warehouse(args).reset()
@@ -68,7 +92,7 @@ def _sql(args: argparse.Namespace) -> None:
     """Run a Spark SQL query over the tables of a warehouse."""
     warehouse = _warehouse(args)
     warehouse.register_views()
-    _deliver(warehouse.spark.sql(args.query), args)
+    deliver(warehouse.spark.sql(args.query), args)
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -77,9 +101,9 @@ def _run(args: argparse.Namespace) -> None:
     options = {name: value for name in ("location", "cutoff") if (value := getattr(args, name))}
     for name in options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{args.job} takes no --{name}")
-    _deliver(job(_session(args), args.data, **options), args)
+    deliver(job(open_session(args), args.data, **options), args)
     if args.location:
-        Warehouse(_session(args), args.location).reclaim()
+        Warehouse(open_session(args), args.location).reclaim()
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -99,8 +123,7 @@ def _jobs(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="playmart", description=__doc__, fromfile_prefix_chars="@")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser = new_parser("playmart", __doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable, *positional: str) -> argparse.ArgumentParser:
@@ -133,18 +156,12 @@ def _parser() -> argparse.ArgumentParser:
     command("jobs", _jobs)
     command("unused", _unused, "warehouse")
     for options in (sql, run):
-        options.add_argument("--output", help="write the whole result to this new Parquet folder")
-        options.add_argument("--show", type=int, default=20, help="how many rows to print otherwise")
+        add_delivery_options(options)
     return parser
 
 
-def _session(args: argparse.Namespace) -> SparkSession:
-    settings = _SESSION_DEFAULTS | dict(setting.partition("=")[::2] for setting in args.conf)
-    return SparkSession.builder.appName("playmart").config(map=settings).getOrCreate()
-
-
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(_session(args), args.warehouse)
+    return Warehouse(open_session(args), args.warehouse)
 
 
 def _report(outcomes: Sequence[Outcome]) -> int:
@@ -155,10 +172,3 @@ def _report(outcomes: Sequence[Outcome]) -> int:
     if any(outcome.status != "ok" for outcome in outcomes):
         return STOPPED
     return FINISHED_WITH_REFUSALS if any(outcome.refused_deliveries for outcome in outcomes) else 0
-
-
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
