@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,6 +50,17 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def dying_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has passed them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def on_mounted_store(spark: SparkSession, folder: str) -> str:
     """A URI of a folder under a scheme that only Hadoop's file systems can open."""
     store = f"store{uuid.uuid4().hex}"

@@ -9,8 +9,10 @@ import pytest
 
 from playmart.catalog import plain_sql
 from playmart.plans import jobs
+from playmart.plans.staging import stage
 from playmart.quality import jobs as quality
 from playmart.schemas import DIMENSIONS, SONGPLAYS, STAGING_EVENTS, STAGING_SONGS, STAR, WAREHOUSE
+from playmart.sources.folders import song_folder
 from playmart.sources.parsing import SONG_FORMAT, log_format
 from tests import plain_python, samples
 from tests.support import assert_same_rows, on_mounted_store, query, read_rows
@@ -66,6 +68,17 @@ def test_load_staging_songs(spark, any_tables, loads):
     assert_same_rows(staged, loads["song_files"].rows)
 
 
+def test_songs_load_the_same_from_one_small_file_each(spark, tables, warehouse, tmp_path):
+    records = read_rows(tables, "song_files")
+    for record in records:
+        file = tmp_path / "songs" / f"delivery-{record['delivery_id']}" / f"{record['file_path']}.{record['file_id']}"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes((record["file_text"] or "").encode())
+    stage(warehouse, [song_folder(spark, f"{tmp_path}/songs", r"/delivery-(\d+)/")])
+    assert len(records) > 100
+    assert_same_rows(warehouse.table(STAGING_SONGS).read(), plain_python.load(records, SONG_FORMAT).rows)
+
+
 def test_load_staging_both(spark, any_tables, loads):
     expected = []
     for source, form in FORMATS.items():

@@ -2,25 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-
 from playmart.operators.ids import with_dense_ids, with_unused_ids
 from playmart.schemas import declare
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, dying_once, settings
 
 NUMBERED = declare("numbered", "number bigint, id bigint", required=("number",))
 
 
-def dying_once(rows: DataFrame) -> DataFrame:
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("executor lost")
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 def test_rows_are_written_and_counted_once(spark, warehouse):
     table = warehouse.ensure(NUMBERED)
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "300"}):
