@@ -138,18 +138,26 @@ def _annotated(words: Words, ids: pa.Table, spans: DataFrame) -> np.ndarray:
 
 
 def _cue_words(words: Words, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Whether each word has a feature that a likelihood-ratio test ties to the toxic documents."""
-    fresh = _in_fresh_context(words)
-    holders = np.zeros((2, features.shape[1], _WEIGHTS), np.min_scalar_type(len(toxic)))
+    """Whether each word has a feature that a likelihood-ratio test ties to the toxic documents.
+
+    A document counts once for each of its different words with the feature, so a family of words stands out even
+    if few documents use it. One toxic document alone makes no cue.
+    """
+    fresh, holders = _in_fresh_context(words), np.zeros((2, len(features)), np.int32)
+    witnesses = np.zeros((features.shape[1], _WEIGHTS), np.min_scalar_type(len(toxic)))
     for (start, end), label in zip(pairwise(words.offsets), toxic, strict=True):
-        # An index that repeats is raised once, so this counts documents.
-        holders[int(label), np.arange(features.shape[1]), features[words.ids[start:end][fresh[start:end]]]] += 1
+        ids = words.ids[start:end][fresh[start:end]]
+        # An index that repeats is raised once, so these count documents.
+        holders[int(label), ids] += 1
+        if label:
+            witnesses[np.arange(features.shape[1]), features[ids]] += 1
 
     cues = np.zeros(len(features), bool)
-    for slots, misses, hits in zip(features.T, *holders, strict=True):
+    for slots, witnessed in zip(features.T, witnesses, strict=True):
+        misses, hits = (np.bincount(slots, counts, _WEIGHTS).astype(np.int32) for counts in holders)
         total = hits + misses
         chance = (hits.sum() + 1) / (total.sum() + 2)
-        lifted = np.flatnonzero(hits * (1 - chance) > _CUE_LIFT * chance * misses)
+        lifted = np.flatnonzero((witnessed > 1) & (hits * (1 - chance) > _CUE_LIFT * chance * misses))
         seen = np.stack([hits[lifted], misses[lifted]])
         log_ratio = (seen * np.log(np.maximum(seen, 1) / np.outer([chance, 1 - chance], total[lifted]))).sum(axis=0)
         cues |= np.isin(slots, lifted[log_ratio > np.log(10 + np.count_nonzero(total > 2))])

@@ -70,6 +70,16 @@ def test_annotated_spans_teach_a_word_from_a_few_examples(spark):
     assert [span[:2] for span in tag_toxicity(documents(spark, ["utter blockhead"]), taught).first().spans] == [(6, 15)]
 
 
+def test_a_family_of_words_is_learned_from_two_documents_but_not_from_one(spark):
+    chance = random.Random(2)
+    families = [[f"{stem}{n}" for n in chance.sample(range(99), 12)] for stem in ("numskull", "numskull", "teacups")]
+    texts = [prose(chance, 40, 300) + family for family in [*families, *[[]] * 30]]
+    docs = documents(spark, [" ".join(chance.sample(words, len(words))) for words in texts])
+    taught = fit_toxicity(docs, labels_of(spark, [(n, int(n < len(families))) for n in range(len(texts))]))
+    found = tag_toxicity(documents(spark, ["numskullery wö1 teacups"]), taught).first().spans
+    assert [span[:2] for span in found] == [(0, 11)]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untrained = fit_toxicity(rows_of(spark, []), labels_of(spark, []))
     assert drop_toxic(documents(spark, INSULTS), untrained).count() == len(INSULTS)
