@@ -23,6 +23,10 @@ GIVEN_NAMES = {
     ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Павел Пётр Сергей",
     ("greek", "female"): "Αικατερίνη Άννα Βασιλική Δήμητρα Ελένη Μαρία",
     ("greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης",
+    ("arabic", "female"): "خديجة زينب عائشة فاطمة مريم",
+    ("arabic", "male"): "إبراهيم أحمد محمد مصطفى يوسف",
+    ("devanagari", "female"): "अनीता दीपिका प्रियंका सुनीता",
+    ("devanagari", "male"): "रमेश राजेश राहुल सुरेश",
 }
 
 # Forms of address that a surname follows.

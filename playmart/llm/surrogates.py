@@ -26,6 +26,9 @@ _KINDS = FORMS | {"surname": SURNAME}
 _NUMBERS = ("card", "ssn", "phone")
 _SYMBOL = r"[\p{L}\d]"
 
+# A vowel sign or an accent continues a word; the mark that ends an emoji does not.
+_MARK = r"[\p{M}&&[^\x{FE0F}]]"
+
 # A format can run out of free values. After every few collisions, an entity's surrogate gets more room.
 _ATTEMPTS_PER_SIZE, _MOST_ATTEMPTS = 4, 64
 
@@ -79,7 +82,9 @@ def _whole_word(pattern: str) -> str:
 
 
 def _given(rotation: Mapping[str, str]) -> str:
-    return rf"(?=\p{{Lu}})(?iu:{'|'.join(map(re.escape, sorted(rotation)))})"
+    """A listed name, which starts with a capital if its script has any."""
+    names = "|".join(map(re.escape, sorted(rotation)))
+    return rf"(?=[\p{{Lu}}\p{{Lo}}])(?<!{_MARK})(?iu:{names})(?!{_MARK})"
 
 
 def _introduced_surname(rotation: Mapping[str, str]) -> str:

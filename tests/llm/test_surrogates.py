@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
+from itertools import product
 
 import pytest
 
@@ -56,6 +57,16 @@ def test_surrogates_match_gender_script_and_format(replaced):
     assert ipaddress.ip_address(address) and re.fullmatch("[0-9a-f]{32}", secret)
 
 
+def test_given_names_are_replaced_in_scripts_without_capitals_but_not_within_words(spark):
+    within_words = "रमेशा श्रीरमेश المحمدية"
+    docs = documents(spark, [f"فاطمة يوسف सुनीता राहुल ❤\ufe0fMaria {within_words}"])
+    row = replace_personal_data(docs, "key").first()
+    groups = [*product(["arabic", "devanagari"], ["female", "male"]), ("latin", "female")]
+    for found, group in zip(row.replacements, groups, strict=True):
+        assert found.text in GIVEN_NAMES[group].split()
+    assert row.text.endswith(within_words) and not {"فاطمة", "يوسف", "सुनीता", "राहुल"} & set(row.text.split())
+
+
 def test_texts_without_entities_and_other_columns_stay(replaced):
     assert [(row.text, row.replacements) for row in [replaced[4], *replaced[6:]]] == [
         (text, []) for text in [TEXTS[4], *ODD_TEXTS]
