@@ -65,6 +65,11 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.withColumn("n_replaced", F.size("replacements").cast("long"))
 
 
+def conversation_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as numbered segments of training text with loss flags, in the default template."""
+    return chat.chat_segments(read_table(spark, data_dir, "conversations"))
+
+
 def audit_chat_format(turns: DataFrame) -> DataFrame:
     """Format conversations, then digest the turns and the learned text that can be read back from the output."""
     template = chat.Template()
