@@ -4,12 +4,14 @@ Under one hash function, all passages around a shingle that hold no smaller one
 They form a compact window: a node of the Cartesian tree over the document's hashes. A document of n shingles
 has only about 2n/t windows that hold a passage of t shingles, and only their signatures are shuffled.
 
-1. Each signature is resolved to the first document that has it, so a passage in m documents costs m, not m * m.
-2. Where the windows of enough hash functions overlap and have an earlier document, their passages are candidates.
-3. Candidates meet the documents that their windows name, and are verified by exact Jaccard similarity.
+1. Shingles are counted. Text in which too many occur only once is alike to no other, and needs no windows.
+2. Each signature is resolved to the first document that has it, so a passage in m documents costs m, not m * m.
+3. Where the windows of enough hash functions overlap and have an earlier document, their passages are candidates.
+4. Candidates meet the documents that their windows name, and are verified by exact Jaccard similarity.
+5. The runs that this leaves are joined with those of all earlier documents (see `run_join`), so none is missed.
 
 In a large corpus the first holder of a short shingle is often unrelated. So one more tree is built over blocks
-of so many shingles that whoever shares one is alike. That way no exact repeat goes unnoticed.
+of so many shingles that whoever shares one is alike. That way no exact repeat is left to the costlier last step.
 """
 
 from __future__ import annotations
@@ -29,11 +31,15 @@ from pyspark.sql import functions as F
 from playmart.llm.arrays import merge_intervals, mix, offsets_of, owners_of, places_in, ranges
 from playmart.llm.blocks import Blocks, Entries, Lookup
 from playmart.llm.corpus import chunks, cut_spans, join_by_id, named_texts, one_row_per_id, with_computed
+from playmart.llm.run_join import remaining_runs, shared_stretches
 from playmart.llm.words import Words
 from playmart.operators.joins import skew_join
 from playmart.storage.scratch import materialize
 
-_PASSAGES = "doc_id long, start long, end long, n_words long, source_doc_id long, source_start long, similarity double"
+_PASSAGES = (
+    "doc_id long, stretch long, word long, start long, end long, n_words long, "
+    "source_doc_id long, source_start long, similarity double"
+)
 
 # Signatures are cut to this many values per byte of the corpus. About one in 50,000 then names a wrong source.
 _SIGNATURES_PER_BYTE = 4096
@@ -50,8 +56,8 @@ _UNSCRAMBLE = pow(_SCRAMBLE, -1, _LOW_HALF + 1)
 class Likeness:
     """Two runs of `words` words are alike if their sets of shingles have at least that Jaccard `similarity`.
 
-    A run is verified if `agreeing` of its `hashes` min-hashes occur in earlier documents. With the defaults that
-    holds for every exact repeat, and for 99% of the runs right at the threshold.
+    If `agreeing` of a run's `hashes` min-hashes occur in earlier documents, their first holders are tried first.
+    That saves work, and does not change which words are found to repeat.
     """
 
     words: int = 50
@@ -82,20 +88,14 @@ def repeated_passages(docs: DataFrame, likeness: Likeness | None = None) -> Data
     least similarity of the runs. Stretches with different sources may overlap. The first document with a passage
     has no row for it, nor have repeats within a document, nor null, empty or short texts. Words are separated by
     ASCII white space, with A-Z lower-cased. Rows that share an id are one document; those without one are left out.
+
+    The rows cover every run that is alike to one of any earlier document, but do not name all such documents.
     """
     likeness, texts = likeness or Likeness(), named_texts(docs)
     with ExitStack() as scratch:
-        candidates = materialize(_candidates(texts, likeness), scratch)
-        salts = F.ceil(F.count("*") / _CANDIDATES_PER_SALT).alias("salts")
-        demand = materialize(candidates.groupBy("source_doc_id").agg(salts), scratch)
-        salted = skew_join(candidates, demand.where("salts > 1"), ["source_doc_id"], "left").selectExpr(
-            "source_doc_id", "coalesce(pmod(xxhash64(doc_id, start), salts), 0) AS salt", "doc_id", "start", "text"
-        )
-        sources = join_by_id(texts, demand.withColumnRenamed("source_doc_id", "doc_id"), cleanup=scratch)
-        copies = sources.selectExpr("doc_id", "explode(sequence(0, salts - 1))", "NULL", "NULL", "text")
-        queued = salted.union(copies).repartition("source_doc_id", "salt")
-        ordered = queued.sortWithinPartitions("source_doc_id", "salt", "doc_id")
-        return materialize(_without_second_hand(ordered.mapInArrow(partial(_verify_queue, likeness), _PASSAGES)))
+        shared = materialize(shared_stretches(texts, likeness), scratch)
+        found = materialize(_from_first_holders(texts, shared, likeness, scratch), scratch)
+        return materialize(_without_second_hand(_merged(found.union(remaining_runs(shared, found, likeness, scratch)))))
 
 
 def cut_repeated_passages(docs: DataFrame, likeness: Likeness | None = None) -> DataFrame:
@@ -126,6 +126,38 @@ def compact_windows(hashes: np.ndarray, spans: np.ndarray, width: int) -> np.nda
     return np.concatenate(nodes, axis=1)
 
 
+def _from_first_holders(texts: DataFrame, shared: DataFrame, likeness: Likeness, scratch: ExitStack) -> DataFrame:
+    """The passages of the `shared` stretches that repeat the first holder of one of their signatures."""
+    candidates = materialize(_candidates(shared, likeness), scratch)
+    salts = F.ceil(F.count("*") / _CANDIDATES_PER_SALT).alias("salts")
+    demand = materialize(candidates.groupBy("source_doc_id").agg(salts), scratch)
+    place = ["doc_id", "stretch", "word", "start"]
+    salted = skew_join(candidates, demand.where("salts > 1"), ["source_doc_id"], "left").selectExpr(
+        "source_doc_id", "coalesce(pmod(xxhash64(doc_id, start), salts), 0) AS salt", *place, "text"
+    )
+    sources = join_by_id(texts, demand.withColumnRenamed("source_doc_id", "doc_id"), cleanup=scratch)
+    copies = sources.selectExpr("doc_id", "explode(sequence(0, salts - 1))", *["NULL"] * len(place), "text")
+    queued = salted.union(copies).repartition("source_doc_id", "salt")
+    ordered = queued.sortWithinPartitions("source_doc_id", "salt", "doc_id")
+    return ordered.mapInArrow(partial(_verify_queue, likeness), _PASSAGES)
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """Unite the passages of one source that overlap or touch."""
+    pair, beyond = ["doc_id", "stretch", "source_doc_id"], F.col("word") + F.col("n_words")
+    in_order = Window.partitionBy(*pair).orderBy("word")
+    reach = F.max(beyond).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = found.repartition("doc_id").withColumn("gap", F.col("word") > reach)
+    merged = gaps.withColumn("part", F.count_if("gap").over(in_order)).groupBy(*pair, "part")
+    return merged.agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        (F.max(beyond) - F.min("word")).alias("n_words"),
+        F.min(F.struct("word", "source_start"))["source_start"].alias("source_start"),
+        F.min("similarity").alias("similarity"),
+    ).select("doc_id", "start", "end", "n_words", "source_doc_id", "source_start", "similarity")
+
+
 def _without_second_hand(found: DataFrame) -> DataFrame:
     """Leave out a stretch that lies within the furthest-reaching one before it, if that has an earlier source."""
     before = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "source_doc_id")
@@ -148,9 +180,9 @@ def _windows(shingles: np.ndarray, offsets: np.ndarray, likeness: Likeness) -> l
     return [owners_of(offsets)[windows[0]], *windows]
 
 
-def _candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The stretches (doc_id, start, text) to be compared with a source_doc_id."""
-    blocks, width = Blocks(texts), likeness.width
+def _candidates(shared: DataFrame, likeness: Likeness) -> DataFrame:
+    """The texts to be compared with a source_doc_id. Each begins at a `word` of a `stretch`, and at `start`."""
+    blocks, width = Blocks(shared), likeness.width
     signatures = min(_SIGNATURES_PER_BYTE * blocks.text_bytes, 1 << 62) | 1
 
     def holders(chunk: pa.RecordBatch) -> Entries:
@@ -175,10 +207,12 @@ def _candidates(texts: DataFrame, likeness: Likeness) -> DataFrame:
         reach = np.maximum(center - width + 1, 0), np.minimum(center + likeness.words, words.counts[rows])
         pairs, first, beyond = merge_intervals(source * len(ids) + rows, *reach)
         source, rows = np.divmod(pairs, len(ids))
-        start, text = words.character_spans(rows, first, beyond)[0], words.excerpts(rows, first, beyond)
-        return pa.record_batch({"source_doc_id": named[source], "doc_id": ids[rows], "start": start, "text": text})
+        stretch = chunk["stretch"].to_numpy()[rows]
+        start, text = stretch + words.character_spans(rows, first, beyond)[0], words.excerpts(rows, first, beyond)
+        place = {"doc_id": ids[rows], "stretch": stretch, "word": first, "start": start}
+        return pa.record_batch({"source_doc_id": named[source], **place, "text": text})
 
-    schema = "source_doc_id long, doc_id long, start long, text string"
+    schema = "source_doc_id long, doc_id long, stretch long, word long, start long, text string"
     return blocks.apply(blocks.least_values(holders), stretches, schema)
 
 
@@ -208,6 +242,8 @@ def _verify(chunk: pa.RecordBatch, source_rows: np.ndarray, likeness: Likeness)
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"].take(rows),
+            "stretch": chunk["stretch"].take(rows),
+            "word": first + chunk["word"].take(rows).to_numpy(),
             "start": start + shift,
             "end": end + shift,
             "n_words": beyond - first,

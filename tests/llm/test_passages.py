@@ -1,18 +1,45 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playmart.llm import jobs, passages
-from playmart.llm.passages import compact_windows, cut_repeated_passages, repeated_passages
-from tests.llm.texts import ODD_TEXTS, documents, prose, rows_of, shingle_set, split, with_clashes
+from playmart.llm import jobs, passages, run_join
+from playmart.llm.passages import Likeness, compact_windows, cut_repeated_passages, repeated_passages
+from tests.llm.texts import ODD_TEXTS, documents, edited, prose, rows_of, shingle_set, split, with_clashes
 from tests.support import assert_same_rows, read_rows
 
 
+def assert_finds_what_brute_force_does(spark, texts: list[str], likeness: Likeness) -> list:
+    def run_at(words: list[str], first: int) -> frozenset:
+        return frozenset(shingle_set(words[first : first + likeness.words], likeness.shingle_words))
+
+    expected, earlier = set(), defaultdict(set)
+    for doc_id, words in enumerate(map(split, texts)):
+        runs = [run_at(words, first) for first in range(len(words) - likeness.words + 1)]
+        for first, run in enumerate(runs):
+            common = Counter(other for shingle in run for other in earlier[shingle])
+            if any(n / (len(run) + len(other) - n) >= likeness.similarity for other, n in common.items()):
+                expected |= {(doc_id, first + word) for word in range(likeness.words)}
+        for run in runs:
+            for shingle in run:
+                earlier[shingle].add(run)
+
+    covered, found = set(), repeated_passages(documents(spark, texts), likeness).collect()
+    for row in found:
+        first, words = len(split(texts[row.doc_id][: row.start])), split(texts[row.doc_id][row.start : row.end])
+        ours, theirs = run_at(words, 0), run_at(split(texts[row.source_doc_id][row.source_start :]), 0)
+        assert row.source_doc_id < row.doc_id and len(words) == row.n_words
+        assert likeness.similarity <= row.similarity <= len(ours & theirs) / len(ours | theirs)
+        covered |= {(row.doc_id, first + word) for word in range(row.n_words)}
+    assert expected and covered == expected
+    return found
+
+
 @settings(deadline=None)
 @given(st.permutations(range(40)), st.integers(0, 40), st.integers(2, 9))
 def test_every_long_enough_run_lies_in_the_one_window_of_its_least_hash(ranks, cut, width):
@@ -57,6 +84,25 @@ def test_a_repeat_is_found_although_earlier_documents_hold_all_its_shingles(spar
     assert_same_rows(repeated_passages(documents(spark, texts)).select("doc_id", "source_doc_id"), [(621, 620)])
 
 
+def test_an_edited_repeat_is_found_although_earlier_documents_hold_all_its_shingles(spark):
+    chance = random.Random(4)
+    shared = prose(chance, 50)
+    parts = [shared[start : start + 20] for start in range(31)] * 20 + [shared, [*shared[:25], "other", *shared[26:]]]
+    texts = [" ".join(prose(chance, 30) + part + prose(chance, 30)) for part in parts]
+    assert_same_rows(repeated_passages(documents(spark, texts)).select("doc_id", "source_doc_id"), [(621, 620)])
+
+
+@pytest.mark.parametrize("likeness", [Likeness(), Likeness(words=20, shingle_words=2, similarity=0.7)])
+def test_edited_repeats_among_frequent_lines_are_all_found(spark, monkeypatch, without_broadcasts, likeness):
+    monkeypatch.setattr(run_join, "_TILE_RUNS", 16)
+    chance = random.Random(5)
+    # Made up for the test: a few lines, one of them droning, in random order and with random edits.
+    lines = [prose(chance, length) for length in (8, 12, 15, 19, 24, 30)] + [prose(chance, 3) * 6]
+    parts = [[word for line in chance.choices(lines, k=6) for word in line] for _ in range(80)]
+    texts = [" ".join(edited(chance, part, chance.randrange(4))) for part in parts]
+    assert_finds_what_brute_force_does(spark, texts, likeness)
+
+
 def test_cutting_leaves_first_occurrences_and_other_texts_alone(spark):
     text, droning = " ".join(prose(random.Random(3), 60)), "la " * 5000
     rows = [(-1, text), (2, f" {text}\n"), (2, f" {text}\n"), (None, text), (3, None), (4, droning), (5, droning)]
