@@ -255,10 +255,11 @@ def _verify(chunk: pa.RecordBatch, source_rows: np.ndarray, likeness: Likeness)
 
 
 def _alike_runs(shingles: np.ndarray, offsets: np.ndarray, in_source: np.ndarray, likeness: Likeness) -> tuple:
-    """Start, partner and similarity of the candidates' runs that are alike to a run of their source.
+    """Start, partner and similarity of the candidates' runs that are quickly seen to repeat their source.
 
     Shingles are equal only under the same source. A run is compared with one of the same shingles if there is
-    one, and else with those that its first, middle and last shared shingles point to.
+    one, and else with those that its first, middle and last shared shingles point to. If these fail, it is left
+    to `remaining_runs`, which tries every place in this source and in the others.
     """
     width, owners = likeness.width, owners_of(offsets)
     starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))

@@ -103,6 +103,16 @@ def test_edited_repeats_among_frequent_lines_are_all_found(spark, monkeypatch, w
     assert_finds_what_brute_force_does(spark, texts, likeness)
 
 
+def test_an_edited_repeat_is_found_although_its_source_has_the_same_lines_earlier_in_another_order(spark):
+    chance = random.Random(6)
+    shared = prose(chance, 50)
+    lines = [word for start in range(30, -1, -10) for word in shared[start : start + 20] + prose(chance, 3)]
+    texts = [" ".join(lines + shared), " ".join([*shared[:25], "other", *shared[26:]])]
+    (row,) = assert_finds_what_brute_force_does(spark, texts, Likeness())
+    assert (row.doc_id, row.start, row.end, row.similarity) == (1, 0, len(texts[1]), 41 / 51)
+    assert texts[0][row.source_start :] == " ".join(shared)
+
+
 def test_cutting_leaves_first_occurrences_and_other_texts_alone(spark):
     text, droning = " ".join(prose(random.Random(3), 60)), "la " * 5000
     rows = [(-1, text), (2, f" {text}\n"), (2, f" {text}\n"), (None, text), (3, None), (4, droning), (5, droning)]
