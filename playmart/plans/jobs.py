@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import logging
 from contextlib import suppress
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.concurrency import side_by_side
 from playmart.operators.frames import union_all
 from playmart.plans import refresh
 from playmart.plans.etl import Outcome, commit_insert, fill_star, insert_new, prepare_insert, run_etl
 from playmart.plans.inventory import describe, measure, row_counts, run_summary
 from playmart.plans.staging import stage
-from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING, STAR, TIME, USERS, WAREHOUSE, TableSpec
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING, STAR, TIME, USERS, WAREHOUSE, TableSpec, dated
 from playmart.sources.datasets import Dataset
 from playmart.storage.tables import MissingValueError, Write
 from playmart.storage.warehouse import Warehouse
@@ -26,8 +29,19 @@ logger = logging.getLogger(__name__)
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Drop and recreate the seven tables of a filled warehouse, and describe their columns."""
-    warehouse = Dataset(spark, data_dir).warehouse(location, *WAREHOUSE)
+    """Drop and recreate the seven tables of a filled warehouse, and describe their columns.
+
+    Tables that the warehouse lacks are first written as real copies of the inputs, whose files the reset frees.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+
+    def copy(spec: TableSpec) -> None:
+        rows = data.read(spec)
+        warehouse.ensure(spec)
+        # Rows are copied as they are: a missing value in the old data must not prevent a reset.
+        warehouse.table(replace(dated(spec) if spec in STAGING else spec, required=())).append(rows)
+
+    side_by_side(spark, [partial(copy, spec) for spec in WAREHOUSE if not warehouse.table(spec).exists])
     warehouse.reset()
     return describe(warehouse)
 

@@ -9,16 +9,19 @@ from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators.concurrency import side_by_side
+from playmart.plans.jobs import reset_warehouse
 from playmart.schemas import USERS, WAREHOUSE, declare
 from playmart.sources.datasets import Dataset
 from playmart.storage.files import Journal, publish_text
 from playmart.storage.scratch import ScratchTable, shared_folder
 from playmart.storage.tables import ConcurrentWriteError, Mark, MissingTableError, MissingValueError
 from playmart.storage.warehouse import Warehouse
+from tests import samples
 from tests.support import assert_same_rows
 
 NUMBERS = declare("numbers", "id bigint", primary_key=("id",), required=("id",))
@@ -135,6 +138,25 @@ def test_a_reset_frees_the_storage_of_its_tables(spark, awkward_tables, warehous
     assert not list(Path(warehouse.location).rglob("*.parquet"))
 
 
+def test_the_reset_job_drops_real_copies_of_all_seven_inputs(spark, warehouse, tmp_path, monkeypatch):
+    rows = samples.awkward_rows(seed=1)
+    rows["dw_users"] = [*rows["dw_users"], rows["dw_users"][0] | {"user_id": None}]
+    folder, reset, stored = samples.write_dataset(tmp_path / "inputs", **rows), Warehouse.reset, []
+    inputs = {file: file.read_bytes() for file in Path(folder).iterdir()}
+
+    def counting_reset(self: Warehouse) -> None:
+        for spec in WAREHOUSE:
+            parts = Path(self.location, spec.name).rglob("*.parquet")
+            stored.append(sum(pq.read_metadata(part).num_rows for part in parts))
+        reset(self)
+
+    monkeypatch.setattr(Warehouse, "reset", counting_reset)
+    assert {row.row_count for row in reset_warehouse(spark, folder, warehouse.location).collect()} == {0}
+    assert all(stored) and stored == [len(rows[Dataset.input_name(spec)]) for spec in WAREHOUSE]
+    assert not list(Path(warehouse.location).rglob("*.parquet"))
+    assert {file: file.read_bytes() for file in Path(folder).iterdir()} == inputs
+
+
 def test_of_many_writers_one_publishes_although_renames_overwrite(spark, tmp_path):
     def wins(text: str, path: str) -> bool:
         with suppress(FileExistsError):
