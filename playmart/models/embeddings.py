@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import math
+from contextlib import ExitStack
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.chance import uniform
 from playmart.graphs.flow import nearby_plays
+from playmart.operators.frames import both_ways
 from playmart.operators.ids import with_dense_ids
 from playmart.operators.joins import skew_join
-from playmart.operators.sizes import shuffle_partitions
+from playmart.reports.sessions import SESSION
 from playmart.storage.scratch import ScratchTable, materialize
 
 _LINKS_PER_BLOCK = 50_000
+_MOST_LINKS_PER_BLOCK = 16_000_000
 
 
 def song_vectors(songplays: DataFrame, dimensions: int = 16, sweeps: int = 6, seed: int = 0) -> DataFrame:
@@ -47,17 +52,24 @@ def _learn(songplays: DataFrame, dimensions: int, sweeps: int, seed: int) -> Dat
     That is what skip-gram training does implicitly too, but Spark's Word2Vec holds all vectors in one process,
     while ALS keeps them partitioned.
     """
-    with ScratchTable(nearby_plays(songplays).groupBy("src", "dst").count(), size=F.count("*")) as links:
-        songs = links.rows.select(F.col("src").alias("song_id")).distinct()
+    plays = songplays.where(F.isnotnull("song_id")).select(*SESSION, "start_time", "song_id")
+    songs = plays.select("song_id").distinct()
+    with ExitStack() as scratch:
+        # A play makes several links. So songs are numbered first, and a link is counted in one direction only.
+        numbered = with_dense_ids(songs, "id", ["song_id"], scratch)
+        nearby = nearby_plays(skew_join(plays, numbered, ["song_id"]).withColumn("song_id", F.col("id")))
+        counts = nearby.where("src < dst").groupBy("src", "dst").count()
+        links = scratch.enter_context(ScratchTable(counts, size=F.count("*")))
         if not links.metrics["size"]:
             return songs.limit(0).withColumn("vector", F.array().cast("array<float>"))
-        numbered = with_dense_ids(songs, "id", ["song_id"])
-        cells = links.rows
-        for end, axis in [("src", "user"), ("dst", "item")]:
-            numbers = numbered.selectExpr(f"song_id AS {end}", f"id AS {axis}")
-            cells = skew_join(cells, numbers, [end], profile=links.rows)
+        cells = both_ways(links.rows.toDF("user", "item", "count"), "user", "item")
 
-        blocks = min(shuffle_partitions(cells), 1 + links.metrics["size"] // _LINKS_PER_BLOCK)
+        blocks = _block_count(2 * links.metrics["size"], cells.sparkSession.sparkContext.defaultParallelism)
         als = ALS(rank=dimensions, maxIter=sweeps, regParam=0.1, implicitPrefs=True, alpha=10.0, seed=seed)
         model = als.setNumBlocks(blocks).fit(cells.withColumn("rating", F.log1p("count")))
         return materialize(model.userFactors.join(numbered, "id").select("song_id", _unit("features").alias("vector")))
+
+
+def _block_count(links: int, cores: int) -> int:
+    """Each sweep sends a vector to every block that links to it, so blocks outnumber cores only to fit in memory."""
+    return max(min(cores, 1 + links // _LINKS_PER_BLOCK), math.ceil(links / _MOST_LINKS_PER_BLOCK))

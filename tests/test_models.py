@@ -8,17 +8,18 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import DAY, HOUR, midnight
-from playmart.models import jobs
+from playmart.models import embeddings, jobs
 from playmart.models.embeddings import song_vectors
 from playmart.models.forecast import forecast_week
 from playmart.models.lapse import lapse_risk
 from playmart.schemas import SONGPLAYS
 from playmart.sources.datasets import Dataset
 from tests.samples import FIRST_DAY, frame, genre_playlists, play, sessions_of, write_dataset
-from tests.support import assert_same_rows, query
+from tests.support import assert_same_rows, query, settings
 
 AWKWARD_CUTOFF = midnight(FIRST_DAY + timedelta(31))
 
@@ -127,6 +128,16 @@ def test_the_nearest_vectors_of_a_song_are_of_its_genre(spark):
     assert (genres[nearest] == genres[:, None]).mean() > 0.95
 
 
+def test_vectors_are_copied_to_no_more_blocks_than_there_are_cores(spark, monkeypatch):
+    cores, blocks, set_blocks = spark.sparkContext.defaultParallelism, [], ALS.setNumBlocks
+    monkeypatch.setattr(embeddings, "_LINKS_PER_BLOCK", 1)
+    monkeypatch.setattr(ALS, "setNumBlocks", lambda als, count: blocks.append(count) or set_blocks(als, count))
+    plays = frame(spark, SONGPLAYS, sessions_of([f"song-{number}" for number in range(4 * cores)]))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(3 * cores)}):
+        assert song_vectors(plays, sweeps=1).where("learned").count() == 4 * cores
+    assert blocks == [cores]
+
+
 def test_every_played_song_has_a_unit_vector(spark, tables):
     rows = jobs.song_embeddings(spark, tables).collect()
     played = query(tables, "SELECT DISTINCT song_id FROM dw_songplays WHERE song_id IS NOT NULL")
