@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import skew_join
+from playmart.operators.periods import Days
 from playmart.operators.profiles import Profile
 from playmart.operators.sizes import fits_broadcast
 
@@ -48,8 +49,12 @@ def where_absent(
 
     `time_key` is the one among the keys that holds epoch milliseconds. Once `stored` is too large to
     broadcast, it is read only for the days of `rows`, or of the `profile` of the table that they come from.
+    Only the rows of days that `stored` has too are then shuffled to be compared with it.
     """
     profile = profile or Profile(rows, time_key, [keys])
-    if not fits_broadcast(stored.select(*keys)):
-        stored = stored.where(profile.days.hold(time_key))
-    return skew_join(rows, stored, keys, "left_anti", profile).select(*rows.columns)
+    if fits_broadcast(stored.select(*keys)):
+        return skew_join(rows, stored, keys, "left_anti", profile).select(*rows.columns)
+    stored = stored.where(profile.days.hold(time_key))
+    may_be_stored = Days.of(time_key, stored).hold(time_key)
+    absent = skew_join(rows.where(may_be_stored), stored, keys, "left_anti", profile)
+    return rows.where(~may_be_stored | F.isnull(time_key)).unionByName(absent)

@@ -1,15 +1,17 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from playmart.operators.skew import SAMPLE_FRACTION_SETTING
+from playmart.storage.scratch import write_parquet
 from playmart.storage.warehouse import Warehouse
 from tests import samples
-from tests.support import settings
+from tests.support import settings, shuffles_of
 
 
 @pytest.fixture(scope="session")
@@ -74,6 +76,22 @@ def at_scale(spark):
         yield
 
 
+@pytest.fixture
+def shuffled(at_scale, monkeypatch) -> dict[str, list[int]]:
+    """The row counts of the shuffles behind every table written: by each column that they carry, and all under `*`."""
+    counts = defaultdict(list)
+
+    def write_counted(rows, *arguments):
+        for columns, count in shuffles_of(rows):
+            for column in ["*", *columns]:
+                counts[column].append(count)
+        return write_parquet(rows, *arguments)
+
+    for module in ("scratch", "tables"):
+        monkeypatch.setattr(f"playmart.storage.{module}.write_parquet", write_counted)
+    return counts
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -50,6 +50,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows: DataFrame) -> list[tuple[list[str], int]]:
+    """Compute the rows, and return the columns and the number of rows of each shuffle that this took."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        pending, found = [rows.select("*")._jdf.queryExecution().executedPlan()], []
+        pending[0].execute().count()
+    while pending:
+        step = pending.pop()
+        pending += map(step.children().apply, range(step.children().size()))
+        if step.nodeName() == "Exchange":
+            found.append((list(step.schema().fieldNames()), step.metrics().apply("shuffleRecordsWritten").value()))
+    return found
+
+
 def dying_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt fails after it has passed them on."""
 
