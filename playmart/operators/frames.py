@@ -14,6 +14,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
+def distinct_except(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """What `subtract` returns, in one shuffle of the rows instead of one to compare them and one to drop repeats."""
+    marked = rows.withColumn("_other", F.lit(False)).unionByName(others.withColumn("_other", F.lit(True)))
+    return marked.groupBy(*rows.columns).agg(F.bool_or("_other").alias("_other")).where("NOT _other").drop("_other")
+
+
 def labeled(rows: DataFrame, **labels: str) -> DataFrame:
     """Put constant columns in front, to tell frames apart once they are stacked."""
     return rows.select(*(F.lit(label).alias(name) for name, label in labels.items()), "*")

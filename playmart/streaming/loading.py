@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions.clock import day_number
 from playmart.functions.nulls import all_present
 from playmart.functions.pages import is_play
-from playmart.operators.frames import union_all
+from playmart.operators.frames import distinct_except, union_all
 from playmart.operators.ids import with_unused_ids
 from playmart.operators.joins import skew_join
 from playmart.operators.periods import Days
@@ -173,7 +173,7 @@ def _fact_sinks(catalog: DataFrame, history: DataFrame | None) -> list[tuple[Tab
     def append_new(table: Table, events: DataFrame, mark: Mark) -> None:
         keyed, stored = events.where(is_play() & has_key), table.read()
         rivals = stored.where(Days.of("ts", keyed).hold("start_time")).select(*PLAY_COLUMNS)
-        new = star.songplays(keyed, catalog, history).distinct().subtract(rivals)
+        new = distinct_except(star.songplays(keyed, catalog, history), rivals)
         table.append(with_unused_ids(new, "songplay_id", stored), mark)
 
     def set_aside(table: Table, events: DataFrame, mark: Mark) -> None:

@@ -6,6 +6,7 @@ import pytest
 
 from playmart.functions.clock import DAY
 from playmart.plans import jobs as plans
+from playmart.streaming import jobs as streaming
 from tests.samples import NOON, event, listing, play, write_dataset
 from tests.support import assert_same_rows
 
@@ -25,3 +26,8 @@ def test_a_run_shuffles_the_plays_of_new_days_only_to_meet_the_catalog(spark, mo
     report = plans.etl_incremental_run(spark, mostly_new).where("table_name = 'songplays'")
     assert_same_rows(report, [("songplays", "ok", STORED, STAGED - STORED, STAGED)])
     assert sorted(shuffled["user_agent"]) == [10, STAGED - STORED]
+
+
+def test_a_stream_drops_resent_and_stored_plays_in_one_shuffle(spark, mostly_new, shuffled):
+    assert streaming.stream_songplays(spark, mostly_new).count() == STAGED - STORED
+    assert sum(shuffled["user_agent"]) == 10 + (STAGED - STORED) + STAGED
