@@ -4,67 +4,112 @@ Every item starts as a community of its own. In a pass each group joins the comm
 items beyond what chance predicts, each item does the same by its groups, and communities that would gain by it
 merge. Passes end when modularity stops rising, so the graph decides how many communities there are. A pass costs
 one row per membership, however large a group is, and no community ever spans parts of the graph without a link.
+
+The graph stays in place as lists of neighbors, so a pass joins nodes rather than memberships, and shuffles the
+memberships once in each direction.
 """
 
 from __future__ import annotations
 
+import math
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import salted_join, skew_join
-from playmart.operators.skew import hot_keys, with_group_value
+from playmart.operators.frames import both_ways
+from playmart.operators.joins import skew_join
+from playmart.operators.skew import by_group_size, hot_keys, with_group_value
 from playmart.storage.scratch import ScratchTable, materialize
 
+_LIST_LENGTH = 1024
+_EDGES_PER_TASK = 2_000_000
+_OFFER = ("community", "volume")
+
 
 def item_communities(memberships: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """From distinct (`item`, `group`) rows, the `community` of each item that shares a group with another."""
-    shared = memberships.groupBy("group").count().where(F.col("count") > 1)
-    with ScratchTable(skew_join(memberships, shared, ["group"], "left_semi"), size=F.count("*")) as graph:
-        total = graph.metrics["size"]
+    with ExitStack() as stored:
+        sized = with_group_value(materialize(memberships.dropna(), stored), ["group"], "size", F.count("*"))
+        graph = stored.enter_context(ScratchTable(sized.where("size > 1"), total=F.count("*")))
+        total = graph.metrics["total"]
         degrees = graph.rows.groupBy("item").agg(F.count("*").alias("degree"))
-        items = ScratchTable(degrees.withColumn("community", F.xxhash64("item")))
-        hot = {side: hot_keys(graph.rows, [side]) for side in ("item", "group")}
-
-        def choices(members: DataFrame, side: str, choosers: str) -> DataFrame:
-            """Each chooser's `links` to each community of the members, and the `best` of these for it."""
-            volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-            sized = skew_join(members.select(side, "community"), volumes, ["community"])
-            linked = salted_join(graph.rows, sized, [side], "inner", hot[side])
-            counted = linked.groupBy(choosers, "community", "volume").agg(F.count("*").alias("links"))
-            weighed = with_group_value(counted, [choosers], "degree", F.sum("links"), hot[choosers])
-            gains = weighed.withColumn("gain", F.col("links") - F.col("degree") * (F.col("volume") / total))
-            best = F.max_by("community", F.struct("gain", "community"))
-            return with_group_value(gains, [choosers], "best", best, hot[choosers])
+        numbered = materialize(degrees.withColumn("node", F.monotonically_increasing_id()), stored)
+        edges = materialize(skew_join(graph.rows, numbered, ["item"]).drop("item"), stored)
+        to_groups = _Links(edges.select("node", "degree", "group", "size"), total, stored)
+        to_items = _Links(edges.select("group", "size", "node", "degree"), total, stored)
+        items = stored.enter_context(ScratchTable(numbered.withColumn("community", F.xxhash64("item")).drop("item")))
 
         modularity, is_chosen = -1.0, F.col("community") == F.col("best")
         while total:
             with ExitStack() as scratch:
-                groups = materialize(choices(items.rows, "item", "group").where(is_chosen), scratch)
+                joined = to_groups.choices(items.rows).where(is_chosen)
+                groups = materialize(joined.select("node", "degree", "community"), scratch)
                 gain = F.sum(F.when(is_chosen, F.col("gain")))
-                chosen = scratch.enter_context(ScratchTable(choices(groups, "group", "item"), gain=gain))
+                chosen = scratch.enter_context(ScratchTable(to_items.choices(groups), gain=gain))
                 before, modularity = modularity, chosen.metrics["gain"] / total
-                moved = skew_join(chosen.rows.where(is_chosen), _merges(chosen.rows, total, scratch), ["best"], "left")
-                items.replace(moved.select("item", "degree", F.coalesce("into", "best").alias("community")))
+                merges = _merges(chosen.rows, groups, total, scratch)
+                moved = skew_join(chosen.rows.where(is_chosen), merges, ["best"], "left")
+                items.replace(moved.select("node", "degree", F.coalesce("into", "best").alias("community")))
             if modularity - before < tolerance:
                 break
-    return items.rows.select("item", "community")
+        return materialize(numbered.join(items.rows, "node").select("item", "community"))
+
+
+class _Links:
+    """The graph in one direction, from rows of a node, its degree, one of its neighbors, and that one's degree."""
+
+    def __init__(self, edges: DataFrame, total: int, stored: ExitStack):
+        edges = edges.toDF("node", "degree", "neighbor", "neighbor_degree")
+        tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _EDGES_PER_TASK))
+        parts = edges.withColumn("part", F.pmod(F.xxhash64("neighbor"), _part_count()))
+        neighbors = F.collect_list("neighbor").alias("neighbors"), F.collect_list("neighbor_degree").alias("degrees")
+        self._lists = parts.repartition(tasks, "node", "part").groupBy("node", "part").agg(*neighbors).persist()
+        stored.callback(self._lists.unpersist)
+        self._hot, self._total = hot_keys(edges, ["neighbor"]), total
+
+    def choices(self, members: DataFrame) -> DataFrame:
+        """Each neighboring `node`'s `links` to each community of the members, and the `best` of these for it."""
+        sized = with_group_value(members, ["community"], "volume", F.sum("degree"))
+        parts = sized.select("node", F.explode(F.sequence(F.lit(0), _part_count() - 1)).alias("part"), *_OFFER)
+        listed = self._lists.join(parts.hint("shuffle_hash"), ["node", "part"])
+        offers = listed.select(F.inline(F.arrays_zip("neighbors", "degrees")), *_OFFER).toDF("node", "degree", *_OFFER)
+        gain = F.col("links") - F.col("degree") * (F.col("volume") / self._total)
+        best = F.max(F.struct("gain", "community"))
+
+        def gains(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*rows.columns).agg(F.count("*").alias("links")).withColumn("gain", gain).drop("volume")
+
+        def gathered(rows: DataFrame) -> DataFrame:
+            return with_group_value(gains(rows.repartition("node")), ["node"], "best", best, [])
+
+        def combined_first(rows: DataFrame) -> DataFrame:
+            return gains(rows).join(F.broadcast(gains(rows).groupBy("node").agg(best.alias("best"))), "node")
+
+        choices = by_group_size(offers, ["node"], gathered, combined_first, self._hot)
+        return choices.withColumn("best", F.col("best.community"))
+
+
+def _part_count() -> Column:
+    """The number of lists among which a node's neighbors are divided, so that none is long."""
+    return F.ceil(F.col("degree") / _LIST_LENGTH)
 
 
-def _merges(choices: DataFrame, total: int, scratch: ExitStack) -> DataFrame:
+def _merges(choices: DataFrame, groups: DataFrame, total: int, scratch: ExitStack) -> DataFrame:
     """The communities (`best`) that move `into` their most rewarding partner: a larger one that stays where it is."""
-    flows = choices.groupBy(F.col("best").alias("a"), F.col("community").alias("b")).agg(F.sum("links").alias("out"))
-    directed = flows.selectExpr("stack(2, a, b, out, 0L, b, a, 0L, out)").toDF("a", "b", "out", "back")
-    between = materialize(directed.groupBy("a", "b").agg(*(F.sum(way).alias(way) for way in ("out", "back"))), scratch)
-    ends = between.groupBy("a").agg(F.struct(F.sum("out").alias("items"), F.sum("back").alias("groups")).alias("size"))
-    sized = between.where("a <> b")
+    items = choices.where("community = best").selectExpr("community", "degree AS items", "0L AS groups")
+    nodes = items.union(groups.selectExpr("community", "0L", "degree"))
+    size = F.struct(F.sum("items").alias("items"), F.sum("groups").alias("groups"))
+    ends = materialize(nodes.groupBy("community").agg(size.alias("size")), scratch)
+    pair = "least(best, community) AS a", "greatest(best, community) AS b"
+    crossing = choices.where("community <> best").selectExpr(*pair, "links")
+    sized = crossing.groupBy("a", "b").agg(F.sum("links").alias("links"))
     for end in "ab":
-        sized = skew_join(sized, ends.toDF(end, f"of_{end}"), [end], profile=between)
+        sized = skew_join(sized, ends.toDF(end, f"of_{end}"), [end], profile=crossing)
 
-    volume_a, volume_b = (F.expr(f"double(of_{end}.items + of_{end}.groups)") for end in "ab")
-    gain = F.expr(f"out + back - (double(of_a.items) * of_b.groups + double(of_b.items) * of_a.groups) / {total}")
-    is_larger = (volume_b > volume_a) | ((volume_b == volume_a) & (F.col("b") > F.col("a")))
-    partner = F.max_by(F.when(is_larger, F.col("b")), F.struct(gain / F.sqrt(volume_a * volume_b), "b"))
-    wishes = materialize(sized.where(gain > 0).groupBy("a").agg(partner).toDF("best", "into").dropna(), scratch)
+    gain = F.expr(f"links - (double(of_a.items) * of_b.groups + double(of_b.items) * of_a.groups) / {total}")
+    sides = (f"struct(double(of_{end}.items + of_{end}.groups) AS volume, {end} AS id) AS {end}" for end in "ab")
+    rewarding = both_ways(sized.withColumn("gain", gain).where("gain > 0").selectExpr(*sides, "gain"), "a", "b")
+    partner = F.expr("max_by(if(b > a, b.id, NULL), struct(gain / sqrt(a.volume * b.volume), b.id))")
+    wishes = materialize(rewarding.groupBy("a.id").agg(partner).toDF("best", "into").dropna(), scratch)
     return skew_join(wishes, wishes.selectExpr("best AS into"), ["into"], "left_anti")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from playmart.functions.clock import DAY
+from playmart.graphs.scenes import song_scenes
 from playmart.plans import jobs as plans
+from playmart.schemas import SONGPLAYS
 from playmart.streaming import jobs as streaming
-from tests.samples import NOON, event, listing, play, write_dataset
+from tests.samples import NOON, event, frame, listing, play, sessions_of, write_dataset
 from tests.support import assert_same_rows
 
 STAGED, STORED = 200, 5
@@ -31,3 +33,13 @@ def test_a_run_shuffles_the_plays_of_new_days_only_to_meet_the_catalog(spark, mo
 def test_a_stream_drops_resent_and_stored_plays_in_one_shuffle(spark, mostly_new, shuffled):
     assert streaming.stream_songplays(spark, mostly_new).count() == STAGED - STORED
     assert sum(shuffled["user_agent"]) == 10 + (STAGED - STORED) + STAGED
+
+
+def test_a_pass_over_the_scenes_shuffles_the_memberships_once_in_each_direction(spark, shuffled):
+    cliques = [[f"{clique}-{song}" for song in range(12)] for clique in range(3)]
+    plays = sessions_of(*cliques * 12)
+    rows = song_scenes(frame(spark, SONGPLAYS, plays)).collect()
+    assert {(row.community_id, row.community_size) for row in rows} == {(songs[0], 12) for songs in cliques}
+    preparing, passes = 6, 2
+    assert shuffled["*"].count(len(plays)) <= preparing + 2 * passes
+    assert sum(shuffled["group"]) <= 3 * len(plays)
