@@ -43,3 +43,13 @@ def test_a_pass_over_the_scenes_shuffles_the_memberships_once_in_each_direction(
     preparing, passes = 6, 2
     assert shuffled["*"].count(len(plays)) <= preparing + 2 * passes
     assert sum(shuffled["group"]) <= 3 * len(plays)
+
+
+def test_an_insert_compares_plays_only_on_stored_days_and_keeps_those_without_a_time(spark, tmp_path, shuffled):
+    old, beside_them, on_other_days = [-1, 5 * DAY, 8 * DAY - 1], [-DAY, 6 * DAY - 1], [None, 0, 6 * DAY, 8 * DAY]
+    stored = [play(songplay_id=number, start_time=ts) for number, ts in enumerate([*old, None])]
+    events = [event(ts=ts) for ts in old + beside_them + on_other_days] * 2
+    folder = write_dataset(tmp_path, staging_events=events, staging_songs=[listing()], dw_songplays=stored)
+    added = plans.insert_songplays(spark, folder).select("start_time", "stored")
+    assert_same_rows(added, [(ts, True) for ts in beside_them + on_other_days] * 2)
+    assert sorted(shuffled["user_agent"]) == [2 * len(old + beside_them), added.count()]
