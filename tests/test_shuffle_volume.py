@@ -6,6 +6,7 @@ import pytest
 
 from playmart.functions.clock import DAY
 from playmart.graphs.scenes import song_scenes
+from playmart.maintenance import jobs as maintenance
 from playmart.plans import jobs as plans
 from playmart.schemas import SONGPLAYS
 from playmart.streaming import jobs as streaming
@@ -53,3 +54,9 @@ def test_an_insert_compares_plays_only_on_stored_days_and_keeps_those_without_a_
     added = plans.insert_songplays(spark, folder).select("start_time", "stored")
     assert_same_rows(added, [(ts, True) for ts in beside_them + on_other_days] * 2)
     assert sorted(shuffled["user_agent"]) == [2 * len(old + beside_them), added.count()]
+
+
+def test_the_load_between_two_publications_shuffles_the_plays_of_new_days_once(spark, mostly_new, shuffled):
+    report = maintenance.publish_warehouse(spark, mostly_new).where("column_name = 'songplay_id'")
+    assert_same_rows(report.select("rows_before", "rows_after"), [(STORED, STAGED)])
+    assert sum(shuffled["user_agent"]) == 10 + (STAGED - STORED)
