@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.skew import by_group_size, sample_fraction
 from playmart.schemas import PLAY_COLUMNS, SONGPLAYS, TableSpec, dated
 from playmart.storage.warehouse import Warehouse
 
+_ROWS_PER_TASK = 200_000
+
 
 def compact_staging(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     """Rewrite a staging table with each row once, under its earliest load date."""
@@ -23,7 +28,27 @@ def compact_fact(warehouse: Warehouse) -> DataFrame:
 
 
 def _keep_first_copies(warehouse: Warehouse, spec: TableSpec, content: list[str], stamp: str) -> DataFrame:
-    """The number of `copies` that a row replaced is stored beside it. Readers see the old table until the end."""
+    """The number of `copies` that a row replaced is stored beside it. Readers see the old table until the end.
+
+    Combining rows where they are read would hold a whole unpacked file in memory. So they are first dealt to as
+    many tasks as their number calls for. Only a row with a mass of copies is combined before the shuffle.
+    """
     table = warehouse.table(spec.plus(copies="bigint"))
-    compacted = table.read().groupBy(*content).agg(F.min(stamp).alias(stamp), F.count("*").alias("copies"))
-    return table.replace(compacted).rows
+    # Spark normalizes the doubles that it groups by, and would repeat a shuffle made by the content itself.
+    rows = table.read().withColumn("_hash", F.xxhash64(*content))
+    tasks = max(warehouse.spark.sparkContext.defaultParallelism, math.ceil(rows.count() / _ROWS_PER_TASK))
+
+    def combined(copies: DataFrame) -> DataFrame:
+        return copies.groupBy("_hash", *content).agg(F.min(stamp).alias(stamp), F.count("*").alias("copies"))
+
+    def dealt_first(copies: DataFrame) -> DataFrame:
+        return combined(copies.repartition(tasks, "_hash"))
+
+    return table.replace(by_group_size(rows, content, dealt_first, combined, _crowded_hashes(rows))).rows
+
+
+def _crowded_hashes(rows: DataFrame) -> list[int]:
+    """Those with more rows than a task should get. Copies compress to nothing, so small files are sampled too."""
+    fraction = sample_fraction(rows)
+    sightings = rows.select("_hash").sample(fraction, seed=0).groupBy("_hash").count()
+    return [value for value, _ in sightings.where(F.col("count") > fraction * _ROWS_PER_TASK).collect()]

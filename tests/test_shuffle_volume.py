@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from playmart.functions.clock import DAY
 from playmart.graphs.scenes import song_scenes
+from playmart.maintenance import compaction
 from playmart.maintenance import jobs as maintenance
 from playmart.plans import jobs as plans
 from playmart.schemas import SONGPLAYS
@@ -60,3 +62,12 @@ def test_the_load_between_two_publications_shuffles_the_plays_of_new_days_once(s
     report = maintenance.publish_warehouse(spark, mostly_new).where("column_name = 'songplay_id'")
     assert_same_rows(report.select("rows_before", "rows_after"), [(STORED, STAGED)])
     assert sum(shuffled["user_agent"]) == 10 + (STAGED - STORED)
+
+
+def test_compaction_gives_a_task_a_bounded_share_and_combines_a_mass_of_copies(spark, tmp_path, monkeypatch, shuffled):
+    monkeypatch.setattr(compaction, "_ROWS_PER_TASK", 50, raising=False)
+    events = [event(ts=number) for number in range(1, 1001)] + [event(ts=0)] * 500 + [event(ts=1)]
+    compacted = maintenance.compact_staging_events(spark, write_dataset(tmp_path, staging_events=events))
+    assert_same_rows(compacted.select("ts", "copies"), [(0, 500), (1, 2), *((ts, 1) for ts in range(2, 1001))])
+    assert max(pq.read_table(file).num_rows for file in compacted.inputFiles()) <= 2 * 50
+    assert sorted(shuffled["*"]) == [1, 1001]
