@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 
 from playmart.llm.arrays import binaries, bytes_of, offsets_of, run_heads
 from playmart.llm.corpus import ROW_BYTES, chunks
+from playmart.operators.frames import union_all
 
 # Keys, followed by any number of values for each.
 Entries = Sequence[np.ndarray]
 
-# Takes keys and the value of those that have no answer.
-Lookup = Callable[[np.ndarray, int], np.ndarray]
+# Takes keys, the value of those that have no answer and, where an answer has several values, the number of one.
+Lookup = Callable[..., np.ndarray]
+
+# The ends of a range that widens no other.
+NO_LOW, NO_HIGH = np.iinfo(np.int64).max, np.iinfo(np.int64).min
 
 _SMALLEST_BLOCK_BYTES = 256 << 10
 _SHARES_PER_BLOCK = 2
@@ -37,13 +41,18 @@ _VARINT_LIMITS = np.array([1 << bits for bits in range(7, 64, 7)], np.uint64)
 class Blocks:
     """Documents in blocks of about `block_bytes` of text. Asking and applying read the same shuffle of them."""
 
-    def __init__(self, docs: DataFrame, block_bytes: int = 16 << 20):
+    def __init__(self, docs: DataFrame, block_bytes: int = 16 << 20, facts: DataFrame | None = None):
+        """`facts` are left-joined within that shuffle. The columns that they share with `docs` are a key of both."""
         sizes = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
         self.text_bytes = docs.agg(F.sum(sizes)).first()[0] or 1
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(self.text_bytes / block_bytes), min(cores, self.text_bytes // _SMALLEST_BLOCK_BYTES))
         self._count, self._shares = count, _SHARES_PER_BLOCK * count + 1
-        self._blocks = self._by_block(docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count)))
+        if facts is None:
+            dealt = self._dealt(docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count)))
+        else:
+            dealt = self._dealt_with(docs, facts)
+        self._blocks = dealt.groupBy("block")
 
     def frequencies(self, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
         """Answers with the number of occurrences of each key that has more than one."""
@@ -58,6 +67,19 @@ class Blocks:
 
         return self._of_repeated_keys(counted, [np.add, np.minimum])
 
+    def widest_ranges(self, entries_of: Callable[[pa.RecordBatch], Entries]) -> DataFrame:
+        """Answers with the least low and the greatest high given for each key, if the one is below the other."""
+        shares = self._shares
+
+        def answer(questions: pa.Table) -> pa.Table:
+            (keys, *ends), offsets = _unpack(questions, shares)
+            groups, (_, lows, highs) = widest_by_key(keys, *ends)
+            wide = (lows < highs)[groups]
+            found = keys[wide], lows[groups[wide]], highs[groups[wide]]
+            return _pack(questions["block"], questions["share"], found, offsets_of(wide)[offsets], shares)
+
+        return self._ask(entries_of, [np.minimum, np.maximum]).applyInArrow(answer, _schema(values=2))
+
     def values_in(self, table: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
         """Answers from a table of any size with one `value` per `key`."""
         shares = self._shares
@@ -80,20 +102,26 @@ class Blocks:
         shares = self._shares
 
         def run(docs: pa.Table, answered: pa.Table) -> pa.Table:
-            (keys, values), _ = _unpack(answered, shares)
+            (keys, *values), _ = _unpack(answered, shares)
             index = pd.Index(keys)
 
-            def lookup(wanted: np.ndarray, default: int) -> np.ndarray:
-                return np.append(values, default)[index.get_indexer(wanted)]
+            def lookup(wanted: np.ndarray, default: int, number: int = 0) -> np.ndarray:
+                return np.append(values[number], default)[index.get_indexer(wanted)]
 
             return pa.Table.from_batches([compute(chunk, lookup) for chunk in chunks(docs.to_batches())])
 
-        return self._blocks.cogroup(self._by_block(answers)).applyInArrow(run, schema)
+        return self._blocks.cogroup(self._dealt(answers).groupBy("block")).applyInArrow(run, schema)
 
-    def _by_block(self, rows: DataFrame) -> GroupedData:
+    def _dealt(self, rows: DataFrame) -> DataFrame:
         """Hashing would give some tasks several blocks and others none, so the blocks are dealt out by number."""
         numbered = rows.withColumn("block", F.col("block").cast("int"))
-        return numbered.repartitionById(min(self._count, _MOST_TASKS), "block").groupBy("block")
+        return numbered.repartitionById(min(self._count, _MOST_TASKS), "block")
+
+    def _dealt_with(self, docs: DataFrame, facts: DataFrame) -> DataFrame:
+        rows, key = union_all([docs, facts]), [name for name in facts.columns if name in docs.columns]
+        values = (F.first(name, ignorenulls=True).alias(name) for name in rows.columns if name not in key)
+        dealt = self._dealt(rows.withColumn("block", F.pmod(F.xxhash64(*key), self._count)))
+        return dealt.groupBy("block", *key).agg(*values)
 
     def _of_repeated_keys(self, entries_of: Callable[[pa.RecordBatch], Entries], reducers: list[np.ufunc]) -> DataFrame:
         """The first value of an entry is a count, and the last is what is asked for."""
@@ -136,6 +164,15 @@ def reduce_by_key(parts: Iterable[Entries], reducers: Sequence[np.ufunc]) -> Ent
     return _merge(held, reducers)
 
 
+def widest_by_key(keys: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, Entries]:
+    """The number of each key among the distinct ones, and those with their least low and greatest high."""
+    groups, distinct = pd.factorize(keys)
+    least, greatest = np.full(len(distinct), NO_LOW), np.full(len(distinct), NO_HIGH)
+    np.minimum.at(least, groups, lows)
+    np.maximum.at(greatest, groups, highs)
+    return groups, [distinct, least, greatest]
+
+
 def _merge(parts: list[Entries], reducers: Sequence[np.ufunc]) -> Entries:
     keys, *values = map(np.concatenate, zip(*parts, strict=True))
     order = np.argsort(keys)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import binaries, bytes_of, lists, merge_intervals, offsets_of, owners_of, ranges, run_heads
-from playmart.llm.blocks import Blocks, Entries, Lookup
+from playmart.llm.blocks import NO_HIGH, NO_LOW, Blocks, Entries, Lookup, widest_by_key
 from playmart.llm.words import Words
 from playmart.operators.joins import skew_join
 from playmart.storage.scratch import materialize
@@ -40,7 +40,6 @@ _TILE_RUNS = 512
 
 # A token is a shingle's hash below the level of its frequency. Level 0 is for the shingles that occur once.
 _HASH_BITS, _TOP_LEVEL = 58, 63
-_NOBODY = np.iinfo(np.int64).max
 
 
 def shared_stretches(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -80,7 +79,7 @@ def remaining_runs(shared: DataFrame, found: DataFrame, likeness: Likeness, scra
     Both the passages and the runs lie at a `word` of a `stretch`, and have the same columns.
     """
     spans = found.groupBy("doc_id", "stretch").agg(F.collect_list(F.struct("word", "n_words")).alias("found"))
-    meeting = _meeting_runs(shared.join(spans, ["doc_id", "stretch"], "left"), likeness)
+    meeting = _meeting_runs(Blocks(shared, facts=spans), likeness)
     runs = materialize(meeting.withColumn("digest", F.xxhash64("size", "tokens")), scratch)
     equal = runs.withColumn("slot", F.explode("slots")).groupBy("slot", "digest", "size", "tokens")
     first = equal.agg(F.min(F.struct("doc_id", "start")).alias("first"))
@@ -134,50 +133,56 @@ class _Runs:
         new[:, 1:] = tokens[:, 1:] != tokens[:, :-1]
         return tokens, new
 
-    def slots(self, key_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Runs and their slots, some runs at a time. A slot is twice a key, plus one if the run asks under it.
+    def slots(self, key_count: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Slots, some at a time, each after the first run and the length of a series of runs with the same prefix.
 
+        A slot is twice a key, plus one if the runs ask under it. A shingle that occurs once gives none.
         Runs without repeated shingles have the same size, so they meet each other in a shorter head of their prefix
         (kind 0). Its tail (kind 1) need only meet the prefixes of smaller runs (kind 2).
         """
         width, similarity = self._likeness.width, self._likeness.similarity
         for begin in range(0, len(self.rows), _SORTED_AT_ONCE):
-            tokens, new = self.tokens(np.arange(begin, min(begin + _SORTED_AT_ONCE, len(self.rows))))
-            sizes = np.count_nonzero(new, axis=1)
+            runs = np.arange(begin, min(begin + _SORTED_AT_ONCE, len(self.rows)))
+            tokens, new = self.tokens(runs)
+            sizes, leading = np.count_nonzero(new, axis=1), tokens[:, : _spare(width, similarity) + 1]
+            opens = run_heads(self.ids[runs]) | run_heads(self.ask[runs]) | run_heads(sizes) | (sizes < width)
+            opens[1:] |= (leading[1:] != leading[:-1]).any(axis=1)
+            firsts, counts, sizes = runs[opens], np.diff(runs[opens], append=runs[-1] + 1), sizes[opens]
+
             lengths = np.minimum(_spare(sizes, similarity) + 1, sizes)
-            runs, rank = owners_of(offsets_of(lengths)), ranges(np.zeros_like(lengths), lengths)
-            keys = 3 * (tokens[new][offsets_of(sizes)[runs] + rank] % key_count).view(np.int64)
-            small = sizes[runs] < width
+            series, rank = owners_of(offsets_of(lengths)), ranges(np.zeros_like(lengths), lengths)
+            prefixes = tokens[opens][new[opens]][offsets_of(sizes)[series] + rank]
+            recurring = prefixes >= 1 << _HASH_BITS
+            series, rank, keys = series[recurring], rank[recurring], 3 * (prefixes[recurring] % key_count)
+            small, keys = sizes[series] < width, keys.view(np.int64)
             tail = ~small & (rank > _spare(width, 2 * similarity / (1 + similarity)))
             held, asked = np.append(keys + tail, keys[small] + 2), np.append(keys + 2 * tail, keys[small] + 1)
-            runs = begin + np.append(runs, runs[small])
-            asks = self.ask[runs]
-            yield np.append(runs, runs[asks]), np.append(2 * held, 2 * asked[asks] + 1)
+            series = np.append(series, series[small])
+            asks = self.ask[firsts[series]]
+            series = np.append(series, series[asks])
+            yield firsts[series], counts[series], np.append(2 * held, 2 * asked[asks] + 1)
 
 
-def _meeting_runs(stretches: DataFrame, likeness: Likeness) -> DataFrame:
+def _meeting_runs(blocks: Blocks, likeness: Likeness) -> DataFrame:
     """The runs that ask for a key that an earlier document holds, or hold one that a later document asks for."""
-    blocks = Blocks(stretches)
     key_count = _key_count(blocks)
 
-    def precedence(ids: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """Least for the first document that holds a key, and for the last one that asks for it."""
-        return ids ^ -(slots & 1)
-
     def claims(chunk: pa.RecordBatch) -> Entries:
+        """The first document that holds each key, and the last one that asks for it."""
         runs, parts = _Runs(chunk, likeness), []
-        for owners, slots in runs.slots(key_count):
-            codes, distinct = pd.factorize(slots)
-            least = np.full(len(distinct), _NOBODY)
-            np.minimum.at(least, codes, precedence(runs.ids[owners], slots))
-            parts += [[distinct, least], [distinct ^ 1, np.full(len(distinct), _NOBODY)]]
+        for firsts, _, slots in runs.slots(key_count):
+            ids, asks = runs.ids[firsts], slots & 1
+            parts.append(widest_by_key(slots >> 1, np.where(asks, NO_LOW, ids), np.where(asks, ids, NO_HIGH))[1])
         return np.concatenate(parts, axis=1)
 
-    def meeting(chunk: pa.RecordBatch, foremost: Lookup) -> pa.RecordBatch:
+    def meeting(chunk: pa.RecordBatch, claimed: Lookup) -> pa.RecordBatch:
         runs, parts = _Runs(chunk, likeness), []
-        for owners, slots in runs.slots(key_count):
-            met = foremost(slots ^ 1, _NOBODY) < precedence(runs.ids[owners], slots ^ 1)
-            parts.append(np.stack([owners[met], slots[met]])[:, np.argsort(owners[met])])
+        for firsts, counts, slots in runs.slots(key_count):
+            ids, asks, met = runs.ids[firsts], (slots & 1).astype(bool), np.empty(len(slots), bool)
+            met[asks] = claimed(slots[asks] >> 1, NO_LOW, 0) < ids[asks]
+            met[~asks] = claimed(slots[~asks] >> 1, NO_HIGH, 1) > ids[~asks]
+            owners = ranges(firsts[met], counts[met])
+            parts.append(np.stack([owners, np.repeat(slots[met], counts[met])])[:, np.argsort(owners)])
         owners, slots = np.concatenate(parts, axis=1)
         chosen, owners = np.unique(owners, return_inverse=True)
         (tokens, new), rows, first = runs.tokens(chosen), runs.rows[chosen], runs.first[chosen]
@@ -197,7 +202,7 @@ def _meeting_runs(stretches: DataFrame, likeness: Likeness) -> DataFrame:
             }
         )
 
-    return blocks.apply(blocks.least_values(claims), meeting, _RUNS)
+    return blocks.apply(blocks.widest_ranges(claims), meeting, _RUNS)
 
 
 def _tiled(runs: DataFrame, scratch: ExitStack) -> DataFrame:

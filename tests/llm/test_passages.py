@@ -113,6 +113,17 @@ def test_an_edited_repeat_is_found_although_its_source_has_the_same_lines_earlie
     assert texts[0][row.source_start :] == " ".join(shared)
 
 
+def test_the_exact_join_shuffles_the_stretches_once_and_takes_any_ids(spark, shuffled):
+    chance = random.Random(6)
+    shared = prose(chance, 50)
+    lines = [word for start in range(30, -1, -10) for word in shared[start : start + 20] + prose(chance, 3)]
+    rows = [(-(2**63), " ".join(lines + shared)), (2**63 - 1, " ".join([*shared[:25], "other", *shared[26:]]))]
+    found = repeated_passages(rows_of(spark, rows))
+    assert_same_rows(found.select("doc_id", "source_doc_id", "similarity"), [(2**63 - 1, -(2**63), 41 / 51)])
+    for_first_holders, for_the_exact_join = shuffled["levels"]
+    assert for_first_holders == for_the_exact_join
+
+
 def test_cutting_leaves_first_occurrences_and_other_texts_alone(spark):
     text, droning = " ".join(prose(random.Random(3), 60)), "la " * 5000
     rows = [(-1, text), (2, f" {text}\n"), (2, f" {text}\n"), (None, text), (3, None), (4, droning), (5, droning)]
