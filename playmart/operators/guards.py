@@ -7,6 +7,7 @@ answers with ordinary joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from playmart.operators.joins import skew_join
 from playmart.operators.periods import Days
 from playmart.operators.profiles import Profile
 from playmart.operators.sizes import fits_broadcast
+from playmart.storage.scratch import materialize
 
 
 def with_not_in(rows: DataFrame, key: str, members: DataFrame, result: str) -> DataFrame:
@@ -43,18 +45,25 @@ def drop_undecided(rows: DataFrame, key: str, members: DataFrame) -> DataFrame:
 
 
 def where_absent(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], time_key: str, profile: Profile | None = None
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    time_key: str,
+    profile: Profile | None = None,
+    scratch: ExitStack | None = None,
 ) -> DataFrame:
     """The rows whose keys equal those of no stored row. Null equals nothing, so such rows always pass.
 
     `time_key` is the one among the keys that holds epoch milliseconds. Once `stored` is too large to
     broadcast, it is read only for the days of `rows`, or of the `profile` of the table that they come from.
-    Only the rows of days that `stored` has too are then shuffled to be compared with it.
+    Only the rows of days that `stored` has too are then shuffled to be compared with it. Parting them from
+    the others computes `rows` twice, unless a copy may be kept until `scratch` closes.
     """
     profile = profile or Profile(rows, time_key, [keys])
     if fits_broadcast(stored.select(*keys)):
         return skew_join(rows, stored, keys, "left_anti", profile).select(*rows.columns)
     stored = stored.where(profile.days.hold(time_key))
+    rows = materialize(rows, scratch) if scratch else rows
     may_be_stored = Days.of(time_key, stored).hold(time_key)
     absent = skew_join(rows.where(may_be_stored), stored, keys, "left_anti", profile)
     return rows.where(~may_be_stored | F.isnull(time_key)).unionByName(absent)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -122,10 +123,11 @@ def insert_new(warehouse: Warehouse, spec: TableSpec, staged: Staged | None = No
 
 def prepare_insert(table: Table, staged: Staged) -> Write:
     """Write, without committing them, the rows that staging offers to a star table and that it does not hold yet."""
-    rows = staged.offered_to(table.spec, table.read() if table.paths else None)
-    if table.spec == SONGPLAYS:
-        rows = with_unused_ids(rows, "songplay_id", table.read())
-    return table.prepare(rows)
+    with ExitStack() as scratch:
+        rows = staged.offered_to(table.spec, table.read() if table.paths else None, scratch)
+        if table.spec == SONGPLAYS:
+            rows = with_unused_ids(rows, "songplay_id", table.read())
+        return table.prepare(rows)
 
 
 def commit_insert(warehouse: Warehouse, table: Table, write: Write, staged: Staged, run: Mark | None = None) -> Write:

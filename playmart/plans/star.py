@@ -7,6 +7,8 @@ that was staged with differing values gives one row for each. `playmart.maintena
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,15 +48,20 @@ def profile_of(events: DataFrame) -> Profile:
 
 
 def songplays(
-    events: DataFrame, catalog: DataFrame, stored: DataFrame | None = None, profile: Profile | None = None
+    events: DataFrame,
+    catalog: DataFrame,
+    stored: DataFrame | None = None,
+    profile: Profile | None = None,
+    scratch: ExitStack | None = None,
 ) -> DataFrame:
     """One row, still without an id, for each pair of a play and a catalog row that matches it.
 
     Plays without a match are dropped and repeats on either side multiply. A play whose `PLAY_KEY` is
     stored is left out; one with a null in that key can never be recognized and is new on every run.
     """
-    staged, profile = plays(events), profile or profile_of(events)
-    new = staged if stored is None else where_absent(staged, stored, PLAY_KEY, "start_time", profile)
+    staged = plays(events).select(*SONG_KEY, *PLAY_KEY, "level", "location", "user_agent")
+    profile = profile or profile_of(events)
+    new = staged if stored is None else where_absent(staged, stored, PLAY_KEY, "start_time", profile, scratch)
     return skew_join(new, by_song_key(catalog, "song_id", "artist_id"), SONG_KEY, profile=profile).select(*PLAY_COLUMNS)
 
 
@@ -73,7 +80,9 @@ def artists(catalog: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     return _new_rows(artist_rows(catalog), "artist_id", stored)
 
 
-def time(events: DataFrame, stored: DataFrame | None = None, profile: Profile | None = None) -> DataFrame:
+def time(
+    events: DataFrame, stored: DataFrame | None = None, profile: Profile | None = None, scratch: ExitStack | None = None
+) -> DataFrame:
     """The instants of all events, not only of plays, split into calendar units.
 
     This dimension grows as fast as the fact table, so it has the fact's guard, which reads only the staged days.
@@ -81,7 +90,7 @@ def time(events: DataFrame, stored: DataFrame | None = None, profile: Profile |
     key = "start_time"
     instants = events.select(F.col("ts").alias(key)).distinct()
     if stored is not None:
-        instants = where_absent(drop_undecided(instants, key, stored), stored, [key], key, profile)
+        instants = where_absent(drop_undecided(instants, key, stored), stored, [key], key, profile, scratch)
     return instants.withColumns(calendar_units(key))
 
 
@@ -93,14 +102,16 @@ class Staged:
         self.catalog = catalog
         self._profile = profile_of(events)
 
-    def offered_to(self, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
-        """Apply the transform of one of the five star tables."""
+    def offered_to(
+        self, spec: TableSpec, stored: DataFrame | None = None, scratch: ExitStack | None = None
+    ) -> DataFrame:
+        """Apply the transform of one of the five star tables. `scratch` is as in `where_absent`."""
         return {
-            SONGPLAYS.name: lambda: songplays(self.events, self.catalog, stored, self._profile),
+            SONGPLAYS.name: lambda: songplays(self.events, self.catalog, stored, self._profile, scratch),
             USERS.name: lambda: users(self.events, stored, self._profile),
             SONGS.name: lambda: songs(self.catalog, stored),
             ARTISTS.name: lambda: artists(self.catalog, stored),
-            TIME.name: lambda: time(self.events, stored, self._profile),
+            TIME.name: lambda: time(self.events, stored, self._profile, scratch),
         }[spec.name]()
 
 
