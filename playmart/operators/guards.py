@@ -16,7 +16,7 @@ from playmart.operators.joins import skew_join
 from playmart.operators.periods import Days
 from playmart.operators.profiles import Profile
 from playmart.operators.sizes import fits_broadcast
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import COMPACT, materialize
 
 
 def with_not_in(rows: DataFrame, key: str, members: DataFrame, result: str) -> DataFrame:
@@ -63,7 +63,7 @@ def where_absent(
     if fits_broadcast(stored.select(*keys)):
         return skew_join(rows, stored, keys, "left_anti", profile).select(*rows.columns)
     stored = stored.where(profile.days.hold(time_key))
-    rows = materialize(rows, scratch) if scratch else rows
+    rows = materialize(rows, scratch, COMPACT) if scratch else rows
     may_be_stored = Days.of(time_key, stored).hold(time_key)
     absent = skew_join(rows.where(may_be_stored), stored, keys, "left_anti", profile)
     return rows.where(~may_be_stored | F.isnull(time_key)).unionByName(absent)

@@ -7,13 +7,20 @@ the common case of a lookup side that was just grouped by the join key. So skew
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.nulls import all_present
 from playmart.operators.profiles import Profile
 from playmart.operators.sizes import broadcast_threshold, estimated_bytes, fits_broadcast, shuffle_partitions
 from playmart.operators.skew import hot_keys
+from playmart.storage.scratch import COMPACT, materialize
+
+# Guesses at the stored size of one key's lookup rows. Each is tried in turn, until the rows picked by it fit.
+_BYTES_PER_KEY = (64, 128, 1024)
+_SAMPLED_ROWS_PER_KEY = 20
 
 
 def skew_join(
@@ -44,6 +51,38 @@ def skew_join(
     return salted_join(rows, lookup, keys, how, hot_keys(rows if profile is None else profile, keys))
 
 
+def join_frequent_in_place(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    source: DataFrame,
+    scratch: ExitStack,
+    profile: Profile | None = None,
+) -> DataFrame:
+    """An inner join with a lookup too large to broadcast, in which only the rows of rare keys are shuffled.
+
+    The lookup rows of the most frequent keys, as many as fit, are broadcast. Those keys are judged from a sample
+    of `source`, the stored table that `rows` comes from; they steer where a row is joined and never change a result.
+    `rows` is computed twice, and the result can be read until `scratch` closes.
+    """
+    limits = [most for size in _BYTES_PER_KEY if (most := broadcast_threshold(rows) // size) > 0]
+    fraction = min(1.0, _SAMPLED_ROWS_PER_KEY * max(limits, default=0) / max(source.count(), 1))
+    hashed = _hash_like(rows, keys)
+    is_frequent = hashed == F.col("_hash")
+    counts, common = source.sample(fraction, seed=0).groupBy(hashed.alias("_hash")).count(), lookup
+    for most in limits:
+        counts = materialize(counts.orderBy(F.desc("count"), "_hash").limit(most), scratch)
+        frequent = F.broadcast(counts.select("_hash"))
+        common = materialize(common.join(frequent, is_frequent, "left_semi"), scratch, COMPACT)
+        if fits_broadcast(common):
+            # Both halves share any shuffle within `rows`, as long as no anti join or null filter is pushed into one.
+            keyed = rows.where(all_present(*keys))
+            rare = keyed.join(frequent, is_frequent, "left").where(F.isnull("_hash")).drop("_hash")
+            shuffled = skew_join(rare, lookup.join(frequent, is_frequent, "left_anti"), keys, profile=profile or source)
+            return keyed.join(F.broadcast(common), list(keys)).unionByName(shuffled)
+    return skew_join(rows, lookup, keys, profile=profile or source)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
     """Join with the rows of `hot` keys spread over all partitions, and their lookup rows copied to each.
 

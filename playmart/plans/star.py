@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import calendar_units
 from playmart.functions.pages import is_play
 from playmart.operators.guards import drop_undecided, where_absent, where_not_in
-from playmart.operators.joins import skew_join
+from playmart.operators.joins import join_frequent_in_place, skew_join
 from playmart.operators.profiles import Profile
+from playmart.operators.sizes import broadcast_threshold, estimated_bytes
 from playmart.schemas import ARTISTS, PLAY_COLUMNS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from playmart.storage.scratch import COMPACT, materialize
 
 SONG_KEY = ["song", "artist", "length"]
 """How an event names its song. The logs carry no song id, so all three must equal the catalog's exactly."""
@@ -58,11 +60,19 @@ def songplays(
 
     Plays without a match are dropped and repeats on either side multiply. A play whose `PLAY_KEY` is
     stored is left out; one with a null in that key can never be recognized and is new on every run.
+
+    If a copy of the plays may be kept until `scratch` closes, a catalog too large to broadcast costs a shuffle of
+    only the plays of rarely heard songs.
     """
     staged = plays(events).select(*SONG_KEY, *PLAY_KEY, "level", "location", "user_agent")
     profile = profile or profile_of(events)
+    listed = by_song_key(catalog, "song_id", "artist_id")
+    if scratch and estimated_bytes(listed) > broadcast_threshold(listed):
+        copy = materialize(staged, scratch, COMPACT)
+        new = copy if stored is None else where_absent(copy, stored, PLAY_KEY, "start_time", profile)
+        return join_frequent_in_place(new, listed, SONG_KEY, copy, scratch, profile).select(*PLAY_COLUMNS)
     new = staged if stored is None else where_absent(staged, stored, PLAY_KEY, "start_time", profile, scratch)
-    return skew_join(new, by_song_key(catalog, "song_id", "artist_id"), SONG_KEY, profile=profile).select(*PLAY_COLUMNS)
+    return skew_join(new, listed, SONG_KEY, profile=profile).select(*PLAY_COLUMNS)
 
 
 def users(events: DataFrame, stored: DataFrame | None = None, profile: Profile | None = None) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from playmart.storage.files import OwnFolder
 
+COMPACT = "zstd"
+"""The Parquet codec for copies of whole tables, where size counts for more than the speed of writing."""
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may do without one."""
@@ -30,12 +33,14 @@ def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark), f"playmart-{purpose}-")
 
 
-def write_parquet(rows: DataFrame, path: str, metrics: dict[str, Column], partition_by: str | None = None) -> dict:
+def write_parquet(
+    rows: DataFrame, path: str, metrics: dict[str, Column], partition_by: str | None = None, codec: str | None = None
+) -> dict:
     """Write to a new folder and return aggregates measured on the way, without a second pass."""
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path, partitionBy=partition_by, compression=codec)
     return observation.get if metrics else {}
 
 
@@ -48,7 +53,8 @@ class ScratchTable:
     rows: DataFrame
     metrics: dict[str, Any]
 
-    def __init__(self, rows: DataFrame, **metrics: Column):
+    def __init__(self, rows: DataFrame, codec: str | None = None, **metrics: Column):
+        self._codec = codec
         self._write(rows, metrics)
 
     def replace(self, rows: DataFrame, **metrics: Column) -> None:
@@ -66,11 +72,11 @@ class ScratchTable:
     def _write(self, rows: DataFrame, metrics: dict[str, Column]) -> None:
         spark = rows.sparkSession
         self._folder = new_folder(spark, "scratch")
-        self.metrics = write_parquet(rows, self._folder.path, metrics)
+        self.metrics = write_parquet(rows, self._folder.path, metrics, None, self._codec)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
 
-def materialize(rows: DataFrame, cleanup: ExitStack | None = None) -> DataFrame:
+def materialize(rows: DataFrame, cleanup: ExitStack | None = None, codec: str | None = None) -> DataFrame:
     """Compute `rows` now, once, and read them back from shared storage, where they stay until `cleanup` closes."""
-    table = ScratchTable(rows)
+    table = ScratchTable(rows, codec)
     return (cleanup.enter_context(table) if cleanup else table).rows

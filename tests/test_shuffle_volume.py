@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,7 +15,7 @@ from playmart.plans import jobs as plans
 from playmart.schemas import SONGPLAYS
 from playmart.streaming import jobs as streaming
 from tests.samples import NOON, event, frame, listing, play, sessions_of, write_dataset
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 STAGED, STORED = 200, 5
 
@@ -58,6 +60,38 @@ def test_an_insert_compares_plays_only_on_stored_days_and_keeps_those_without_a_
     assert sorted(shuffled["user_agent"]) == [2 * len(old + beside_them), added.count()]
 
 
+def long_catalog(songs: int) -> list[dict]:
+    """Songs whose made-up titles hardly compress."""
+    return [listing(song_id=str(song), title=sha256(str(song).encode()).hexdigest()[:32]) for song in range(songs)]
+
+
+def test_an_insert_shuffles_only_the_plays_of_rare_songs_to_meet_a_large_catalog(spark, tmp_path, shuffled):
+    catalog = long_catalog(3000)
+    heard = catalog[:10] * 450 + catalog[10:400]
+    events = [event(ts=ts, song=song["title"], user_agent=f"agent {ts}") for ts, song in enumerate(heard)]
+    folder = write_dataset(tmp_path, staging_events=events, staging_songs=catalog, dw_songplays=[play(start_time=0)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        added = plans.insert_songplays(spark, folder).select("start_time", "song_id")
+    assert_same_rows(added, [(ts, song["song_id"]) for ts, song in enumerate(heard) if ts])
+    songs_heard, songs_broadcast = 400, 256
+    assert shuffled["user_agent"] == [songs_heard - songs_broadcast]
+
+
+@pytest.mark.parametrize("listings_of_the_hit", [2, 2000], ids=["broadcast", "too_many_to_broadcast"])
+def test_frequent_and_rare_songs_match_a_large_catalog_by_the_same_rules(spark, tmp_path, listings_of_the_hit):
+    others = long_catalog(3000)
+    hit_ids = [song["title"] for song in others[:listings_of_the_hit]]
+    odd = [listing(song_id="zero", duration=-0.0), listing(song_id="nan", duration=float("nan")), listing(title=None)]
+    catalog = others * 2 + odd + [listing(song_id=song_id) for song_id in hit_ids]
+    frequent = [event(), event(length=0.0), event(length=float("nan")), event(song=None), event(song="tide")] * 3
+    events = frequent + [event(song=song["title"]) for song in others[:400]]
+    folder = write_dataset(tmp_path, staging_events=events, staging_songs=catalog)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        added = plans.insert_songplays(spark, folder).select("song_id")
+    expected = [*hit_ids, "zero", "nan"] * 3 + [song["song_id"] for song in others[:400]] * 2
+    assert_same_rows(added, [(song_id,) for song_id in expected])
+
+
 def test_the_load_between_two_publications_shuffles_the_plays_of_new_days_once(spark, mostly_new, shuffled):
     report = maintenance.publish_warehouse(spark, mostly_new).where("column_name = 'songplay_id'")
     assert_same_rows(report.select("rows_before", "rows_after"), [(STORED, STAGED)])
