@@ -42,12 +42,21 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     """Deal a small input out to the cores, ahead of work that costs far more per row than a shuffle.
 
     Text compresses so well that a few Parquet row groups, which cannot be split, hold minutes of parsing.
-    An input with a full task for every core is left as it is.
+    An input with a full task for every core is left as it is, and so is one whose files are dealt out well enough.
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
     if not 2 * _SMALLEST_TASK_BYTES <= size < cores * _FULL_TASK_BYTES:
         return rows
-    return rows.repartition(min(cores, size // _SMALLEST_TASK_BYTES), unique_column)
+    tasks = min(cores, size // _SMALLEST_TASK_BYTES)
+    return rows if _is_spread(rows, tasks) else rows.repartition(tasks, unique_column)
+
+
+def _is_spread(rows: DataFrame, tasks: int) -> bool:
+    """Whether a scan gives no task over twice an even share. Counting the rows reads none of their columns."""
+    if 2 * len(rows.inputFiles()) < tasks:
+        return False
+    largest, total = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    return not total or largest * tasks <= 2 * total
 
 
 def _unpacked_bytes(rows: DataFrame) -> int:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schemas import TableSpec
 from playmart.storage import files
+from playmart.storage.scratch import COMPACT
 
 _LABEL = "_edition"
 
@@ -36,7 +37,7 @@ def publish(rows: DataFrame, spec: TableSpec, folder: str, version: str = "") ->
     rows = rows.select(*spec.names)
     try:
         arranged = rows.hint("rebalance", spec.partition_by) if spec.partition_by else rows
-        arranged.write.parquet(edition.path, partitionBy=spec.partition_by)
+        arranged.write.parquet(edition.path, partitionBy=spec.partition_by, compression=COMPACT)
         files.write_text(spark, f"{edition.path}/{_LABEL}", f"{edition.name}\n{version}")
     except Exception:
         edition.remove()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from hashlib import sha256
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,11 +12,12 @@ from playmart.functions.clock import DAY
 from playmart.graphs.scenes import song_scenes
 from playmart.maintenance import compaction
 from playmart.maintenance import jobs as maintenance
+from playmart.operators import sizes
 from playmart.plans import jobs as plans
 from playmart.schemas import SONGPLAYS
 from playmart.streaming import jobs as streaming
 from tests.samples import NOON, event, frame, listing, play, sessions_of, write_dataset
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, settings, shuffles_of
 
 STAGED, STORED = 200, 5
 
@@ -98,6 +100,26 @@ def test_the_load_between_two_publications_shuffles_the_plays_of_new_days_once(s
     assert sum(shuffled["user_agent"]) == 10 + (STAGED - STORED)
 
 
+def test_published_copies_are_compressed_tightly(spark, mostly_new, warehouse):
+    maintenance.publish_warehouse(spark, mostly_new, warehouse.location)
+    footers = map(pq.read_metadata, Path(warehouse.published).rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+@pytest.mark.parametrize(
+    ("file_rows", "moved"), [([100] * 4, []), ([397, 1, 1, 1], [400]), ([400], [400])], ids=["even", "uneven", "one"]
+)
+def test_raw_records_are_dealt_out_only_if_their_files_leave_cores_idle(spark, tmp_path, monkeypatch, file_rows, moved):
+    monkeypatch.setattr(sizes, "_SMALLEST_TASK_BYTES", 100)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    for number, count in enumerate(file_rows):
+        spark.range(1000 * number, 1000 * number + count, numPartitions=1).write.parquet(str(tmp_path), mode="append")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        dealt = sizes.spread(spark.read.parquet(str(tmp_path)), "id")
+        assert [count for _, count in shuffles_of(dealt)] == moved
+        assert dealt.count() == sum(file_rows)
+
+
 def test_compaction_gives_a_task_a_bounded_share_and_combines_a_mass_of_copies(spark, tmp_path, monkeypatch, shuffled):
     monkeypatch.setattr(compaction, "_ROWS_PER_TASK", 50, raising=False)
     events = [event(ts=number) for number in range(1, 1001)] + [event(ts=0)] * 500 + [event(ts=1)]
